@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
-from tests.awkward import write_awkward_extracts
+from tests import tiny_shop
+from tests.awkward import write_awkward_extracts, write_extracts
 from tillhouse.session import build_session
+from tillhouse.sources.extracts import import_extracts
 from tillhouse.sources.lake import Lake
 
 
@@ -43,3 +46,39 @@ def awkward_shop(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def tiny_extracts(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("tiny"), tiny_shop.TABLES)
+
+
+@pytest.fixture(scope="session")
+def imported_tiny_shop(spark, tiny_extracts, tmp_path_factory) -> str:
+    root = str(tmp_path_factory.mktemp("imported"))
+    import_extracts(Lake.under(spark, root), tiny_extracts)
+    return root
+
+
+@pytest.fixture
+def tiny_lake(spark, imported_tiny_shop, tmp_path) -> Lake:
+    """A lake of its own for the test, with the tiny shop in bronze and the stage."""
+    return Lake.under(spark, str(shutil.copytree(imported_tiny_shop, tmp_path / "tiny_lake")))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change SQL settings for the length of one test."""
+    earlier = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date, datetime
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -16,17 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.extracts import EXTRACT_SCHEMAS
-
-AREAS_WITH_SQL = ("sales", "quality", "web", "plans", "streaming")
-
-
-def queries_of(area: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    module = import_module(f"tillhouse.{area}.queries")
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+from tillhouse.sources.schemas import TRANSACTIONS
 
 
 def day(text: str) -> date:
@@ -40,6 +28,15 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def orders(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Transactions from ``(email, type, items, day)``, numbered in the order given."""
+    records = [
+        (f"W{number}", email, kind, items, None, None, filed, day(filed))
+        for number, (email, kind, items, filed) in enumerate(rows)
+    ]
+    return frame(spark, TRANSACTIONS, records)
+
+
 def duck(folder: str, statement: str) -> pa.Table:
     """Run a statement over views of a folder's extracts."""
     with duckdb.connect() as connection:

@@ -52,7 +52,8 @@ def _nulls(table: str) -> str:
 
 
 def _missing(table: str, floating: str) -> str:
-    return _nulls(f"(SELECT * REPLACE (nullif({floating}, 'NaN') AS {floating}) FROM {table})")
+    without_nan = f"if(isnan({floating}), NULL, {floating}) AS {floating}"
+    return _nulls(f"(SELECT * REPLACE ({without_nan}) FROM {table})")
 
 
 def _repeats(table: str) -> str:

@@ -40,7 +40,7 @@ RUN_DATE = date(2023, 4, 16)
 def extract_table(spark: SparkSession, folder: str, name: str) -> Table:
     path = f"{folder}/{name}.parquet"
     if not Location(spark, path).exists():
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no extract at {path}")
     return Table(spark, path, EXTRACT_SCHEMAS[name])
 
 

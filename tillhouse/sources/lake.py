@@ -19,6 +19,8 @@ from tillhouse.sources import schemas
 from tillhouse.sources.files import Location
 from tillhouse.sources.table import BY_DAY, Partitioning, Table
 
+LAYERS = ("stage", "bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -64,8 +66,7 @@ class Lake:
     @classmethod
     def under(cls, spark: SparkSession, root: str, file_format: str = "parquet") -> Lake:
         """A lake whose layers are the four folders of one root."""
-        layers = (f"{root}/{layer}" for layer in ("stage", "bronze", "silver", "gold"))
-        return cls(spark, *layers, file_format)
+        return cls(spark, *(f"{root}/{layer}" for layer in LAYERS), file_format)
 
     def stage(self, name: str, fetch: str | None = None) -> Table:
         """A table's stage, or the folder of one fetch in it.

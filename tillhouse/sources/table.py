@@ -80,7 +80,9 @@ class Table:
         return self._load(self.spark.read, paths).schema if paths else StructType()
 
     def read_checked(self, partitions: Collection | None = None) -> DataFrame:
-        """Like ``read``, but fail on a missing column instead of filling it with nulls."""
+        """Like ``read``, for a job's input: a missing table or column fails instead of being empty."""
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
         found = self.file_schema().names
         missing = [name for name in self.schema.names if name not in (*found, *self.optional)]
         if found and missing:

@@ -6,10 +6,9 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedupe import new_rows
 from tillhouse.sources.lake import Lake
@@ -18,17 +17,11 @@ from tillhouse.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def arrivals(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    files_per_batch: int = 1000,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """The rows of the files that appear in a folder, at any depth, as a stream."""
-    return spark.readStream.load(
-        folder, file_format, schema, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-    )
+def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
+    """The rows of the files that appear in a table, as a stream with its declared schema."""
+    reader = inbox.spark.readStream.schema(inbox.schema).format(inbox.file_format)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": inbox.nested}
+    return reader.load(inbox.path, **options).select(*inbox.schema.names)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.table import Table
 from tillhouse.streaming.live import LiveTable, arrivals
 
 
@@ -23,13 +24,11 @@ def replay(
     """
     if deliveries < 1:
         raise ValueError("There must be at least one delivery")
-    inboxes = [new_folder(lake.spark) for _ in histories]
+    inboxes = [Table(lake.spark, new_folder(lake.spark), history.schema) for history in histories]
     for parts in zip(*(_by_arrival(history, deliveries) for history in histories)):
-        streams = []
-        for part, inbox in zip(parts, inboxes):
-            part.write.parquet(inbox, "append")
-            streams.append(arrivals(lake.spark, inbox, part.schema))
-        live = job(lake, *streams)
+        for inbox, part in zip(inboxes, parts):
+            inbox.append(part)
+        live = job(lake, *map(arrivals, inboxes))
         live.catch_up()
     return live.table.read()
 
