@@ -20,6 +20,9 @@ def train_segments(summaries: DataFrame, segments: int = 5, seed: int = 0) -> Pi
         SQLTransformer(statement=f"SELECT *, {', '.join(logs.values())} FROM __THIS__"),
         VectorAssembler(inputCols=list(logs), outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment"),
+        # The row solver also copes with fewer different customers than segments.
+        KMeans(
+            k=segments, seed=seed, maxIter=100, tol=0.005, solver="row", predictionCol="segment"
+        ),
     ]
     return Pipeline(stages=stages).fit(summaries)

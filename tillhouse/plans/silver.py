@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import parse_timestamp, utc_today
+from tillhouse.functions.dates import parse_timestamp, utc_day, utc_today
 from tillhouse.operators.dedupe import compare_rows, new_rows
 from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.sources.lake import Lake
