@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -54,6 +55,12 @@ def utc_today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def on_days(days: Iterable[date]) -> Column:
+    """Whether ``utc_date`` is one of the days. One SQL list is far quicker to build than ``isin``."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"utc_date IN ({listed})") if listed else F.lit(False)
+
+
 def month_start(day: Column | str = "utc_date") -> Column:
     return F.trunc(day, "month").alias("month_start")
 

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values, of any flat type or a struct of such, into a summary."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+def sketch_key(value: Column) -> Column:
+    """What a summary takes in place of a value of any flat type, or a struct of such.
 
+    Select it before the aggregate: there it is compiled, while a summary interprets its input.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-def distinct_estimate(value: Column) -> Column:
-    return F.hll_sketch_estimate(distinct_sketch(value))
+
+def distinct_sketch(key: str) -> Column:
+    """Aggregate a column of ``sketch_key`` values into a summary. Nulls don't count."""
+    return F.hll_sketch_agg(key, _LOG_REGISTERS)
+
+
+def distinct_estimate(key: str) -> Column:
+    return F.hll_sketch_estimate(distinct_sketch(key))

@@ -14,19 +14,33 @@ from pyspark.sql import functions as F
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import DOUBLE, schema
 
+# Numbers are learned in steps of this size. They are logarithms, so a step is about 5 %.
+_GRID = 0.05
+
 
 def train(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
     """Learn a boolean ``label`` from numbers and categories.
 
+    Cases that are alike become one weighted example first. Every case counts, yet the solver's
+    passes cost the same for a billion cases as for a million.
+
     Categories are hashed, so there is no vocabulary to gather and null or unseen values need no
     handling. As in Laplace's rule, one blank case of each outcome is the prior: it keeps the
     chances strictly between 0 and 1 where history is short or one-sided.
     """
-    prior = literal_rows(cases.sparkSession, [(0.0,), (1.0,)], schema(label=DOUBLE))
-    examples = cases.select(*features, F.col(label).cast("double").alias("label"))
+    on_grid = (
+        (F.rint(F.col(name) / _GRID) * _GRID).alias(name) if kind == "double" else name
+        for name, kind in cases.select(*features).dtypes
+    )
+    examples = cases.groupBy(*on_grid, F.col(label).cast("double").alias("label")).agg(
+        F.count("*").cast("double").alias("weight")
+    )
+    prior = literal_rows(
+        cases.sparkSession, [(0.0, 1.0), (1.0, 1.0)], schema(label=DOUBLE, weight=DOUBLE)
+    )
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12),
-        LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=0.003, maxIter=50, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
 

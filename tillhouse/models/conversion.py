@@ -24,12 +24,7 @@ def visit_cases(clickstream: DataFrame) -> DataFrame:
         return F.lower(F.trim(name))
 
     opening = F.struct(
-        TIME,
-        F.substring_index(plain("campaign"), "_", 1).alias("channel"),
-        F.substring_index(plain("pagename"), "/", 1).alias("landing"),
-        plain("os").alias("system"),
-        filled("email").isNotNull().alias("signed_in"),
-        (F.col("visit_num") == 1).alias("first_visit"),
+        TIME, "campaign", "pagename", "os", "visit_num", filled("email").isNotNull().alias("signed_in")
     )
     hits = timed_hits(clickstream, VISIT)
     visits = hits.groupBy(*VISIT).agg(
@@ -38,9 +33,16 @@ def visit_cases(clickstream: DataFrame) -> DataFrame:
     first_orders = (
         hits.filter(is_confirmation()).groupBy(*VISITOR).agg(F.min(TIME).alias("first_order"))
     )
+    derived = {
+        "channel": F.substring_index(plain("campaign"), "_", 1),
+        "landing": F.substring_index(plain("pagename"), "/", 1),
+        "system": plain("os"),
+        "first_visit": F.col("visit_num") == 1,
+        "bought_before": F.coalesce(F.col("first_order") < F.col(TIME), F.lit(False)),
+    }
     return (
         lookup(visits.select(*VISIT, "converted", "opening.*"), first_orders, list(VISITOR))
-        .withColumn("bought_before", F.coalesce(F.col("first_order") < F.col(TIME), F.lit(False)))
+        .withColumns(derived)
         .select(*VISIT, "converted", *FEATURES)
     )
 

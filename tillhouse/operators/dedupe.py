@@ -48,8 +48,15 @@ def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows that ``stored`` lacks."""
-    return compare_rows(rows, stored).filter(~F.col("in_right")).select(*rows.columns)
+    """The distinct rows that ``stored`` lacks.
+
+    Only stored rows that share a hash with a new one are compared in full. Where the new rows are
+    few enough for Spark to broadcast their hashes, the stored ones are thus never shuffled.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = rows.select(row_hash.alias("_hash")).distinct()
+    lookalikes = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    return compare_rows(rows, lookalikes).filter(~F.col("in_right")).select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:

@@ -1,37 +1,42 @@
 """Iterative graph algorithms as joins and aggregates.
 
 Each pass is written to shared scratch space, so lineage stays short and a lost executor costs
-only the tasks that it was running.
+only the tasks that it was running. The passes are removed once the result is stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, short_lived
 
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
+# A node with more edges than this is too much for one task, and has to be split in every step.
+_HUB_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From undirected edges, given as two columns, to ``(node, root)`` with each component's least node.
+    """From undirected edges, as two columns, to ``(node, root)`` with each component's least node.
 
     Roots have no row of their own. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014): edges never grow in number, long
     chains shrink geometrically, and a hub's neighbours are only ever reduced to their minimum.
     """
     ends = edges.columns
-    edges = materialize(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        .filter(F.col("node") != F.col("root"))
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    with short_lived(edges.sparkSession) as keep:
+        edges = keep(
+            edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+            .filter(F.col("node") != F.col("root"))
+            .distinct()
+        )
+        while not _only_stars(edges):
+            edges = keep(_small_star(keep(_large_star(edges))))
+        return materialize(edges)
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -70,46 +75,46 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    moves = materialize(
-        lookup(edges, outflow, "source", "inner").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("outflow")).alias("chance"),
+    with short_lived(edges.sparkSession) as keep:
+        moves = keep(
+            lookup(edges, outflow, "source", "inner").select(
+                F.col("source").alias("node"),
+                "target",
+                (damping * F.col("weight") / F.col("outflow")).alias("chance"),
+            )
         )
-    )
-    leaving = moves.groupBy("node").agg(F.sum("chance").alias("leaves"))
-    ranks = materialize(nodes.join(leaving, "node", "left").withColumn("rank", F.lit(1.0)))
-    size = ranks.count()
-    if size == 0:
-        return ranks.select("node", "rank")
-
-    contraction = damping**_STEPS_PER_PASS
-    inflow = 1 - damping
-    while True:
-        ranks = materialize(_walk(ranks, moves, inflow))
-        mass, moving, change = ranks.agg(
-            F.sum("rank"),
-            total(F.col("rank") * F.col("leaves")),
-            F.sum(F.abs(F.col("rank") - F.col("before"))),
-        ).first()
-        if 2 * change / mass * contraction / (1 - contraction) < tolerance:
-            return ranks.select("node", (F.col("rank") / mass).alias("rank"))
-        inflow = (mass - moving) / size
-
-
-def _walk(ranks: DataFrame, moves: DataFrame, inflow: float) -> DataFrame:
+        leaving = moves.groupBy("node").agg(
+            F.sum("chance").alias("leaves"), F.count("*").alias("edges")
+        )
+        ranks = keep(nodes.join(leaving, "node", "left").withColumn("rank", F.lit(1.0)))
+        size, most_edges = ranks.agg(F.count("*"), F.max("edges")).first()
+        join = lookup if (most_edges or 0) > _HUB_EDGES else DataFrame.join
+
+        contraction = damping**_STEPS_PER_PASS
+        inflow, mass, error = 1 - damping, size, float("inf")
+        while size and error >= tolerance:
+            ranks = keep(_walk(ranks, moves, inflow, join))
+            mass, moving, change = ranks.agg(
+                F.sum("rank"),
+                total(F.col("rank") * F.col("leaves")),
+                F.sum(F.abs(F.col("rank") - F.col("before"))),
+            ).first()
+            error = 2 * change / mass * contraction / (1 - contraction)
+            inflow = (mass - moving) / size
+        return materialize(ranks.select("node", (F.col("rank") / mass).alias("rank")))
+
+
+def _walk(
+    ranks: DataFrame, moves: DataFrame, inflow: float, join: Callable[..., DataFrame]
+) -> DataFrame:
     jumps = ranks.select(
         "node", "leaves", F.col("rank").alias("before"), F.lit(inflow).alias("rank")
     )
+    sums = [F.sum(name).alias(name) for name in ("leaves", "before", "rank")]
+    arrival = F.col("target").alias("node"), (F.col("rank") * F.col("chance")).alias("rank")
     for _ in range(_STEPS_PER_PASS):
-        arrivals = lookup(moves, ranks.select("node", "rank"), "node", "inner").select(
-            F.col("target").alias("node"), (F.col("rank") * F.col("chance")).alias("rank")
-        )
-        ranks = (
-            jumps.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("leaves", "before", "rank")))
-        )
+        arrivals = join(moves, ranks.select("node", "rank"), "node", "inner").select(*arrival)
+        ranks = jumps.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums)
     return ranks
 
 
@@ -120,22 +125,25 @@ def expected_visits(states: DataFrame, steps: DataFrame, tolerance: float = 1e-9
     chance)`` among them. Each pass doubles the length of the walks that are accounted for, so
     even a loop that is left once in a billion steps takes only some 35 passes.
     """
-    starts = states.select(
-        F.col("state").alias("origin"), "state", F.lit(1.0).alias("visits"), F.lit(0.0).alias("chance")
+    columns = "origin", "state", "visits", "chance"
+    starts = states.select("state", "state", F.lit(1.0), F.lit(0.0)).toDF(*columns)
+    with short_lived(states.sparkSession) as keep:
+        walks = keep(starts.union(steps.select("state", "next_state", F.lit(0.0), "chance")))
+        while walks.agg(total("chance")).first()[0] > tolerance:
+            walks = keep(_doubled(walks))
+        return materialize(walks.filter(F.col("visits") > 0).drop("chance"))
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """From the visits within some steps, and the chances after them, to those of twice as many."""
+    onward = walks.filter(F.col("chance") > 0).drop("visits").toDF("state", "end", "factor")
+    factor = F.col("factor")
+    extended = walks.join(onward, "state").select(
+        "origin", "end", F.col("visits") * factor, F.col("chance") * factor
+    )
+    return (
+        walks.withColumn("chance", F.lit(0.0))
+        .union(extended)
+        .groupBy("origin", "state")
+        .agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance"))
     )
-    walks = materialize(starts.union(steps.select("state", "next_state", F.lit(0.0), "chance")))
-    while walks.agg(total("chance")).first()[0] > tolerance:
-        onward = walks.filter(F.col("chance") > 0).select(
-            F.col("origin").alias("state"), F.col("state").alias("end"), F.col("chance").alias("factor")
-        )
-        factor = F.col("factor")
-        extended = walks.join(onward, "state").select(
-            "origin", "end", F.col("visits") * factor, F.col("chance") * factor
-        )
-        walks = materialize(
-            walks.withColumn("chance", F.lit(0.0))
-            .union(extended)
-            .groupBy("origin", "state")
-            .agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance"))
-        )
-    return walks.filter(F.col("visits") > 0).drop("chance")

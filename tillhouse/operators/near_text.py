@@ -5,40 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+
 
 def join_within_one_edit(
     typed: DataFrame, known: DataFrame, typed_text: str, known_text: str
 ) -> DataFrame:
-    """The distinct pairs of rows whose non-empty texts have an edit ``distance`` of 0 or 1.
+    """The pairs of rows whose non-empty texts have an edit ``distance`` of 0 or 1.
 
     A known text is filed under itself and under each of its one-character deletions together
     with the position. A typed text asks for exactly the entries that one edit explains. Texts
     that share an entry are thus a match, and a common part, like a mail domain, forms no group.
+
+    Only hashes go through that large shuffle. The texts are fetched for the matches alone and
+    then really compared, so a hash collision can't add a pair.
     """
     place, whole = F.col("_place"), F.lit(0)
 
     def at_every_place(rows: DataFrame, text: str) -> DataFrame:
-        return rows.withColumn("_place", F.explode(F.sequence(whole, F.length(text))))
+        places = F.explode(F.sequence(whole, F.length(text))).alias("_place")
+        return rows.select(text).distinct().select(text, F.xxhash64(text).alias("_id"), places)
 
     def without_place(text: str) -> Column:
         shortened = F.overlay(text, F.lit(""), place, F.lit(1))
         return F.when(place == whole, F.col(text)).otherwise(shortened)
 
     entries = at_every_place(known, known_text).select(
-        *known.columns, F.xxhash64(place, without_place(known_text)).alias("_entry")
+        F.col("_id").alias("_known"), F.xxhash64(place, without_place(known_text)).alias("_entry")
     )
-    wrong_character = F.xxhash64(place, without_place(typed_text))
-    extra_character = F.xxhash64(whole, without_place(typed_text))
+    wrong_character = F.xxhash64(place, F.col("_rest"))
+    extra_character = F.xxhash64(whole, F.col("_rest"))
     missing_character = F.xxhash64(place + 1, typed_text)
-    questions = at_every_place(typed, typed_text).select(
-        *typed.columns,
-        F.explode(F.array(wrong_character, extra_character, missing_character)).alias("_entry"),
+    asked_for = F.explode(F.array(wrong_character, extra_character, missing_character))
+    questions = (
+        at_every_place(typed, typed_text)
+        .withColumn("_rest", without_place(typed_text))
+        .select(F.col("_id").alias("_typed"), asked_for.alias("_entry"))
     )
     # Spark's size estimates overlook how much both sides have grown, so rule out a broadcast.
+    matches = questions.join(entries.hint("merge"), "_entry").drop("_entry").distinct()
+
+    with_typed = lookup(matches, typed, F.col("_typed") == F.xxhash64(typed_text), "inner")
     return (
-        questions.join(entries.hint("merge"), "_entry")
-        .drop("_entry")
-        .distinct()
+        lookup(with_typed, known, F.col("_known") == F.xxhash64(known_text), "inner")
+        .drop("_typed", "_known")
         .withColumn("distance", F.levenshtein(typed_text, known_text, 1))
         .filter(F.col("distance") >= 0)
     )

@@ -1,8 +1,7 @@
-"""Loading a long date range of a fact feed, one calendar year at a time."""
+"""Loading a long date range of a feed, one calendar year at a time."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,8 +9,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, utc_today
+from tillhouse.plans.bronze import promote
+from tillhouse.plans.fetch import land
 from tillhouse.plans.progress import Progress, StepListener
-from tillhouse.sources.lake import Lake, feed_named
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import DATE, schema
 
@@ -29,18 +30,16 @@ def backfill(
     Each year is landed in its own stage folder and promoted from there. After a stop, the same
     call loads only the years that weren't finished. Gives each year's rows in source and bronze.
     """
-    if feed_named(table_name).version_key:
-        raise ValueError(f"{table_name} is not stored by day, so it can't be loaded by range")
+    bronze = lake.bronze(table_name)
     span = DateRange(start, end or utc_today() - timedelta(days=1))
-    steps = {str(year): partial(_load, lake, table_name, source, year) for year in span.by_year()}
-    Progress(lake.progress_note(f"backfill_{table_name}"), str(span)).run(steps, before_step)
-    return _account(source, lake.bronze(table_name).read(), span)
+    years = ({str(year): partial(_load, lake, table_name, source, year)} for year in span.by_year())
+    Progress(lake, f"backfill_{table_name}", str(span)).run(years, before_step)
+    return _account(source, bronze.read(), span)
 
 
 def _load(lake: Lake, table_name: str, source: DataFrame, chunk: DateRange) -> None:
-    landed = lake.stage(table_name, fetch=str(chunk))
-    replace(landed, schema=source.schema).overwrite(source.filter(chunk.holds()))
-    lake.bronze(table_name).replace_partitions(landed.read_checked().distinct())
+    land(lake.stage(table_name, fetch=str(chunk)), source.filter(chunk.holds()))
+    promote(lake, table_name, watermark=None, fetch=str(chunk))
 
 
 def _account(source: DataFrame, loaded: DataFrame, span: DateRange) -> DataFrame:

@@ -6,21 +6,23 @@ so the fact feeds are taken from it on, and each day taken replaces the stored o
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import on_days
 from tillhouse.operators.dedupe import distinct_rows
 from tillhouse.operators.joins import without_keys
 from tillhouse.operators.unions import union_labelled
 from tillhouse.plans.checks import check_stage
-from tillhouse.plans.progress import Progress, Steps
+from tillhouse.plans.fetch import fetch_phase, since
+from tillhouse.plans.progress import Phase, Progress
 from tillhouse.quality.reconcile import judge_days
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import FEEDS, Lake, feed_named
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import BY_DAY, Table
 
 
@@ -32,14 +34,9 @@ def latest_day(table: Table) -> date | None:
     return None
 
 
-def since(rows: DataFrame, watermark: date | None) -> DataFrame:
-    """The rows from the watermark day on; all of them if there is no watermark yet."""
-    return rows if watermark is None else rows.filter(F.col("utc_date") >= watermark)
-
-
 def rows_to_take(table_name: str, staged: DataFrame, watermark: date | None) -> DataFrame:
     """The staged rows that go to bronze, exact repeats once. Dimensions are taken whole."""
-    return (staged if feed_named(table_name).version_key else since(staged, watermark)).distinct()
+    return _due(table_name, staged, watermark).distinct()
 
 
 def with_days_replaced(stored: DataFrame, taken: DataFrame) -> DataFrame:
@@ -47,9 +44,9 @@ def with_days_replaced(stored: DataFrame, taken: DataFrame) -> DataFrame:
     return without_keys(stored, taken, ["utc_date"]).unionByName(taken, allowMissingColumns=True)
 
 
-def promote(lake: Lake, table_name: str, watermark: date | None) -> None:
-    """Move one table from the stage into bronze. The stage itself is left as it is."""
-    taken = rows_to_take(table_name, lake.stage(table_name).read_checked(), watermark)
+def promote(lake: Lake, table_name: str, watermark: date | None, fetch: str | None = None) -> None:
+    """Move a table's stage, or one fetch in it, into bronze. The stage is left as it is."""
+    taken = rows_to_take(table_name, lake.stage(table_name, fetch).read_checked(), watermark)
     if key := feed_named(table_name).version_key:
         lake.bronze(table_name).merge(taken, key)
     else:
@@ -62,50 +59,61 @@ def begin_load(lake: Lake, run_key: str) -> tuple[Progress, date | None]:
     The watermark is stored before any write. Otherwise a load that stopped after writing the
     transactions would find a later one on restart, and skip days of the other tables.
     """
-    progress = Progress(lake.progress_note("load"), run_key)
+    progress = Progress(lake, "load", run_key)
     return progress, progress.watermark(lambda: latest_day(lake.bronze("transaction_log")))
 
 
-def staged_tables(lake: Lake) -> list[str]:
-    return [name for name in FEEDS if lake.stage(name).exists()]
-
+def bronze_phases(
+    lake: Lake,
+    run_date: date,
+    watermark: date | None,
+    fail_on: Collection[str] = (),
+    sources: Mapping[str, DataFrame] | None = None,
+) -> list[Phase]:
+    """Fetch from any ``sources``, check the staged clickstream, and promote every staged table.
 
-def bronze_steps(
-    lake: Lake, run_date: date, watermark: date | None, fail_on: Collection[str] = ()
-) -> Steps:
-    """Check the staged clickstream, then promote every table that the stage holds."""
-    staged = staged_tables(lake)
-    steps = {}
+    The check compares with bronze clickstream, so it ends before that is written. Transactions
+    wait for it only if it can block. They are in bronze before the last phase begins.
+    """
+    sources = sources or {}
+    staged = [name for name in FEEDS if name in sources or lake.stage(name).exists()]
+    check, transactions, others = {}, {}, {}
     if "clickstream" in staged:
-        steps["check_clickstream"] = partial(check_stage, lake, "clickstream", run_date, fail_on)
-    return steps | {f"bronze_{name}": partial(promote, lake, name, watermark) for name in staged}
+        check["check_clickstream"] = partial(check_stage, lake, "clickstream", run_date, fail_on)
+    for name in staged:
+        phase = transactions if name == "transaction_log" else others
+        phase[f"bronze_{name}"] = partial(promote, lake, name, watermark)
+    opening = [check, transactions] if fail_on else [check | transactions]
+    return [fetch_phase(lake, sources, run_date, watermark), *opening, others]
 
 
 def update_bronze(lake: Lake, run_date: date, fail_on: Collection[str] = ()) -> date | None:
     """Promote the whole stage, resuming an unfinished load, and give the watermark used."""
     progress, watermark = begin_load(lake, f"bronze {run_date}")
-    progress.run(bronze_steps(lake, run_date, watermark, fail_on))
+    progress.run(bronze_phases(lake, run_date, watermark, fail_on))
     return watermark
 
 
 def update_and_account(lake: Lake, run_date: date, fail_on: Collection[str] = ()) -> DataFrame:
     """``update_bronze``, with each table's rows before, staged, taken and after."""
-    before = materialize(_census({name: lake.bronze(name).read() for name in FEEDS}, "rows_before"))
+    counts_before = side_by_side(lake.spark, (lake.bronze(name).read().count for name in FEEDS))
     watermark = update_bronze(lake, run_date, fail_on)
-    staged = {name: lake.stage(name).read() for name in FEEDS}
-    taken = {name: rows_to_take(name, rows, watermark) for name, rows in staged.items()}
-    after = {name: lake.bronze(name).read() for name in FEEDS}
-    return (
-        before.select("table_name", F.lit(watermark).cast("date").alias("watermark"), "rows_before")
-        .join(_census(staged, "rows_staged").drop("last_date"), "table_name")
-        .join(_census(taken, "rows_taken").drop("last_date"), "table_name")
-        .join(_census(after, "rows_after"), "table_name")
-    )
 
+    def row_count(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    def account(name: str, rows_before: int) -> DataFrame:
+        staged, stored = lake.stage(name).read(), lake.bronze(name).read()
+        after = stored.agg(F.count("*").alias("rows_after"), F.max("utc_date").alias("last_date"))
+        return after.select(
+            F.lit(watermark).cast("date").alias("watermark"),
+            F.lit(rows_before).cast("long").alias("rows_before"),
+            row_count(staged).alias("rows_staged"),
+            row_count(distinct_rows(_due(name, staged, watermark))).alias("rows_taken"),
+            "*",
+        )
 
-def _census(tables: dict[str, DataFrame], count_name: str) -> DataFrame:
-    figures = F.count("*").alias(count_name), F.max("utc_date").alias("last_date")
-    return union_labelled("table_name", {name: t.agg(*figures) for name, t in tables.items()})
+    return union_labelled("table_name", dict(zip(FEEDS, map(account, FEEDS, counts_before))))
 
 
 def promote_complete_days(
@@ -118,13 +126,16 @@ def promote_complete_days(
     staged = since(lake.stage("clickstream").read_checked(), watermark)
     judged = judge_days(staged, lake.control_totals().read(), allowed_shortfall)
     judged = lake.store_findings("day_verdicts", "clickstream", run_date, judged)
-    held_days = [day for (day,) in judged.filter("verdict = 'held'").select("utc_date").collect()]
-    is_held = F.col("utc_date").isin(held_days)
+    verdict_of = dict(judged.select("utc_date", "verdict").collect())
+    is_held = on_days(day for day, verdict in verdict_of.items() if verdict == "held")
 
     bronze = lake.bronze("clickstream")
     quarantine = lake.quarantine("held_clickstream", bronze.schema, partitioning=BY_DAY)
-    quarantine.replace_partitions(staged.filter(is_held))
-    bronze.replace_partitions(staged.filter(~is_held).distinct())
+    writes = (
+        partial(quarantine.replace_partitions, staged.filter(is_held)),
+        partial(bronze.replace_partitions, staged.filter(~is_held).distinct()),
+    )
+    side_by_side(lake.spark, writes)
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("utc_date").agg(F.count("*").alias(name))
@@ -132,6 +143,10 @@ def promote_complete_days(
     return (
         per_day(distinct_rows(staged, "utc_date"), "distinct_rows")
         .join(judged, "utc_date")
-        .join(per_day(bronze.read(bronze.partitions_of(judged)), "bronze_rows"), "utc_date", "left")
+        .join(per_day(bronze.read(verdict_of), "bronze_rows"), "utc_date", "left")
         .fillna({"bronze_rows": 0})
     )
+
+
+def _due(table_name: str, staged: DataFrame, watermark: date | None) -> DataFrame:
+    return staged if feed_named(table_name).version_key else since(staged, watermark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from tillhouse.quality.profile import Profile, profile_table
 from tillhouse.quality.reconcile import reconcile
 from tillhouse.quality.rules import rows_per_rule, split_by_rules
 from tillhouse.quality.verdicts import verdicts
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake, publish
 from tillhouse.sources.table import Table
 
@@ -24,34 +26,28 @@ class QualityError(RuntimeError):
 def store_profile(lake: Lake, table_name: str, rows: DataFrame, run_date: date) -> Profile:
     """Profile rows with their table's checks; the findings and listings are read back."""
     profile = profile_table(table_name, rows)
-    return replace(
-        profile,
-        findings=lake.store_findings("profile", table_name, run_date, profile.findings),
-        listings={
-            name: lake.store_findings(name, table_name, run_date, listing)
-            for name, listing in profile.listings.items()
-        },
-    )
+    listings = _store(lake, table_name, run_date, {"profile": profile.findings, **profile.listings})
+    return replace(profile, findings=listings.pop("profile"), listings=listings)
 
 
 def check_fetch(
     lake: Lake, table_name: str, run_date: date, stored: Table, staged: Table, control_totals: Table
 ) -> DataFrame:
     """Check a fetch's columns, profile and control totals; store it all and give the verdicts."""
-    delivered = staged.file_schema()
+    known, delivered = side_by_side(lake.spark, (stored.file_schema, staged.file_schema))
     rows = staged.read()
-    if delivered:
-        rows = rows.select(*(name for name in rows.columns if name in delivered.names))
-
-    def store(report: str, findings: DataFrame) -> DataFrame:
-        return lake.store_findings(report, table_name, run_date, findings)
-
-    profile = store_profile(lake, table_name, rows, run_date).findings
-    columns = store("columns", column_changes(lake.spark, stored.file_schema(), delivered))
-    days = None
+    absent = [name for name in staged.optional if delivered and name not in delivered.names]
+    profile = profile_table(table_name, rows.drop(*absent))
+    reports = {
+        "columns": column_changes(lake.spark, known, delivered),
+        "profile": profile.findings,
+        **profile.listings,
+    }
     if table_name == "clickstream":
-        days = store("reconciliation", reconcile(staged.read(), control_totals.read()))
-    return store("verdicts", verdicts(columns, profile, days))
+        reports["reconciliation"] = reconcile(rows, control_totals.read())
+    found = _store(lake, table_name, run_date, reports)
+    results = verdicts(found["columns"], found["profile"], found.get("reconciliation"))
+    return lake.store_findings("verdicts", table_name, run_date, results)
 
 
 def check_stage(
@@ -74,6 +70,20 @@ def quarantine_invalid(
 ) -> DataFrame:
     """Write valid rows to silver and the others to the quarantine, which is read back."""
     valid, invalid = split_by_rules(rows, rules)
-    lake.silver(f"valid_{table_name}", valid.schema).overwrite(valid)
-    lake.store_findings("broken_rules", table_name, run_date, rows_per_rule(rows, rules))
-    return publish(lake.quarantine(f"invalid_{table_name}", invalid.schema), invalid)
+    writes = (
+        partial(publish, lake.quarantine(f"invalid_{table_name}", invalid.schema), invalid),
+        partial(lake.silver(f"valid_{table_name}", valid.schema).overwrite, valid),
+    )
+    quarantined, _ = side_by_side(lake.spark, writes)
+    lake.store_findings("broken_rules", table_name, run_date, rows_per_rule(quarantined, rules))
+    return quarantined
+
+
+def _store(
+    lake: Lake, table_name: str, run_date: date, reports: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    writes = (
+        partial(lake.store_findings, report, table_name, run_date, findings)
+        for report, findings in reports.items()
+    )
+    return dict(zip(reports, side_by_side(lake.spark, writes)))

@@ -1,15 +1,15 @@
-"""The daily run: stage to bronze to silver to the published sales report."""
+"""The daily run: source to stage to bronze to silver to the published sales report."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DateRange, utc_today
-from tillhouse.plans.bronze import begin_load, bronze_steps
+from tillhouse.plans.bronze import begin_load, bronze_phases
 from tillhouse.plans.gold import publish_product_report, published_product_report
 from tillhouse.plans.progress import StepListener
 from tillhouse.plans.silver import refresh_silver
@@ -24,21 +24,24 @@ def run_daily(
     run_date: date | None = None,
     window: DateRange = REPORT_WINDOW,
     fail_on: Collection[str] = (),
+    sources: Mapping[str, DataFrame] | None = None,
     before_step: StepListener | None = None,
 ) -> DataFrame | None:
     """Load what the stage holds and give the product's report; without a product, stop at silver.
 
-    The findings of the clickstream checks are stored, and block only if ``fail_on`` names them.
-    After a stop, the same call resumes with the first unfinished step.
+    Tables with an entry in ``sources`` are first fetched into the stage. The findings of the
+    clickstream checks are stored, and block only if ``fail_on`` names them. After a stop, the
+    same call resumes with the steps that are unfinished.
     """
     if product_name is not None:
         product_id_of(product_name)
     run_date = run_date or utc_today()
 
     progress, watermark = begin_load(lake, f"daily {run_date} {product_name} {window}")
-    steps = dict(bronze_steps(lake, run_date, watermark, fail_on))
-    steps["silver_transactions"] = partial(refresh_silver, lake, watermark, run_date)
+    *phases, other_tables = bronze_phases(lake, run_date, watermark, fail_on, sources)
+    silver = partial(refresh_silver, lake, watermark, run_date)
+    phases.append({**other_tables, "silver_transactions": silver})
     if product_name is not None:
-        steps["gold_report"] = partial(publish_product_report, lake, product_name, window)
-    progress.run(steps, before_step)
+        phases.append({"gold_report": partial(publish_product_report, lake, product_name, window)})
+    progress.run(phases, before_step)
     return None if product_name is None else published_product_report(lake, product_name)

@@ -14,8 +14,6 @@ from tillhouse.sources.schemas import SALES_REPORT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Partitioning, Table
 
-BY_YEAR = Partitioning("transaction_year")
-
 
 def publish_product_report(
     lake: Lake, product_name: str, window: DateRange = REPORT_WINDOW
@@ -54,6 +52,14 @@ def export_product_report(lake: Lake, product_name: str, months: DataFrame) -> D
     return read_csv_file(lake.spark, path, months.schema)
 
 
+def publish_monthly_units(
+    lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW
+) -> DataFrame:
+    """Publish every product's monthly net units afresh, and read them back."""
+    months = report.net_units_in_window(transactions, window)
+    return publish(_monthly_units_table(lake, months), months)
+
+
 def restate_monthly_units(
     lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW
 ) -> DataFrame:
@@ -63,14 +69,18 @@ def restate_monthly_units(
     purchases. ``items_before`` and ``items_after`` are null where a month had or has no entries.
     """
     fresh = report.net_units_in_window(transactions, window)
-    table = lake.gold("monthly_net_units", fresh.schema, partitioning=BY_YEAR)
+    table = _monthly_units_table(lake, fresh)
     before, after = F.col("items_before"), F.col("items_after")
+    published = table.read_for_merge().withColumnRenamed("total_items_sold", "items_before")
+    current = fresh.withColumnRenamed("total_items_sold", "items_after")
     changes = materialize(
-        table.read_for_merge()
-        .withColumnRenamed("total_items_sold", "items_before")
-        .join(fresh.withColumnRenamed("total_items_sold", "items_after"), list(PRODUCT_MONTH), "full")
-        .filter(~before.eqNullSafe(after))
+        published.join(current, list(PRODUCT_MONTH), "full").filter(~before.eqNullSafe(after))
     )
     revised = changes.filter(after.isNotNull()).withColumn("total_items_sold", after)
     table.merge(revised, PRODUCT_MONTH, retired=changes.filter(after.isNull()))
     return changes
+
+
+def _monthly_units_table(lake: Lake, months: DataFrame) -> Table:
+    by_year = Partitioning("transaction_year")
+    return lake.gold("monthly_net_units", months.schema, partitioning=by_year)

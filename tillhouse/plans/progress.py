@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
+from threading import Lock
 
-from tillhouse.sources.files import Location
+from tillhouse.session import side_by_side
+from tillhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-Steps = Mapping[str, Callable[[], object]]
+# Named steps that don't depend on each other.
+Phase = Mapping[str, Callable[[], object]]
 StepListener = Callable[[str], None]
 
 
@@ -21,9 +25,11 @@ class Progress:
     finished steps on only to a run with the same ``run_key``, since another has other work to do.
     """
 
-    def __init__(self, note: Location, run_key: str) -> None:
-        self._note = note
-        earlier = note.read_json() or {"complete": True}
+    def __init__(self, lake: Lake, job: str, run_key: str) -> None:
+        self._spark = lake.spark
+        self._note = lake.progress_note(job)
+        self._saving = Lock()
+        earlier = self._note.read_json() or {"complete": True}
         self._state = {"run": run_key, "finished": [], "complete": False}
         if not earlier["complete"]:
             if "watermark" in earlier:
@@ -39,19 +45,24 @@ class Progress:
         stored = self._state["watermark"]
         return stored and date.fromisoformat(stored)
 
-    def run(self, steps: Steps, before_step: StepListener | None = None) -> None:
-        """Do the unfinished steps in order. An error, also from ``before_step``, stops the run."""
-        for name, step in steps.items():
-            if name in self._state["finished"]:
-                log.info("Skipping %s, which an earlier attempt finished", name)
-                continue
+    def run(self, phases: Iterable[Phase], before_step: StepListener | None = None) -> None:
+        """Do the unfinished steps, phase by phase. Any error, also the listener's, stops the run."""
+        if self._state["finished"]:
+            log.info("Resuming after %s", ", ".join(self._state["finished"]))
+        for phase in phases:
+            open_steps = [name for name in phase if name not in self._state["finished"]]
             if before_step:
-                before_step(name)
-            log.info("Running %s", name)
-            step()
-            self._save(finished=[*self._state["finished"], name])
+                for name in open_steps:
+                    before_step(name)
+            side_by_side(self._spark, (partial(self._do, name, phase[name]) for name in open_steps))
         self._save(complete=True)
 
+    def _do(self, name: str, step: Callable[[], object]) -> None:
+        log.info("Running %s", name)
+        step()
+        with self._saving:
+            self._save(finished=[*self._state["finished"], name])
+
     def _save(self, **changes: object) -> None:
         self._state.update(changes)
         self._note.write_json(self._state)

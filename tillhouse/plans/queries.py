@@ -6,7 +6,9 @@ Each query sets up a new lake in scratch space, runs the real job on it and read
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +17,23 @@ from tillhouse.operators.unions import union_labelled
 from tillhouse.plans import bronze, checks, dimensions, gold, traffic
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.fetch import fetch_phase
 from tillhouse.plans.silver import write_silver
 from tillhouse.quality.rules import TRANSACTION_RULES
 from tillhouse.quality.volume import daily_row_counts
 from tillhouse.sales.report import REPORT_PRODUCT, product_report
+from tillhouse.session import side_by_side
 from tillhouse.sources.extracts import (
     EXTRACT_SCHEMAS,
     HISTORY_RUN_DATE,
     RUN_DATE,
+    STAGED,
     extract_table,
     read_extract,
     read_extracts,
     scratch_lake,
 )
+from tillhouse.sources.lake import FEEDS
 from tillhouse.sources.schemas import HIT, VISITOR
 from tillhouse.web.audience import visitors_per_period
 
@@ -77,11 +83,19 @@ def bronze_layer_update(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load three years of both fact feeds into an empty bronze layer, year by year."""
     lake = scratch_lake(spark)
-    accounts = {
-        name: backfill(lake, name, read_extract(spark, folder, name), *_BACKFILL_RANGE)
-        for name in ("transaction_log", "clickstream")
-    }
-    return union_labelled("table_name", accounts)
+
+    def load(name: str) -> DataFrame:
+        return backfill(lake, name, read_extract(spark, folder, name), *_BACKFILL_RANGE)
+
+    return _for_each_table(spark, load, "transaction_log", "clickstream")
+
+
+def daily_source_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows per table and day that the daily run fetches from the source into the stage."""
+    lake = scratch_lake(spark, folder, "users", "products")
+    sources = dict(zip(FEEDS, read_extracts(spark, folder, *(name + STAGED for name in FEEDS))))
+    side_by_side(spark, fetch_phase(lake, sources, RUN_DATE, _watermark(spark, folder)).values())
+    return daily_row_counts({name: lake.stage(name).read() for name in FEEDS})
 
 
 def clickstream_bronze_promotion(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +194,7 @@ def gold_report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The published product months whose net units the staged transactions change."""
     lake = scratch_lake(spark)
     stored = read_extract(spark, folder, "transaction_log")
-    gold.restate_monthly_units(lake, stored)
+    gold.publish_monthly_units(lake, stored)
     loaded = bronze.with_days_replaced(stored, incremental_slice(spark, folder))
     return gold.restate_monthly_units(lake, loaded)
 
@@ -252,11 +266,17 @@ def _silver_after_fetch(spark: SparkSession, folder: str, mode: str) -> DataFram
 
 def _stored_profiles(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     lake = scratch_lake(spark)
-    findings = {
-        name: checks.store_profile(lake, name, read_extract(spark, folder, name), RUN_DATE).findings
-        for name in names
-    }
-    return union_labelled("table_name", findings)
+
+    def profile(name: str) -> DataFrame:
+        rows = read_extract(spark, folder, name)
+        return checks.store_profile(lake, name, rows, RUN_DATE).findings
+
+    return _for_each_table(spark, profile, *names)
+
+
+def _for_each_table(spark: SparkSession, job: Callable[[str], DataFrame], *names: str) -> DataFrame:
+    results = side_by_side(spark, (partial(job, name) for name in names))
+    return union_labelled("table_name", dict(zip(names, results)))
 
 
 def _as_counts(findings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_timestamp, utc_day, utc_today
 from tillhouse.operators.dedupe import compare_rows, new_rows
 from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SILVER_TRANSACTIONS, TRANSACTIONS
 from tillhouse.sources.scratch import short_lived
@@ -54,12 +56,12 @@ def write_silver(
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
     run_date = run_date or utc_today()
     transactions = transactions.select(*TRANSACTIONS.names)
-    MODES[mode](lake, transactions, run_date)
-
-    counts = transactions.agg(F.count("*").alias("source_rows"), unreadable_timestamps())
-    rows, unreadable = lake.store_findings("timestamps", "transaction_log", run_date, counts).first()
-    if unreadable:
-        log.warning("%d of %d transactions have an unreadable timestamp", unreadable, rows)
+    actions = [_report_timestamps, MODES[mode]]
+    if mode in ("append", "merge"):
+        actions.append(_set_aside_without_order_id)
+    unreadable, *_ = side_by_side(
+        lake.spark, (partial(action, lake, transactions, run_date) for action in actions)
+    )
     return unreadable
 
 
@@ -85,7 +87,7 @@ def _replace_days(lake: Lake, transactions: DataFrame, run_date: date) -> None:
 
 def _append(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     silver = lake.silver_transactions()
-    orders = _with_order_id(lake, transactions)
+    orders = _with_order_id(transactions)
     # Narrowing silver to the offered ids first lets a small fetch be joined without shuffling it.
     known = with_keys(silver.read_for_merge(), orders, _ORDER)
     silver.append(to_silver(without_keys(orders, known, _ORDER).distinct(), run_date))
@@ -94,7 +96,7 @@ def _append(lake: Lake, transactions: DataFrame, run_date: date) -> None:
 def _merge(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     silver = lake.silver_transactions()
     with short_lived(lake.spark) as keep:
-        offered = keep(to_silver(_with_order_id(lake, transactions), run_date).distinct())
+        offered = keep(to_silver(_with_order_id(transactions), run_date).distinct())
         stored = keep(with_keys(silver.read_for_merge(), offered, _ORDER))
         versions = compare_rows(stored.drop("last_modified"), offered.drop("last_modified"))
         changed = keep(versions.filter(F.col("in_left") != F.col("in_right")).select(*_ORDER))
@@ -103,12 +105,28 @@ def _merge(lake: Lake, transactions: DataFrame, run_date: date) -> None:
         )
 
 
-def _with_order_id(lake: Lake, transactions: DataFrame) -> DataFrame:
-    """The rows that have an order id. The others are added to the quarantine, each once."""
-    has_id = F.col("order_id").isNotNull()
+def _with_order_id(transactions: DataFrame) -> DataFrame:
+    return transactions.filter(F.col("order_id").isNotNull())
+
+
+def _set_aside_without_order_id(lake: Lake, transactions: DataFrame, _run_date: date) -> None:
+    """Add the rows without an order id to the quarantine, each once however often it comes."""
     quarantine = lake.quarantine("transactions_without_order_id", TRANSACTIONS)
-    quarantine.append(new_rows(transactions.filter(~has_id), quarantine.read()))
-    return transactions.filter(has_id)
+    quarantine.append(new_rows(transactions.filter(F.col("order_id").isNull()), quarantine.read()))
+
+
+def _report_timestamps(lake: Lake, transactions: DataFrame, run_date: date) -> int:
+    counts = transactions.agg(F.count("*").alias("source_rows"), unreadable_timestamps())
+    stored = lake.store_findings("timestamps", "transaction_log", run_date, counts)
+    rows, unreadable = stored.first()
+    if unreadable:
+        log.warning("%d of %d transactions have an unreadable timestamp", unreadable, rows)
+    return unreadable
 
 
-MODES = {"overwrite": _overwrite, "replace_days": _replace_days, "append": _append, "merge": _merge}
+MODES = {
+    "overwrite": _overwrite,
+    "replace_days": _replace_days,
+    "append": _append,
+    "merge": _merge,
+}

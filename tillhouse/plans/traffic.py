@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import complete
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake, publish
 from tillhouse.sources.schemas import HIT, VISIT
 from tillhouse.sources.scratch import short_lived
@@ -17,9 +20,12 @@ from tillhouse.web.visits import summarize_visits
 def rebuild_unique_hits(lake: Lake, clickstream: DataFrame) -> DataFrame:
     """Store one row per hit id in silver; rows without a whole id go to the quarantine."""
     nameless = clickstream.filter(~complete(*HIT))
-    lake.quarantine("hits_without_id", nameless.schema).overwrite(nameless)
     hits = first_per_hit_id(clickstream)
-    return publish(lake.silver("hits", hits.schema, partitioning=BY_DAY, sort_by=VISIT), hits)
+    table = lake.silver("hits", hits.schema, partitioning=BY_DAY, sort_by=VISIT)
+    quarantine = lake.quarantine("hits_without_id", nameless.schema)
+    writes = partial(table.overwrite, hits), partial(quarantine.overwrite, nameless)
+    side_by_side(lake.spark, writes)
+    return table.read()
 
 
 def rebuild_visits(lake: Lake, clickstream: DataFrame) -> DataFrame:

@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tillhouse.functions.numbers import total
-from tillhouse.operators.dedupe import count_copies
+from tillhouse.operators.dedupe import count_copies, fingerprinted
+from tillhouse.sources.literals import literal_rows, literal_structs
+from tillhouse.sources.schemas import BIGINT, STRING, schema
+from tillhouse.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("campaign", "currency", "os", "pagename")
 TIME_COLUMNS = ("cust_hit_time_gmt", "first_hit_time_gmt", "hit_time_gmt", "visit_start_time_gmt")
 
+FINDINGS = schema(check_name=STRING, column_name=STRING, text_value=STRING, amount=BIGINT)
+
+# Whole-table aggregates by the check, and the column if any, that they are reported under.
+_Measures = dict[tuple[str, str | None], Column]
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -31,31 +39,38 @@ class Profile:
 
 
 def profile_clickstream(hits: DataFrame) -> Profile:
-    """Row, repeat and null counts and types; category values and time ranges without repeats."""
-    copies = count_copies(hits)
-    overall = _measure(
-        copies,
-        _finding("rows", amount=total("copies")),
-        _repeats(),
-        *_nulls(hits),
-        *(_finding("type", name, text=F.lit(kind)) for name, kind in hits.dtypes),
-        *(_finding("min", name, amount=F.min(name)) for name in TIME_COLUMNS),
-        *(_finding("max", name, amount=F.max(name)) for name in TIME_COLUMNS),
+    """Row, repeat and null counts and types; category values and time ranges without repeats.
+
+    Only the category columns and a fingerprint are shuffled, however wide the hits are. Repeats
+    can't move a minimum or maximum, so the ranges come from the plain scan that counts the nulls.
+    """
+    ranges = {
+        (check, name): extreme(name)
+        for check, extreme in (("min", F.min), ("max", F.max))
+        for name in TIME_COLUMNS
+    }
+    types = [("type", name, kind, None) for name, kind in hits.dtypes]
+    copies = count_copies(fingerprinted(hits, *CATEGORY_COLUMNS))
+    findings = _stacked(
+        _measure(hits, {("rows", None): F.count("*")} | _nulls(hits) | ranges),
+        _measure(copies, _repeats()),
+        _category_values(copies, CATEGORY_COLUMNS),
+        literal_rows(hits.sparkSession, types, FINDINGS),
     )
-    findings = overall.unionByName(_category_values(copies, CATEGORY_COLUMNS))
-    return Profile(findings, copies.drop("copies"))
+    return Profile(findings, hits.distinct())
 
 
 def profile_transactions(transactions: DataFrame) -> Profile:
     """Null and missing values, repeated order ids and negative amounts, the last two also listed."""
-    rows = transactions.withColumn("copies", F.lit(1))
-    repeated_ids = _on_several_rows(transactions, "order_id")
-    findings = _measure(
-        rows, *_nulls(transactions), *_missing(transactions), _negative("total_purchase_usd")
-    ).unionByName(_count_as(repeated_ids, "duplicate_keys", "order_id"))
+    amount = "total_purchase_usd"
+    repeated_ids = materialize(_on_several_rows(transactions, "order_id"))
+    findings = _stacked(
+        _measure(transactions, _nulls(transactions) | _missing(transactions) | _negative(amount)),
+        _count_as(repeated_ids, "duplicate_keys", "order_id"),
+    )
     listings = {
         "repeated_order_ids": repeated_ids,
-        "negative_amounts": transactions.filter(F.col("total_purchase_usd") < 0),
+        "negative_amounts": transactions.filter(F.col(amount) < 0),
     }
     return Profile(findings, transactions.distinct(), listings)
 
@@ -63,13 +78,21 @@ def profile_transactions(transactions: DataFrame) -> Profile:
 def profile_users(users: DataFrame) -> Profile:
     """Missing values, repeats, accounts with several versions and emails shared by accounts."""
     holders = users.filter(F.col("email").isNotNull()).select("email", "user_id").distinct()
-    shared = _count_as(_on_several_rows(holders, "email"), "shared", "email")
-    return _profile_dimension(users, "user_id", more_findings=[shared])
+    findings = _stacked(
+        _measure(users, _missing(users)),
+        _versions(users, "user_id"),
+        _count_as(_on_several_rows(holders, "email"), "shared", "email"),
+    )
+    return Profile(findings, users.distinct())
 
 
 def profile_products(products: DataFrame) -> Profile:
     """Missing values, repeats, products with several versions and negative prices."""
-    return _profile_dimension(products, "product_id", more_measures=[_negative("price")])
+    findings = _stacked(
+        _measure(products, _missing(products) | _negative("price")),
+        _versions(products, "product_id"),
+    )
+    return Profile(findings, products.distinct())
 
 
 PROFILERS: dict[str, Callable[[DataFrame], Profile]] = {
@@ -87,62 +110,57 @@ def profile_table(table_name: str, rows: DataFrame) -> Profile:
     return PROFILERS[table_name](rows)
 
 
-def _profile_dimension(
-    rows: DataFrame,
-    key: str,
-    more_measures: Sequence[Column] = (),
-    more_findings: Sequence[DataFrame] = (),
-) -> Profile:
-    copies = count_copies(rows)
-    parts = [
-        _measure(copies, *_missing(rows), _repeats(), *more_measures),
-        _count_as(_on_several_rows(copies, key), "several_versions", key),
-        *more_findings,
-    ]
-    return Profile(reduce(DataFrame.unionByName, parts), copies.drop("copies"))
-
-
-def _finding(
-    check: str, column: str | None = None, text: Column | None = None, amount: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.lit(text).cast("string").alias("text_value"),
-        F.lit(amount).cast("long").alias("amount"),
-    )
+def _stacked(*findings: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, findings)
 
 
-def _measure(copies: DataFrame, *findings: Column) -> DataFrame:
+def _measure(rows: DataFrame, measures: _Measures) -> DataFrame:
     """Compute any number of whole-table findings in one aggregate."""
-    return copies.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
-def _repeats() -> Column:
-    return _finding("duplicate_rows", amount=total(F.col("copies") - 1))
-
-
-def _negative(name: str) -> Column:
-    return _finding("negative", name, amount=total("copies", F.col(name) < 0))
+    labels = literal_structs([(*label, None, None) for label in measures], FINDINGS)
+    return (
+        rows.agg(F.array(*measures.values()).cast("array<bigint>").alias("amounts"))
+        .select(F.posexplode("amounts").alias("place", "amount"))
+        .select(labels[F.col("place")].withField("amount", F.col("amount")).alias("finding"))
+        .select("finding.*")
+    )
 
 
-def _nulls(rows: DataFrame) -> list[Column]:
-    return [_finding("nulls", name, amount=total("copies", F.isnull(name))) for name in rows.columns]
+def _nulls(rows: DataFrame) -> _Measures:
+    return {("nulls", name): F.count_if(F.isnull(name)) for name in rows.columns}
 
 
-def _missing(rows: DataFrame) -> list[Column]:
+def _missing(rows: DataFrame) -> _Measures:
     """Null or, in a floating-point column, NaN."""
-    findings = []
+    measures = {}
     for column in rows.schema:
         missing = F.isnull(column.name)
         if isinstance(column.dataType, (DoubleType, FloatType)):
             missing |= F.isnan(column.name)
-        findings.append(_finding("missing", column.name, amount=total("copies", missing)))
-    return findings
+        measures["missing", column.name] = F.count_if(missing)
+    return measures
+
+
+def _negative(name: str) -> _Measures:
+    return {("negative", name): F.count_if(F.col(name) < 0)}
+
+
+def _repeats(distinct: Column | int = 1) -> _Measures:
+    return {("duplicate_rows", None): total(F.col("copies") - distinct)}
+
+
+def _versions(rows: DataFrame, key: str) -> DataFrame:
+    """The repeated rows of a dimension, and its keys that have more than one distinct row."""
+    keys = (
+        count_copies(fingerprinted(rows, key))
+        .groupBy(key)
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+    )
+    versions = F.col("versions")
+    return _measure(keys, _repeats(versions) | {("several_versions", key): F.count_if(versions > 1)})
 
 
 def _category_values(copies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # Counting through ``copies`` keeps that column, so Spark shares one shuffle with the totals.
+    # Counting through ``copies`` keeps that column, so Spark shares one shuffle with the repeats.
     holders = F.count_if(F.col("copies") > 0)
     return (
         copies.unpivot("copies", list(columns), "column_name", "text_value")
@@ -157,4 +175,4 @@ def _on_several_rows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _count_as(rows: DataFrame, check: str, column: str) -> DataFrame:
-    return _measure(rows, _finding(check, column, amount=F.count("*")))
+    return _measure(rows, {(check, column): F.count("*")})

@@ -9,6 +9,7 @@ from tillhouse.operators.unions import union_labelled
 from tillhouse.quality import audits, drift, screening, volume
 from tillhouse.quality.profile import CATEGORY_COLUMNS, profile_clickstream
 from tillhouse.quality.reconcile import reconcile
+from tillhouse.session import side_by_side
 from tillhouse.sources.extracts import STAGED, extract_table, read_extract, read_extracts
 from tillhouse.sources.lake import FEEDS
 
@@ -21,12 +22,14 @@ def _daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that the newest fetch of each feed adds, drops, retypes or keeps."""
-
-    def changes(name: str) -> DataFrame:
-        stored, staged = (extract_table(spark, folder, side) for side in (name, name + STAGED))
-        return drift.column_changes(spark, stored.file_schema(), staged.file_schema())
-
-    return union_labelled("table_name", {name: changes(name) for name in FEEDS})
+    names = [name + side for name in FEEDS for side in ("", STAGED)]
+    found = side_by_side(spark, (extract_table(spark, folder, name).file_schema for name in names))
+    schema_of = dict(zip(names, found))
+    changes = {
+        name: drift.column_changes(spark, schema_of[name], schema_of[name + STAGED])
+        for name in FEEDS
+    }
+    return union_labelled("table_name", changes)
 
 
 def deduplicated_clickstream(spark: SparkSession, folder: str) -> DataFrame:

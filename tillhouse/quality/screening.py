@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from tillhouse.functions.sketches import distinct_estimate
+from tillhouse.functions.sketches import distinct_estimate, sketch_key
 from tillhouse.operators.unions import union_labelled
 from tillhouse.quality.reconcile import metric_ids, with_expected
 
@@ -21,8 +21,9 @@ def screen_days(hits: DataFrame, control_totals: DataFrame, one_part_in: int = 5
     """Estimated daily hits and visitors; ``suspect`` if off by more than one part in so many."""
     estimates = (
         metric_ids(hits, "utc_date")
+        .withColumn("key", sketch_key(F.col("id")))
         .groupBy("utc_date", "metric")
-        .agg(distinct_estimate(F.col("id")).alias("estimate"))
+        .agg(distinct_estimate("key").alias("estimate"))
     )
     expected = F.col("expected").cast("decimal(20, 0)")
     return with_expected(estimates, control_totals).withColumn(
@@ -31,20 +32,23 @@ def screen_days(hits: DataFrame, control_totals: DataFrame, one_part_in: int = 5
 
 
 def column_cardinalities(rows: DataFrame) -> DataFrame:
-    """For every column, its exact number of non-null values and an estimate of the different ones."""
+    """For every column, its exact number of non-null values and about how many differ."""
 
-    def summary(column: StructField) -> Column:
+    def key(column: StructField) -> Column:
         value = F.col(column.name)
         # A hash skips the nulls in a list, so lists are counted by their text.
         flat = value if isinstance(column.dataType, AtomicType) else F.to_json(value)
+        return sketch_key(flat).alias(column.name)
+
+    def summary(name: str) -> Column:
         return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count(value).alias("filled_rows"),
-            distinct_estimate(flat).alias("distinct_estimate"),
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("filled_rows"),
+            distinct_estimate(name).alias("distinct_estimate"),
         )
 
-    summaries = F.array(*map(summary, rows.schema))
-    return rows.agg(summaries.alias("columns")).select(F.inline("columns"))
+    summaries = F.array(*map(summary, rows.columns)).alias("columns")
+    return rows.select(*map(key, rows.schema)).agg(summaries).select(F.inline("columns"))
 
 
 def heavy_hitters(populations: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:

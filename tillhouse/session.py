@@ -1,15 +1,22 @@
-"""Spark session set-up.
+"""Spark session set-up, and running independent Spark actions at the same time.
 
 The jobs give the same results in any session, whatever its time zone or ANSI mode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_defaults_lock = Lock()
+_open_defaults: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,14 +41,43 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run actions that don't depend on each other together, and give their results in order.
+
+    One action's tasks then fill the cores that another leaves idle while it plans, commits or
+    waits for its last task. If one fails, the others still finish before its error is raised.
+    """
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def sql_default(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Apply a SQL setting for the length of a block, unless the session already sets it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+    """Apply a SQL setting for the length of a block, unless the session's owner has set it.
+
+    Blocks in several threads share the setting, and the last one to end takes it back.
+    """
+    setting = spark, key
+    with _defaults_lock:
+        applies = setting in _open_defaults or spark.conf.get(key, None) is None
+        if applies:
+            _open_defaults[setting] += 1
+            spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if applies:
+            _take_back(setting)
+
+
+def _take_back(setting: tuple[SparkSession, str]) -> None:
+    spark, key = setting
+    with _defaults_lock:
+        _open_defaults[setting] -= 1
+        if not _open_defaults[setting]:
+            del _open_defaults[setting]
+            spark.conf.unset(key)

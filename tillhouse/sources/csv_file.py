@@ -19,7 +19,7 @@ def write_csv_file(report: DataFrame, path: str, order_by: Sequence[str]) -> Non
     One file means one task, so this is for reports of bounded size, such as a row per month.
     """
     spark = report.sparkSession
-    parts = f"{new_folder(spark)}/csv"
+    parts = f"{new_folder(spark).path}/csv"
     report.repartition(1).sortWithinPartitions(*order_by).write.csv(parts, **_DIALECT)
     (part,) = Location(spark, parts).names("part-*")
     Location(spark, path).copy_from(Location(spark, f"{parts}/{part}"))

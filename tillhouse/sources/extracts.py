@@ -8,12 +8,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import side_by_side
 from tillhouse.sources import schemas
 from tillhouse.sources.files import Location
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import CONTROL_TOTALS, FEEDS, Lake
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.table import Table
 
@@ -28,7 +30,7 @@ EXTRACT_SCHEMAS = {
     "users_stage": schemas.USERS,
     "products": schemas.PRODUCTS,
     "products_stage": schemas.PRODUCTS,
-    "control_totals": schemas.CONTROL_TOTALS,
+    CONTROL_TOTALS: schemas.CONTROL_TOTALS,
 }
 
 # The run dates under which the ready-made queries load the history and the newest fetch. They
@@ -41,7 +43,7 @@ def extract_table(spark: SparkSession, folder: str, name: str) -> Table:
     path = f"{folder}/{name}.parquet"
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no extract at {path}")
-    return Table(spark, path, EXTRACT_SCHEMAS[name])
+    return Table(spark, path, EXTRACT_SCHEMAS[name], read_only=True)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,24 +52,35 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_extract(spark, folder, name) for name in names]
+    return side_by_side(spark, (partial(read_extract, spark, folder, name) for name in names))
 
 
 def import_extracts(lake: Lake, folder: str, names: Iterable[str] = EXTRACT_SCHEMAS) -> None:
     """Copy extracts into a lake as they are: the histories to bronze, the rest to the stage."""
-    for name in names:
-        if name == "control_totals":
-            target = lake.control_totals()
-        elif name.endswith(STAGED):
-            target = lake.stage(name.removesuffix(STAGED))
-        else:
-            target = lake.bronze(name)
-        rows = read_extract(lake.spark, folder, name)
-        replace(target, schema=rows.schema).overwrite(rows)
+    side_by_side(lake.spark, (partial(_import, lake, folder, name) for name in names))
 
 
 def scratch_lake(spark: SparkSession, folder: str = "", *names: str) -> Lake:
-    """A new lake in scratch space, holding the named extracts of ``folder`` if any."""
-    lake = Lake.under(spark, new_folder(spark))
-    import_extracts(lake, folder, names)
+    """A new lake in scratch space, holding the named extracts of ``folder`` if any.
+
+    Histories are copied to bronze. What belongs in the stage is read where it lies.
+    """
+    delivered = {
+        name.removesuffix(STAGED): extract_table(spark, folder, name).path
+        for name in names
+        if name not in FEEDS
+    }
+    lake = replace(Lake.under(spark, new_folder(spark).path), delivered_at=delivered)
+    import_extracts(lake, folder, (name for name in names if name in FEEDS))
     return lake
+
+
+def _import(lake: Lake, folder: str, name: str) -> None:
+    if name in FEEDS:
+        target = lake.bronze(name)
+    elif name == CONTROL_TOTALS:
+        target = lake.control_totals()
+    else:
+        target = lake.stage(name.removesuffix(STAGED))
+    rows = read_extract(lake.spark, folder, name)
+    replace(target, schema=rows.schema).overwrite(rows)

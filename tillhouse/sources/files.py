@@ -12,10 +12,10 @@ class Location:
     """A file or folder on a Hadoop file system, such as HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.fs.Path(path)
+        self._path = self._hadoop("fs.Path")(path)
         self._system = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
@@ -27,7 +27,13 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+        entries = self._matches(pattern)
+        if len(entries) == 0:
+            return []
+        # Joining the paths in the JVM takes one call instead of two for each of them.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        listing = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
 
     def read_json(self) -> Any:
         """The content of a small JSON file, or None if there is no such file."""
@@ -52,34 +58,43 @@ class Location:
     def copy_from(self, source: Location) -> None:
         """Make this file a copy of another; a reader never sees it half written."""
         draft = self._path.suffix(".draft")
-        self._hadoop.io.IOUtils.copyBytes(
+        self._hadoop("io.IOUtils").copyBytes(
             source._system.open(source._path), self._system.create(draft, True), self._settings
         )
         self._swap_in(draft)
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
+
     def _matches(self, pattern: str) -> Any:
         if not self.exists():
             return []
-        return self._system.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
+        return self._system.listStatus(self._path, self._hadoop("fs.GlobFilter")(pattern))
 
     def _swap_in(self, draft: Any) -> None:
-        rename = getattr(self._hadoop.fs, "Options$Rename")
+        rename = self._hadoop("fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._settings)
-        context.rename(draft, self._path, options)
+        files = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._settings)
+        files.rename(draft, self._path, options)
 
 
 class OwnFolder(Location):
-    """A folder that this object creates, and therefore may remove."""
+    """A folder that this object creates, and therefore may rearrange or remove."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self.path = path
         self._system.mkdirs(self._path)
 
+    def move(self, entry: str, to: str) -> None:
+        """Give an entry of this folder a new place in it."""
+        source, target = (self._path.suffix(f"/{name}") for name in (entry, to))
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(source, target):
+            raise OSError(f"Could not move {entry} to {to} in {self.path}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

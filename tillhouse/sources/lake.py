@@ -8,7 +8,8 @@ gold    reports, models and the findings of the quality checks
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.table import BY_DAY, Partitioning, Table
 
 LAYERS = ("stage", "bronze", "silver", "gold")
+CONTROL_TOTALS = "control_totals"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,11 @@ def feed_named(name: str) -> Feed:
 
 @dataclass(frozen=True)
 class Lake:
-    """The roots of the four layers, which may be any paths that Spark can reach."""
+    """The roots of the four layers, which may be any paths that Spark can reach.
+
+    ``delivered_at`` names the staged tables that the source puts elsewhere than under
+    ``stage_root``, with their paths. Those are only ever read.
+    """
 
     spark: SparkSession
     stage_root: str
@@ -62,6 +68,7 @@ class Lake:
     silver_root: str
     gold_root: str
     file_format: str = "parquet"
+    delivered_at: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, file_format: str = "parquet") -> Lake:
@@ -74,13 +81,10 @@ class Lake:
         It may be laid out in day partitions, or in any folders of files that have all columns.
         """
         feed = feed_named(name)
-        path = f"{self.stage_root}/{name}" + (f"/{fetch}" if fetch else "")
-        by_day = Location(self.spark, path).holds(f"{BY_DAY.name}=*")
-        layout = {"partitioning": BY_DAY} if by_day else {"nested": True}
-        return self._table(path, feed.schema, optional=feed.optional, **layout)
+        return self._staged(f"{name}/{fetch}" if fetch else name, feed.schema, feed.optional)
 
     def control_totals(self) -> Table:
-        return self._table(f"{self.stage_root}/control_totals", schemas.CONTROL_TOTALS)
+        return self._staged(CONTROL_TOTALS, schemas.CONTROL_TOTALS)
 
     def bronze(self, name: str) -> Table:
         feed = feed_named(name)
@@ -131,6 +135,13 @@ class Lake:
     def model_path(self, name: str) -> str:
         return f"{self.gold_root}/models/{name}"
 
+    def _staged(self, name: str, schema: StructType, optional: tuple[str, ...] = ()) -> Table:
+        path = self.delivered_at.get(name, f"{self.stage_root}/{name}")
+        by_day = Location(self.spark, path).holds(f"{BY_DAY.name}=*")
+        layout = {"partitioning": BY_DAY} if by_day else {"nested": True}
+        foreign = name in self.delivered_at
+        return self._table(path, schema, optional=optional, read_only=foreign, **layout)
+
     def _table(self, path: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, path, schema, file_format=self.file_format, **layout)
 

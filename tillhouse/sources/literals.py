@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def literal_structs(rows: Iterable[Sequence], schema: StructType) -> Column:
+    """The rows as one constant array of structs."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """The rows as constants of the plan, so that no Python worker is needed to read them."""
-    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
-    table = spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*structs).cast(ArrayType(schema)))
-    )
-    return table if structs else table.limit(0)
+    rows = list(rows)
+    table = spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))
+    return table if rows else table.limit(0)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -29,11 +31,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession) -> OwnFolder:
     """A fresh folder that lasts until the Spark application ends."""
     folder = _create(spark)
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,11 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def short_lived(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like ``materialize`` whose results last only to the end of the block."""
     folder = _create(spark)
     try:
-        yield lambda rows: _write_and_read(rows, folder.path)
+        yield lambda rows: _write_and_read(rows, folder)
     finally:
         folder.remove()
 
@@ -55,7 +57,7 @@ def _create(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/tillhouse-{uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{uuid4().hex}"
+def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -59,6 +60,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     nested: bool = False
+    read_only: bool = False
     file_format: str = "parquet"
 
     def exists(self) -> bool:
@@ -80,7 +82,7 @@ class Table:
         return self._load(self.spark.read, paths).schema if paths else StructType()
 
     def read_checked(self, partitions: Collection | None = None) -> DataFrame:
-        """Like ``read``, for a job's input: a missing table or column fails instead of being empty."""
+        """Like ``read``, for a job's input: a missing table or column is an error."""
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
         found = self.file_schema().names
@@ -105,6 +107,10 @@ class Table:
         values = rows.select(self.partitioning.value().cast("string")).distinct()
         return sorted(row[0] for row in values.collect())
 
+    def all_cores_writing(self, session: SparkSession) -> AbstractContextManager:
+        """A day with few rows still costs a file, so don't leave all small days to one task."""
+        return sql_default(session, _LEAST_TASK_SIZE, "1KB") if self.partitioning else nullcontext()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -131,22 +137,33 @@ class Table:
 
         Only the partitions of ``rows`` and ``retired`` are rewritten, so where a key can move
         between partitions its stored rows must be among the retired. Null keys equal each other.
-
-        The new content of those partitions is first written beside the table and only then
-        published. A run that stops in between loses nothing: the next one publishes it again.
         """
-        marked = rows
+        marked = rows.withColumn("_stays", F.lit(True))
         if retired is not None:
-            marked = rows.unionByName(retired, allowMissingColumns=True)
-        touched = self.partitions_of(marked) if self.partitioning else None
+            leaving = retired.withColumn("_stays", F.lit(False))
+            marked = marked.unionByName(leaving, allowMissingColumns=True)
+        touched, may_empty = None, []
+        if self.partitioning:
+            partition = self.partitioning.value().cast("string")
+            touched = dict(marked.groupBy(partition).agg(F.some("_stays")).collect())
+            may_empty = [value for value, gains_rows in touched.items() if not gains_rows]
         stored = self.read_for_merge(touched)
-        if touched == []:
-            return
-        kept = without_keys(stored, marked, on)
-        self._pending().overwrite(kept.unionByName(rows.select(*self.schema.names)))
-        self._merge_note().write_json(
-            {"published": False, "partitions": touched, "batch_id": batch_id}
-        )
+        if touched != {}:
+            content = without_keys(stored, marked, on).unionByName(rows.select(*self.schema.names))
+            self.rewrite(content, may_empty, batch_id)
+
+    def rewrite(
+        self, content: DataFrame, may_empty: Collection = (), batch_id: int | None = None
+    ) -> None:
+        """Replace the table, or its partitions in ``content`` or ``may_empty``, by ``content``.
+
+        ``content`` may be computed from the rows that it replaces. It is first written beside the
+        table and only then published, so a run that stops in between loses nothing: the next
+        one's ``read_for_merge`` publishes it again.
+        """
+        self._pending().overwrite(content)
+        note = {"published": False, "may_empty": list(map(str, may_empty)), "batch_id": batch_id}
+        self._merge_note().write_json(note)
         self._publish_pending()
 
     def has_merged(self, batch_id: int) -> bool:
@@ -160,11 +177,12 @@ class Table:
         rows = self._pending().read()
         if self.partitioning:
             self.replace_partitions(rows)
-            for emptied in set(note["partitions"]) - set(self.partitions_of(rows)):
-                nothing = rows.drop(self.partitioning.name).limit(0)
-                nothing.write.save(self._folder(emptied), self.file_format, "overwrite")
         else:
             self.overwrite(rows)
+        if note["may_empty"]:
+            nothing = rows.drop(self.partitioning.name).limit(0)
+            for emptied in set(note["may_empty"]) - set(self.partitions_of(rows)):
+                nothing.write.save(self._folder(emptied), self.file_format, "overwrite")
         self._merge_note().write_json({**note, "published": True})
         return note
 
@@ -191,10 +209,11 @@ class Table:
             return reader.load(paths, self.file_format, recursiveFileLookup=self.nested)
 
     def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
+        if self.read_only:
+            raise PermissionError(f"{self.path} belongs to the source and is only read")
         if self.is_stream_sink():
             raise RuntimeError(f"{self.path} is written by a stream, which would hide these rows")
-        # A day with few rows still costs a file, so keep all cores writing.
-        with sql_default(rows.sparkSession, _LEAST_TASK_SIZE, "1KB"):
+        with self.all_cores_writing(rows.sparkSession):
             self._writer(rows).save(self.path, self.file_format, mode, **options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -20,7 +20,12 @@ log = logging.getLogger(__name__)
 def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the files that appear in a table, as a stream with its declared schema."""
     reader = inbox.spark.readStream.schema(inbox.schema).format(inbox.file_format)
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": inbox.nested}
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        "recursiveFileLookup": inbox.nested,
+        # By default, a file that turns up with a time stamp over a week old would be skipped.
+        "maxFileAge": "36500d",
+    }
     return reader.load(inbox.path, **options).select(*inbox.schema.names)
 
 
@@ -33,17 +38,22 @@ class LiveTable:
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running until the query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._started(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> StreamingQuery:
         """Process the files that have arrived, then stop."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self._started(self.writer.trigger(availableNow=True))
         query.awaitTermination()
         for batch in query.recentProgress:
             observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
             log.info("Batch %d written to %s %s", batch.batchId, self.table.path, observed or "")
         return query
 
+    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream keeps the settings that the session has when it starts.
+        with self.table.all_cores_writing(self.table.spark):
+            return writer.start()
+
 
 def maintained_by_batch(
     lake: Lake, job: str, stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import all_of
+from tillhouse.session import side_by_side
+from tillhouse.sources.files import OwnFolder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.table import Table
@@ -24,19 +29,34 @@ def replay(
     """
     if deliveries < 1:
         raise ValueError("There must be at least one delivery")
-    inboxes = [Table(lake.spark, new_folder(lake.spark), history.schema) for history in histories]
-    for parts in zip(*(_by_arrival(history, deliveries) for history in histories)):
-        for inbox, part in zip(inboxes, parts):
-            inbox.append(part)
+    depots = side_by_side(lake.spark, (partial(_pack, rows, deliveries) for rows in histories))
+    inboxes = [
+        Table(lake.spark, f"{depot.path}/inbox", history.schema, nested=True)
+        for depot, history in zip(depots, histories)
+    ]
+    for number in range(deliveries):
+        for depot in depots:
+            depot.move(f"waiting/{number}", to=f"inbox/{number}")
         live = job(lake, *map(arrivals, inboxes))
         live.catch_up()
     return live.table.read()
 
 
-def _by_arrival(history: DataFrame, parts: int) -> list[DataFrame]:
-    """All rows, cut into runs of filing days of about equal size."""
-    day = F.unix_date("utc_date")
-    shares = [(part + 1) / parts for part in range(parts)]
-    ends = history.agg(F.percentile_approx(day, shares)).first()[0] or [0] * parts
-    borders = [float("-inf"), *ends[:-1], float("inf")]
-    return [history.filter((day > start) & (day <= end)) for start, end in pairwise(borders)]
+def _pack(history: DataFrame, deliveries: int) -> OwnFolder:
+    """Write all rows as the folders ``waiting/0`` and on: runs of days of about equal size."""
+    depot = new_folder(history.sparkSession)
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    (last_days,) = history.agg(F.percentile_approx("utc_date", shares)).first()
+    borders = [None, *(last_days or [date.max] * deliveries)[:-1], None]
+    writes = (
+        partial(_days_between(history, *border).write.parquet, f"{depot.path}/waiting/{number}")
+        for number, border in enumerate(pairwise(borders))
+    )
+    side_by_side(history.sparkSession, writes)
+    return depot
+
+
+def _days_between(rows: DataFrame, after: date | None, through: date | None) -> DataFrame:
+    day = F.col("utc_date")
+    limits = ([day > after] if after else []) + ([day <= through] if through else [])
+    return rows.filter(all_of(limits))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DateRange, floor_div
+from tillhouse.functions.dates import DateRange, on_days
 from tillhouse.operators.dedupe import new_rows
 from tillhouse.operators.joins import join_within_days, with_keys
-from tillhouse.plans.gold import BY_YEAR
 from tillhouse.quality.audits import order_sightings
 from tillhouse.sales.report import PRODUCT_MONTH, REPORT_WINDOW, monthly_net_units
 from tillhouse.sales.units import customer_days
@@ -16,7 +18,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.table import Partitioning, by_hash
-from tillhouse.streaming.live import LiveTable, maintained_by_batch, record_unseen, with_batch_id
+from tillhouse.streaming.live import LiveTable, maintained_by_batch, with_batch_id
 
 CUSTOMER_DAYS = schema(
     product_id=STRING,
@@ -36,7 +38,7 @@ NET_SALES = schema(
 CONFIRMATIONS = schema(order_id=STRING, confirmed_date=DATE, booked_date=DATE, booked=BOOLEAN)
 
 _CUSTOMER = ("email", "product_id")
-_BY_WEEK = Partitioning("epoch_week", lambda: floor_div(F.unix_date("utc_date"), 7))
+_BY_WEEK = Partitioning("week_start", lambda: F.trunc("utc_date", "week"))
 
 
 def monthly_net_sales(
@@ -52,7 +54,7 @@ def monthly_net_sales(
     ledger = lake.stream_ledger(
         job, CUSTOMER_DAYS, partitioning=by_hash("email", buckets), sort_by=_CUSTOMER
     )
-    table = lake.gold(job, NET_SALES, partitioning=BY_YEAR)
+    table = lake.gold(job, NET_SALES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_merged(batch_id):
@@ -64,16 +66,15 @@ def monthly_net_sales(
             ledger.append(new_rows(days, ledger.read(touched).filter(is_new)))
 
             history = keep(with_keys(ledger.read(touched), days, _CUSTOMER))
-            revised = keep(_revised_months(table.read(), history.filter(~is_new), history))
-            remains = F.col("entries") > 0
-            table.merge(revised.filter(remains), PRODUCT_MONTH, revised.filter(~remains), batch_id)
+            revised = _revised_months(table.read(), history.filter(~is_new), history)
+            table.rewrite(revised, batch_id=batch_id)
 
     orders = transactions.select("email", "transaction_type", "items", "utc_date")
     return maintained_by_batch(lake, job, orders.filter(window.holds()), table, apply)
 
 
 def _revised_months(published: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The new totals of the months in which some customers' ledger rows had or have entries."""
+    """The published months once some customers' ledger rows have gone from before to after."""
     figures = ("total_items_sold", "entries")
 
     def months(history: DataFrame, sign: int) -> DataFrame:
@@ -82,12 +83,12 @@ def _revised_months(published: DataFrame, before: DataFrame, after: DataFrame) -
         )
         return monthly_net_units(days).withColumns({name: F.col(name) * sign for name in figures})
 
-    change = months(before, -1).unionByName(months(after, 1)).withColumn("revised", F.lit(True))
     return (
-        change.unionByName(published, allowMissingColumns=True)
+        published.unionByName(months(before, -1))
+        .unionByName(months(after, 1))
         .groupBy(*PRODUCT_MONTH)
-        .agg(*(F.sum(name).alias(name) for name in figures), F.some("revised").alias("revised"))
-        .filter("revised")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .filter(F.col("entries") > 0)
     )
 
 
@@ -101,19 +102,27 @@ def order_confirmations(
     """
     job = "order_confirmations"
     sightings = order_sightings(hits, transactions)
-    ledger = lake.stream_ledger(job, sightings.schema, partitioning=_BY_WEEK)
+    ledger = lake.stream_ledger(job, sightings.schema, partitioning=_BY_WEEK, sort_by=("utc_date",))
     table = lake.gold(job, CONFIRMATIONS, partitioning=Partitioning("confirmed_date"))
     in_time = (-days_early, days_late)
 
+    def seen_on(days: set[date], booked: bool) -> DataFrame:
+        weeks = {day - timedelta(days=day.weekday()) for day in days}
+        return ledger.read(weeks).filter(on_days(days) & (F.col("booked") == booked)).drop("booked")
+
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        record_unseen(ledger, batch)
-        affected = _days_around(batch, -days_late, days_early)
-        seen = ledger.read(ledger.partitions_of(_days_around(affected, *in_time)))
-        confirmed = with_keys(seen.filter(~F.col("booked")), affected, ["utc_date"])
+        # A sighting that is recorded twice, as by a replay, changes no match.
+        ledger.append(batch.distinct())
+        arrived = (day for (day,) in batch.select("utc_date").distinct().collect())
+        affected = _days_around(arrived, -days_late, days_early)
         matches = join_within_days(
-            confirmed.select("order_id", F.col("utc_date").alias("confirmed_date")),
-            seen.filter("booked").drop("booked"),
-            *(["order_id"], "confirmed_date", "utc_date", in_time, "left"),
+            seen_on(affected, booked=False).withColumnRenamed("utc_date", "confirmed_date"),
+            seen_on(_days_around(affected, *in_time), booked=True),
+            keys=["order_id"],
+            day="confirmed_date",
+            other_day="utc_date",
+            offsets=in_time,
+            how="left",
         )
         table.replace_partitions(
             matches.groupBy("order_id", "confirmed_date")
@@ -124,6 +133,6 @@ def order_confirmations(
     return maintained_by_batch(lake, job, sightings, table, apply)
 
 
-def _days_around(rows: DataFrame, first_offset: int, last_offset: int) -> DataFrame:
-    around = F.sequence(F.date_add("utc_date", first_offset), F.date_add("utc_date", last_offset))
-    return rows.select("utc_date").distinct().select(F.explode(around).alias("utc_date"))
+def _days_around(days: Iterable[date], first_offset: int, last_offset: int) -> set[date]:
+    offsets = range(first_offset, last_offset + 1)
+    return {day + timedelta(days=offset) for day in days for offset in offsets}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.keys import complete, whole_id
 from tillhouse.functions.numbers import total
-from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.sketches import distinct_sketch, sketch_key
 from tillhouse.operators.cube import distinct_cube
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -68,8 +68,9 @@ def daily_visitor_sketches(clickstream: DataFrame) -> DataFrame:
     """One summary of a few kilobytes per day, from which any period's visitors can be estimated."""
     return (
         clickstream.filter(complete(*VISITOR))
+        .select("utc_date", sketch_key(whole_id(*VISITOR)).alias("visitor"))
         .groupBy("utc_date")
-        .agg(distinct_sketch(whole_id(*VISITOR)).alias("sketch"))
+        .agg(distinct_sketch("visitor").alias("sketch"))
     )
 
 
