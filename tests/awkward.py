@@ -17,12 +17,13 @@ from tillhouse.sources.extracts import EXTRACT_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
-EMAILS = [f"{name}@mail.example" for name in ("ann", "anne", "an", "änn", "nan", "bob", "b😀b", "cy")]
+NAMES = ["ann", "anne", "an", "änn", "nan", "bob", "b😀b", "cy"]
+EMAILS = [f"{name}@mail.example" for name in NAMES]
 ODD_EMAILS = [None, "", " ", " Ann@mail.example ", "ann@mail.exampl", "nn@mail.example", "x", "y"]
 PRODUCTS = ["product0", "product0", "product1", "product2", "PRODUCT0", "thé/=%", "", None]
 PAGES = ["home", "Home", "cart", "detail/product0", "", "ｚ", "😀", None]
 CAMPAIGNS = [None, None, None, "", "mail_a", "Mail_a", "search_b", "banner_冬"]
-EVENTS = ["page_view", "product_view", "product_view", "cart_add", "cart_add", "checkout", "purchase"]
+EVENTS = ["page_view", *["product_view"] * 2, *["cart_add"] * 2, "checkout", "purchase"]
 AMOUNTS = [None, NAN, INF, -INF, -5.0, 0.0, 9.99, 17.68, 17.68, 35.36, 120.5]
 TIMESTAMPS = [
     "2021-09-05 17:17:29",
@@ -93,7 +94,8 @@ def awkward_tables(random: Random) -> dict[str, list[dict]]:
 
 
 def _email(random: Random) -> str | None:
-    return random.choice([*EMAILS, *ODD_EMAILS, *[f"guest{random.randrange(60)}@mail.example"] * 12])
+    guest = f"guest{random.randrange(60)}@mail.example"
+    return random.choice([*EMAILS, *ODD_EMAILS, *[guest] * 12])
 
 
 def _order_id(random: Random) -> str | None:
@@ -101,7 +103,8 @@ def _order_id(random: Random) -> str | None:
 
 
 def _order(random: Random, days: list[date]) -> dict:
-    items = random.choice([None, *(random.choices(PRODUCTS, k=size) for size in (0, 1, 1, 2, 3, 7))])
+    lists = [random.choices(PRODUCTS, k=size) for size in (0, 1, 1, 2, 3, 7)]
+    items = random.choice([None, *lists])
     return {
         "order_id": _order_id(random),
         "email": _email(random),

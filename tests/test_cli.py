@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tillhouse.cli import main
+from tillhouse.registry import ready_made_queries
 
 
 @pytest.fixture
@@ -38,6 +39,37 @@ def test_the_layers_can_be_run_one_by_one(spark, run, tiny_lake):
     assert "|South|" in run("stream", root, "current-users")
 
 
+def test_the_clickstream_is_gated_and_turned_into_visits_and_scores(spark, run, tiny_lake):
+    root = Path(tiny_lake.bronze_root).parent
+    assert "|2023-03-14|1|1|2|passed|1|" in run("gate", root, "--allowed-shortfall", 0.5)
+    run("traffic", root)
+    assert spark.read.parquet(f"{tiny_lake.silver_root}/hits").count() == 4
+    assert "|is_automated|" in run("model", root, "robots")
+
+
+def test_a_fetch_changes_what_is_repaired_restated_and_queried(run, tiny_lake, tiny_extracts):
+    root = Path(tiny_lake.bronze_root).parent
+    assert "|2023-02-01|2|0|" in run("repair", root)
+    assert "|product0|2023|3|NULL|1|" in run("restate", root)
+    source = ("--source", "transaction_log", f"{tiny_extracts}/transaction_log_stage.parquet")
+    run("daily", root, *source, "--lookback-days", 1, "--run-date", "2023-03-17")
+    assert "|product0|2023|3|1|3|" in run("restate", root)
+    assert "|2023-03-16|" in run("query", "latest_transaction_date", root)
+    assert "|product0|2023-03-01|3|1.0|" in run("model", root, "forecast", "--cutoff", "2023-03-01")
+
+
+def test_the_quarantine_takes_its_rules_from_a_file(run, tiny_lake, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"in_march": "month(utc_date) = 3"}')
+    printed = run("quarantine", Path(tiny_lake.bronze_root).parent, "--rules", rules)
+    assert "|2023-03-14|in_march|" in printed and "W1" not in printed
+
+
+def test_every_ready_made_query_is_listed_with_its_purpose(run):
+    lines = run("list").splitlines()
+    assert len(lines) == len(ready_made_queries()) and all(line.endswith(".") for line in lines)
+
+
 def test_a_backfill_ends_yesterday_by_default(run, tiny_extracts, tmp_path):
     source = f"{tiny_extracts}/transaction_log.parquet"
     printed = run("backfill", tmp_path, "transaction_log", source, "--start", "2023-02-01")

@@ -21,8 +21,9 @@ def test_a_stale_user_version_never_wins_and_a_tie_goes_to_the_fetch(spark, lake
         user(5, "2020-01-01", "New"),
     ]
     dimensions.rebuild_current_users(lake, frame(spark, USERS, stored))
+    updated = dimensions.upsert_users(lake, frame(spark, USERS, fetch))
     assert_rows(
-        dimensions.upsert_users(lake, frame(spark, USERS, fetch)).select("user_id", "region", "outcome"),
+        updated.select("user_id", "region", "outcome"),
         [
             (1, "North", "unchanged"),
             (2, "Corrected", "updated"),
@@ -41,7 +42,8 @@ def test_a_stale_user_version_never_wins_and_a_tie_goes_to_the_fetch(spark, lake
 def test_a_newer_snapshot_of_the_same_price_is_stored_but_counts_as_unchanged(spark, lake):
     nan = float("nan")
     stored = [product(nan, "2023-01-01", "a"), product(5.0, "2023-01-01", "b")]
-    fetch = frame(spark, PRODUCTS, [product(nan, "2023-01-02", "a"), product(None, "2023-01-02", "b")])
+    snapshot = [product(nan, "2023-01-02", "a"), product(None, "2023-01-02", "b")]
+    fetch = frame(spark, PRODUCTS, snapshot)
     dimensions.rebuild_current_products(lake, frame(spark, PRODUCTS, stored))
     shown = ("product_id", F.day("utc_date"), "previous_price", "outcome")
     first = dimensions.upsert_products(lake, fetch).select(*shown)

@@ -71,7 +71,8 @@ def test_new_days_are_added_to_the_stored_summaries(spark, lake, awkward_shop):
     hits = read_extract(spark, awkward_shop, "clickstream")
     update_visitor_sketches(lake, hits.filter(F.col("utc_date") <= day("2023-03-01")))
     sketches = update_visitor_sketches(lake, hits.filter(F.col("utc_date") >= day("2023-03-01")))
-    assert tuples(visitors_per_period(sketches)) == tuples(approx_visitor_rollup(spark, awkward_shop))
+    at_once = approx_visitor_rollup(spark, awkward_shop)
+    assert tuples(visitors_per_period(sketches)) == tuples(at_once)
 
 
 def test_column_cardinalities(spark, folder):
@@ -89,7 +90,8 @@ def test_amount_quantiles(spark, folder):
         SELECT {MONTH_START}, transaction_type, list_sort(list(total_purchase_usd))
         FROM orders WHERE {USABLE_AMOUNT} IS NOT NULL GROUP BY ALL
     """
-    groups, exact = keyed(approx_order_value_quantiles(spark, folder)), keyed(duck(folder, statement))
+    groups = keyed(approx_order_value_quantiles(spark, folder))
+    exact = keyed(duck(folder, statement))
     assert groups.keys() == exact.keys()
     for key, (count, *quantiles) in groups.items():
         (amounts,) = exact[key]
@@ -111,7 +113,8 @@ def test_heavy_hitters(spark, folder):
         SELECT kind, value, count(*), (sum(count(*)) OVER (PARTITION BY kind))::BIGINT
         FROM members WHERE value IS NOT NULL GROUP BY kind, value
     """
-    found, exact = keyed(quality.approx_heavy_hitters(spark, folder)), keyed(duck(folder, statement))
+    found = keyed(quality.approx_heavy_hitters(spark, folder))
+    exact = keyed(duck(folder, statement))
     assert {key for key, (count, size) in exact.items() if 100 * count >= size} <= found.keys()
     for key, (estimate, population) in found.items():
         count, size = exact[key]
@@ -120,13 +123,16 @@ def test_heavy_hitters(spark, folder):
 
 def test_heavy_hitters_among_far_more_values_than_the_sketch_tracks(spark):
     place = F.col("id") % 1000
-    value = F.when(place < 10, "heavy").when(place < 14, "light").otherwise(F.col("id").cast("string"))
+    rare = F.col("id").cast("string")
+    value = F.when(place < 10, "heavy").when(place < 14, "light").otherwise(rare)
     (found,) = heavy_hitters({"ids": spark.range(500_000).select(value)}).collect()
     assert found.key_value == "heavy" and abs(found.estimate - 5000) <= 500
 
 
 def test_the_sample_holds_a_tenth_of_the_visitors_whole(spark, folder):
-    statement = f"SELECT visid_high, visid_low, count(*) FROM clickstream WHERE {HAS_VISITOR} GROUP BY ALL"
+    statement = f"""
+        SELECT visid_high, visid_low, count(*) FROM clickstream WHERE {HAS_VISITOR} GROUP BY ALL
+    """
     chosen, everyone = keyed(visitor_sample(spark, folder)), keyed(duck(folder, statement))
     assert chosen.items() <= everyone.items()
     assert abs(len(chosen) - len(everyone) / 10) <= 1 + 1.2 * sqrt(len(everyone))

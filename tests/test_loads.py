@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_rows, data_files, day, frame, tuples
-from tests.tiny_shop import FETCH_DAY, hit, order
+from tests.tiny_shop import FETCH_DAY, hit, order, user
 from tillhouse.plans import bronze
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.checks import QualityError
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.progress import Progress
+from tillhouse.plans.silver import refresh_silver, write_silver
 from tillhouse.sales.catalogue import UnknownProductError
 from tillhouse.sources import schemas
 from tillhouse.sources.lake import FEEDS, Lake
@@ -65,17 +68,47 @@ def test_a_restart_redoes_no_finished_step_and_skips_no_day(tiny_lake):
 
 def test_another_run_inherits_an_unfinished_runs_watermark_but_not_its_steps(lake):
     done = []
-    steps = {name: lambda name=name: done.append(name) for name in ("first", "second")}
-    monday = Progress(lake.progress_note("load"), "monday")
+    phases = [{name: partial(done.append, name)} for name in ("first", "second")]
+    monday = Progress(lake, "load", "monday")
     assert monday.watermark(lambda: None) is None
     with pytest.raises(Stop):
-        monday.run(steps, stop_before("second"))
+        monday.run(phases, stop_before("second"))
 
-    tuesday = Progress(lake.progress_note("load"), "tuesday")
+    tuesday = Progress(lake, "load", "tuesday")
     assert tuesday.watermark(lambda: FETCH_DAY) is None
-    tuesday.run(steps)
+    tuesday.run(phases)
     assert done == ["first", "first", "second"]
-    assert Progress(lake.progress_note("load"), "wednesday").watermark(lambda: FETCH_DAY) == FETCH_DAY
+    assert Progress(lake, "load", "wednesday").watermark(lambda: FETCH_DAY) == FETCH_DAY
+
+
+def test_a_failing_step_does_not_undo_the_others_of_its_phase(lake):
+    done = []
+    with pytest.raises(Stop):
+        phase = {"bad": partial(stop_before("bad"), "bad"), "good": partial(done.append, "good")}
+        Progress(lake, "load", "monday").run([phase])
+    Progress(lake, "load", "monday").run([phase | {"bad": partial(done.append, "bad")}])
+    assert done == ["good", "bad"]
+
+
+def test_a_run_fetches_the_finished_days_from_the_lookback_on(spark, tiny_lake):
+    days = ["2023-03-12", "2023-03-13", "2023-03-16", "2023-03-17"]
+    orders = [order(f"N{filed[-2:]}", filed) for filed in days]
+    versions = [user(2, filed, "East") for filed in ("2023-02-28", "2023-03-01", "2023-03-17")]
+    sources = {
+        "transaction_log": frame(spark, schemas.TRANSACTIONS, orders),
+        "users": frame(spark, schemas.USERS, versions),
+    }
+    run_daily(tiny_lake, None, FETCH_DAY, sources=sources, lookback_days=1)
+    loaded = tiny_lake.silver_transactions().read().select("order_id")
+    assert_rows(loaded, [("W1",), ("W1",), ("W2",), ("N13",), ("N16",)])
+    assert_rows(tiny_lake.stage("users").read().select("utc_date"), [(day("2023-03-01"),)])
+
+
+def test_silver_catches_up_with_a_load_that_left_it_out(tiny_lake):
+    write_silver(tiny_lake, tiny_lake.bronze("transaction_log").read())
+    bronze.promote(tiny_lake, "transaction_log", day("2023-03-14"))
+    refresh_silver(tiny_lake, day("2023-03-16"), FETCH_DAY)
+    assert_rows(tiny_lake.silver_transactions().read().select("order_id"), LOADED_ORDERS)
 
 
 def test_a_blocking_check_or_an_unknown_product_stops_the_run_before_any_write(tiny_lake):
@@ -126,13 +159,20 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_years(spark, lake):
         backfill(*job, before_step=stop_before("2021-01-01_2021-12-31"))
 
     steps = []
-    account = [(day("2020-06-01"), 2, 1, 1), (day("2021-01-01"), 0, 0, 0), (day("2022-01-01"), 1, 1, 1)]
+    account = [
+        (day("2020-06-01"), 2, 1, 1),
+        (day("2021-01-01"), 0, 0, 0),
+        (day("2022-01-01"), 1, 1, 1),
+    ]
     assert_rows(backfill(*job, before_step=steps.append).drop("last_day"), account)
     assert steps == ["2021-01-01_2021-12-31", "2022-01-01_2022-01-01"]
     assert lake.stage("transaction_log").read().count() == 3
     assert_rows(backfill(*job).drop("last_day"), account)
 
 
-def test_a_dimension_cannot_be_backfilled_by_range(spark, lake):
-    with pytest.raises(ValueError, match="not stored by day"):
-        backfill(lake, "users", frame(spark, schemas.USERS, []), day("2020-01-01"))
+def test_a_dimension_is_backfilled_by_the_day_of_filing(spark, lake):
+    late = user(1, "2021-12-31", "East") | {"utc_date": day("2022-01-05")}
+    versions = [user(1, "2020-12-31", "North"), *[user(1, "2021-12-30", "West")] * 2, late]
+    source = frame(spark, schemas.USERS, versions)
+    backfill(lake, "users", source, day("2021-01-01"), day("2022-12-31"))
+    assert_rows(lake.bronze("users").read().select("region"), [("East",), ("West",)])

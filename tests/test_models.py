@@ -110,13 +110,16 @@ def test_repeat_purchases_are_predicted_without_later_rows(spark, lake, shop):
 
 def test_a_one_sided_history_and_unseen_values_still_give_a_chance(spark):
     model = train(frame(spark, "kind string, won boolean", [("a", False)] * 9), "won", ["kind"])
-    chances = tuples(with_probability(model, frame(spark, "kind string", [("a",), ("b",), (None,)])))
+    cases = frame(spark, "kind string", [("a",), ("b",), (None,)])
+    chances = tuples(with_probability(model, cases))
     assert len(chances) == 3 and all(0 < chance < 1 for (chance,) in chances)
 
 
 def test_the_forecast_beats_repeating_the_last_month_and_ignores_later_rows(spark, shop):
     forecast = queries.monthly_sales_forecast(spark, shop)
-    sold = f"WITH {UNITS} SELECT product_id, month_start, count(*) FROM units WHERE bought GROUP BY ALL"
+    sold = f"""
+        WITH {UNITS} SELECT product_id, month_start, count(*) FROM units WHERE bought GROUP BY ALL
+    """
     units = Counter({(product, month): count for product, month, count in tuples(duck(shop, sold))})
     months = [day("2022-12-01"), day("2023-01-01"), day("2023-02-01")]
     known = {product for product, month in units if month < months[0]}
@@ -124,7 +127,8 @@ def test_the_forecast_beats_repeating_the_last_month_and_ignores_later_rows(spar
     assert_rows(forecast.drop("forecast_units"), actuals)
 
     error = sum(abs(actual - guess) for _, _, actual, guess in tuples(forecast))
-    naive_error = sum(abs(actual - units[product, day("2022-11-01")]) for product, _, actual in actuals)
+    november = day("2022-11-01")
+    naive_error = sum(abs(actual - units[product, november]) for product, _, actual in actuals)
     assert error < 0.9 * min(naive_error, sum(actual for _, _, actual in actuals))
 
     earlier = read_extract(spark, shop, "transaction_log").filter(F.col("utc_date") < months[0])
@@ -139,7 +143,8 @@ def test_the_forecast_repeats_a_regular_season(spark):
         for month in range(1, 13)
     ][11:-1]
     forecast = forecast_units(orders(spark, history), day("2022-12-01"))
-    assert_rows(forecast.select(F.month("month_start"), "forecast_units"), [(12, 6.0), (1, 2.0), (2, 2.0)])
+    by_month = forecast.select(F.month("month_start"), "forecast_units")
+    assert_rows(by_month, [(12, 6.0), (1, 2.0), (2, 2.0)])
 
 
 def purchases(folder: str, condition: str) -> dict[str, Counter]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -17,6 +17,7 @@ from tillhouse.operators.asof import as_of
 from tillhouse.operators.cube import distinct_cube
 from tillhouse.operators.dedupe import distinct_rows, new_rows
 from tillhouse.operators.graphs import connected_components, expected_visits, page_rank
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import join_within_days
 from tillhouse.operators.near_text import join_within_one_edit
 from tillhouse.operators.neighbours import transitions, with_next
@@ -173,13 +174,17 @@ def test_the_cube_counts_ids_of_one_cell_and_of_many(spark, random):
         for number in range(100)
     ]
     table = frame(spark, "a string, b int, id int", rows)
-    plain = table.cube("a", "b").agg(F.grouping_id().alias("code"), F.count_distinct("id").alias("n"))
+    plain = table.cube("a", "b").agg(
+        F.grouping_id().alias("code"), F.count_distinct("id").alias("n")
+    )
     expected = plain.select("code", "a", "b", "n").collect()
     assert_rows(distinct_cube(table, ["a", "b"], {"n": F.col("id")}), map(tuple, expected))
 
 
 def test_quantile_scores_follow_the_rows_strictly_below(spark, random):
-    values = [random.choice([0, -3, 1e6 + random.random(), random.gauss(0, 50)]) for _ in range(203)]
+    values = [
+        random.choice([0, -3, 1e6 + random.random(), random.gauss(0, 50)]) for _ in range(203)
+    ]
     table = frame(spark, "value double", [(float(value),) for value in values])
     expected = [(float(v), 1 + 7 * sum(other < v for other in values) // 203) for v in values]
     assert_rows(with_quantile_scores(table, {"score": F.col("value")}, 7), expected, 1e-5)
@@ -193,7 +198,8 @@ def test_every_pair_within_one_edit_is_found(spark):
         for row, letter in enumerate(one, 1):
             above, costs = costs, [row]
             for column, twin in enumerate(other):
-                costs.append(min(above[column] + (letter != twin), above[column + 1] + 1, costs[-1] + 1))
+                swapped = above[column] + (letter != twin)
+                costs.append(min(swapped, above[column + 1] + 1, costs[-1] + 1))
         return costs[-1]
 
     table = frame(spark, "text string", [(text,) for text in texts])
@@ -202,6 +208,23 @@ def test_every_pair_within_one_edit_is_found(spark):
     assert_rows(pairs, [pair for pair in distances if pair[2] <= 1])
 
 
+@pytest.mark.parametrize("max_size", [2, None])
+def test_frequent_sets_are_those_of_counting_every_subset(spark, random, max_size):
+    sizes = [random.choice([1, 2, 4, 6]) for _ in range(40)]
+    baskets = [(sorted(random.sample(range(9), size)), random.choice([1, 3])) for size in sizes]
+    held = Counter()
+    for items, weight in [*baskets, (range(9), 1)]:
+        for size in range(1, (max_size or len(items)) + 1):
+            held.update(dict.fromkeys(combinations(items, size), weight))
+    expected = [(list(items), count) for items, count in held.items() if count >= 9]
+
+    # Listing the subsets of this basket would never end.
+    bulk_order = (list(range(300)), 1)
+    table = frame(spark, "items array<int>, baskets long", [*baskets, bulk_order])
+    assert_rows(frequent_itemsets(table, 9, max_size), expected)
+    assert max(len(items) for items, _ in expected) >= (max_size or 3)
+
+
 def test_components_follow_a_long_shuffled_chain_and_a_hub(spark, random):
     chain = random.sample(range(200), 200)
     hub = [(2000, spoke) for spoke in range(1000, 1100)]
@@ -211,7 +234,11 @@ def test_components_follow_a_long_shuffled_chain_and_a_hub(spark, random):
     assert_rows(connected_components(edges), expected)
 
 
-def test_page_rank_solves_a_graph_with_a_cycle_a_dead_end_and_an_island(spark):
+@pytest.mark.parametrize("hub_edges", [1, 100], ids=["hubs split", "no hubs"])
+def test_page_rank_solves_a_graph_with_a_cycle_a_dead_end_and_an_island(
+    spark, monkeypatch, hub_edges
+):
+    monkeypatch.setattr("tillhouse.operators.graphs._HUB_EDGES", hub_edges)
     edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 4)]
     walk = np.full((5, 5), 1 / 5)
     walk[:3] = 0

@@ -43,7 +43,8 @@ def test_a_misspelt_blocking_check_or_table_is_an_error(spark, tiny_lake):
 
 def test_the_transactions_profile_lists_offenders_and_hands_clean_rows_on(spark, lake):
     rows = [*[order("W1", "2023-03-01")] * 3, order("W2", "2023-03-01", total_purchase_usd=-1.0)]
-    profile = checks.store_profile(lake, "transaction_log", frame(spark, TRANSACTIONS, rows), FETCH_DAY)
+    transactions = frame(spark, TRANSACTIONS, rows)
+    profile = checks.store_profile(lake, "transaction_log", transactions, FETCH_DAY)
     assert_rows(report(lake, "repeated_order_ids").select("order_id", "row_count"), [("W1", 3)])
     assert_rows(report(lake, "negative_amounts").select("order_id"), [("W2",)])
     assert_rows(profile.deduplicated.select("order_id"), [("W1",), ("W2",)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
@@ -23,7 +24,9 @@ def stated_in_sql(*areas: str) -> list:
     "query, statement", stated_in_sql("sales", "quality", "web", "plans", "streaming")
 )
 def test_on_awkward_rows(spark, awkward_shop, query, statement):
-    assert assert_matches_sql(query(spark, awkward_shop), awkward_shop, statement) > 0
+    result = query(spark, awkward_shop)
+    assert assert_matches_sql(result, awkward_shop, statement) > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("query, statement", stated_in_sql("sales", "quality", "web"))

@@ -98,7 +98,8 @@ EDGE_CASE_REPORT = [
 
 @pytest.fixture
 def prices(spark):
-    rows = [(TUMBLER, 8.0, None, day("2020-01-01")), *[(TUMBLER, 10.0, None, day("2023-01-01"))] * 2]
+    current = (TUMBLER, 10.0, None, day("2023-01-01"))
+    rows = [(TUMBLER, 8.0, None, day("2020-01-01")), current, current]
     return frame(spark, PRODUCTS, rows)
 
 
@@ -107,7 +108,9 @@ def test_sales_and_change_reproduce_a_known_report(spark):
         (int(year), int(month), int(units), float(sales), None if change == "null" else change)
         for year, month, units, sales, change in map(str.split, KNOWN_REPORT.strip().splitlines())
     ]
-    columns = "product_id string, transaction_year int, transaction_month int, total_items_sold long"
+    columns = (
+        "product_id string, transaction_year int, transaction_month int, total_items_sold long"
+    )
     monthly = frame(spark, columns, [(TUMBLER, *row[:3]) for row in known])
     price = frame(spark, PRODUCTS, [(TUMBLER, 17.68, None, day("2023-01-01"))])
     assert_rows(report.with_sales_and_change(monthly, price).drop("product_id"), known, 0)

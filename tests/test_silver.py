@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, data_files, day, frame
 from tests.tiny_shop import order
 from tillhouse.functions.dates import utc_today
-from tillhouse.plans.silver import write_silver
+from tillhouse.plans.silver import repair_silver, write_silver
 from tillhouse.sources.schemas import SILVER_TRANSACTIONS, TRANSACTIONS
 
 BUILT, UPDATED, AGAIN = "2023-03-15", "2023-04-16", "2023-04-17"
@@ -86,3 +86,16 @@ def test_merging_redates_only_orders_that_really_changed(lake):
         assert_rows(summary(lake), kept + changed)
     assert unchanged_day and unchanged_day <= data_files(lake.silver_root)
     assert quarantined(lake).count() == 1
+
+
+def test_a_repair_rewrites_exactly_the_days_that_differ_from_bronze(spark, lake):
+    same, listed = HISTORY[:2], order("listed", "2023-03-02", items=["a", None])
+    write(lake, [*same, listed, order("extra", "2023-03-03")], "overwrite", BUILT)
+    truth = [*same, listed | {"items": [None, "a"]}, order("missed", "2023-03-04")]
+    lake.bronze("transaction_log").overwrite(frame(spark, TRANSACTIONS, truth))
+
+    repaired = repair_silver(lake, day(UPDATED)).withColumn("utc_date", F.day("utc_date"))
+    assert_rows(repaired, [(2, 1, 1), (3, 0, 1), (4, 1, 0)])
+    rewritten = [("listed", 2, UPDATED), ("missed", 4, UPDATED)]
+    assert_rows(summary(lake), [*[("same", 1, BUILT)] * 2, *rewritten])
+    assert repair_silver(lake, day(AGAIN)).isEmpty()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, day, frame
 from tillhouse.sources.csv_file import read_csv_file, write_csv_file
+from tillhouse.sources.extracts import extract_table
 from tillhouse.sources.files import OwnFolder
 from tillhouse.sources.schemas import BIGINT, DATE, STRING, TRANSACTIONS, schema
 from tillhouse.sources.scratch import materialize, shared_root, short_lived
@@ -42,7 +43,7 @@ def test_a_table_that_was_never_written_is_empty_but_no_valid_input(spark, tmp_p
 def test_rows_and_types_survive_a_round_trip(spark, tmp_path, partitioning, file_format):
     notes = Table(spark, str(tmp_path / "notes"), NOTES, partitioning, file_format=file_format)
     notes.overwrite(frame(spark, NOTES, STORED))
-    assert notes.read_checked().schema == NOTES
+    assert notes.read_checked().schema == notes.file_schema() == NOTES
     assert_rows(notes.read(), STORED)
 
 
@@ -71,6 +72,24 @@ def test_a_merge_moves_keys_between_days_and_can_empty_one(spark, table):
     table.merge(moved, ["key"], retired=frame(spark, NOTES, [STORED[1]]))
     assert_rows(table.read(), [STORED[0], ("b", 20, THIRD), (None, 30, THIRD), STORED[3]])
     assert untouched <= data_files(table.path)
+    assert not data_files(f"{table.path}.merge")
+
+
+def test_compacting_keeps_every_row_in_one_file_per_day(spark, table):
+    table.append(frame(spark, NOTES, STORED))
+    table.compact()
+    assert_rows(table.read(), STORED * 2)
+    assert len(data_files(table.path)) == 3
+
+
+def test_a_lake_stands_in_for_extracts_but_is_never_written(spark, tiny_lake):
+    root = str(Path(tiny_lake.bronze_root).parent)
+    staged = extract_table(spark, root, "transaction_log_stage")
+    assert staged.read_checked().count() == 4
+    with pytest.raises(PermissionError):
+        staged.overwrite(frame(spark, TRANSACTIONS, []))
+    with pytest.raises(FileNotFoundError):
+        extract_table(spark, f"{root}/elsewhere", "users")
 
 
 def test_a_merge_that_stops_while_publishing_is_completed_later(spark, table, monkeypatch):

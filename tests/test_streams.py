@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -30,7 +31,11 @@ STREAMS = {
     ),
     "users": (ingest.users_to_current, ["users"], sql.STREAM_USERS_UPSERT),
     "net_sales": (sales.monthly_net_sales, [ORDERS], sql.STREAM_MONTHLY_NET_SALES),
-    "confirmations": (sales.order_confirmations, [HITS, ORDERS], sql.STREAM_ORDER_CONFIRMATION_MATCH),
+    "confirmations": (
+        sales.order_confirmations,
+        [HITS, ORDERS],
+        sql.STREAM_ORDER_CONFIRMATION_MATCH,
+    ),
     "reconciliation": (traffic.daily_reconciliation, [HITS], sql.STREAM_DAILY_RECONCILIATION),
     "page_traffic": (traffic.hourly_page_traffic, [HITS], sql.STREAM_HOURLY_PAGE_TRAFFIC),
     "sessions": (traffic.visitor_sessions, [HITS], sql.STREAM_VISITOR_SESSIONS),
@@ -38,13 +43,14 @@ STREAMS = {
 
 
 def stop_once_after_each_table(monkeypatch) -> set[str]:
-    """Make the first write to every table succeed and then fail its batch."""
+    """Make the first write to every table, and to a draft of it, succeed and fail its batch."""
     stopped_at, write = set(), Table._write
 
     def write_then_stop(table, *arguments, **options):
         write(table, *arguments, **options)
-        if table.path not in stopped_at:
-            stopped_at.add(table.path)
+        target = re.sub(r"\.merge/\w+$", ".merge", table.path)
+        if target not in stopped_at:
+            stopped_at.add(target)
             raise OSError("stopped for the test")
 
     monkeypatch.setattr(Table, "_write", write_then_stop)
@@ -80,9 +86,10 @@ def test_shuffled_arrivals_and_stops_after_every_write_change_nothing(
         try:
             table = restart()
         except StreamingQueryException as error:
-            assert "stopped for the test" in str(error)
+            assert "stopped for the test" in str(error) and len(stopped_at) < 10
 
     assert stopped_at or table.is_stream_sink()
+    assert len(list(Path(f"{table.path}.merge").glob("*/_SUCCESS"))) <= 1
     assert assert_matches_sql(table.read().drop("entries"), awkward_shop, statement) > 0
 
 
@@ -106,10 +113,11 @@ def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     assert_rows(live.table.read(), [(1, 1, 86_000, 89_600, 3, False)])
 
 
-def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake):
+@pytest.mark.parametrize("options", [{}, {"compact_every": 1}], ids=["plain", "compacted"])
+def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake, options):
     def deliver(*rows):
         lake.stage(ORDERS).append(orders(spark, rows))
-        live = sales.monthly_net_sales(lake, arrivals(lake.stage(ORDERS)))
+        live = sales.monthly_net_sales(lake, arrivals(lake.stage(ORDERS)), **options)
         live.catch_up()
         return live.table.read().select("transaction_year", "total_items_sold")
 

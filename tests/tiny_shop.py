@@ -46,7 +46,7 @@ def product(price: float | None, filed: str, product_id: str = "product0") -> di
 
 
 TABLES = {
-    "transaction_log": [order("W1", "2023-02-01"), order("W1", "2023-02-01"), order("W2", "2023-03-14")],
+    "transaction_log": [*[order("W1", "2023-02-01")] * 2, order("W2", "2023-03-14")],
     "transaction_log_stage": [
         order("W0", "2023-03-13"),
         order("W3", "2023-03-14"),

@@ -7,35 +7,22 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import DateRange, utc_today
-from tillhouse.plans import bronze, dimensions, gold, silver
-from tillhouse.plans.backfill import backfill
-from tillhouse.plans.checks import QualityError, check_stage
-from tillhouse.plans.daily import run_daily
+from tillhouse import commands
+from tillhouse.functions.dates import utc_today
+from tillhouse.plans.checks import QualityError
+from tillhouse.plans.silver import MODES
 from tillhouse.registry import ready_made_queries
 from tillhouse.sales.report import REPORT_PRODUCT, REPORT_WINDOW
-from tillhouse.session import build_session
-from tillhouse.sources.extracts import import_extracts
-from tillhouse.sources.lake import FEEDS, LAYERS, Lake
-from tillhouse.streaming import ingest, sales, traffic
-from tillhouse.streaming.live import arrivals
-
-# Each stream and the feeds whose arriving files it reads.
-STREAMS = {
-    "clickstream-to-bronze": (ingest.clickstream_to_bronze, ["clickstream"]),
-    "transactions-to-silver": (ingest.transactions_to_silver, ["transaction_log"]),
-    "current-users": (ingest.users_to_current, ["users"]),
-    "monthly-net-sales": (sales.monthly_net_sales, ["transaction_log"]),
-    "order-confirmations": (sales.order_confirmations, ["clickstream", "transaction_log"]),
-    "daily-reconciliation": (traffic.daily_reconciliation, ["clickstream"]),
-    "hourly-page-traffic": (traffic.hourly_page_traffic, ["clickstream"]),
-    "visitor-sessions": (traffic.visitor_sessions, ["clickstream"]),
-}
-
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
+from tillhouse.sources.lake import FEEDS, LAYERS
+
+Command = Callable[[Namespace], DataFrame | None]
+Options = Callable[[ArgumentParser], None]
+
+_A_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,151 +30,116 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        result = options.command(options)
     except (ValueError, FileNotFoundError, QualityError) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
     if result is not None:
+        if options.output:
+            result.write.parquet(options.output)
+            result = result.sparkSession.read.parquet(options.output)
         result.show(options.show, truncate=False)
     return 0
 
 
-def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    roots = (getattr(options, layer) or f"{options.lake}/{layer}" for layer in LAYERS)
-    return Lake(spark, *roots, options.format)
-
-
-def _window(options: Namespace) -> DateRange:
-    return DateRange(options.first_day, options.last_day)
-
-
-def _import(spark: SparkSession, options: Namespace) -> None:
-    """Fill bronze and the stage from a folder of extracts."""
-    import_extracts(_lake(spark, options), options.extracts)
-
-
-def _daily(spark: SparkSession, options: Namespace) -> DataFrame | None:
-    """Run or resume the daily load from the stage to a product's report."""
-    lake = _lake(spark, options)
-    return run_daily(lake, options.product, options.run_date, _window(options), options.fail_on)
-
-
-def _check(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Check a staged table and store the findings."""
-    return check_stage(_lake(spark, options), options.table, options.run_date, options.fail_on)
-
-
-def _bronze(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Promote the stage to bronze and account for its rows."""
-    return bronze.update_and_account(_lake(spark, options), options.run_date, options.fail_on)
-
-
-def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load a date range of a fact table into bronze, year by year."""
-    source = spark.read.load(options.source, options.format)
-    return backfill(_lake(spark, options), options.table, source, options.start, options.end)
-
-
-def _silver(spark: SparkSession, options: Namespace) -> None:
-    """Write silver transactions: afresh from bronze, or in another mode from the stage."""
-    lake = _lake(spark, options)
-    layer = lake.bronze if options.mode == "overwrite" else lake.stage
-    rows = layer("transaction_log").read_checked()
-    silver.write_silver(lake, rows, options.mode, options.run_date)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("tillhouse", description="A web shop's lakehouse on Spark.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    def command(name: str, run: Command, *shared: Options) -> ArgumentParser:
+        added = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        for add_options in shared:
+            add_options(added)
+        return added
 
-def _dimensions(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the current users and products, and their histories, from bronze."""
-    lake = _lake(spark, options)
-    dimensions.rebuild_current_users(lake, lake.bronze("users").read_checked())
-    dimensions.rebuild_current_products(lake, lake.bronze("products").read_checked())
-    dimensions.rebuild_user_history(lake)
-    dimensions.rebuild_price_history(lake)
+    command("import", commands.import_folder, _in_lake).add_argument("extracts")
+
+    daily = command("daily", commands.daily_run, *_DATED_JOB, _gated, _windowed, _for_product)
+    daily.add_argument(
+        "--source",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="first fetch this table into the stage",
+    )
+    daily.add_argument("--lookback-days", type=int, default=0, help="stored days to load again")
+
+    checked = command("check", commands.check_table, *_DATED_JOB, _gated)
+    checked.add_argument("table", choices=FEEDS)
+    command("bronze", commands.update_bronze, *_DATED_JOB, _gated)
+    gate = command("gate", commands.gate_clickstream, *_DATED_JOB)
+    gate.add_argument("--allowed-shortfall", type=float, default=0.1, metavar="SHARE")
+
+    ranged = command("backfill", commands.backfill_range, _in_lake, _with_result)
+    ranged.add_argument("table", choices=FEEDS)
+    ranged.add_argument("source", help="the files to load from")
+    ranged.add_argument("--start", required=True, **_A_DAY)
+    ranged.add_argument("--end", help="yesterday by default", **_A_DAY)
+
+    split = command("quarantine", commands.quarantine_transactions, *_DATED_JOB)
+    split.add_argument("--rules", type=Path, help="a JSON file of names and SQL conditions")
+    typed = command("silver", commands.write_silver, _in_lake, _dated)
+    typed.add_argument("--mode", default="overwrite", choices=MODES)
+    command("repair", commands.repair_silver, *_DATED_JOB)
+    command("dimensions", commands.rebuild_dimensions, _in_lake)
+    command("traffic", commands.rebuild_traffic, _in_lake)
+
+    reported = command("report", commands.report_product, *_REPORT, _for_product)
+    reported.add_argument("--csv", action="store_true", help="also write it as one CSV file")
+    command("report-all", commands.report_all_products, *_REPORT)
+    command("restate", commands.restate_months, *_REPORT)
 
+    streamed = command("stream", commands.run_stream, _in_lake, _with_result)
+    streamed.add_argument("name", choices=commands.STREAMS)
+    streamed.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streamed.add_argument("--files-per-batch", type=int, default=1000)
 
-def _report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish one product's month-over-month sales from silver."""
-    lake = _lake(spark, options)
-    months = gold.publish_product_report(lake, options.product, _window(options))
-    return gold.export_product_report(lake, options.product, months) if options.csv else months
+    trained = command("model", commands.run_model, _in_lake, _with_result)
+    trained.add_argument("name", choices=commands.MODELS)
+    trained.add_argument(
+        "--cutoff",
+        default=utc_today().replace(day=1),
+        help="learn from the days before this one; the first of this month by default",
+        **_A_DAY,
+    )
 
+    queried = command("query", commands.run_query, _with_result)
+    queried.add_argument("name", choices=ready_made_queries(), metavar="name")
+    queried.add_argument("folder")
+    command("list", commands.list_queries)
+    return parser
 
-def _report_all(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish every product's month-over-month sales from silver."""
-    lake = _lake(spark, options)
-    tables = lake.silver_transactions().read_checked(), lake.bronze("products").read()
-    return gold.publish_all_products_report(lake, *tables, _window(options))
 
+def _in_lake(parser: ArgumentParser) -> None:
+    parser.add_argument("lake", help="the folder that holds the four layers")
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}", metavar="ROOT", help=f"instead of LAKE/{layer}")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "orc"])
 
-def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Keep a table current from the files that arrive in the stage."""
-    lake = _lake(spark, options)
-    job, feeds = STREAMS[options.name]
-    live = job(lake, *(arrivals(lake.stage(feed), options.files_per_batch) for feed in feeds))
-    if options.every:
-        live.start(options.every).awaitTermination()
-    else:
-        live.catch_up()
-    return live.table.read()
 
+def _with_result(parser: ArgumentParser) -> None:
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for all rows as Parquet")
 
-def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of extracts."""
-    result = ready_made_queries()[options.name](spark, options.extracts)
-    if not options.output:
-        return result
-    result.write.parquet(options.output)
-    return spark.read.parquet(options.output)
 
+def _dated(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-date", default=utc_today(), help="today by default", **_A_DAY)
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser("tillhouse", description="A web shop's lakehouse on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    a_day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    in_lake, dated, gated, windowed, for_product = (ArgumentParser(add_help=False) for _ in range(5))
-    in_lake.add_argument("lake", help="the folder that holds the four layers")
-    for layer in LAYERS:
-        in_lake.add_argument(f"--{layer}", metavar="ROOT", help=f"instead of LAKE/{layer}")
-    in_lake.add_argument("--format", default="parquet", choices=["parquet", "orc"])
-    dated.add_argument("--run-date", default=utc_today(), help="today by default", **a_day)
-    gated.add_argument("--fail-on", nargs="+", default=(), metavar="CHECK", help="checks that block")
-    windowed.add_argument("--first-day", default=REPORT_WINDOW.first, **a_day)
-    windowed.add_argument("--last-day", default=REPORT_WINDOW.last, **a_day)
-    for_product.add_argument("--product", default=REPORT_PRODUCT, help="a product's name")
-
-    def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
-        added.set_defaults(command=run)
-        return added
+def _gated(parser: ArgumentParser) -> None:
+    parser.add_argument("--fail-on", nargs="+", default=(), metavar="CHECK", help="blocking checks")
 
-    command("import", _import, in_lake).add_argument("extracts")
-    command("daily", _daily, in_lake, dated, gated, windowed, for_product)
-    command("check", _check, in_lake, dated, gated).add_argument("table", choices=FEEDS)
-    command("bronze", _bronze, in_lake, dated, gated)
 
-    ranged = command("backfill", _backfill, in_lake)
-    ranged.add_argument("table", choices=FEEDS)
-    ranged.add_argument("source", help="the files to load from")
-    ranged.add_argument("--start", required=True, **a_day)
-    ranged.add_argument("--end", help="yesterday by default", **a_day)
+def _windowed(parser: ArgumentParser) -> None:
+    parser.add_argument("--first-day", default=REPORT_WINDOW.first, **_A_DAY)
+    parser.add_argument("--last-day", default=REPORT_WINDOW.last, **_A_DAY)
 
-    typed = command("silver", _silver, in_lake, dated)
-    typed.add_argument("--mode", default="overwrite", choices=silver.MODES)
-    command("dimensions", _dimensions, in_lake)
 
-    reported = command("report", _report, in_lake, windowed, for_product)
-    reported.add_argument("--csv", action="store_true", help="also write it as one CSV file")
-    command("report-all", _report_all, in_lake, windowed)
+def _for_product(parser: ArgumentParser) -> None:
+    parser.add_argument("--product", default=REPORT_PRODUCT, help="a product's name")
 
-    streamed = command("stream", _stream, in_lake)
-    streamed.add_argument("name", choices=STREAMS)
-    streamed.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    streamed.add_argument("--files-per-batch", type=int, default=1000)
 
-    queried = command("query", _query)
-    queried.add_argument("name", choices=ready_made_queries(), metavar="name")
-    queried.add_argument("extracts")
-    queried.add_argument("--output", help="a new folder for the result as Parquet")
-    return parser
+_DATED_JOB = (_in_lake, _with_result, _dated)
+_REPORT = (_in_lake, _with_result, _windowed)

@@ -56,7 +56,7 @@ def utc_today() -> date:
 
 
 def on_days(days: Iterable[date]) -> Column:
-    """Whether ``utc_date`` is one of the days. One SQL list is far quicker to build than ``isin``."""
+    """Whether ``utc_date`` is one of the days. A SQL list is quicker to build than ``isin``."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"utc_date IN ({listed})") if listed else F.lit(False)
 

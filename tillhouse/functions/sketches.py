@@ -1,4 +1,4 @@
-"""HyperLogLog summaries: distinct counts from a few kilobytes that merge without loss."""
+"""Summaries of a few kilobytes that merge without loss, such as HyperLogLog for distinct counts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # 2^14 registers take about 8 KB and give a standard error of 0.8 %.
 _LOG_REGISTERS = 14
+_MERGE_LANES = 1024
 
 
 def sketch_key(value: Column) -> Column:
@@ -17,10 +18,24 @@ def sketch_key(value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(value))
 
 
-def distinct_sketch(key: str) -> Column:
+def distinct_sketch(key: Column | str) -> Column:
     """Aggregate a column of ``sketch_key`` values into a summary. Nulls don't count."""
     return F.hll_sketch_agg(key, _LOG_REGISTERS)
 
 
-def distinct_estimate(key: str) -> Column:
+def distinct_estimate(key: Column | str) -> Column:
     return F.hll_sketch_estimate(distinct_sketch(key))
+
+
+def merged_estimate(sketch: str) -> Column:
+    """Aggregate a column of summaries into the number of different values in them all."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def merge_lane() -> Column:
+    """Group by this first where a whole table boils down to one summary.
+
+    Every task of a scan makes a summary of its own. Merged in lanes and then across the lanes, a
+    million of them reach no task more than a thousand at a time.
+    """
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")

@@ -23,9 +23,8 @@ def visit_cases(clickstream: DataFrame) -> DataFrame:
     def plain(name: str) -> Column:
         return F.lower(F.trim(name))
 
-    opening = F.struct(
-        TIME, "campaign", "pagename", "os", "visit_num", filled("email").isNotNull().alias("signed_in")
-    )
+    signed_in = filled("email").isNotNull().alias("signed_in")
+    opening = F.struct(TIME, "campaign", "pagename", "os", "visit_num", signed_in)
     hits = timed_hits(clickstream, VISIT)
     visits = hits.groupBy(*VISIT).agg(
         F.min(opening).alias("opening"), (F.count_if(is_confirmation()) > 0).alias("converted")

@@ -27,7 +27,8 @@ def forecast_units(transactions: DataFrame, first_month: date, months: int = 3)
     if first_month.day != 1 or not 1 <= months <= 12:
         raise ValueError("A forecast starts on the first of a month and covers 1 to 12 months")
     sales = materialize(_monthly_demand(transactions))
-    history = sales.withColumn("age", months_apart(F.lit(first_month), "month_start")).filter("age > 0")
+    age = months_apart(F.lit(first_month), "month_start")
+    history = sales.withColumn("age", age).filter(F.col("age") > 0)
 
     recent_demand = F.sum(F.col("demand") * F.pow(_MONTHLY_DECAY, F.col("age")))
     products = history.groupBy("product_id").agg(recent_demand.alias("recent"))

@@ -37,11 +37,12 @@ def publish_recommendations(lake: Lake, transactions: DataFrame, cutoff: date) -
 
 
 def predict_returns(
-    lake: Lake, transactions: DataFrame, products: DataFrame, scored: DateRange
+    lake: Lake, transactions: DataFrame, products: DataFrame, cutoff: date, until: date = date.max
 ) -> DataFrame:
-    """Train ``return_risk`` on the days before the range, and score the purchases within it."""
+    """Train ``return_risk`` on the days before the cutoff, and score the purchases from it on."""
+    scored = DateRange(cutoff, until)
     cases = materialize(return_risk.purchase_cases(transactions, products))
-    model = _stored(lake, "return_risk", return_risk.train_return_model(cases, scored.first))
+    model = _stored(lake, "return_risk", return_risk.train_return_model(cases, cutoff))
     shown = ("email", "product_id", "purchase_date", "returned")
     return with_probability(model, cases.filter(scored.holds("purchase_date")), *shown)
 
@@ -56,7 +57,8 @@ def predict_conversions(lake: Lake, clickstream: DataFrame, cutoff: date) -> Dat
 
 def predict_repeat_purchases(lake: Lake, transactions: DataFrame, cutoff: date) -> DataFrame:
     """Train ``repeat_purchase`` on the days before the cutoff, and score the customers then."""
-    model = _stored(lake, "repeat_purchase", repeat_purchase.train_repeat_model(transactions, cutoff))
+    trained = repeat_purchase.train_repeat_model(transactions, cutoff)
+    model = _stored(lake, "repeat_purchase", trained)
     cases = repeat_purchase.customer_cases(transactions, cutoff)
     return with_probability(model, cases, "email", "bought_again")
 

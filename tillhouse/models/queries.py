@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import DateRange
 from tillhouse.models import jobs
 from tillhouse.sources.extracts import read_extract, read_extracts, scratch_lake
 
@@ -29,8 +28,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a return within 30 days, for purchases from August 2022 to January 2023."""
     tables = read_extracts(spark, folder, "transaction_log", "products")
-    scored = DateRange(date(2022, 8, 1), date(2023, 1, 31))
-    return jobs.predict_returns(scratch_lake(spark), *tables, scored)
+    return jobs.predict_returns(scratch_lake(spark), *tables, date(2022, 8, 1), date(2023, 1, 31))
 
 
 def visit_conversion_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,10 +39,11 @@ def recommend(transactions: DataFrame, count: int = 5) -> DataFrame:
     )
 
     peers = customers.groupBy("favourite").agg(F.count("*").alias("peers"))
+    enough_places = F.sequence(F.lit(1), F.col("products_owned") + count)
     wanted = (
         lookup(customers, peers, "favourite")
         .withColumn("wanted_ranking", F.explode(F.array("favourite", F.lit(None))))
-        .withColumn("wanted_place", F.explode(F.sequence(F.lit(1), F.col("products_owned") + count)))
+        .withColumn("wanted_place", F.explode(enough_places))
     )
     listed = F.col("wanted_ranking").eqNullSafe(F.col("ranking")) & (
         F.col("wanted_place") == F.col("place")

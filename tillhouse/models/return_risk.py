@@ -29,7 +29,8 @@ def purchase_cases(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """
     days = materialize(customer_days(transactions.filter(F.col("email").isNotNull())))
     from_this_day_on = Window.partitionBy("email", "product_id").orderBy(F.desc("utc_date"))
-    next_return = F.min(F.when(F.col("returned_units") > 0, F.col("utc_date"))).over(from_this_day_on)
+    return_day = F.when(F.col("returned_units") > 0, F.col("utc_date"))
+    next_return = F.min(return_day).over(from_this_day_on)
     returned = F.coalesce(F.datediff(next_return, "utc_date") <= RETURN_DAYS, F.lit(False))
     cases = days.withColumn("returned", returned).filter(F.col("purchased_units") > 0)
 
@@ -41,7 +42,8 @@ def purchase_cases(transactions: DataFrame, products: DataFrame) -> DataFrame:
         lookup(cases, product_facts, ["product_id", "utc_date"])
         .join(_habit(days, "email", "customer_habit"), ["email", "utc_date"])
         .withColumn("several_units", F.col("purchased_units") > 1)
-        .select("email", "product_id", F.col("utc_date").alias("purchase_date"), "returned", *FEATURES)
+        .withColumnRenamed("utc_date", "purchase_date")
+        .select("email", "product_id", "purchase_date", "returned", *FEATURES)
     )
 
 

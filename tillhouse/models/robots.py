@@ -2,7 +2,7 @@
 
 Nearly all visitors are people, even when robots make most of the hits. So the model gives every
 visitor one vote, learns from medians and upper quantiles what is usual, and scores how far beyond
-that a visitor goes. That also finds a slow robot that stays under every rate limit by never resting.
+that a visitor goes. That also finds a slow robot that is under every rate limit but never rests.
 """
 
 from __future__ import annotations

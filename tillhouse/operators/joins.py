@@ -48,7 +48,7 @@ def join_within_days(
     offsets: tuple[int, int],
     how: str,
 ) -> DataFrame:
-    """Join on ``keys`` where ``other_day`` lies from ``offsets[0]`` to ``offsets[1]`` days after ``day``.
+    """Join on ``keys`` where ``other_day`` minus ``day`` is within the inclusive ``offsets``.
 
     The calendar is cut into blocks as long as that range and the block joins too, so a row meets
     the partners of two blocks only and a hot key is spread over the whole calendar.

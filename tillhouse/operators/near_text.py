@@ -21,10 +21,13 @@ def join_within_one_edit(
     then really compared, so a hash collision can't add a pair.
     """
     place, whole = F.col("_place"), F.lit(0)
+    tasks = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def at_every_place(rows: DataFrame, text: str) -> DataFrame:
         places = F.explode(F.sequence(whole, F.length(text))).alias("_place")
-        return rows.select(text).distinct().select(text, F.xxhash64(text).alias("_id"), places)
+        # Left alone, Spark would size the tasks by the texts rather than by their many entries.
+        texts = rows.select(text).distinct().repartition(tasks, F.xxhash64(text))
+        return texts.select(text, F.xxhash64(text).alias("_id"), places)
 
     def without_place(text: str) -> Column:
         shortened = F.overlay(text, F.lit(""), place, F.lit(1))

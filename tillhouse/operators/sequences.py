@@ -48,7 +48,7 @@ def steps_reached(
 
 
 def peak_rate(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Per group, the number of its ``events`` and the ``peak`` number within any run of ``seconds``.
+    """Per group, the number of its ``events`` and the ``peak`` number in any run of ``seconds``.
 
     Events are counted per second and windowed hour by hour. The first seconds of an hour are
     also lent to the hour before, so that runs across the border are seen whole.

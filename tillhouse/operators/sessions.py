@@ -22,7 +22,7 @@ def session_slot(time: str, timeout: int) -> Column:
 def number_sessions(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, timeout: int
 ) -> DataFrame:
-    """Add ``session_number``, from 1 per key. Spans may overlap, as stored sessions and new ones do."""
+    """Add ``session_number``, from 1 per key. Spans may overlap, as stored and new ones do."""
     in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     paused = (F.col(start) > F.col("_reached")) & more_than_apart(

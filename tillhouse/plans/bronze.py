@@ -7,7 +7,7 @@ so the fact feeds are taken from it on, and each day taken replaces the stored o
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -53,14 +53,22 @@ def promote(lake: Lake, table_name: str, watermark: date | None, fetch: str | No
         lake.bronze(table_name).replace_partitions(taken)
 
 
-def begin_load(lake: Lake, run_key: str) -> tuple[Progress, date | None]:
+def begin_load(lake: Lake, run_key: str, lookback_days: int = 0) -> tuple[Progress, date | None]:
     """Start or resume a load, and give its progress and watermark.
 
     The watermark is stored before any write. Otherwise a load that stopped after writing the
     transactions would find a later one on restart, and skip days of the other tables.
+    ``lookback_days`` sets it back, for a source that corrects days after it has delivered them.
     """
+    if lookback_days < 0:
+        raise ValueError("The lookback must not be negative")
+
+    def first_day_to_take() -> date | None:
+        stored_until = latest_day(lake.bronze("transaction_log"))
+        return stored_until and stored_until - timedelta(days=lookback_days)
+
     progress = Progress(lake, "load", run_key)
-    return progress, progress.watermark(lambda: latest_day(lake.bronze("transaction_log")))
+    return progress, progress.watermark(first_day_to_take)
 
 
 def bronze_phases(

@@ -53,7 +53,7 @@ def check_fetch(
 def check_stage(
     lake: Lake, table_name: str, run_date: date, fail_on: Collection[str] = ()
 ) -> DataFrame:
-    """Check a table in the lake's stage. Findings raise only for the checks named in ``fail_on``."""
+    """Check a staged table. Findings raise only for the checks named in ``fail_on``."""
     tables = lake.bronze(table_name), lake.stage(table_name), lake.control_totals()
     results = check_fetch(lake, table_name, run_date, *tables)
     if fail_on:

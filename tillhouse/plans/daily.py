@@ -25,19 +25,22 @@ def run_daily(
     window: DateRange = REPORT_WINDOW,
     fail_on: Collection[str] = (),
     sources: Mapping[str, DataFrame] | None = None,
+    lookback_days: int = 0,
     before_step: StepListener | None = None,
 ) -> DataFrame | None:
     """Load what the stage holds and give the product's report; without a product, stop at silver.
 
-    Tables with an entry in ``sources`` are first fetched into the stage. The findings of the
-    clickstream checks are stored, and block only if ``fail_on`` names them. After a stop, the
-    same call resumes with the steps that are unfinished.
+    Tables with an entry in ``sources`` are first fetched into the stage. The fact feeds are taken
+    from ``lookback_days`` before the last stored day on. The findings of the clickstream checks
+    are stored, and block only if ``fail_on`` names them. After a stop, the same call resumes with
+    the steps that are unfinished.
     """
     if product_name is not None:
         product_id_of(product_name)
     run_date = run_date or utc_today()
 
-    progress, watermark = begin_load(lake, f"daily {run_date} {product_name} {window}")
+    run_key = f"daily {run_date} {product_name} {window}"
+    progress, watermark = begin_load(lake, run_key, lookback_days)
     *phases, other_tables = bronze_phases(lake, run_date, watermark, fail_on, sources)
     silver = partial(refresh_silver, lake, watermark, run_date)
     phases.append({**other_tables, "silver_transactions": silver})

@@ -110,7 +110,8 @@ def rebuild_price_history(lake: Lake) -> DataFrame:
 def user_periods(versions: DataFrame) -> DataFrame:
     """Each user's unbroken periods with the same email, region, tier and status."""
     versions = versions.select(*schemas.USER_VERSION, *USER_ATTRIBUTES).distinct()
-    return validity_periods(versions, "user_id", "updated_at", USER_ATTRIBUTES, utc_day("updated_at"))
+    day = utc_day("updated_at")
+    return validity_periods(versions, "user_id", "updated_at", USER_ATTRIBUTES, block=day)
 
 
 def rebuild_user_history(lake: Lake) -> DataFrame:

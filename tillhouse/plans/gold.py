@@ -18,7 +18,7 @@ from tillhouse.sources.table import Partitioning, Table
 def publish_product_report(
     lake: Lake, product_name: str, window: DateRange = REPORT_WINDOW
 ) -> DataFrame:
-    """Report on one product from silver transactions and bronze prices, and read it back from gold."""
+    """Publish a product's report from silver transactions and bronze prices, and read it back."""
     transactions, products = lake.silver_transactions().read(), lake.bronze("products").read()
     months = report.product_report(transactions, products, product_name, window)
     _product_report_table(lake, product_name).overwrite(months)

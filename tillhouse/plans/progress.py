@@ -46,7 +46,7 @@ class Progress:
         return stored and date.fromisoformat(stored)
 
     def run(self, phases: Iterable[Phase], before_step: StepListener | None = None) -> None:
-        """Do the unfinished steps, phase by phase. Any error, also the listener's, stops the run."""
+        """Do the unfinished steps, phase by phase. Any error, also the listener's, stops it."""
         if self._state["finished"]:
             log.info("Resuming after %s", ", ".join(self._state["finished"]))
         for phase in phases:

@@ -18,7 +18,7 @@ from tillhouse.plans import bronze, checks, dimensions, gold, traffic
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.fetch import fetch_phase
-from tillhouse.plans.silver import write_silver
+from tillhouse.plans.silver import repair_silver, write_silver
 from tillhouse.quality.rules import TRANSACTION_RULES
 from tillhouse.quality.volume import daily_row_counts
 from tillhouse.sales.report import REPORT_PRODUCT, product_report
@@ -112,6 +112,11 @@ def clickstream_gated_promotion(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.promote_complete_days(lake, RUN_DATE)
 
 
+def latest_transaction_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The last stored day of the transactions, from which the next load starts; null if none."""
+    return read_extract(spark, folder, "transaction_log").agg(F.max("utc_date").alias("last_date"))
+
+
 def incremental_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The staged transactions that the next load will take: those from the watermark on."""
     staged = read_extract(spark, folder, "transaction_log_stage")
@@ -142,6 +147,18 @@ def silver_transactions_merge(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_after_fetch(spark, folder, "merge")
 
 
+def silver_transactions_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that silver has to rewrite after bronze was loaded without it."""
+    lake = scratch_lake(spark, folder, *_TRANSACTIONS)
+    history = read_extract(spark, folder, "transaction_log")
+    write_silver(lake, history, "overwrite", HISTORY_RUN_DATE)
+    bronze.update_bronze(lake, RUN_DATE)
+    repaired = repair_silver(lake, RUN_DATE)
+    rewritten = lake.silver_transactions().read().filter(F.col("last_modified") == str(RUN_DATE))
+    counts = rewritten.groupBy("utc_date").agg(F.count("*").alias("rewritten_rows"))
+    return repaired.join(counts, "utc_date", "full")
+
+
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current users after the staged fetch, and what it did to each."""
     lake = scratch_lake(spark)
@@ -253,7 +270,7 @@ def approx_visitor_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _watermark(spark: SparkSession, folder: str) -> date | None:
-    return read_extract(spark, folder, "transaction_log").agg(F.max("utc_date")).first()[0]
+    return latest_transaction_date(spark, folder).first().last_date
 
 
 def _silver_after_fetch(spark: SparkSession, folder: str, mode: str) -> DataFrame:

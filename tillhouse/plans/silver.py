@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import parse_timestamp, utc_day, utc_today
+from tillhouse.functions.dates import on_days, parse_timestamp, utc_day, utc_today
 from tillhouse.operators.dedupe import compare_rows, new_rows
 from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.quality.drift import differing_days
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SILVER_TRANSACTIONS, TRANSACTIONS
@@ -68,15 +69,32 @@ def write_silver(
 def refresh_silver(lake: Lake, watermark: date | None, run_date: date) -> int:
     """Bring silver level with bronze after a load, by rewriting only the days that can differ.
 
-    Those are the days from the watermark on, and any that silver doesn't have yet.
+    Those are the days from the watermark on, any that silver lacks, and silver's own last day,
+    which a load without a refresh may have completed since.
     """
     bronze = lake.bronze("transaction_log")
     first_loaded = (watermark or date.min).isoformat()
-    settled = {day for day in lake.silver_transactions().partitions() if day < first_loaded}
+    settled = {day for day in lake.silver_transactions().partitions()[:-1] if day < first_loaded}
     stale = [day for day in bronze.partitions() if day not in settled] if settled else None
     return write_silver(lake, bronze.read_checked(stale), "replace_days", run_date)
 
 
+def repair_silver(lake: Lake, run_date: date) -> DataFrame:
+    """Compare all of silver with bronze, rewrite the days that differ, and list them.
+
+    Run it after old days were changed in bronze, as by a backfill. Bronze is taken as the truth,
+    so it also undoes what was appended or merged straight from the stage.
+    """
+    bronze, silver = lake.bronze("transaction_log"), lake.silver_transactions()
+    wanted = to_silver(bronze.read_checked(), run_date)
+    differences = differing_days(wanted.drop("last_modified"), silver.read_for_merge())
+    differences = differences.toDF("utc_date", "bronze_rows", "silver_rows")
+    differences = lake.store_findings("silver_repairs", "transaction_log", run_date, differences)
+    if days := [day for (day,) in differences.select("utc_date").collect()]:
+        silver.rewrite(wanted.filter(on_days(days)), may_empty=days)
+    return differences
+
+
 def _overwrite(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     lake.silver_transactions().overwrite(to_silver(transactions, run_date))
 

@@ -7,7 +7,7 @@ from tillhouse.quality.sql import (
     daily_reconciliation,
     union_all,
 )
-from tillhouse.sales.sql import latest_products, monthly_net_units, sales_reports
+from tillhouse.sales.sql import latest_products, monthly_net_units, sales_reports, silver_form
 from tillhouse.web.sql import HITS, VISIT, VISITOR
 
 _WATERMARK = "(SELECT max(utc_date) FROM transaction_log)"
@@ -27,19 +27,6 @@ def _loaded(table: str) -> str:
 )"""
 
 
-def silver_form(transactions: str) -> str:
-    text = "trim(transaction_timestamp, ' ')"
-    return rf"""(
-SELECT order_id, email, transaction_type, items, total_item_quantity, total_purchase_usd,
-    CASE WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d.*:.*(Z|[+-][\d:]+)$')
-            THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ))
-        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d') THEN TRY_CAST({text} AS TIMESTAMP)
-    END AS "timestamp",
-    utc_date
-FROM {transactions}
-)"""
-
-
 def _per_column(table: str, aggregate: str) -> str:
     """``(column_name, amount)`` for an aggregate over a ``COLUMNS`` expression."""
     return f"""(
@@ -65,7 +52,18 @@ def _on_several_rows(rows: str, key: str) -> str:
 
 
 def _latest_users(table: str) -> str:
-    return f"(FROM {table} QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1)"
+    return f"""(
+    FROM {table} QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1
+)"""
+
+
+def _fetched(table: str) -> str:
+    two_days_back = "if(max(utc_date) > '2023-04-14', DATE '2023-04-14', max(utc_date))"
+    first_day = f"(SELECT {two_days_back} FROM {table})" if table in _VERSION_KEYS else _WATERMARK
+    return f"""
+SELECT '{table}' AS table_name, utc_date, count(*) AS row_count FROM {table}_stage
+WHERE coalesce(utc_date >= {first_day}, true) AND utc_date < '2023-04-16' GROUP BY utc_date
+"""
 
 
 def _periods(versions: str, key: str, time: str, attributes: str) -> str:
@@ -81,7 +79,9 @@ FROM (
 
 
 def _one_report(*tables: str) -> str:
-    return f"SELECT * EXCLUDE (product_id) FROM ({sales_reports(*tables)}) WHERE product_id = 'product0'"
+    return f"""
+SELECT * EXCLUDE (product_id) FROM ({sales_reports(*tables)}) WHERE product_id = 'product0'
+"""
 
 
 MEDALLION_DAILY_RUN = _one_report(_loaded("transaction_log"), _loaded("products"))
@@ -98,7 +98,8 @@ MEDALLION_RUN_RESTART = union_all(
 BRONZE_LAYER_UPDATE = union_all(
     f"""
 SELECT '{table}' AS table_name, {_WATERMARK} AS watermark,
-    (SELECT count(*) FROM {table}) AS rows_before, (SELECT count(*) FROM {table}_stage) AS rows_staged,
+    (SELECT count(*) FROM {table}) AS rows_before,
+    (SELECT count(*) FROM {table}_stage) AS rows_staged,
     (SELECT count(*) FROM {_taken(table)}) AS rows_taken,
     count(*) AS rows_after, max(utc_date) AS last_date
 FROM {_loaded(table)}
@@ -122,7 +123,11 @@ FROM {table} t WHERE utc_date BETWEEN '{first}' AND '{last}'
     ]
 )
 
-CLICKSTREAM_BRONZE_PROMOTION = f"SELECT * EXCLUDE (utc_date), utc_date FROM {_loaded('clickstream')}"
+DAILY_SOURCE_FETCH = union_all(map(_fetched, ("clickstream", "transaction_log", *_VERSION_KEYS)))
+
+CLICKSTREAM_BRONZE_PROMOTION = f"""
+SELECT * EXCLUDE (utc_date), utc_date FROM {_loaded("clickstream")}
+"""
 
 CLICKSTREAM_GATED_PROMOTION = f"""
 SELECT utc_date, distinct_rows, observed AS unique_hits, expected,
@@ -130,11 +135,13 @@ SELECT utc_date, distinct_rows, observed AS unique_hits, expected,
         ELSE 'passed' END AS verdict,
     if(verdict = 'held', 0, distinct_rows) AS bronze_rows
 FROM ({daily_reconciliation("clickstream_stage")})
-JOIN (SELECT utc_date, count(DISTINCT t) AS distinct_rows FROM clickstream_stage t GROUP BY utc_date)
+JOIN (SELECT utc_date, count(DISTINCT t) AS distinct_rows FROM clickstream_stage t GROUP BY ALL)
     USING (utc_date)
 WHERE metric = 'hits'
 """
 
+LATEST_TRANSACTION_DATE = f"SELECT {_WATERMARK} AS last_date"
+
 INCREMENTAL_SLICE = f"FROM {_taken('transaction_log')}"
 
 TRANSACTIONS_INCREMENTAL_LOAD = f"FROM {_loaded('transaction_log')}"
@@ -163,10 +170,24 @@ SELECT *, '2023-03-15' AS last_modified FROM stored ANTI JOIN changed USING (ord
 UNION ALL SELECT *, '2023-04-16' FROM staged SEMI JOIN changed USING (order_id)
 """
 
+SILVER_TRANSACTIONS_REPAIR = f"""
+WITH silver AS {silver_form("transaction_log")},
+bronze AS {silver_form(_loaded("transaction_log"))},
+days AS (
+    SELECT utc_date FROM (FROM bronze EXCEPT ALL FROM silver)
+    UNION SELECT utc_date FROM (FROM silver EXCEPT ALL FROM bronze)
+)
+SELECT utc_date, (SELECT count(*) FROM bronze WHERE utc_date = days.utc_date) AS bronze_rows,
+    (SELECT count(*) FROM silver WHERE utc_date = days.utc_date) AS silver_rows,
+    (SELECT count(*) FROM bronze WHERE utc_date = days.utc_date) AS rewritten_rows
+FROM days
+"""
+
 USERS_UPSERT = f"""
 SELECT w.*, CASE WHEN s.user_id IS NULL THEN 'inserted' WHEN w IS DISTINCT FROM s THEN 'updated'
     ELSE 'unchanged' END AS outcome
-FROM {_latest_users(_loaded("users"))} w LEFT JOIN {_latest_users("users")} s ON s.user_id = w.user_id
+FROM {_latest_users(_loaded("users"))} w
+LEFT JOIN {_latest_users("users")} s ON s.user_id = w.user_id
 """
 
 CURRENT_USERS = f"FROM {_latest_users('users')}"
@@ -206,7 +227,8 @@ checks(check_name, findings) AS (
     SELECT 'schema', count(*) FROM ({column_changes("clickstream")}) WHERE status <> 'unchanged'
     UNION ALL SELECT 'null_values', sum(amount)::BIGINT FROM {_nulls("clickstream_stage")}
     UNION ALL SELECT 'duplicate_rows', {_repeats("clickstream_stage")}
-    UNION ALL SELECT 'visitor_days', count(*) FROM days WHERE metric = 'visitors' AND difference <> 0
+    UNION ALL
+    SELECT 'visitor_days', count(*) FROM days WHERE metric = 'visitors' AND difference <> 0
     UNION ALL SELECT 'hit_days', count(*) FROM days WHERE metric = 'hits' AND difference <> 0
     UNION ALL SELECT 'unchecked_days', count(DISTINCT utc_date) FROM days WHERE expected IS NULL
 )

@@ -33,7 +33,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def time_inconsistencies(hits: DataFrame, clock_tolerance: int = HOUR) -> DataFrame:
-    """Per day, the distinct hits whose times contradict each other or the day they are filed under."""
+    """Per day, the distinct hits whose times contradict each other or their filing day."""
     received, started = F.col("hit_time_gmt"), F.col("visit_start_time_gmt")
     day_received, day_filed = floor_div(received, DAY), F.unix_date("utc_date")
     tests = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.dedupe import compare_rows, distinct_rows
+from tillhouse.operators.dedupe import compare_rows, distinct_rows, fingerprinted
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import STRING, schema
 from tillhouse.sources.scratch import materialize
@@ -55,6 +55,28 @@ def refetched_days(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def differing_days(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The days on which a copy lacks, adds or alters any row, with both sides' row counts.
+
+    Each side is reduced to a count and a sum of row hashes per day, so no row is shuffled.
+    """
+
+    def checksums(rows: DataFrame, side: str) -> DataFrame:
+        prints = fingerprinted(rows.select(*source.columns), "utc_date")
+        row_hash = F.xxhash64(F.to_json(F.struct(*prints.columns))).cast("decimal(28, 0)")
+        return prints.groupBy("utc_date").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(row_hash).alias(f"{side}_sum")
+        )
+
+    return (
+        checksums(source, "source")
+        .join(checksums(copy, "copy"), "utc_date", "full")
+        .fillna(0)
+        .filter("source_rows <> copy_rows OR source_sum <> copy_sum")
+        .select("utc_date", "source_rows", "copy_rows")
+    )
+
+
 def category_changes(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category value's rows and share on both sides, and whether it is new, gone or kept."""
 

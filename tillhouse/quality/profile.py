@@ -61,7 +61,7 @@ def profile_clickstream(hits: DataFrame) -> Profile:
 
 
 def profile_transactions(transactions: DataFrame) -> Profile:
-    """Null and missing values, repeated order ids and negative amounts, the last two also listed."""
+    """Null and missing values; repeated order ids and negative amounts, both also listed."""
     amount = "total_purchase_usd"
     repeated_ids = materialize(_on_several_rows(transactions, "order_id"))
     findings = _stacked(
@@ -156,7 +156,8 @@ def _versions(rows: DataFrame, key: str) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     )
     versions = F.col("versions")
-    return _measure(keys, _repeats(versions) | {("several_versions", key): F.count_if(versions > 1)})
+    revised = {("several_versions", key): F.count_if(versions > 1)}
+    return _measure(keys, _repeats(versions) | revised)
 
 
 def _category_values(copies: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import parse_timestamp
 from tillhouse.operators.unions import union_labelled
 from tillhouse.quality import audits, drift, screening, volume
 from tillhouse.quality.profile import CATEGORY_COLUMNS, profile_clickstream
@@ -80,6 +81,17 @@ def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return volume.volume_anomalies(_daily_counts(spark, folder))
 
 
+def filing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after the event the source files the rows of each fact feed."""
+    hits, transactions = read_extracts(spark, folder, *_FACTS)
+    ordered_at = F.unix_seconds(parse_timestamp("transaction_timestamp"))
+    delays = {
+        "clickstream": volume.filing_delays(hits, F.col("hit_time_gmt")),
+        "transaction_log": volume.filing_delays(transactions, ordered_at),
+    }
+    return union_labelled("table_name", delays)
+
+
 def category_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """How the staged clickstream's category values differ from the stored history's."""
     stored, staged = read_extracts(spark, folder, "clickstream", "clickstream_stage")

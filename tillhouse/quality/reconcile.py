@@ -16,7 +16,7 @@ METRICS = tuple(METRIC_IDS)
 
 
 def metric_ids(hits: DataFrame, *by: str, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """A ``(metric, id)`` row per hit and metric. The id is null unless both its halves are known."""
+    """A ``(metric, id)`` row per hit and metric. The id is null unless both halves are known."""
     ids = (
         F.struct(F.lit(metric).alias("metric"), whole_id(*METRIC_IDS[metric]).alias("id"))
         for metric in metrics

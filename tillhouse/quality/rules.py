@@ -39,4 +39,5 @@ def rows_per_rule(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     by_rule = F.map_from_arrays(
         F.lit(list(rules)).cast("array<string>"), F.array(*counts).cast("array<bigint>")
     )
-    return rows.agg(by_rule.alias("by_rule")).select(F.explode("by_rule").alias("rule", "row_count"))
+    counted = rows.agg(by_rule.alias("by_rule"))
+    return counted.select(F.explode("by_rule").alias("rule", "row_count"))

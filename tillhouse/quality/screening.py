@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from tillhouse.functions.sketches import distinct_estimate, sketch_key
+from tillhouse.functions.numbers import total
+from tillhouse.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    merge_lane,
+    merged_estimate,
+    sketch_key,
+)
 from tillhouse.operators.unions import union_labelled
 from tillhouse.quality.reconcile import metric_ids, with_expected
 
@@ -40,15 +47,24 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
         flat = value if isinstance(column.dataType, AtomicType) else F.to_json(value)
         return sketch_key(flat).alias(column.name)
 
-    def summary(name: str) -> Column:
+    def in_lane(name: str) -> Column:
+        parts = F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")
+        return F.struct(*parts).alias(name)
+
+    def overall(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_rows"),
-            distinct_estimate(name).alias("distinct_estimate"),
+            total(f"{name}.filled").alias("filled_rows"),
+            merged_estimate(f"{name}.sketch").alias("distinct_estimate"),
         )
 
-    summaries = F.array(*map(summary, rows.columns)).alias("columns")
-    return rows.select(*map(key, rows.schema)).agg(summaries).select(F.inline("columns"))
+    return (
+        rows.select(*map(key, rows.schema))
+        .groupBy(merge_lane())
+        .agg(*map(in_lane, rows.columns))
+        .agg(F.array(*map(overall, rows.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def heavy_hitters(populations: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
@@ -61,10 +77,14 @@ def heavy_hitters(populations: Mapping[str, DataFrame], share: float = 0.01) ->
         "key_type", {name: rows.toDF("key_value").dropna() for name, rows in populations.items()}
     )
     reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(40 / share))
-    top = F.call_function("approx_top_k", F.col("key_value"), reported, tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
     return (
-        values.groupBy("key_type")
-        .agg(top.alias("top"), F.count("*").alias("population"))
+        values.groupBy("key_type", merge_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("population"))
+        .groupBy("key_type")
+        .agg(top.alias("top"), F.sum("population").alias("population"))
         .select("key_type", F.inline("top").alias("key_value", "estimate"), "population")
         .filter(F.col("estimate") >= F.col("population") * (0.75 * share))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tillhouse.sales.sql import PRICES
+from tillhouse.sales.sql import PRICES, silver_form
 
 FACTS = ("clickstream", "transaction_log")
 
@@ -153,6 +153,27 @@ FROM (
 )
 """
 
+FILING_DELAY_PROFILE = f"""
+WITH events AS (
+    SELECT 'clickstream' AS table_name, utc_date, hit_time_gmt AS happened FROM clickstream
+    UNION ALL
+    SELECT 'transaction_log', utc_date, epoch("timestamp") FROM {silver_form("transaction_log")}
+),
+delays AS (
+    SELECT table_name, utc_date - DATE '1970-01-01' - floor(happened / 86400) AS delay FROM events
+),
+counted AS (
+    SELECT table_name,
+        CASE WHEN delay < 0 THEN -1 WHEN delay > 60 THEN 60 ELSE delay END::INT AS days_late,
+        count(*) AS row_count, count(delay) AS timed
+    FROM delays GROUP BY ALL
+)
+SELECT table_name, days_late, row_count,
+    if(days_late IS NULL, NULL, sum(timed) OVER (PARTITION BY table_name ORDER BY days_late))
+        / sum(timed) OVER (PARTITION BY table_name) AS share_filed
+FROM counted
+"""
+
 CATEGORY_DRIFT_CHECK = f"""
 SELECT *, stored_rows / nullif(sum(stored_rows) OVER (PARTITION BY column_name), 0) AS stored_share,
     staged_rows / nullif(sum(staged_rows) OVER (PARTITION BY column_name), 0) AS staged_share,

@@ -1,4 +1,4 @@
-"""Days that are missing from a feed or unusual in size.
+"""Days that are missing from a feed or unusual in size, and rows that are filed late.
 
 The windows here see one row per table and day, so the calendar bounds them.
 """
@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DAY, floor_div
 from tillhouse.operators.unions import union_labelled
 
 
@@ -33,12 +34,13 @@ def missing_ranges(daily_counts: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(daily_counts: DataFrame, history: int = 28, factor: float = 2) -> DataFrame:
-    """Compare every calendar day, empty ones too, with the median of the ``history`` days before."""
+    """Compare every calendar day, empty ones too, with the median of ``history`` days before."""
     day, count, baseline = F.col("utc_date"), F.col("row_count"), F.col("baseline")
     last_empty_day = F.coalesce(F.date_sub(F.lead(day).over(_calendar()), 1), day)
+    until_next_stored = F.posexplode(F.sequence(day, "until")).alias("gap", "utc_date")
     every_day = (
         daily_counts.withColumn("until", last_empty_day)
-        .select("table_name", count, F.posexplode(F.sequence(day, "until")).alias("gap", "utc_date"))
+        .select("table_name", count, until_next_stored)
         .select("table_name", day, F.when(F.col("gap") == 0, count).otherwise(0).alias("row_count"))
     )
     median = F.percentile(count, 0.5).over(_calendar().rowsBetween(-history, -1))
@@ -53,5 +55,26 @@ def volume_anomalies(daily_counts: DataFrame, history: int = 28, factor: float =
     ).withColumn("status", status)
 
 
+def filing_delays(rows: DataFrame, epoch_seconds: Column, longest: int = 60) -> DataFrame:
+    """The rows by how many days after it happened they were filed, and the share filed by then.
+
+    That tells how long a day's figures keep changing. ``days_late`` is -1 for all rows filed before
+    their time, ``longest`` for that or more, and null where the time is unknown.
+    """
+    delay = F.unix_date("utc_date") - floor_div("happened", DAY)
+    days_late = F.col("days_late")
+    in_range = F.when(days_late < 0, -1).when(days_late > longest, longest).otherwise(days_late)
+    timed = F.when(days_late.isNotNull(), F.col("row_count"))
+    all_delays = Window.partitionBy(days_late.isNull())
+    share = F.sum(timed).over(all_delays.orderBy(days_late)) / F.sum(timed).over(all_delays)
+    return (
+        rows.withColumn("happened", epoch_seconds)
+        .select(delay.alias("days_late"))
+        .groupBy(in_range.cast("int").alias("days_late"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_filed", share)
+    )
+
+
 def _calendar() -> WindowSpec:
     return Window.partitionBy("table_name").orderBy("utc_date")

@@ -4,73 +4,50 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.sales.units import is_purchase, without_repeats
 from tillhouse.sources.scratch import materialize
 
 
-def baskets(transactions: DataFrame) -> DataFrame:
-    """The sorted, non-empty ``products`` of each distinct purchase."""
-    products = F.sort_array(F.array_compact(F.array_distinct("items")))
+def counted_baskets(transactions: DataFrame) -> DataFrame:
+    """The different non-empty baskets of the distinct purchases, and how often each occurs."""
     return (
         without_repeats(transactions.filter(is_purchase()))
-        .select(products.alias("products"))
-        .filter(F.size("products") > 0)
+        .groupBy(F.sort_array(F.array_compact(F.array_distinct("items"))).alias("items"))
+        .agg(F.count("*").alias("baskets"))
+        .filter(F.size("items") > 0)
     )
 
 
 def pair_affinity(transactions: DataFrame, min_baskets: int = 5) -> DataFrame:
-    """Confidence and lift of every pair of products that ``min_baskets`` baskets share.
-
-    Baskets are never joined with themselves. As in a frequent-pattern tree, equal baskets become
-    one weighted row, each product takes the rest of its basket as a tail, and equal tails merge
-    again. That shuffle also deals the tails of a bulk order out to many tasks, which add them
-    straight into counters.
-    """
-    weighted = materialize(baskets(transactions).groupBy("products").agg(F.count("*").alias("weight")))
-    weight = F.sum("weight")
-    members = weighted.select("*", F.posexplode("products").alias("place", "product_a"))
-    common = (
-        members.groupBy("product_a")
-        .agg(weight.alias("baskets_a"))
-        .filter(F.col("baskets_a") >= min_baskets)
-    )
-    tail = F.slice("products", F.col("place") + 2, F.size("products"))
-    pairs = (
-        members.filter(F.col("place") + 1 < F.size("products"))
-        .groupBy("product_a", tail.alias("tail"))
-        .agg(weight.alias("weight"))
-        .withColumn("product_b", F.explode("tail"))
-        .groupBy("product_a", "product_b")
-        .agg(weight.alias("pair_baskets"))
-        .filter(F.col("pair_baskets") >= min_baskets)
-    )
+    """Confidence and lift of every pair of products that ``min_baskets`` baskets share."""
+    baskets = materialize(counted_baskets(transactions))
+    sets = frequent_itemsets(baskets, min_baskets, max_size=2)
+    first, second = F.get("items", 0), F.get("items", 1)
+    products = sets.filter(second.isNull()).select(first, "baskets")
+    pairs = sets.filter(second.isNotNull()).select(first, second, "baskets")
     confidence = F.col("pair_baskets") / F.col("baskets_a")
+    lift = confidence * baskets.agg(F.sum("baskets")).scalar() / F.col("baskets_b")
     return (
-        pairs.join(common, "product_a")
-        .join(common.toDF("product_b", "baskets_b"), "product_b")
-        .select(
-            *("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b"),
-            confidence.alias("confidence"),
-            (confidence * weighted.agg(weight).scalar() / F.col("baskets_b")).alias("lift"),
-        )
+        pairs.toDF("product_a", "product_b", "pair_baskets")
+        .join(products.toDF("product_a", "baskets_a"), "product_a")
+        .join(products.toDF("product_b", "baskets_b"), "product_b")
+        .select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b")
+        .withColumns({"confidence": confidence, "lift": lift})
     )
 
 
 def frequent_sets(transactions: DataFrame, min_baskets: int = 10, one_in: int = 5000) -> DataFrame:
     """Every set of products held by ``min_baskets`` baskets and by one basket in ``one_in``."""
-    stored = materialize(baskets(transactions))
-    size = stored.count()
-    needed = max(min_baskets, ceil(size / one_in))
-    # FP-growth rounds its share up to a count. Half a basket less keeps float error out of that.
-    share = min(1.0, (needed - 0.5) / max(size, 1))
-    found = FPGrowth(itemsCol="products", minSupport=share).fit(stored).freqItemsets
-    return found.filter(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items"), ",").alias("product_ids"),
+    baskets = materialize(counted_baskets(transactions))
+    (size,) = baskets.agg(total("baskets")).first()
+    return frequent_itemsets(baskets, max(min_baskets, ceil(size / one_in))).select(
+        F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(size)).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(size)).alias("support"),
     )

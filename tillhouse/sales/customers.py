@@ -53,7 +53,7 @@ def rfm_scores(transactions: DataFrame, levels: int = 5) -> DataFrame:
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
-    """For each month's first-time buyers, how many bought in each month since, empty ones included."""
+    """For each month's first-time buyers, how many bought in each month since, even if none."""
     months_by_customer = (
         customer_purchases(transactions)
         .groupBy("email")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sales import baskets, catalogue, customers, returns, trends, units
+from tillhouse.sales import baskets, bridges, catalogue, customers, returns, trends, units
 from tillhouse.sales.report import REPORT_PRODUCT, REPORT_WINDOW
 from tillhouse.sources.extracts import read_extract
 
@@ -46,7 +46,7 @@ def purchases_without_return(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_sales_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept purchases and matched and unmatched returns in one list, to trace a figure to customers."""
+    """Kept purchases and all returns in one list, to trace a reported figure to customers."""
     return returns.sales_entries(units.customer_days(_in_report_window(spark, folder)))
 
 
@@ -55,6 +55,17 @@ def daily_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     return returns.daily_entries(units.customer_days(_in_report_window(spark, folder)))
 
 
+def net_units_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How each product's monthly purchases shrink to the net units of the sales report."""
+    return bridges.net_units_bridge(units.customer_days(_in_report_window(spark, folder)))
+
+
+def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, new and lost products."""
+    products = read_extract(spark, folder, "products")
+    return bridges.revenue_bridge(_transactions(spark, folder), products)
+
+
 def unit_level_return_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net units when a returned unit cancels just one purchased unit."""
     orders = units.without_repeats(_transactions(spark, folder), "email")

@@ -93,8 +93,8 @@ def kept_purchases(days: DataFrame) -> DataFrame:
     ).filter(F.col("units") > 0)
 
 
-def sales_entries(days: DataFrame) -> DataFrame:
-    """The signed entries that the sales report adds up, by customer.
+def with_outcome(days: DataFrame) -> DataFrame:
+    """Add what the sales report makes of each day, and the ``transaction_date`` that it is under.
 
     - A purchased unit is kept, and counts +1, unless its customer ever returned the product.
     - A day's returns by one customer are one entry, however many units they are. With an
@@ -105,17 +105,21 @@ def sales_entries(days: DataFrame) -> DataFrame:
         {"matched_on": F.when(_returned(), _latest_purchase()), "kept_units": _kept_units()}
     )
     matched = F.col("matched_on").isNotNull()
+    return traced.select(
+        *days.columns,
+        F.coalesce("matched_on", "utc_date").alias("transaction_date"),
+        "kept_units",
+        matched.cast("long").alias("matched_returns"),
+        (_returned() & ~matched).cast("long").alias("unmatched_returns"),
+    )
+
+
+def sales_entries(days: DataFrame) -> DataFrame:
+    """The signed entries that the sales report adds up: returns and kept purchases, by customer."""
     return (
-        traced.filter(_returned() | (F.col("kept_units") > 0))
-        .select(
-            "product_id",
-            "email",
-            "utc_date",
-            F.coalesce("matched_on", "utc_date").alias("transaction_date"),
-            "kept_units",
-            matched.cast("long").alias("matched_returns"),
-            (_returned() & ~matched).cast("long").alias("unmatched_returns"),
-        )
+        with_outcome(days)
+        .filter(_returned() | (F.col("kept_units") > 0))
+        .drop("purchased_units", "returned_units")
         .withColumn("item_count", F.col("kept_units") - F.col("unmatched_returns"))
     )
 

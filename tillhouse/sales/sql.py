@@ -5,11 +5,26 @@ The tests hold the queries to these statements, which favour obviousness over sp
 
 IN_REPORT_WINDOW = "utc_date BETWEEN DATE '2020-03-01' AND DATE '2023-03-31'"
 MONTH_START = "date_trunc('month', utc_date)::DATE"
-USABLE_AMOUNT = "if(isfinite(total_purchase_usd) AND total_purchase_usd >= 0, total_purchase_usd, NULL)"
+USABLE_AMOUNT = (
+    "if(isfinite(total_purchase_usd) AND total_purchase_usd >= 0, total_purchase_usd, NULL)"
+)
+
+
+def silver_form(transactions: str) -> str:
+    text = "trim(transaction_timestamp, ' ')"
+    return rf"""(
+SELECT order_id, email, transaction_type, items, total_item_quantity, total_purchase_usd,
+    CASE WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d.*:.*(Z|[+-][\d:]+)$')
+            THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ))
+        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d') THEN TRY_CAST({text} AS TIMESTAMP)
+    END AS "timestamp",
+    utc_date
+FROM {transactions}
+)"""
 
 
 def netting(transactions: str = "transaction_log") -> str:
-    """Table expressions that lead from the report window's ``units`` to their signed ``entries``."""
+    """Table expressions from the report window's ``units`` to their signed ``entries``."""
     return f"""
 units AS (
     SELECT product_id, email, utc_date, transaction_type
@@ -210,6 +225,44 @@ SELECT product_id, month_start, count(*) FILTER (bought) AS purchased_units,
 FROM units ASOF LEFT JOIN prices USING (product_id, utc_date) GROUP BY ALL
 """
 
+NET_UNITS_BRIDGE = f"""
+WITH {netting()},
+moved AS (
+    SELECT product_id, {MONTH_START} AS month_start,
+        count(*) FILTER (transaction_type = 'purchase') AS purchased_units,
+        count(*) FILTER (transaction_type = 'return') AS returned_units
+    FROM units WHERE transaction_type IN ('purchase', 'return') GROUP BY ALL
+),
+reported AS (
+    SELECT product_id, date_trunc('month', transaction_date)::DATE AS month_start,
+        sum(kept_units)::BIGINT AS counted, sum(unmatched_returns)::BIGINT AS unmatched
+    FROM entries GROUP BY ALL
+)
+SELECT product_id, month_start, purchased_units,
+    purchased_units - coalesce(counted, 0) AS withdrawn_units,
+    coalesce(unmatched, 0) AS unmatched_returns,
+    coalesce(counted - unmatched, 0) AS reported_units, returned_units
+FROM moved LEFT JOIN reported USING (product_id, month_start)
+"""
+
+MONTHLY_REVENUE_BRIDGE = f"""
+WITH {UNITS}, {PRICES},
+sold AS (
+    SELECT product_id, month_start, count(*) AS units, avg(price) AS price, sum(price) AS usd
+    FROM units ASOF JOIN prices USING (product_id, utc_date)
+    WHERE bought AND price IS NOT NULL GROUP BY ALL
+),
+before AS (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM sold)
+SELECT month_start, coalesce(sum(b.usd), 0) AS previous_usd,
+    coalesce(sum((s.units - b.units) * b.price), 0) AS volume_usd,
+    coalesce(sum((s.price - b.price) * s.units), 0) AS price_usd,
+    coalesce(sum(s.usd) FILTER (b.usd IS NULL), 0) AS new_products_usd,
+    coalesce(sum(-b.usd) FILTER (s.usd IS NULL), 0) AS lost_products_usd,
+    coalesce(sum(s.usd), 0) AS revenue_usd
+FROM sold s FULL JOIN before b USING (product_id, month_start)
+WHERE month_start <= (SELECT max(utc_date) FROM transaction_log) GROUP BY ALL
+"""
+
 SALES_CALENDAR_TRENDS = f"""
 WITH {UNITS},
 monthly AS (
@@ -337,7 +390,9 @@ MISTYPED_EMAIL_MATCHES = """
 WITH spelled AS (
     SELECT email, bool_or(registered) AS registered,
         translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS s
-    FROM (SELECT email, false AS registered FROM transaction_log UNION SELECT email, true FROM users)
+    FROM (
+        SELECT email, false AS registered FROM transaction_log UNION SELECT email, true FROM users
+    )
     WHERE trim(email, ' ') <> '' GROUP BY email
 ),
 patterns AS (

@@ -63,9 +63,8 @@ def calendar_trends(transactions: DataFrame, window: DateRange) -> DataFrame:
 
 def category_rollup(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Units and distinct buyers by year, current category and product, with all subtotals."""
-    by_buyer = unit_counts(
-        without_repeats(transactions, "email"), F.year("utc_date").alias("transaction_year"), "email"
-    )
+    year = F.year("utc_date").alias("transaction_year")
+    by_buyer = unit_counts(without_repeats(transactions, "email"), year, "email")
     categories = current_products(products).select("product_id", "category")
     levels = F.lit(["product", "category", "year", "total"])
     buyer = F.when(F.col("purchased_units") > 0, F.col("email"))
@@ -106,7 +105,7 @@ def best_sellers(transactions: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def amount_quantiles(transactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The median and the high amounts of each month's purchases and refunds.
 
     Each is a real amount whose rank is off by at most one part in ``accuracy``.

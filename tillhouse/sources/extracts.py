@@ -1,6 +1,7 @@
 """A folder of extracts: each feed's history and newest fetch as ``<name>.parquet``.
 
-Extracts are how a lake is first filled, and what the ready-made queries run on.
+Extracts are how a lake is first filled, and what the ready-made queries run on. The root of a
+Parquet lake can stand in for such a folder: its bronze is the history, and it is only ever read.
 """
 
 from __future__ import annotations
@@ -41,9 +42,12 @@ RUN_DATE = date(2023, 4, 16)
 
 def extract_table(spark: SparkSession, folder: str, name: str) -> Table:
     path = f"{folder}/{name}.parquet"
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"There is no extract at {path}")
-    return Table(spark, path, EXTRACT_SCHEMAS[name], read_only=True)
+    if Location(spark, path).exists():
+        return Table(spark, path, EXTRACT_SCHEMAS[name], read_only=True)
+    in_lake = _place_in(Lake.under(spark, folder), name)
+    if not Location(spark, in_lake.path).exists():
+        raise FileNotFoundError(f"There is no table at {path} or {in_lake.path}")
+    return replace(in_lake, read_only=True)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,11 +80,11 @@ def scratch_lake(spark: SparkSession, folder: str = "", *names: str) -> Lake:
 
 
 def _import(lake: Lake, folder: str, name: str) -> None:
-    if name in FEEDS:
-        target = lake.bronze(name)
-    elif name == CONTROL_TOTALS:
-        target = lake.control_totals()
-    else:
-        target = lake.stage(name.removesuffix(STAGED))
     rows = read_extract(lake.spark, folder, name)
-    replace(target, schema=rows.schema).overwrite(rows)
+    replace(_place_in(lake, name), schema=rows.schema).overwrite(rows)
+
+
+def _place_in(lake: Lake, name: str) -> Table:
+    if name == CONTROL_TOTALS:
+        return lake.control_totals()
+    return lake.bronze(name) if name in FEEDS else lake.stage(name.removesuffix(STAGED))

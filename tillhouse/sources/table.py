@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import without_keys
 from tillhouse.session import sql_default
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.literals import literal_rows
 
 _VISIBLE = "[!_.]*"
@@ -79,7 +80,11 @@ class Table:
     def file_schema(self) -> StructType:
         """The columns that the files really have; of a partitioned table, its last partition's."""
         paths = self._paths(self.partitions()[-1:] if self.partitioning else None)
-        return self._load(self.spark.read, paths).schema if paths else StructType()
+        if not paths:
+            return StructType()
+        stored = self._load(self.spark.read, paths)
+        is_derived = self.partitioning and self.partitioning.derive
+        return (stored.drop(self.partitioning.name) if is_derived else stored).schema
 
     def read_checked(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, for a job's input: a missing table or column is an error."""
@@ -161,10 +166,21 @@ class Table:
         table and only then published, so a run that stops in between loses nothing: the next
         one's ``read_for_merge`` publishes it again.
         """
-        self._pending().overwrite(content)
-        note = {"published": False, "may_empty": list(map(str, may_empty)), "batch_id": batch_id}
-        self._merge_note().write_json(note)
+        note = {"draft": uuid4().hex, "may_empty": list(map(str, may_empty)), "batch_id": batch_id}
+        draft = self._draft(note["draft"])
+        folder = OwnFolder(self.spark, draft.path)
+        try:
+            draft.overwrite(content)
+        except Exception:
+            folder.remove()
+            raise
+        self._merge_note().write_json({**note, "published": False})
         self._publish_pending()
+        folder.remove()
+
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as a few large, sorted ones."""
+        self.rewrite(self.read_for_merge())
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether the last merge was that of this micro-batch, which a replay must then skip."""
@@ -174,7 +190,7 @@ class Table:
         note = self._merge_note().read_json() or {"published": True}
         if note["published"]:
             return note
-        rows = self._pending().read()
+        rows = self._draft(note["draft"]).read()
         if self.partitioning:
             self.replace_partitions(rows)
         else:
@@ -186,8 +202,8 @@ class Table:
         self._merge_note().write_json({**note, "published": True})
         return note
 
-    def _pending(self) -> Table:
-        return replace(self, path=f"{self.path}.merge/rows", partitioning=None, sort_by=())
+    def _draft(self, name: str) -> Table:
+        return replace(self, path=f"{self.path}.merge/{name}", partitioning=None, sort_by=())
 
     def _merge_note(self) -> Location:
         return Location(self.spark, f"{self.path}.merge/note.json")

@@ -42,13 +42,18 @@ _BY_WEEK = Partitioning("week_start", lambda: F.trunc("utc_date", "week"))
 
 
 def monthly_net_sales(
-    lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW, buckets: int = 32
+    lake: Lake,
+    transactions: DataFrame,
+    window: DateRange = REPORT_WINDOW,
+    buckets: int = 32,
+    compact_every: int = 100,
 ) -> LiveTable:
     """Every product's monthly net units, with old months revised by returns and late purchases.
 
     The ledger has each customer's daily units. For the customers in a batch, the entries are
     worked out without and with it, and the difference is added to gold. A month goes when its
     number of ``entries`` falls to zero. ``buckets`` must stay the same for the life of the stream.
+    Every batch adds a file to each of them, so they are compacted after so many batches.
     """
     job = "monthly_net_sales"
     ledger = lake.stream_ledger(
@@ -59,11 +64,13 @@ def monthly_net_sales(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_merged(batch_id):
             return
+        if batch_id and batch_id % compact_every == 0:
+            ledger.compact()
         is_new = F.col("batch_id") == batch_id
         with short_lived(lake.spark) as keep:
             days = keep(with_batch_id(customer_days(batch), batch_id))
             touched = ledger.partitions_of(days)
-            ledger.append(new_rows(days, ledger.read(touched).filter(is_new)))
+            ledger.append(new_rows(days, ledger.read_for_merge(touched).filter(is_new)))
 
             history = keep(with_keys(ledger.read(touched), days, _CUSTOMER))
             revised = _revised_months(table.read(), history.filter(~is_new), history)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, HOUR, floor_div
@@ -19,6 +19,7 @@ from tillhouse.web.hits import TIME, is_confirmation, timed_hits
 from tillhouse.web.visits import SESSION_TIMEOUT
 
 _HOUR, _START, _END = "hour_start_gmt", "start_time_gmt", "end_time_gmt"
+_DAYS_UNTIL_2100 = 47_482
 
 RECONCILIATION = schema(
     utc_date=DATE, metric=STRING, observed=BIGINT, expected=BIGINT, difference=BIGINT
@@ -37,7 +38,12 @@ SESSIONS = schema(
 
 
 def _by_epoch_day(seconds: str) -> Partitioning:
-    return Partitioning("epoch_day", lambda: floor_div(seconds, DAY))
+    """A folder per day. Times from a broken clock share the folders at the calendar's two ends."""
+
+    def day() -> Column:
+        return F.least(F.greatest(floor_div(seconds, DAY), F.lit(0)), F.lit(_DAYS_UNTIL_2100))
+
+    return Partitioning("epoch_day", day)
 
 
 def daily_reconciliation(lake: Lake, hits: DataFrame) -> LiveTable:

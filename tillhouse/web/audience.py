@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.keys import complete, whole_id
 from tillhouse.functions.numbers import total
-from tillhouse.functions.sketches import distinct_sketch, sketch_key
+from tillhouse.functions.sketches import distinct_sketch, merged_estimate, sketch_key
 from tillhouse.operators.cube import distinct_cube
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -86,7 +86,7 @@ def visitors_per_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("sketch", F.explode(starts).alias("period_type", "period_start"))
         .groupBy("period_type", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"))
+        .agg(merged_estimate("sketch").alias("visitors"))
     )
 
 
@@ -96,7 +96,8 @@ def households(clickstream: DataFrame) -> DataFrame:
     A browser links each of its emails to its least one only. Browsers with a single email, by far
     the most, so drop out before the iterative part.
     """
-    links = materialize(clickstream.select(*VISITOR, filled("email").alias("email")).dropna().distinct())
+    sign_ins = clickstream.select(*VISITOR, filled("email").alias("email")).dropna()
+    links = materialize(sign_ins.distinct())
     least = links.groupBy(*VISITOR).agg(F.min("email").alias("least"))
     pairs = materialize(lookup(links, least, list(VISITOR)).groupBy("email", "least").count())
 

@@ -17,7 +17,8 @@ def views_and_sales(clickstream: DataFrame, transactions: DataFrame) -> DataFram
     """Per product and month, the distinct visitors who viewed and who carted it, and units sold."""
     event = F.col("event_name")
     interest = (
-        clickstream.filter(complete(*VISITOR, "product_id") & event.isin("product_view", "cart_add"))
+        clickstream.filter(complete(*VISITOR, "product_id"))
+        .filter(event.isin("product_view", "cart_add"))
         .groupBy("product_id", month_start(), *VISITOR)
         .agg(
             F.some(event == "product_view").alias("viewed"),
@@ -43,7 +44,11 @@ def abandoned_carts(clickstream: DataFrame, transactions: DataFrame, days: int =
     browsing = (
         hits.filter(email.isNotNull() | ordered)
         .groupBy(*VISIT)
-        .agg(F.min(email).alias("email"), F.max(email).alias("last"), F.some(ordered).alias("ordered"))
+        .agg(
+            F.min(email).alias("email"),
+            F.max(email).alias("last"),
+            F.some(ordered).alias("ordered"),
+        )
         .filter((F.col("email") == F.col("last")) & ~F.col("ordered"))
     )
     carts = (

@@ -13,7 +13,8 @@ hits AS (SELECT DISTINCT * FROM clickstream WHERE {HAS_VISITOR} AND hit_time_gmt
 SESSIONS = f"""
 WITH {HITS},
 pauses AS (
-    SELECT *, coalesce(hit_time_gmt::HUGEINT - lag(hit_time_gmt) OVER visitor > 1800, true) AS starts
+    SELECT *,
+        coalesce(hit_time_gmt::HUGEINT - lag(hit_time_gmt) OVER visitor > 1800, true) AS starts
     FROM hits WINDOW visitor AS (PARTITION BY {VISITOR} ORDER BY hit_time_gmt)
 ),
 numbered AS (
@@ -160,7 +161,8 @@ signs AS (
     SELECT product_id, month_start, event_name FROM (
         SELECT DISTINCT product_id, {MONTH_START} AS month_start, event_name, {VISITOR}
         FROM clickstream
-        WHERE {HAS_VISITOR} AND product_id IS NOT NULL AND event_name IN ('product_view', 'cart_add')
+        WHERE {HAS_VISITOR} AND product_id IS NOT NULL
+            AND event_name IN ('product_view', 'cart_add')
     )
     UNION ALL SELECT product_id, month_start, 'unit' FROM units WHERE bought
 )

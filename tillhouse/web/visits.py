@@ -86,7 +86,9 @@ def daily_funnel(clickstream: DataFrame) -> DataFrame:
     return visits.groupBy("utc_date").agg(F.count("*").alias("visits"), *reached)
 
 
-def automated_days(clickstream: DataFrame, day_limit: int = 200, minute_limit: int = 12) -> DataFrame:
+def automated_days(
+    clickstream: DataFrame, day_limit: int = 200, minute_limit: int = 12
+) -> DataFrame:
     """The days on which a visitor reached the limit of hits per day or within any 60 seconds."""
     visitor_day = [*VISITOR, "utc_date"]
     too_busy = (
