@@ -7,7 +7,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 from tillhouse.registry import ready_made_queries
 
 

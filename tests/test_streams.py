@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, frame, orders
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, orders
 from tests.tiny_shop import hit, order
 from tillhouse.functions.dates import utc_today
 from tillhouse.plans.silver import write_silver
@@ -20,6 +20,7 @@ from tillhouse.sources.schemas import CLICKSTREAM, TRANSACTIONS
 from tillhouse.sources.table import Table
 from tillhouse.streaming import ingest, sales, sql, traffic
 from tillhouse.streaming.live import arrivals
+from tillhouse.streaming.replay import replay
 
 HITS, ORDERS = "clickstream", "transaction_log"
 STREAMS = {
@@ -31,6 +32,11 @@ STREAMS = {
     ),
     "users": (ingest.users_to_current, ["users"], sql.STREAM_USERS_UPSERT),
     "net_sales": (sales.monthly_net_sales, [ORDERS], sql.STREAM_MONTHLY_NET_SALES),
+    "net_sales_compacted": (
+        partial(sales.monthly_net_sales, compact_every=1),
+        [ORDERS],
+        sql.STREAM_MONTHLY_NET_SALES,
+    ),
     "confirmations": (
         sales.order_confirmations,
         [HITS, ORDERS],
@@ -93,6 +99,35 @@ def test_shuffled_arrivals_and_stops_after_every_write_change_nothing(
     assert assert_matches_sql(table.read().drop("entries"), awkward_shop, statement) > 0
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_and_leaves_its_history_alone(spark, lake, tmp_path, files):
+    rows = [order(f"W{number}", "2023-03-01") for number in range(6)]
+    history = Table(spark, str(tmp_path / "history"), TRANSACTIONS)
+    writer = frame(spark, TRANSACTIONS, rows).coalesce(1).write
+    writer.option("maxRecordsPerFile", len(rows) // files).parquet(history.path)
+    stored = data_files(history.path)
+
+    silver = replay(ingest.transactions_to_silver, lake, history)
+    assert_rows(silver.select("order_id"), [(row["order_id"],) for row in rows])
+    commits = Path(lake.stream_checkpoint("transactions_to_silver"), "commits")
+    assert len(list(commits.glob("[0-9]*"))) == 3
+    assert data_files(history.path) == stored
+
+
+def test_a_single_batch_ends_without_new_files_and_passes_its_error_on(spark, lake, monkeypatch):
+    stage = lake.stage(HITS)
+    stage.append(frame(spark, CLICKSTREAM, [hit(1, "2023-03-01")]))
+    live = ingest.clickstream_to_bronze(lake, arrivals(stage))
+    for _ in range(2):
+        live.run_one_batch()
+        assert live.table.read().count() == 1
+
+    stage.append(frame(spark, CLICKSTREAM, [hit(2, "2023-03-01")]))
+    stop_once_after_each_table(monkeypatch)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        live.run_one_batch()
+
+
 def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     stage = lake.stage(HITS)
 
@@ -113,11 +148,10 @@ def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     assert_rows(live.table.read(), [(1, 1, 86_000, 89_600, 3, False)])
 
 
-@pytest.mark.parametrize("options", [{}, {"compact_every": 1}], ids=["plain", "compacted"])
-def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake, options):
+def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake):
     def deliver(*rows):
         lake.stage(ORDERS).append(orders(spark, rows))
-        live = sales.monthly_net_sales(lake, arrivals(lake.stage(ORDERS)), **options)
+        live = sales.monthly_net_sales(lake, arrivals(lake.stage(ORDERS)))
         live.catch_up()
         return live.table.read().select("transaction_year", "total_items_sold")
 

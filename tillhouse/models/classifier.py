@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import DOUBLE, schema
+from tillhouse.sources.scratch import materialize
 
 # Numbers are learned in steps of this size. They are logarithms, so a step is about 5 %.
 _GRID = 0.05
@@ -42,7 +43,8 @@ def train(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineMode
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="weight", regParam=0.003, maxIter=50, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    stored = materialize(examples.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=stages).fit(stored)
 
 
 def with_probability(model: PipelineModel, cases: DataFrame, *columns: str) -> DataFrame:

@@ -19,24 +19,25 @@ def with_next(
     """Add the ``value`` of each row's successor in its group; null for the group's last row.
 
     ``block`` cuts a group into consecutive stretches of its order, such as hours, which are
-    sorted apart. Only the first and last row of each then meet to close the seams. Leave it out
-    where groups are small by construction. For the predecessor, pass a descending order.
+    sorted apart. Only their last rows then meet, to close the seams. Leave it out where groups
+    are small by construction. For the predecessor, pass a descending order.
     """
     in_group = Window.partitionBy(*keys).orderBy(*order)
     if block is None:
         return rows.withColumn(name, F.lead(value).over(in_group))
 
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("_block", block).withColumns(
         {
             name: F.lead(value).over(in_block),
-            "_opens": F.lag(F.lit(False), 1, True).over(in_block),
+            "_opening": F.first(value).over(so_far),
             "_closes": F.lead(F.lit(False), 1, True).over(in_block),
         }
     )
-    opens, closes = F.col("_opens"), F.col("_closes")
-    seams = placed.filter(opens | closes).withColumn(name, F.lead(value).over(in_group))
-    return placed.filter(~closes).unionByName(seams.filter(closes)).select(*rows.columns, name)
+    closes = F.col("_closes")
+    seams = placed.filter(closes).withColumn(name, F.lead("_opening").over(in_group))
+    return placed.filter(~closes).unionByName(seams).select(*rows.columns, name)
 
 
 def transitions(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -20,6 +22,8 @@ from tillhouse.sources.scratch import short_lived
 
 log = logging.getLogger(__name__)
 
+Write = Callable[[Lake, DataFrame, date], None]
+
 _ORDER = ["order_id"]
 
 
@@ -55,15 +59,7 @@ def write_silver(
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
-    run_date = run_date or utc_today()
-    transactions = transactions.select(*TRANSACTIONS.names)
-    actions = [_report_timestamps, MODES[mode]]
-    if mode in ("append", "merge"):
-        actions.append(_set_aside_without_order_id)
-    unreadable, *_ = side_by_side(
-        lake.spark, (partial(action, lake, transactions, run_date) for action in actions)
-    )
-    return unreadable
+    return _load(lake, transactions, run_date or utc_today(), *MODES[mode])
 
 
 def refresh_silver(lake: Lake, watermark: date | None, run_date: date) -> int:
@@ -76,7 +72,7 @@ def refresh_silver(lake: Lake, watermark: date | None, run_date: date) -> int:
     first_loaded = (watermark or date.min).isoformat()
     settled = {day for day in lake.silver_transactions().partitions()[:-1] if day < first_loaded}
     stale = [day for day in bronze.partitions() if day not in settled] if settled else None
-    return write_silver(lake, bronze.read_checked(stale), "replace_days", run_date)
+    return _load(lake, bronze.read_checked(stale), run_date, _copy_days)
 
 
 def repair_silver(lake: Lake, run_date: date) -> DataFrame:
@@ -95,6 +91,15 @@ def repair_silver(lake: Lake, run_date: date) -> DataFrame:
     return differences
 
 
+def _load(lake: Lake, transactions: DataFrame, run_date: date, *writes: Write) -> int:
+    transactions = transactions.select(*TRANSACTIONS.names)
+    actions = (_report_timestamps, *writes)
+    unreadable, *_ = side_by_side(
+        lake.spark, (partial(action, lake, transactions, run_date) for action in actions)
+    )
+    return unreadable
+
+
 def _overwrite(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     lake.silver_transactions().overwrite(to_silver(transactions, run_date))
 
@@ -103,6 +108,11 @@ def _replace_days(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     lake.silver_transactions().replace_partitions(to_silver(transactions, run_date))
 
 
+def _copy_days(lake: Lake, bronze_days: DataFrame, run_date: date) -> None:
+    silver = replace(lake.silver_transactions(), rebalance=False)
+    silver.replace_partitions(to_silver(bronze_days, run_date))
+
+
 def _append(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     silver = lake.silver_transactions()
     orders = _with_order_id(transactions)
@@ -115,7 +125,9 @@ def _merge(lake: Lake, transactions: DataFrame, run_date: date) -> None:
     silver = lake.silver_transactions()
     with short_lived(lake.spark) as keep:
         offered = keep(to_silver(_with_order_id(transactions), run_date).distinct())
-        stored = keep(with_keys(silver.read_for_merge(), offered, _ORDER))
+        # The ids alone tell which days hold the offered orders, and only those are read in full.
+        days = silver.partitions_of(with_keys(silver.read_for_merge(), offered, _ORDER))
+        stored = keep(with_keys(silver.read(days), offered, _ORDER))
         versions = compare_rows(stored.drop("last_modified"), offered.drop("last_modified"))
         changed = keep(versions.filter(F.col("in_left") != F.col("in_right")).select(*_ORDER))
         silver.merge(
@@ -142,9 +154,9 @@ def _report_timestamps(lake: Lake, transactions: DataFrame, run_date: date) -> i
     return unreadable
 
 
-MODES = {
-    "overwrite": _overwrite,
-    "replace_days": _replace_days,
-    "append": _append,
-    "merge": _merge,
+MODES: dict[str, list[Write]] = {
+    "overwrite": [_overwrite],
+    "replace_days": [_replace_days],
+    "append": [_append, _set_aside_without_order_id],
+    "merge": [_merge, _set_aside_without_order_id],
 }

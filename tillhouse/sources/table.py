@@ -51,7 +51,8 @@ class Table:
     """A table with one writer at a time. It reads as empty until it is first written.
 
     ``optional`` names the columns that files may lack, which then read as null. ``nested``
-    reads files at any depth, as in a stage that gets one folder per fetch.
+    reads files at any depth, as in a stage that gets one folder per fetch. Turn ``rebalance`` off
+    to write, without a shuffle, rows that come straight from a table with the same partitions.
     """
 
     spark: SparkSession
@@ -61,6 +62,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     nested: bool = False
+    rebalance: bool = True
     read_only: bool = False
     file_format: str = "parquet"
 
@@ -126,6 +128,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add files beside the stored ones."""
+        self._publish_pending()
         # Under the default attempt id, the commit would also adopt the finished tasks that a
         # killed application left in the table's temporary folder, and so double their rows.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
@@ -179,7 +182,7 @@ class Table:
         folder.remove()
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave as a few large, sorted ones."""
+        """Rewrite the many small files that appends leave as a few large ones."""
         self.rewrite(self.read_for_merge())
 
     def has_merged(self, batch_id: int) -> bool:
@@ -237,6 +240,8 @@ class Table:
         if not self.partitioning:
             return (rows.orderBy(*self.sort_by) if self.sort_by else rows).write
         name = self.partitioning.name
-        # Rebalancing gives a small partition one file and spreads an outsized one over tasks.
-        rows = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
+        rows = rows.withColumn(name, self.partitioning.value())
+        if self.rebalance:
+            # This gives a small partition one file and spreads an outsized one over tasks.
+            rows = rows.hint("rebalance", name)
         return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)

@@ -16,6 +16,8 @@ from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.05
+
 
 def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the files that appear in a table, as a stream with its declared schema."""
@@ -31,7 +33,7 @@ def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table and the stream that maintains it. Either way of running resumes where it left off."""
+    """A table and the stream that maintains it. Every way of running resumes where it left off."""
 
     table: Table
     writer: DataStreamWriter
@@ -44,22 +46,51 @@ class LiveTable:
         """Process the files that have arrived, then stop."""
         query = self._started(self.writer.trigger(availableNow=True))
         query.awaitTermination()
-        for batch in query.recentProgress:
-            observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
-            log.info("Batch %d written to %s %s", batch.batchId, self.table.path, observed or "")
-        return query
+        return self._reported(query)
+
+    def run_one_batch(self) -> StreamingQuery:
+        """Process the next micro-batch, if there is one, and stop while waiting for another."""
+        query = self.start(every="36500 days")
+        try:
+            while query.isActive and not query.status["message"].startswith("Waiting"):
+                query.awaitTermination(_POLL_SECONDS)
+        finally:
+            query.stop()
+        query.awaitTermination()
+        return self._reported(query)
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         # A stream keeps the settings that the session has when it starts.
         with self.table.all_cores_writing(self.table.spark):
             return writer.start()
 
+    def _reported(self, query: StreamingQuery) -> StreamingQuery:
+        for batch in query.recentProgress:
+            log.info("Batch %d written to %s", batch.batchId, self.table.path)
+            for defects in batch.observedMetrics.values():
+                if any(defects):
+                    log.warning("Batch %d had %s", batch.batchId, defects.asDict())
+        return query
+
 
 def maintained_by_batch(
-    lake: Lake, job: str, stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]
+    lake: Lake,
+    job: str,
+    stream: DataFrame,
+    table: Table,
+    apply: Callable[[DataFrame, int], None],
+    cache: bool = True,
 ) -> LiveTable:
+    """Call ``apply`` with each micro-batch. Turn ``cache`` off if it reads the batch only once."""
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     writer = stream.writeStream.option("checkpointLocation", lake.stream_checkpoint(job))
-    return LiveTable(table, writer.foreachBatch(apply))
+    return LiveTable(table, writer.foreachBatch(apply_cached if cache else apply))
 
 
 def record_unseen(ledger: Table, rows: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 """The streams, ready to run on a folder of extracts.
 
-Each query replays the history into a new lake in scratch space, in several deliveries with a
-restart after each, and reads the maintained table back.
+Each query replays the history into a new lake in scratch space, in several micro-batches with a
+stop and a restart on the way, and reads the maintained table back.
 """
 
 from __future__ import annotations
@@ -10,54 +10,54 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.extracts import RUN_DATE, read_extract, read_extracts, scratch_lake
+from tillhouse.sources.extracts import RUN_DATE, extract_table, scratch_lake
 from tillhouse.streaming import ingest, sales, traffic
 from tillhouse.streaming.replay import replay
 
 
 def stream_clickstream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze clickstream as a stream fills it, without redelivered rows."""
-    hits = read_extract(spark, folder, "clickstream")
+    hits = extract_table(spark, folder, "clickstream")
     return replay(ingest.clickstream_to_bronze, scratch_lake(spark), hits)
 
 
 def stream_transactions_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver transactions as a stream fills them, each row exactly once."""
     job = partial(ingest.transactions_to_silver, run_date=RUN_DATE)
-    return replay(job, scratch_lake(spark), read_extract(spark, folder, "transaction_log"))
+    return replay(job, scratch_lake(spark), extract_table(spark, folder, "transaction_log"))
 
 
 def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current users as a stream of their versions maintains them."""
-    versions = read_extract(spark, folder, "users")
+    versions = extract_table(spark, folder, "users")
     return replay(ingest.users_to_current, scratch_lake(spark), versions)
 
 
 def stream_monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's monthly net units as a stream maintains them."""
-    transactions = read_extract(spark, folder, "transaction_log")
+    transactions = extract_table(spark, folder, "transaction_log")
     return replay(sales.monthly_net_sales, scratch_lake(spark), transactions).drop("entries")
 
 
 def stream_order_confirmation_match(spark: SparkSession, folder: str) -> DataFrame:
     """Web confirmations matched with bookings while both arrive as streams."""
-    histories = read_extracts(spark, folder, "clickstream", "transaction_log")
+    histories = (extract_table(spark, folder, name) for name in ("clickstream", "transaction_log"))
     return replay(sales.order_confirmations, scratch_lake(spark), *histories)
 
 
 def stream_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Daily hits and visitors against the source's totals, as a stream maintains them."""
     lake = scratch_lake(spark, folder, "control_totals")
-    return replay(traffic.daily_reconciliation, lake, read_extract(spark, folder, "clickstream"))
+    return replay(traffic.daily_reconciliation, lake, extract_table(spark, folder, "clickstream"))
 
 
 def stream_hourly_page_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly hits and visitors per page as a stream maintains them."""
-    hits = read_extract(spark, folder, "clickstream")
+    hits = extract_table(spark, folder, "clickstream")
     return replay(traffic.hourly_page_traffic, scratch_lake(spark), hits)
 
 
 def stream_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors' sessions as a stream maintains them."""
-    hits = read_extract(spark, folder, "clickstream")
+    hits = extract_table(spark, folder, "clickstream")
     return replay(traffic.visitor_sessions, scratch_lake(spark), hits)

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import all_of
 from tillhouse.session import side_by_side
-from tillhouse.sources.files import OwnFolder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.table import Table
@@ -20,43 +19,39 @@ from tillhouse.streaming.live import LiveTable, arrivals
 
 
 def replay(
-    job: Callable[..., LiveTable], lake: Lake, *histories: DataFrame, deliveries: int = 3
+    job: Callable[..., LiveTable], lake: Lake, *histories: Table, batches: int = 3
 ) -> DataFrame:
-    """Deliver each history as files, oldest days first, to ``job(lake, *streams)``.
+    """Run ``job(lake, *streams)`` over the files of some tables, and give the table it maintains.
 
-    The stream is stopped after every delivery and resumed from its stored progress for the next.
-    Gives the table that it has maintained.
+    The stream is stopped after its first micro-batch. A new one, which knows only the stored
+    progress, does the rest.
     """
-    if deliveries < 1:
-        raise ValueError("There must be at least one delivery")
-    depots = side_by_side(lake.spark, (partial(_pack, rows, deliveries) for rows in histories))
-    inboxes = [
-        Table(lake.spark, f"{depot.path}/inbox", history.schema, nested=True)
-        for depot, history in zip(depots, histories)
-    ]
-    for number in range(deliveries):
-        for depot in depots:
-            depot.move(f"waiting/{number}", to=f"inbox/{number}")
-        live = job(lake, *map(arrivals, inboxes))
-        live.catch_up()
-    return live.table.read()
-
-
-def _pack(history: DataFrame, deliveries: int) -> OwnFolder:
-    """Write all rows as the folders ``waiting/0`` and on: runs of days of about equal size."""
-    depot = new_folder(history.sparkSession)
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    (last_days,) = history.agg(F.percentile_approx("utc_date", shares)).first()
-    borders = [None, *(last_days or [date.max] * deliveries)[:-1], None]
-    writes = (
-        partial(_days_between(history, *border).write.parquet, f"{depot.path}/waiting/{number}")
-        for number, border in enumerate(pairwise(borders))
-    )
-    side_by_side(history.sparkSession, writes)
-    return depot
-
-
-def _days_between(rows: DataFrame, after: date | None, through: date | None) -> DataFrame:
-    day = F.col("utc_date")
-    limits = ([day > after] if after else []) + ([day <= through] if through else [])
-    return rows.filter(all_of(limits))
+    if batches < 1:
+        raise ValueError("There must be at least one batch")
+    streams = side_by_side(lake.spark, (partial(_as_stream, rows, batches) for rows in histories))
+    job(lake, *streams).run_one_batch()
+    resumed = job(lake, *streams)
+    resumed.catch_up()
+    return resumed.table.read()
+
+
+def _as_stream(history: Table, batches: int) -> DataFrame:
+    """A history is read where it lies, unless it has too few files to make up the batches."""
+    files = len(history.read_checked().inputFiles())
+    if files < max(batches, 2):
+        history = _in_runs_of_days(history, batches)
+        files = len(history.read().inputFiles())
+    return arrivals(history, files_per_batch=ceil(files / batches))
+
+
+def _in_runs_of_days(history: Table, runs: int) -> Table:
+    """A copy in at least so many files, if it has that many rows, written oldest days first."""
+    rows, day = history.read(), F.col("utc_date")
+    shares = [(number + 1) / runs for number in range(runs)]
+    size, last_days = rows.agg(F.count("*"), F.percentile_approx(day, shares)).first()
+    copy = Table(history.spark, new_folder(history.spark).path, history.schema)
+    for after, through in pairwise([None, *sorted(set(last_days or []))[:-1], None]):
+        limits = ([day > after] if after else []) + ([day <= through] if through else [])
+        writer = rows.filter(all_of(limits)).write.option("maxRecordsPerFile", ceil(size / runs))
+        writer.parquet(copy.path, "append")
+    return copy

@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, on_days
-from tillhouse.operators.dedupe import new_rows
+from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import join_within_days, with_keys
 from tillhouse.quality.audits import order_sightings
 from tillhouse.sales.report import PRODUCT_MONTH, REPORT_WINDOW, monthly_net_units
 from tillhouse.sales.units import customer_days
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
-from tillhouse.sources.scratch import short_lived
-from tillhouse.sources.table import Partitioning, by_hash
+from tillhouse.sources.table import Partitioning
 from tillhouse.streaming.live import LiveTable, maintained_by_batch, with_batch_id
 
 CUSTOMER_DAYS = schema(
@@ -42,23 +41,16 @@ _BY_WEEK = Partitioning("week_start", lambda: F.trunc("utc_date", "week"))
 
 
 def monthly_net_sales(
-    lake: Lake,
-    transactions: DataFrame,
-    window: DateRange = REPORT_WINDOW,
-    buckets: int = 32,
-    compact_every: int = 100,
+    lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW, compact_every: int = 100
 ) -> LiveTable:
     """Every product's monthly net units, with old months revised by returns and late purchases.
 
     The ledger has each customer's daily units. For the customers in a batch, the entries are
     worked out without and with it, and the difference is added to gold. A month goes when its
-    number of ``entries`` falls to zero. ``buckets`` must stay the same for the life of the stream.
-    Every batch adds a file to each of them, so they are compacted after so many batches.
+    number of ``entries`` falls to zero. The ledger's files are compacted after so many batches.
     """
     job = "monthly_net_sales"
-    ledger = lake.stream_ledger(
-        job, CUSTOMER_DAYS, partitioning=by_hash("email", buckets), sort_by=_CUSTOMER
-    )
+    ledger = lake.stream_ledger(job, CUSTOMER_DAYS)
     table = lake.gold(job, NET_SALES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -66,33 +58,28 @@ def monthly_net_sales(
             return
         if batch_id and batch_id % compact_every == 0:
             ledger.compact()
-        is_new = F.col("batch_id") == batch_id
-        with short_lived(lake.spark) as keep:
-            days = keep(with_batch_id(customer_days(batch), batch_id))
-            touched = ledger.partitions_of(days)
-            ledger.append(new_rows(days, ledger.read_for_merge(touched).filter(is_new)))
-
-            history = keep(with_keys(ledger.read(touched), days, _CUSTOMER))
-            revised = _revised_months(table.read(), history.filter(~is_new), history)
-            table.rewrite(revised, batch_id=batch_id)
+        ledger.append(with_batch_id(customer_days(batch), batch_id))
+        table.rewrite(_revised_months(table.read(), ledger.read(), batch_id), batch_id=batch_id)
 
     orders = transactions.select("email", "transaction_type", "items", "utc_date")
-    return maintained_by_batch(lake, job, orders.filter(window.holds()), table, apply)
+    return maintained_by_batch(lake, job, orders.filter(window.holds()), table, apply, cache=False)
 
 
-def _revised_months(published: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The published months once some customers' ledger rows have gone from before to after."""
-    figures = ("total_items_sold", "entries")
+def _revised_months(published: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
+    """The published months once the ledger's rows of one more batch are accounted for."""
+    figures, is_new = ("total_items_sold", "entries"), F.col("batch_id") == batch_id
+    # One shuffle by customer serves every step below. Only a replayed batch repeats a ledger row.
+    history = with_keys(ledger, ledger.filter(is_new), _CUSTOMER).repartition(*_CUSTOMER).distinct()
 
-    def months(history: DataFrame, sign: int) -> DataFrame:
+    def months(counted: Column, sign: int) -> DataFrame:
         days = history.groupBy(*_CUSTOMER, "utc_date").agg(
-            *(F.sum(name).alias(name) for name in ("purchased_units", "returned_units"))
+            *(total(name, counted).alias(name) for name in ("purchased_units", "returned_units"))
         )
         return monthly_net_units(days).withColumns({name: F.col(name) * sign for name in figures})
 
     return (
-        published.unionByName(months(before, -1))
-        .unionByName(months(after, 1))
+        published.unionByName(months(~is_new, -1))
+        .unionByName(months(F.lit(True), 1))
         .groupBy(*PRODUCT_MONTH)
         .agg(*(F.sum(name).alias(name) for name in figures))
         .filter(F.col("entries") > 0)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import complete
+from tillhouse.functions.keys import complete, nulls_last
 from tillhouse.operators.dedupe import distinct_rows
 from tillhouse.sources.schemas import HIT, VISITOR
 
@@ -36,14 +36,17 @@ def distinct_hits(clickstream: DataFrame, owner: Sequence[str], *columns: str) -
 def first_per_hit_id(clickstream: DataFrame) -> DataFrame:
     """The first delivery of each whole hit id, with the number of its ``copies``.
 
-    A retried hit comes again with another time, so dropping exact repeats isn't enough. Spark
-    keeps only an id's first row in each task before the shuffle, so a flood of copies stays put.
+    A retried hit comes again with another time, so dropping exact repeats isn't enough. As this is
+    an aggregate, a flood of copies collapses in each task before the shuffle.
     """
-    named = clickstream.filter(complete(*HIT))
-    delivery_order = map(F.asc_nulls_last, ("utc_date", TIME, *VISITOR, "pagename"))
-    place = F.row_number().over(Window.partitionBy(*HIT).orderBy(*delivery_order))
-    firsts = named.withColumn("place", place).filter(F.col("place") == 1).drop("place")
-    return firsts.join(named.groupBy(*HIT).agg(F.count("*").alias("copies")), list(HIT))
+    details = F.struct(*(name for name in clickstream.columns if name not in HIT))
+    delivery_order = nulls_last("utc_date", TIME, *VISITOR, "pagename")
+    return (
+        clickstream.filter(complete(*HIT))
+        .groupBy(*HIT)
+        .agg(F.min_by(details, delivery_order).alias("first"), F.count("*").alias("copies"))
+        .select(*HIT, "first.*", "copies")
+    )
 
 
 def sample_visitors(clickstream: DataFrame, share: float, seed: int) -> DataFrame:
