@@ -95,9 +95,11 @@ def bronze_phases(
     return [fetch_phase(lake, sources, run_date, watermark), *opening, others]
 
 
-def update_bronze(lake: Lake, run_date: date, fail_on: Collection[str] = ()) -> date | None:
+def update_bronze(
+    lake: Lake, run_date: date, fail_on: Collection[str] = (), lookback_days: int = 0
+) -> date | None:
     """Promote the whole stage, resuming an unfinished load, and give the watermark used."""
-    progress, watermark = begin_load(lake, f"bronze {run_date}")
+    progress, watermark = begin_load(lake, f"bronze {run_date}", lookback_days)
     progress.run(bronze_phases(lake, run_date, watermark, fail_on))
     return watermark
 

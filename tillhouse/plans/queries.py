@@ -130,6 +130,13 @@ def transactions_incremental_load(spark: SparkSession, folder: str) -> DataFrame
     return lake.bronze("transaction_log").read()
 
 
+def transactions_lookback_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze transactions after a load that also takes the source's corrections of a week."""
+    lake = scratch_lake(spark, folder, *_TRANSACTIONS)
+    bronze.update_bronze(lake, RUN_DATE, lookback_days=7)
+    return lake.bronze("transaction_log").read()
+
+
 def silver_transactions_build(spark: SparkSession, folder: str) -> DataFrame:
     """Silver transactions, built afresh from the history."""
     lake = scratch_lake(spark)

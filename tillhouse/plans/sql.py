@@ -14,17 +14,14 @@ _WATERMARK = "(SELECT max(utc_date) FROM transaction_log)"
 _VERSION_KEYS = {"users": "user_id, updated_at", "products": "product_id, utc_date"}
 
 
-def _taken(table: str) -> str:
-    recent = "true" if table in _VERSION_KEYS else f"coalesce(utc_date >= {_WATERMARK}, true)"
+def _taken(table: str, first_day: str = _WATERMARK) -> str:
+    recent = "true" if table in _VERSION_KEYS else f"coalesce(utc_date >= {first_day}, true)"
     return f"(SELECT DISTINCT * FROM {table}_stage WHERE {recent})"
 
 
-def _loaded(table: str) -> str:
-    key = _VERSION_KEYS.get(table, "utc_date")
-    return f"""(
-    SELECT * FROM {table} ANTI JOIN {_taken(table)} USING ({key})
-    UNION ALL BY NAME FROM {_taken(table)}
-)"""
+def _loaded(table: str, first_day: str = _WATERMARK) -> str:
+    key, taken = _VERSION_KEYS.get(table, "utc_date"), _taken(table, first_day)
+    return f"(SELECT * FROM {table} ANTI JOIN {taken} USING ({key}) UNION ALL BY NAME FROM {taken})"
 
 
 def _per_column(table: str, aggregate: str) -> str:
@@ -146,6 +143,8 @@ INCREMENTAL_SLICE = f"FROM {_taken('transaction_log')}"
 
 TRANSACTIONS_INCREMENTAL_LOAD = f"FROM {_loaded('transaction_log')}"
 
+TRANSACTIONS_LOOKBACK_LOAD = f"FROM {_loaded('transaction_log', _WATERMARK + ' - 7')}"
+
 SILVER_TRANSACTIONS_BUILD = f"""
 SELECT *, '2023-04-16' AS last_modified FROM {silver_form("transaction_log")}
 """

@@ -5,7 +5,6 @@ The jobs give the same results in any session, whatever its time zone or ANSI mo
 
 from __future__ import annotations
 
-import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,13 +28,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Without its native library, Hadoop starts a process for every local file that it creates. These
-# spare the checksum file beside each data file, and make starting the other processes cheaper.
-_LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
-}
-
 _defaults_lock = Lock()
 _open_defaults: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -47,8 +39,6 @@ def build_session(
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-        if master.startswith("local") and sys.platform == "linux":
-            builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
