@@ -85,8 +85,10 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _row_order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+    """Floats count last, and roughly before exactly, so that rounding noise reorders no rows."""
+    others = [repr(value) for value in row if not isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return others, [f"{value:.6g}" for value in floats], [f"{value:.17e}" for value in floats]
 
 
 def _assert_same(found: list[tuple], expected: list[tuple], tolerance: float) -> None:
