@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import data_files
 from tillhouse.cli import main
 from tillhouse.registry import ready_made_queries
 
@@ -86,5 +87,14 @@ def test_a_ready_made_query_can_be_saved(spark, run, tiny_extracts, tmp_path):
 def test_a_mistake_gives_a_short_message_and_a_failing_exit_code(spark, tmp_path, capsys):
     assert main(["daily", str(tmp_path), "--product", "teapot"]) == 1
     assert "Unknown product 'teapot'" in capsys.readouterr().err
-    assert main(["silver", str(tmp_path)]) == 1
-    assert "There is no table at" in capsys.readouterr().err
+    for command in ("silver", "report"):
+        assert main([command, str(tmp_path)]) == 1
+        assert "There is no table at" in capsys.readouterr().err
+
+
+def test_an_import_never_replaces_a_filled_lake(tiny_lake, tiny_extracts, capsys):
+    root = str(Path(tiny_lake.bronze_root).parent)
+    files = data_files(root)
+    assert main(["import", root, tiny_extracts]) == 1
+    assert "already holds clickstream" in capsys.readouterr().err
+    assert data_files(root) == files

@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = options.command(options)
-    except (ValueError, FileNotFoundError, QualityError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, QualityError) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
     if result is not None:

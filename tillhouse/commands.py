@@ -50,7 +50,7 @@ MODELS = {
 
 
 def import_folder(options: Namespace) -> None:
-    """Fill bronze and the stage from a folder of extracts."""
+    """Fill a new lake's bronze and stage from a folder of extracts."""
     import_extracts(_lake(options), options.extracts)
 
 

@@ -19,8 +19,8 @@ def publish_product_report(
     lake: Lake, product_name: str, window: DateRange = REPORT_WINDOW
 ) -> DataFrame:
     """Publish a product's report from silver transactions and bronze prices, and read it back."""
-    transactions, products = lake.silver_transactions().read(), lake.bronze("products").read()
-    months = report.product_report(transactions, products, product_name, window)
+    tables = lake.silver_transactions().read_checked(), lake.bronze("products").read()
+    months = report.product_report(*tables, product_name, window)
     _product_report_table(lake, product_name).overwrite(months)
     return published_product_report(lake, product_name)
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, HOUR, floor_div, more_than_apart
 from tillhouse.functions.keys import complete
-from tillhouse.functions.numbers import usable_amount
 from tillhouse.operators.dedupe import count_copies, distinct_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_labelled
 from tillhouse.quality.profile import TIME_COLUMNS
-from tillhouse.sales.catalogue import price_periods
+from tillhouse.sales.catalogue import with_price_of_the_day
 from tillhouse.sales.units import is_purchase
 from tillhouse.web.hits import is_confirmation
 
@@ -84,19 +83,13 @@ def mispriced_orders(
     transactions: DataFrame, products: DataFrame, tolerance: float = 0.005
 ) -> DataFrame:
     """The distinct purchases whose amount is not the sum of that day's list prices, and why not."""
-    orders = transactions.filter(is_purchase() & (F.size("items") > 0)).distinct()
-    day, price = F.col("utc_date"), usable_amount("price")
-    in_force = (
-        (F.col("item") == F.col("product_id"))
-        & (F.col("valid_from") <= day)
-        & (F.col("is_current") | (day < F.col("valid_to")))
-    )
+    purchases = transactions.filter(is_purchase() & (F.size("items") > 0))
+    product_day, unit = ["product_id", "utc_date"], F.explode("items").alias("product_id")
+    prices = with_price_of_the_day(purchases.select(unit, "utc_date").distinct(), products)
     # A digest stands in for the order, so that a bulk order's list isn't repeated for every unit.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*orders.columns)), 256)).alias("digest")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*purchases.columns)), 256))
     shown = ("order_id", "utc_date", "total_purchase_usd")
-    units = orders.select(digest, *shown, "items").select(
-        "digest", *shown, F.explode("items").alias("item")
-    )
+    units = purchases.distinct().withColumn("digest", digest).select("digest", *shown, unit)
 
     amount, listed = F.col("total_purchase_usd"), F.col("list_total")
     finding = (
@@ -106,9 +99,9 @@ def mispriced_orders(
         .when(amount - listed > tolerance, "over")
     )
     return (
-        lookup(units, price_periods(products), in_force)
+        lookup(units, prices, product_day)
         .groupBy("digest", *shown)
-        .agg(F.when(F.count(price) == F.count("*"), F.sum(price)).alias("list_total"))
+        .agg(F.when(F.count("price") == F.count("*"), F.sum("price")).alias("list_total"))
         .select(*shown, "list_total", finding.alias("finding"))
         .filter(F.col("finding").isNotNull())
     )

@@ -61,6 +61,9 @@ def read_extracts(spark: SparkSession, folder: str, *names: str) -> list[DataFra
 
 def import_extracts(lake: Lake, folder: str, names: Iterable[str] = EXTRACT_SCHEMAS) -> None:
     """Copy extracts into a lake as they are: the histories to bronze, the rest to the stage."""
+    names = list(names)
+    if filled := [name for name in names if _place_in(lake, name).exists()]:
+        raise FileExistsError(f"The lake already holds {', '.join(filled)}")
     side_by_side(lake.spark, (partial(_import, lake, folder, name) for name in names))
 
 
