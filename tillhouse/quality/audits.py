@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, HOUR, floor_div, more_than_apart
 from tillhouse.functions.keys import complete
 from tillhouse.operators.dedupe import count_copies, distinct_rows
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_labelled
 from tillhouse.quality.profile import TIME_COLUMNS
-from tillhouse.sales.catalogue import with_price_of_the_day
+from tillhouse.sales.catalogue import with_unit_prices
 from tillhouse.sales.units import is_purchase
 from tillhouse.web.hits import is_confirmation
 
@@ -83,13 +82,14 @@ def mispriced_orders(
     transactions: DataFrame, products: DataFrame, tolerance: float = 0.005
 ) -> DataFrame:
     """The distinct purchases whose amount is not the sum of that day's list prices, and why not."""
-    purchases = transactions.filter(is_purchase() & (F.size("items") > 0))
-    product_day, unit = ["product_id", "utc_date"], F.explode("items").alias("product_id")
-    prices = with_price_of_the_day(purchases.select(unit, "utc_date").distinct(), products)
+    orders = transactions.filter(is_purchase() & (F.size("items") > 0)).distinct()
     # A digest stands in for the order, so that a bulk order's list isn't repeated for every unit.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*purchases.columns)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*orders.columns)), 256))
     shown = ("order_id", "utc_date", "total_purchase_usd")
-    units = purchases.distinct().withColumn("digest", digest).select("digest", *shown, unit)
+    units = orders.withColumn("digest", digest).select(
+        "digest", *shown, F.explode("items").alias("product_id")
+    )
+    (last_day,) = transactions.agg(F.max("utc_date")).first()
 
     amount, listed = F.col("total_purchase_usd"), F.col("list_total")
     finding = (
@@ -99,7 +99,7 @@ def mispriced_orders(
         .when(amount - listed > tolerance, "over")
     )
     return (
-        lookup(units, prices, product_day)
+        with_unit_prices(units, products, last_day)
         .groupBy("digest", *shown)
         .agg(F.when(F.count("price") == F.count("*"), F.sum("price")).alias("list_total"))
         .select(*shown, "list_total", finding.alias("finding"))

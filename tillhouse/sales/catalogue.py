@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import usable_amount
 from tillhouse.operators.asof import as_of
 from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.neighbours import validity_periods
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import STRING, schema
@@ -63,3 +66,26 @@ def with_price_of_the_day(product_days: DataFrame, products: DataFrame) -> DataF
     """Add the ``price`` in force to rows of product and day; null if there is no usable one."""
     prices = products.select("product_id", "utc_date", usable_amount("price").alias("price"))
     return as_of(product_days, prices.distinct(), ["product_id"], "utc_date")
+
+
+def with_unit_prices(units: DataFrame, products: DataFrame, last_day: date | None) -> DataFrame:
+    """Like ``with_price_of_the_day``, for any number of rows per product and day up to a last one.
+
+    The price periods are listed under each month that they touch. That table is far smaller than
+    one of days, and a unit still meets only the periods of its own month.
+    """
+    day, start, end = F.col("utc_date"), F.col("valid_from"), F.col("valid_through")
+    months = F.sequence(F.trunc(start, "month"), end, F.expr("INTERVAL 1 MONTH"))
+    periods = (
+        price_periods(products)
+        .withColumn("valid_through", F.least(F.date_sub("valid_to", 1), F.lit(last_day)))
+        .filter((start <= end) & usable_amount("price").isNotNull())
+        .withColumn("month", F.explode(months))
+        .select(F.col("product_id").alias("priced_id"), "month", start, end, "price")
+    )
+    in_force = (
+        (F.col("product_id") == F.col("priced_id"))
+        & (F.trunc(day, "month") == F.col("month"))
+        & day.between(start, end)
+    )
+    return lookup(units, periods, in_force).select(*units.columns, "price")
