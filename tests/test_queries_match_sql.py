@@ -8,7 +8,11 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_matches_sql, final_plan
+from tillhouse.quality.queries import refetch_comparison
+from tillhouse.quality.sql import REFETCH_COMPARISON
 from tillhouse.registry import ready_made_queries
+from tillhouse.sources.extracts import import_extracts
+from tillhouse.sources.lake import Lake
 
 
 def stated_in_sql(*areas: str) -> list:
@@ -32,3 +36,8 @@ def test_on_awkward_rows(spark, awkward_shop, query, statement):
 @pytest.mark.parametrize("query, statement", stated_in_sql("sales", "quality", "web"))
 def test_on_the_sample_shop(spark, shop, query, statement):
     assert assert_matches_sql(query(spark, shop), shop, statement) > 0
+
+
+def test_fetches_of_different_shapes_compare_alike_in_a_lake(spark, awkward_shop, tmp_path):
+    import_extracts(Lake.under(spark, str(tmp_path)), awkward_shop)
+    assert_matches_sql(refetch_comparison(spark, str(tmp_path)), awkward_shop, REFETCH_COMPARISON)

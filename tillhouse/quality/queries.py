@@ -59,11 +59,13 @@ def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def refetch_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the source gave the same rows both times for the days fetched twice."""
-    comparisons = {
-        name: drift.refetched_days(*read_extracts(spark, folder, name, name + STAGED))
-        for name in _FACTS
-    }
-    return union_labelled("table_name", comparisons)
+
+    def compare(name: str) -> DataFrame:
+        stored, staged = read_extracts(spark, folder, name, name + STAGED)
+        # A column that a fetch may lack reads as null there, which is no change of the row.
+        return drift.refetched_days(stored.drop(*FEEDS[name].optional), staged)
+
+    return union_labelled("table_name", {name: compare(name) for name in _FACTS})
 
 
 def clickstream_time_inconsistencies(spark: SparkSession, folder: str) -> DataFrame:
