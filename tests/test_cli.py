@@ -38,6 +38,7 @@ def test_the_layers_can_be_run_one_by_one(spark, run, tiny_lake):
     run("dimensions", root)
     assert spark.read.parquet(f"{tiny_lake.silver_root}/user_history").count() == 2
     assert "|South|" in run("stream", root, "current-users")
+    assert main(["stream", str(root), "transactions-to-silver"]) == 1
 
 
 def test_the_clickstream_is_gated_and_turned_into_visits_and_scores(spark, run, tiny_lake):

@@ -18,11 +18,13 @@ from tillhouse.plans.silver import MODES
 from tillhouse.registry import ready_made_queries
 from tillhouse.sales.report import REPORT_PRODUCT, REPORT_WINDOW
 from tillhouse.sources.lake import FEEDS, LAYERS
+from tillhouse.sources.table import WriterConflictError
 
 Command = Callable[[Namespace], DataFrame | None]
 Options = Callable[[ArgumentParser], None]
 
 _A_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_MISTAKES = (ValueError, FileExistsError, FileNotFoundError, QualityError, WriterConflictError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = options.command(options)
-    except (ValueError, FileExistsError, FileNotFoundError, QualityError) as error:
+    except _MISTAKES as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
     if result is not None:

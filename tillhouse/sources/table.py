@@ -27,6 +27,10 @@ class MissingColumnsError(ValueError):
     """The files of a table lack columns that its schema requires."""
 
 
+class WriterConflictError(RuntimeError):
+    """A table would be written both by batch jobs and by a stream's file sink."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Folders by the column ``name``, or by a derived value that the table's readers never see."""
@@ -231,7 +235,7 @@ class Table:
         if self.read_only:
             raise PermissionError(f"{self.path} belongs to the source and is only read")
         if self.is_stream_sink():
-            raise RuntimeError(f"{self.path} is written by a stream, which would hide these rows")
+            raise WriterConflictError(f"{self.path} is written by a stream, which hides other rows")
         with self.all_cores_writing(rows.sparkSession):
             self._writer(rows).save(self.path, self.file_format, mode, **options)
 

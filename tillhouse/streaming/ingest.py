@@ -11,6 +11,7 @@ from tillhouse.plans.dimensions import current_users, upsert
 from tillhouse.plans.silver import to_silver, unreadable_timestamps
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import short_lived
+from tillhouse.sources.table import WriterConflictError
 from tillhouse.streaming.live import LiveTable, maintained_by_batch, record_unseen
 
 
@@ -38,7 +39,7 @@ def transactions_to_silver(
     """
     silver = lake.silver_transactions()
     if silver.exists() and not silver.is_stream_sink():
-        raise RuntimeError(f"{silver.path} was written by batch jobs; a stream would hide its rows")
+        raise WriterConflictError(f"{silver.path} was written by batch jobs, so it isn't empty")
     day = silver.partitioning.name
     rows = to_silver(transactions.observe("timestamps", unreadable_timestamps()), run_date)
     writer = rows.hint("rebalance", day).writeStream.format(silver.file_format).partitionBy(day)
