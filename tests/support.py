@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.extracts import EXTRACT_SCHEMAS
 from tillhouse.sources.schemas import TRANSACTIONS
 
 
@@ -38,11 +37,12 @@ def orders(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def duck(folder: str, statement: str) -> pa.Table:
-    """Run a statement over views of a folder's extracts."""
+    """Run a statement over views of a folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in EXTRACT_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

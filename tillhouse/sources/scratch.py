@@ -14,10 +14,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import sql_default
 from tillhouse.sources.files import OwnFolder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -59,5 +62,7 @@ def _create(spark: SparkSession) -> OwnFolder:
 
 def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     path = f"{folder.path}/{uuid4().hex}"
-    rows.write.parquet(path)
+    # The table replaces its shuffles, whose files would else fill the disks until a collection.
+    with sql_default(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
