@@ -30,27 +30,31 @@ Kernel = Callable[..., Sequence]
 Batches = Iterable[pa.RecordBatch]
 
 
-def map_slices(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Turn each slice of ``rows`` into any number of rows of ``schema``."""
     fields = _arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        return (_typed(kernel(*part.columns), fields) for part in slices(batches))
+        return (_typed(kernel(*part.columns), fields) for part in slices(batches, slice_bytes))
 
     return rows.mapInArrow(run, schema)
 
 
-def per_row(kernel: Kernel, schema: str, text: Column, slice_bytes: int = SLICE_BYTES) -> Column:
-    """The result of a kernel that gives one row for each text, as a struct column."""
+def per_row(
+    kernel: Kernel, schema: str, *columns: Column | str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """The result of a kernel that gives one row for each row, as a struct column."""
     fields = _arrow_schema(schema)
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch([texts], ["text"])], slice_bytes)
+    def run(*arrays: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch(list(arrays), [""] * len(arrays))], slice_bytes)
         results = [_typed(kernel(*part.columns), fields).to_struct_array() for part in parts]
         return pa.concat_arrays(results)
 
     # Spark would otherwise run the kernel again for each filter on its result.
-    return F.arrow_udf(run, schema).asNondeterministic()(text)
+    return F.arrow_udf(run, schema).asNondeterministic()(*columns)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:

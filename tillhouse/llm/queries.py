@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import packing, urls
+from tillhouse.llm import near_duplicates, packing, urls
+from tillhouse.llm.decontamination import contamination, find_leaks
 from tillhouse.llm.language import fit_language_model, identify_languages
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.quotations import conversations, link_replies
+from tillhouse.llm.repeated_passages import remove_repeated_passages
+from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.surrogates import replace_personal_data, session_secret
 from tillhouse.llm.tables import read_table
+from tillhouse.llm.token_totals import TokenTotals, count_tokens, inserted
 from tillhouse.llm.tokens import vocabulary_path
+from tillhouse.llm.words import single_spaced
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.scratch import new_folder
 
 # The crawl's site policy, as verdict, host and path.
 SITE_POLICY = (
@@ -59,3 +67,42 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = packing.cut_pieces(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack_pieces(pieces.drop("ids"), packing.shard_count(docs))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, verbatim or lightly edited, and which."""
+    docs = read_table(spark, folder, "documents")
+    return contamination(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one to keep."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_groups(docs, Similarity(shingle_words=2))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(single_spaced(F.coalesce("text", F.lit(""))), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with made-up values in place of its personal data, and what was replaced."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, session_secret(spark))
+    return replaced.select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced")
+
+
+def conversation_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as threads in reply order, without quotes and in ChatML."""
+    return conversations(link_replies(read_table(spark, folder, "conversations")))
+
+
+def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer, as a first committed batch."""
+    totals = TokenTotals(spark, new_folder(spark).path)
+    counts = count_tokens(read_table(spark, folder, "documents"), vocabulary_path())
+    totals.commit("documents", inserted(counts))
+    return totals.read()
