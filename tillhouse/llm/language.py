@@ -100,7 +100,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     def identify(texts: pa.Array) -> tuple:
         return _identify(texts, shared.value, penalty)
 
-    language = per_row(identify, _RESULT, F.make_valid_utf8("text"), slice_bytes)
+    language = per_row(identify, _RESULT, F.make_valid_utf8("text"), slice_bytes=slice_bytes)
     return docs.withColumn("language", language)
 
 
