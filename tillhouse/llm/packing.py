@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import as_binary, offsets_of, owners, ranges
 from tillhouse.llm.batches import Batches, broadcast, map_slices
-from tillhouse.llm.tokens import ID_TYPE, Encoder
+from tillhouse.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, Encoder
 
 CAPACITY = 2048
 DOCUMENTS_PER_SHARD = 10_000
@@ -97,7 +97,8 @@ def cut_pieces(
         return doc_ids.take(doc), piece, start, length, as_binary(ids, offsets_of(length))
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_slices(texts, cut, schema, ENCODED_AT_ONCE)
 
 
 def shard_count(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:

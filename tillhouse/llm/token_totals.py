@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import broadcast, per_row
-from tillhouse.llm.tokens import Encoder
+from tillhouse.llm.tokens import ENCODED_AT_ONCE, Encoder
 from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import BIGINT, STRING, schema
@@ -39,12 +39,13 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     def count(texts: pa.Array) -> tuple:
         return (np.diff(shared.value.encode(texts)[1]),)
 
+    counted = per_row(count, "n long", F.make_valid_utf8("text"), slice_bytes=ENCODED_AT_ONCE)
     return docs.select(
         "doc_id",
         "source",
         "lang",
         F.lit(encoder.version).alias("tokenizer"),
-        per_row(count, "n long", F.make_valid_utf8("text"))["n"].alias("n_tokens"),
+        counted["n"].alias("n_tokens"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
     )
 

@@ -18,6 +18,8 @@ from tillhouse.llm.words import Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = "<u4"
+# The more text is encoded at once, the smaller the share of its words that are looked up.
+ENCODED_AT_ONCE = 4 << 20
 
 _REMEMBERED_WORDS = 1_000_000
 _SPACING_PROBE = " One  two's\tthree, 45\n\nsix.\r\n\v\f(seven) "
@@ -51,8 +53,8 @@ class Encoder:
             return from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
         words = Words(texts)
         distinct, places = words.distinct()
-        encoded = pa.array(self._encode_words(distinct.to_pylist()), pa.large_binary())
-        ids, word_offsets = from_binary(encoded.take(places), np.uint32)
+        encoded = self._encode_words(distinct.to_numpy(zero_copy_only=False).tolist())
+        ids, word_offsets = from_binary(pa.array(encoded, pa.large_binary()).take(places), np.uint32)
         return ids, word_offsets[words.offsets]
 
     @cached_property
