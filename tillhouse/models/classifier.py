@@ -15,22 +15,22 @@ from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import DOUBLE, schema
 from tillhouse.sources.scratch import materialize
 
-# Numbers are learned in steps of this size. They are logarithms, so a step is about 5 %.
-_GRID = 0.05
 
-
-def train(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
+def train(
+    cases: DataFrame, label: str, features: Sequence[str], step: float = 0.05
+) -> PipelineModel:
     """Learn a boolean ``label`` from numbers and categories.
 
-    Cases that are alike become one weighted example first. Every case counts, yet the solver's
-    passes cost the same for a billion cases as for a million.
+    Numbers are rounded to multiples of ``step``, about 5 % for the logarithms that the models use,
+    or not at all if it is 0. Cases that are then alike become one weighted example. Every case
+    counts, yet the solver's passes cost the same for a billion cases as for a million.
 
     Categories are hashed, so there is no vocabulary to gather and null or unseen values need no
     handling. As in Laplace's rule, one blank case of each outcome is the prior: it keeps the
     chances strictly between 0 and 1 where history is short or one-sided.
     """
     on_grid = (
-        (F.rint(F.col(name) / _GRID) * _GRID).alias(name) if kind == "double" else name
+        (F.rint(F.col(name) / step) * step).alias(name) if step and kind == "double" else name
         for name, kind in cases.select(*features).dtypes
     )
     examples = cases.groupBy(*on_grid, F.col(label).cast("double").alias("label")).agg(

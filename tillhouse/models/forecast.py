@@ -1,7 +1,9 @@
 """Each product's units in the coming months.
 
 Most products sell too little to show a season of their own. So the whole shop is forecast first,
-and each product gets its recent share of that.
+and each product gets its recent share of that. Demand is modelled as the square root of a month's
+units, which evens out the noise of counts: a single bulk order moves the forecast little, and
+regular ones count in full.
 """
 
 from __future__ import annotations
@@ -13,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import floor_div, month_start, months_apart
 from tillhouse.functions.numbers import total
-from tillhouse.sales.units import is_purchase, without_repeats
+from tillhouse.sales.units import monthly_purchases
 from tillhouse.sources.scratch import materialize
 
-# A bulk order says little about next month, so the model weighs it like one of this many units.
-_ORDINARY_ORDER_UNITS = 20
 # Each month weighs this much in a product's share, relative to the month after it.
 _MONTHLY_DECAY = 0.85
 
@@ -26,9 +26,10 @@ def forecast_units(transactions: DataFrame, first_month: date, months: int = 3)
     """``forecast_units`` from the months before ``first_month``, beside any ``actual_units``."""
     if first_month.day != 1 or not 1 <= months <= 12:
         raise ValueError("A forecast starts on the first of a month and covers 1 to 12 months")
-    sales = materialize(_monthly_demand(transactions))
+    sales = materialize(monthly_purchases(transactions))
     age = months_apart(F.lit(first_month), "month_start")
-    history = sales.withColumn("age", age).filter(F.col("age") > 0)
+    demand = F.sqrt("purchased_units")
+    history = sales.withColumns({"age": age, "demand": demand}).filter(F.col("age") > 0)
 
     recent_demand = F.sum(F.col("demand") * F.pow(_MONTHLY_DECAY, F.col("age")))
     products = history.groupBy("product_id").agg(recent_demand.alias("recent"))
@@ -40,23 +41,16 @@ def forecast_units(transactions: DataFrame, first_month: date, months: int = 3)
         .join(_uplifts(history), "ahead", "left")
         .withColumn("month_start", F.add_months(F.lit(first_month), "ahead"))
         .join(sales, ["product_id", "month_start"], "left")
-        .select("product_id", "month_start", "actual_units", expected.alias("forecast_units"))
+        .select(
+            "product_id",
+            "month_start",
+            F.col("purchased_units").alias("actual_units"),
+            (expected**2).alias("forecast_units"),
+        )
         .fillna(0)
     )
 
 
-def _monthly_demand(transactions: DataFrame) -> DataFrame:
-    weight = _ORDINARY_ORDER_UNITS / F.greatest(F.size("items"), F.lit(_ORDINARY_ORDER_UNITS))
-    return (
-        without_repeats(transactions.filter(is_purchase()))
-        .withColumn("weight", weight)
-        .select(month_start(), "weight", F.explode("items").alias("product_id"))
-        .filter(F.col("product_id").isNotNull())
-        .groupBy("product_id", "month_start")
-        .agg(F.count("*").alias("actual_units"), F.sum("weight").alias("demand"))
-    )
-
-
 def _uplifts(history: DataFrame) -> DataFrame:
     """How the shop's month so far ``ahead`` compared with the twelve before, in earlier years.
 

@@ -55,9 +55,14 @@ def predict_conversions(lake: Lake, clickstream: DataFrame, cutoff: date) -> Dat
     return with_probability(model, later, *VISIT, "converted")
 
 
-def predict_repeat_purchases(lake: Lake, transactions: DataFrame, cutoff: date) -> DataFrame:
-    """Train ``repeat_purchase`` on the days before the cutoff, and score the customers then."""
-    trained = repeat_purchase.train_repeat_model(transactions, cutoff)
+def predict_repeat_purchases(
+    lake: Lake,
+    transactions: DataFrame,
+    cutoff: date,
+    quarters: int = repeat_purchase.TRAINING_QUARTERS,
+) -> DataFrame:
+    """Train ``repeat_purchase`` on so many quarters before the cutoff, and score customers then."""
+    trained = repeat_purchase.train_repeat_model(transactions, cutoff, quarters)
     model = _stored(lake, "repeat_purchase", trained)
     cases = repeat_purchase.customer_cases(transactions, cutoff)
     return with_probability(model, cases, "email", "bought_again")

@@ -15,7 +15,7 @@ HORIZON_DAYS = 90
 FEATURES = ("recency", "tenure", "purchase_days", "days_last_quarter", "days_last_year")
 
 # Looking back from four quarters in turn keeps one season from setting the base rate.
-_TRAINING_QUARTERS = 4
+TRAINING_QUARTERS = 4
 
 
 def customer_cases(transactions: DataFrame, *snapshots: date) -> DataFrame:
@@ -46,10 +46,16 @@ def customer_cases(transactions: DataFrame, *snapshots: date) -> DataFrame:
     )
 
 
-def train_repeat_model(transactions: DataFrame, cutoff: date) -> PipelineModel:
-    """Learn from earlier snapshots, whose horizons all end before the cutoff."""
-    snapshots = (
-        cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(1, _TRAINING_QUARTERS + 1)
-    )
+def train_repeat_model(
+    transactions: DataFrame, cutoff: date, quarters: int = TRAINING_QUARTERS
+) -> PipelineModel:
+    """Learn from one snapshot in each of the last ``quarters``; no horizon reaches the cutoff.
+
+    That bounds the training set at so many cases per customer. Their features always draw on the
+    whole history.
+    """
+    if quarters < 1:
+        raise ValueError("Training needs at least one quarter")
+    snapshots = (cutoff - timedelta(days=HORIZON_DAYS * (back + 1)) for back in range(quarters))
     known = transactions.filter(F.col("utc_date") < cutoff)
     return train(customer_cases(known, *snapshots), "bought_again", FEATURES)

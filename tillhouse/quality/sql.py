@@ -163,9 +163,7 @@ delays AS (
     SELECT table_name, utc_date - DATE '1970-01-01' - floor(happened / 86400) AS delay FROM events
 ),
 counted AS (
-    SELECT table_name,
-        CASE WHEN delay < 0 THEN -1 WHEN delay > 60 THEN 60 ELSE delay END::INT AS days_late,
-        count(*) AS row_count, count(delay) AS timed
+    SELECT table_name, delay::BIGINT AS days_late, count(*) AS row_count, count(delay) AS timed
     FROM delays GROUP BY ALL
 )
 SELECT table_name, days_late, row_count,

@@ -55,22 +55,20 @@ def volume_anomalies(daily_counts: DataFrame, history: int = 28, factor: float =
     ).withColumn("status", status)
 
 
-def filing_delays(rows: DataFrame, epoch_seconds: Column, longest: int = 60) -> DataFrame:
+def filing_delays(rows: DataFrame, epoch_seconds: Column) -> DataFrame:
     """The rows by how many days after it happened they were filed, and the share filed by then.
 
-    That tells how long a day's figures keep changing. ``days_late`` is -1 for all rows filed before
-    their time, ``longest`` for that or more, and null where the time is unknown.
+    That tells how long a day's figures keep changing. ``days_late`` is negative for rows filed
+    before their time, and null where the time is unknown.
     """
     delay = F.unix_date("utc_date") - floor_div("happened", DAY)
     days_late = F.col("days_late")
-    in_range = F.when(days_late < 0, -1).when(days_late > longest, longest).otherwise(days_late)
     timed = F.when(days_late.isNotNull(), F.col("row_count"))
     all_delays = Window.partitionBy(days_late.isNull())
     share = F.sum(timed).over(all_delays.orderBy(days_late)) / F.sum(timed).over(all_delays)
     return (
         rows.withColumn("happened", epoch_seconds)
-        .select(delay.alias("days_late"))
-        .groupBy(in_range.cast("int").alias("days_late"))
+        .groupBy(delay.alias("days_late"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("share_filed", share)
     )
