@@ -16,7 +16,7 @@ from tillhouse.functions.dates import floor_div
 from tillhouse.operators.asof import as_of
 from tillhouse.operators.cube import distinct_cube
 from tillhouse.operators.dedupe import distinct_rows, new_rows
-from tillhouse.operators.graphs import connected_components, expected_visits, page_rank
+from tillhouse.operators.graphs import connected_components, goal_before_return, page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import join_within_days
 from tillhouse.operators.near_text import join_within_one_edit
@@ -234,11 +234,7 @@ def test_components_follow_a_long_shuffled_chain_and_a_hub(spark, random):
     assert_rows(connected_components(edges), expected)
 
 
-@pytest.mark.parametrize("hub_edges", [1, 100], ids=["hubs split", "no hubs"])
-def test_page_rank_solves_a_graph_with_a_cycle_a_dead_end_and_an_island(
-    spark, monkeypatch, hub_edges
-):
-    monkeypatch.setattr("tillhouse.operators.graphs._HUB_EDGES", hub_edges)
+def test_page_rank_solves_a_graph_with_a_cycle_a_dead_end_and_an_island(spark):
     edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 4)]
     walk = np.full((5, 5), 1 / 5)
     walk[:3] = 0
@@ -252,13 +248,26 @@ def test_page_rank_solves_a_graph_with_a_cycle_a_dead_end_and_an_island(
     assert_rows(ranks, enumerate(exact.tolist()), 1e-8)
 
 
-def test_expected_visits_cope_with_a_loop_that_is_rarely_left(spark):
-    chances = np.array([[0, 1, 0], [0.999, 0, 0.0005], [0, 0, 0.5]])
-    steps = [(a, b, float(chances[a, b])) for a, b in product(range(3), repeat=2) if chances[a, b]]
-    exact = np.linalg.inv(np.eye(3) - chances)
-    visits = expected_visits(
-        frame(spark, "state int", [(state,) for state in range(3)]),
+def assert_arrivals(spark, chances: np.ndarray, goal: np.ndarray, mass: float, tolerance: float):
+    steps = [(int(a), int(b), chances[a, b]) for a, b in zip(*np.nonzero(chances))]
+    steps += [(state, None, chance) for state, chance in enumerate(goal) if chance]
+    found = goal_before_return(
+        frame(spark, "origin int, mass double", [(state, mass) for state in range(len(goal))]),
         frame(spark, "state int, next_state int, chance double", steps),
+        tolerance,
     )
-    cells = [(a, b, float(exact[a, b])) for a, b in product(range(3), repeat=2) if exact[a, b] > 0]
-    assert_rows(visits, cells, 1e-8)
+    visits = np.linalg.inv(np.eye(len(goal)) - chances)
+    assert_rows(found, enumerate((mass * visits @ goal / visits.diagonal()).tolist()), tolerance)
+
+
+def test_a_walk_copes_with_a_loop_that_is_rarely_left(spark):
+    chances = np.array([[0, 1, 0, 0], [0.999, 0, 0.0005, 0], [0, 0, 0.5, 0], [0.5, 0, 0, 0]])
+    assert_arrivals(spark, chances, np.array([0, 0.0002, 0.1, 0]), 1.0, 1e-8)
+
+
+def test_two_thousand_sparse_states_are_all_solved_within_the_tolerance(spark):
+    size, random = 2000, np.random.default_rng(0)
+    chances = np.zeros((size, size))
+    for _ in range(2):
+        chances[np.arange(size), random.permutation(size)] += 0.35
+    assert_arrivals(spark, chances, random.uniform(0, 0.3, size), 8 / size, 5e-4)

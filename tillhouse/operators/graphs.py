@@ -6,9 +6,10 @@ only the tasks that it was running. The passes are removed once the result is st
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
@@ -16,8 +17,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, short_lived
 
 _STEPS_PER_PASS = 6
-# A node with more edges than this is too much for one task, and has to be split in every step.
-_HUB_EDGES = 1_000_000
+# Passes differ in length, so that for each short loop some pass is a whole number of rounds.
+_PASS_LENGTHS = 2, 3, 4, 5, 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,17 +84,14 @@ def page_rank(
                 (damping * F.col("weight") / F.col("outflow")).alias("chance"),
             )
         )
-        leaving = moves.groupBy("node").agg(
-            F.sum("chance").alias("leaves"), F.count("*").alias("edges")
-        )
+        leaving = moves.groupBy("node").agg(F.sum("chance").alias("leaves"))
         ranks = keep(nodes.join(leaving, "node", "left").withColumn("rank", F.lit(1.0)))
-        size, most_edges = ranks.agg(F.count("*"), F.max("edges")).first()
-        join = lookup if (most_edges or 0) > _HUB_EDGES else DataFrame.join
+        size = ranks.count()
 
         contraction = damping**_STEPS_PER_PASS
         inflow, mass, error = 1 - damping, size, float("inf")
         while size and error >= tolerance:
-            ranks = keep(_walk(ranks, moves, inflow, join))
+            ranks = keep(_walk(ranks, moves, inflow))
             mass, moving, change = ranks.agg(
                 F.sum("rank"),
                 total(F.col("rank") * F.col("leaves")),
@@ -104,46 +102,81 @@ def page_rank(
         return materialize(ranks.select("node", (F.col("rank") / mass).alias("rank")))
 
 
-def _walk(
-    ranks: DataFrame, moves: DataFrame, inflow: float, join: Callable[..., DataFrame]
-) -> DataFrame:
+def _walk(ranks: DataFrame, moves: DataFrame, inflow: float) -> DataFrame:
     jumps = ranks.select(
         "node", "leaves", F.col("rank").alias("before"), F.lit(inflow).alias("rank")
     )
     sums = [F.sum(name).alias(name) for name in ("leaves", "before", "rank")]
     arrival = F.col("target").alias("node"), (F.col("rank") * F.col("chance")).alias("rank")
     for _ in range(_STEPS_PER_PASS):
-        arrivals = join(moves, ranks.select("node", "rank"), "node", "inner").select(*arrival)
+        arrivals = lookup(moves, ranks.select("node", "rank"), "node", "inner").select(*arrival)
         ranks = jumps.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums)
     return ranks
 
 
-def expected_visits(states: DataFrame, steps: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The fundamental matrix of an absorbing Markov chain, as ``(origin, state, visits)``.
+def goal_before_return(
+    starts: DataFrame, steps: DataFrame, tolerance: float, guess: float = 0.5
+) -> DataFrame:
+    """For each ``(origin, mass)``, the mass that has ``arrived`` at the goal before it is back.
 
-    ``states`` lists the transient ``(state)`` values and ``steps`` the ``(state, next_state,
-    chance)`` among them. Each pass doubles the length of the walks that are accounted for, so
-    even a loop that is left once in a billion steps takes only some 35 passes.
+    ``steps`` are the ``(state, next_state, chance)`` of an absorbing Markov chain, where a null
+    next state is the goal. Each origin's mass is pushed along these sparse steps only until at most
+    ``tolerance`` of it is still under way, which bounds the error; the share ``guess`` of that
+    rest counts as arrived. A light origin so ends within a few steps, having met few states.
     """
-    columns = "origin", "state", "visits", "chance"
-    starts = states.select("state", "state", F.lit(1.0), F.lit(0.0)).toDF(*columns)
-    with short_lived(states.sparkSession) as keep:
-        walks = keep(starts.union(steps.select("state", "next_state", F.lit(0.0), "chance")))
-        while walks.agg(total("chance")).first()[0] > tolerance:
-            walks = keep(_doubled(walks))
-        return materialize(walks.filter(F.col("visits") > 0).drop("chance"))
-
-
-def _doubled(walks: DataFrame) -> DataFrame:
-    """From the visits within some steps, and the chances after them, to those of twice as many."""
-    onward = walks.filter(F.col("chance") > 0).drop("visits").toDF("state", "end", "factor")
-    factor = F.col("factor")
-    extended = walks.join(onward, "state").select(
-        "origin", "end", F.col("visits") * factor, F.col("chance") * factor
-    )
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
+    walks = starts.select("origin", F.col("origin").alias("state"), "mass")
+    settled = [walks.withColumn("mass", F.lit(0.0))]
+    with short_lived(starts.sparkSession) as keep:
+        steps = keep(steps)
+        for length in cycle(_PASS_LENGTHS):
+            moved = keep(_extrapolated(walks, _pushed(walks, steps, length)))
+            is_done = F.col("under_way") <= tolerance
+            settled.append(moved.filter(is_done).drop("under_way"))
+            walks = moved.filter(~is_done).drop("under_way")
+            if walks.isEmpty():
+                break
+        arrived = F.sum(F.col("mass") * F.when(F.isnull("state"), 1).otherwise(guess))
+        ends = reduce(DataFrame.union, settled)
+        return materialize(ends.groupBy("origin").agg(arrived.alias("arrived")))
+
+
+def _pushed(walks: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+    chance = F.when(F.isnull("state"), 1).otherwise(F.col("chance"))
+    for _ in range(length):
+        walks = (
+            walks.join(steps, "state", "left")
+            .filter(chance.isNotNull() & ~F.col("next_state").eqNullSafe(F.col("origin")))
+            .groupBy("origin", F.col("next_state").alias("state"))
+            .agg(F.sum(F.col("mass") * chance).alias("mass"))
+        )
+    return walks
+
+
+def _extrapolated(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Carry each origin's change in a pass on as far as leaves the least mass under way.
+
+    Every point on the line through two stages of a walk has the same outcome, so this is exact.
+    It skips to the end of a loop that is rarely left, which could take any number of steps.
+    """
+
+    def moving(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.isnotnull("state"), value)).over(Window.partitionBy("origin")))
+
+    old, new, leap = F.col("old"), F.col("mass"), F.col("leap")
+    stretch = F.try_divide(moving(old * (old - new)), moving((old - new) ** 2))
+    left, left_by_leap = moving(F.abs(new)), moving(F.abs(leap))
     return (
-        walks.withColumn("chance", F.lit(0.0))
-        .union(extended)
+        after.unionByName(before.withColumnRenamed("mass", "old"), allowMissingColumns=True)
+        .repartition("origin")
         .groupBy("origin", "state")
-        .agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance"))
+        .agg(total(old).alias("old"), total(new).alias("mass"))
+        .withColumn("leap", F.coalesce(old + stretch * (new - old), new))
+        .select(
+            "origin",
+            "state",
+            F.when(left_by_leap < left, leap).otherwise(new).alias("mass"),
+            F.least(left, left_by_leap).alias("under_way"),
+        )
     )

@@ -21,7 +21,7 @@ def frequent_itemsets(baskets: DataFrame, needed: int, max_size: int | None = No
     The input has the same two columns: a sorted array without repeats, and how often it occurs.
     Only sets that proved frequent are extended, so a large basket's subsets are never listed.
     """
-    branches = baskets.withColumns({"tail": F.col("items"), "items": F.slice("items", 1, 0)})
+    branches = _from_nothing(baskets)
     held_by = F.sum("baskets").alias("baskets")
     levels = []
     with short_lived(baskets.sparkSession) as keep:
@@ -31,10 +31,29 @@ def frequent_itemsets(baskets: DataFrame, needed: int, max_size: int | None = No
             levels.append(materialize(counted.filter(F.col("baskets") >= needed)))
             if len(levels) == max_size or levels[-1].isEmpty():
                 return reduce(DataFrame.union, levels)
+            if len(levels) == 1:
+                longer = _extended(_from_nothing(_without_rare_items(baskets, levels[0])))
             promising = longer.filter(F.size("tail") > 0).join(levels[-1], "items", "left_semi")
             branches = keep(promising.groupBy("items", "tail").agg(held_by))
 
 
+def _from_nothing(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumns({"tail": F.col("items"), "items": F.slice("items", 1, 0)})
+
+
+def _without_rare_items(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A rare item is in no frequent set, yet would be paired with every other of its basket."""
+    prints = (F.xxhash64(F.lit(seed), "items") for seed in (1, 2))
+    items = F.sort_array(F.collect_set("item"))
+    copies = F.call_function("div", F.sum("baskets"), F.size(items))
+    return (
+        baskets.select(F.array(*prints).alias("basket"), "baskets", F.explode("items").alias("item"))
+        .join(frequent.select(F.col("items")[0].alias("item")), "item", "left_semi")
+        .groupBy("basket")
+        .agg(items.alias("items"), copies.alias("baskets"))
+    )
+
+
 def _extended(branches: DataFrame) -> DataFrame:
     """Each set with one item of its tail added, and what is left of the tail after that item."""
     return branches.select("*", F.posexplode("tail").alias("place", "item")).select(
