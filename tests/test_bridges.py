@@ -41,8 +41,22 @@ def test_revenue_moves_by_volume_price_and_products_that_come_and_go(spark):
     assert_rows(
         by_month(revenue_bridge(orders(spark, rows), frame(spark, PRODUCTS, prices))),
         [
-            (1, 0.0, 0.0, 0.0, 21.0, 0.0, 21.0),
-            (2, 21.0, 10.0, 6.0, 5.0, -1.0, 41.0),
-            (3, 41.0, 0.0, 0.0, 0.0, -41.0, 0.0),
+            (1, 0.0, 0.0, 0.0, 21.0, 0.0, 0.0, 21.0, 1),
+            (2, 21.0, 10.0, 6.0, 5.0, -1.0, 0.0, 41.0, 0),
+            (3, 41.0, 0.0, 0.0, 0.0, -41.0, 0.0, 0.0, 0),
+        ],
+    )
+
+
+def test_a_product_that_sells_on_without_a_price_is_neither_lost_nor_new(spark):
+    months = {"2023-01-01": (10.0, 2), "2023-02-01": (None, 3), "2023-03-01": (12.0, 3)}
+    prices = [product(price, filed, "mug") for filed, (price, _) in months.items()]
+    rows = [("a", "purchase", ["mug"] * units, filed) for filed, (_, units) in months.items()]
+    assert_rows(
+        by_month(revenue_bridge(orders(spark, rows), frame(spark, PRODUCTS, prices))),
+        [
+            (1, 0.0, 0.0, 0.0, 20.0, 0.0, 0.0, 20.0, 0),
+            (2, 20.0, 10.0, 0.0, 0.0, 0.0, -30.0, 0.0, 3),
+            (3, 0.0, 0.0, 0.0, 0.0, 0.0, 36.0, 36.0, 0),
         ],
     )

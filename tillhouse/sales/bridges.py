@@ -37,35 +37,41 @@ def revenue_bridge(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Why the purchases at list prices moved from each calendar month to the next.
 
     A product sold in both months moves them by its volume, valued at the old price, and by its
-    price. The others are new or lost. ``previous_usd`` and these four add up to ``revenue_usd``.
+    price. Units without a usable price earn nothing, so ``unpriced_usd`` takes their change off
+    the volume again. A product is new or lost only if it sold no unit at all in one of the months.
+    ``previous_usd`` and these five steps add up to ``revenue_usd``.
     """
-    units, is_earlier = F.col("purchased_units"), F.col("months_on") == 1
+    units, price, is_earlier = F.col("purchased_units"), F.col("price"), F.col("months_on") == 1
+    figures = {"units": units, "priced": F.when(price.isNotNull(), units), "usd": units * price}
     days = unit_counts(without_repeats(transactions.filter(is_purchase())), "utc_date")
     both_months = (
         with_price_of_the_day(days, products)
-        .filter(F.col("price").isNotNull())
         .withColumn("months_on", F.explode(F.lit([0, 1])))
         .groupBy("product_id", month_start(F.add_months("utc_date", "months_on")))
         .agg(
-            total(units, is_earlier).alias("old_units"),
-            total(units * F.col("price"), is_earlier).alias("old_usd"),
-            total(units, ~is_earlier).alias("new_units"),
-            total(units * F.col("price"), ~is_earlier).alias("new_usd"),
+            *(total(value, is_earlier).alias(f"old_{name}") for name, value in figures.items()),
+            *(total(value, ~is_earlier).alias(f"new_{name}") for name, value in figures.items()),
         )
     )
 
     old_usd, new_usd = F.col("old_usd"), F.col("new_usd")
     is_new, is_lost = F.col("old_units") == 0, F.col("new_units") == 0
-    at_old_price = F.when(~is_lost, F.col("new_units") * F.try_divide(old_usd, "old_units"))
+    # A product that had no price in the old month is valued at its new one.
+    known_price = F.coalesce(F.try_divide(old_usd, "old_priced"), F.try_divide(new_usd, "new_priced"))
+    old_price = F.when(~is_new & ~is_lost, known_price)
+    more_units = F.col("new_units") - F.col("old_units")
+    more_priced = F.col("new_priced") - F.col("old_priced")
     return (
         both_months.groupBy("month_start")
         .agg(
             F.sum(old_usd).alias("previous_usd"),
-            total(at_old_price - old_usd).alias("volume_usd"),
-            total(new_usd - at_old_price).alias("price_usd"),
+            total(more_units * old_price).alias("volume_usd"),
+            total(new_usd - F.col("new_priced") * old_price).alias("price_usd"),
             total(new_usd, is_new).alias("new_products_usd"),
             total(-old_usd, is_lost).alias("lost_products_usd"),
+            total((more_priced - more_units) * old_price).alias("unpriced_usd"),
             F.sum(new_usd).alias("revenue_usd"),
+            F.sum(F.col("new_units") - F.col("new_priced")).alias("unpriced_units"),
         )
         .filter(F.col("month_start") <= transactions.agg(F.max("utc_date")).scalar())
     )

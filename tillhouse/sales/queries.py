@@ -46,8 +46,9 @@ def purchases_without_return(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_sales_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept purchases and all returns in one list, to trace a reported figure to customers."""
-    return returns.sales_entries(units.customer_days(_in_report_window(spark, folder)))
+    """Kept purchases and all returns in one list, to trace a reported figure to its orders."""
+    orders = units.unit_counts(_in_report_window(spark, folder), "email", "utc_date", "order_id")
+    return returns.entries_by_order(orders)
 
 
 def daily_net_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Matching returns to purchases.
 
 A return doesn't name its purchase, so the two are matched by product and email. Orders without
-an email never match each other. All functions take the rows of ``units.customer_days``.
+an email never match each other. ``days`` are the rows of ``units.customer_days``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import total
+from tillhouse.operators.joins import lookup
 
 
 def _customer() -> WindowSpec:
@@ -124,6 +125,38 @@ def sales_entries(days: DataFrame) -> DataFrame:
     )
 
 
+def entries_by_order(orders: DataFrame) -> DataFrame:
+    """The entries with a row for each order behind them, from daily unit counts by ``order_id``.
+
+    A day's returns are one entry. The first of their orders carries it, and the others count 0.
+    """
+    day, units = ("product_id", "email", "utc_date"), ("purchased_units", "returned_units")
+    return_order = F.when(_returned(), F.struct("order_id"))
+    days = orders.groupBy(*day).agg(
+        F.min(return_order).alias("carrier"), *(F.sum(name).alias(name) for name in units)
+    )
+    # Structs are equal also where both lack an email.
+    entries = sales_entries(days).withColumn("day", F.struct(*day)).drop(*day)
+
+    kept = F.least("kept_units", "purchased_units")
+    carries = F.coalesce(return_order == F.col("carrier"), F.lit(False)).cast("long")
+    matched, unmatched = (carries * F.col(name) for name in ("matched_returns", "unmatched_returns"))
+    return (
+        lookup(orders, entries, F.struct(*day) == F.col("day"), "inner")
+        .filter(_returned() | (kept > 0))
+        .select(
+            *day,
+            "order_id",
+            "transaction_date",
+            kept.alias("kept_units"),
+            "returned_units",
+            matched.alias("matched_returns"),
+            unmatched.alias("unmatched_returns"),
+            (kept - unmatched).alias("item_count"),
+        )
+    )
+
+
 def daily_entries(days: DataFrame) -> DataFrame:
     """The entries added up by product and the day they are dated on."""
     counts = ("kept_units", "matched_returns", "unmatched_returns", "item_count")

@@ -27,7 +27,7 @@ def netting(transactions: str = "transaction_log") -> str:
     """Table expressions from the report window's ``units`` to their signed ``entries``."""
     return f"""
 units AS (
-    SELECT product_id, email, utc_date, transaction_type
+    SELECT product_id, email, utc_date, transaction_type, order_id
     FROM {transactions}, unnest(items) AS item(product_id)
     WHERE {IN_REPORT_WINDOW} AND product_id IS NOT NULL
 ),
@@ -167,8 +167,29 @@ SELECT product_id, email, utc_date AS purchase_date, units FROM kept
 """
 
 CUSTOMER_SALES_ENTRIES = f"""
-WITH {netting()}
-SELECT product_id, email, utc_date, transaction_date, {_ENTRY_TOTALS} FROM entries GROUP BY ALL
+WITH {netting()},
+orders AS (
+    SELECT product_id, email, utc_date, order_id,
+        count(*) FILTER (transaction_type = 'purchase') AS bought,
+        count(*) FILTER (transaction_type = 'return') AS returned_units
+    FROM units GROUP BY ALL
+),
+days AS (
+    SELECT product_id, email, utc_date, transaction_date, {_ENTRY_TOTALS} FROM entries GROUP BY ALL
+),
+traced AS (
+    SELECT o.*, transaction_date, if(kept_units > 0, bought, 0) AS kept, matched_returns,
+        unmatched_returns, (row_number() OVER (
+            PARTITION BY o.product_id, o.email, o.utc_date
+            ORDER BY returned_units = 0, order_id NULLS FIRST
+        ) = 1)::INT AS carries
+    FROM orders o JOIN days d ON o.product_id = d.product_id AND o.utc_date = d.utc_date
+        AND o.email IS NOT DISTINCT FROM d.email
+)
+SELECT product_id, email, utc_date, order_id, transaction_date, kept AS kept_units, returned_units,
+    carries * matched_returns AS matched_returns, carries * unmatched_returns AS unmatched_returns,
+    kept - carries * unmatched_returns AS item_count
+FROM traced WHERE kept + returned_units > 0
 """
 
 DAILY_NET_SALES = f"""
@@ -248,17 +269,18 @@ FROM moved LEFT JOIN reported USING (product_id, month_start)
 MONTHLY_REVENUE_BRIDGE = f"""
 WITH {UNITS}, {PRICES},
 sold AS (
-    SELECT product_id, month_start, count(*) AS units, avg(price) AS price, sum(price) AS usd
-    FROM units ASOF JOIN prices USING (product_id, utc_date)
-    WHERE bought AND price IS NOT NULL GROUP BY ALL
+    SELECT product_id, month_start, count(*) AS units, count(*) - count(price) AS unpriced,
+        avg(price) AS price, sum(price) AS usd
+    FROM units ASOF LEFT JOIN prices USING (product_id, utc_date) WHERE bought GROUP BY ALL
 ),
 before AS (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM sold)
 SELECT month_start, coalesce(sum(b.usd), 0) AS previous_usd,
-    coalesce(sum((s.units - b.units) * b.price), 0) AS volume_usd,
-    coalesce(sum((s.price - b.price) * s.units), 0) AS price_usd,
-    coalesce(sum(s.usd) FILTER (b.usd IS NULL), 0) AS new_products_usd,
-    coalesce(sum(-b.usd) FILTER (s.usd IS NULL), 0) AS lost_products_usd,
-    coalesce(sum(s.usd), 0) AS revenue_usd
+    coalesce(sum((s.units - b.units) * coalesce(b.price, s.price)), 0) AS volume_usd,
+    coalesce(sum((s.price - b.price) * (s.units - s.unpriced)), 0) AS price_usd,
+    coalesce(sum(s.usd) FILTER (b.units IS NULL), 0) AS new_products_usd,
+    coalesce(sum(-b.usd) FILTER (s.units IS NULL), 0) AS lost_products_usd,
+    coalesce(sum((b.unpriced - s.unpriced) * coalesce(b.price, s.price)), 0) AS unpriced_usd,
+    coalesce(sum(s.usd), 0) AS revenue_usd, coalesce(sum(s.unpriced), 0)::BIGINT AS unpriced_units
 FROM sold s FULL JOIN before b USING (product_id, month_start)
 WHERE month_start <= (SELECT max(utc_date) FROM transaction_log) GROUP BY ALL
 """
