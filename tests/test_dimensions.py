@@ -39,6 +39,27 @@ def test_a_stale_user_version_never_wins_and_a_tie_goes_to_the_fetch(spark, lake
     assert data_files(lake.silver_root) == files
 
 
+def test_changing_some_users_rewrites_no_stored_file_until_the_table_is_compacted(spark, lake):
+    stored = frame(spark, USERS, [user(number, "2023-01-01", "North") for number in range(2000)])
+    moved = frame(spark, USERS, [user(number, "2023-01-02", "South") for number in range(150)])
+    lake.bronze("users").overwrite(stored)
+    dimensions.rebuild_current_users(lake, stored, buckets=3)
+    dimensions.rebuild_user_history(lake, buckets=3)
+    bronze_files, silver_files = data_files(lake.bronze_root), data_files(lake.silver_root)
+
+    dimensions.upsert_users(lake, moved)
+    dimensions.merge_user_history(lake, moved)
+    assert bronze_files < data_files(lake.bronze_root)
+    assert silver_files < (files := data_files(lake.silver_root))
+    dimensions.merge_user_history(lake, moved)
+    assert data_files(lake.silver_root) == files
+
+    for table, north in ((dimensions.current_users(lake), 1850), (dimensions.user_history(lake), 2000)):
+        table.compact()
+        assert_rows(table.base.read().groupBy("region").count(), [("North", north), ("South", 150)])
+    assert len(data_files(lake.silver_root)) == 6
+
+
 def test_a_newer_snapshot_of_the_same_price_is_stored_but_counts_as_unchanged(spark, lake):
     nan = float("nan")
     stored = [product(nan, "2023-01-01", "a"), product(5.0, "2023-01-01", "b")]

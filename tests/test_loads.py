@@ -104,6 +104,20 @@ def test_a_run_fetches_the_finished_days_from_the_lookback_on(spark, tiny_lake):
     assert_rows(tiny_lake.stage("users").read().select("utc_date"), [(day("2023-03-01"),)])
 
 
+def test_a_lookback_takes_corrections_and_keeps_the_orders_that_the_fetch_omits(spark, lake):
+    unnamed = order(None, "2023-03-13")
+    stored = [order("omitted", "2023-03-13"), order("moved", "2023-03-12"), unnamed]
+    fetched = [order(name, "2023-03-13", total_purchase_usd=7.0) for name in ("moved", "late", None)]
+    table = lake.bronze("transaction_log")
+    table.overwrite(frame(spark, table.schema, [*stored, order("last", "2023-03-14")]))
+    lake.stage("transaction_log").overwrite(frame(spark, table.schema, [*fetched * 2, unnamed]))
+    expected = [(name, 10.0) for name in ("omitted", None, "last")]
+    expected += [(name, 7.0) for name in ("moved", "late", None)]
+    for _ in range(2):
+        bronze.update_bronze(lake, FETCH_DAY, lookback_days=7)
+        assert_rows(table.read().select("order_id", "total_purchase_usd"), expected)
+
+
 def test_silver_catches_up_with_a_load_that_left_it_out(tiny_lake):
     write_silver(tiny_lake, tiny_lake.bronze("transaction_log").read())
     bronze.promote(tiny_lake, "transaction_log", day("2023-03-14"))

@@ -98,7 +98,7 @@ def test_a_merge_that_stops_while_publishing_is_completed_later(spark, table, mo
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", lose_the_day_and_stop)
+        patch.setattr(Table, "_put_in_place", lose_the_day_and_stop)
         table.merge(frame(spark, NOTES, [("d", 40, THIRD)]), ["key"], batch_id=7)
     assert_rows(table.read(), STORED[:2])
 
@@ -106,6 +106,34 @@ def test_a_merge_that_stops_while_publishing_is_completed_later(spark, table, mo
     assert table.has_merged(7) and not table.has_merged(8)
 
 
+@pytest.mark.parametrize("write", [Table.overwrite, Table.replace_partitions])
+def test_a_stopped_merge_never_comes_back_over_newer_rows(spark, table, monkeypatch, write):
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_put_in_place", stop)
+        table.merge(frame(spark, NOTES, [("d", 40, THIRD)]), ["key"])
+    write(table, frame(spark, NOTES, [*STORED, ("e", 5, THIRD)]))
+    table.append(frame(spark, NOTES, [("f", 6, THIRD)]))
+    assert_rows(table.read(), [*STORED, ("e", 5, THIRD), ("f", 6, THIRD)])
+
+
+def test_a_half_appended_batch_is_completed_once(spark, table, monkeypatch):
+    append, batch = Table.append, [("a", 1, FIRST), ("a", 1, FIRST), ("e", 1, THIRD)]
+
+    def append_one_row(self, rows, **options):
+        append(self, rows.filter("key = 'a'").limit(1), **options)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append", append_one_row)
+        table.append_once(frame(spark, NOTES, batch), 3)
+    for _ in range(2):
+        table.append_once(frame(spark, NOTES, batch).withColumn("size", F.lit(9)), 3, ["size"])
+    assert_rows(table.read(), [*STORED, ("a", 1, FIRST), ("a", 9, FIRST), ("e", 9, THIRD)])
+
+
 def test_an_append_ignores_the_leftovers_of_a_killed_write(spark, table):
     stored_day = Path(table.path, f"utc_date={FIRST}")
     leftover = Path(table.path, "_temporary/0/task_202301010000_0001_m_000000", stored_day.name)

@@ -32,10 +32,10 @@ STREAMS = {
     ),
     "users": (ingest.users_to_current, ["users"], sql.STREAM_USERS_UPSERT),
     "net_sales": (sales.monthly_net_sales, [ORDERS], sql.STREAM_MONTHLY_NET_SALES),
-    "net_sales_compacted": (
-        partial(sales.monthly_net_sales, compact_every=1),
-        [ORDERS],
-        sql.STREAM_MONTHLY_NET_SALES,
+    "users_compacted": (
+        partial(ingest.users_to_current, fold_after=1),
+        ["users"],
+        sql.STREAM_USERS_UPSERT,
     ),
     "confirmations": (
         sales.order_confirmations,
@@ -94,7 +94,7 @@ def test_shuffled_arrivals_and_stops_after_every_write_change_nothing(
         except StreamingQueryException as error:
             assert "stopped for the test" in str(error) and len(stopped_at) < 10
 
-    assert stopped_at or table.is_stream_sink()
+    assert stopped_at
     assert len(list(Path(f"{table.path}.merge").glob("*/_SUCCESS"))) <= 1
     assert assert_matches_sql(table.read().drop("entries"), awkward_shop, statement) > 0
 
@@ -148,6 +148,40 @@ def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     assert_rows(live.table.read(), [(1, 1, 86_000, 89_600, 3, False)])
 
 
+@pytest.mark.parametrize("name", ["bronze", "net_sales", "reconciliation", "page_traffic", "sessions"])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, lake, monkeypatch, name):
+    job, (feed,), _ = STREAMS[name]
+    stage, read, rows_read = lake.stage(feed), Table.read, []
+
+    def deliver(numbers, day="2023-03-01"):
+        made = hit if feed == HITS else lambda n, filed: order(f"W{n}", filed, email=str(n))
+        rows = [made(number, day) | {"visid_low": number} for number in numbers]
+        stage.append(frame(spark, stage.schema, rows).coalesce(1))
+        job(lake, arrivals(stage)).catch_up()
+
+    def counted_read(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        rows_read[-1] += rows.count()
+        return rows
+
+    for history in (range(100, 200), range(1000, 1900)):
+        deliver(history)
+        rows_read.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "read", counted_read)
+            # Sessions are read by day, so their hard case is a hit from a clock that stands at 0.
+            deliver([len(rows_read)], "1970-01-01" if name == "sessions" else "2023-03-01")
+    assert max(rows_read) < 10
+
+
+def test_the_bronze_stream_drops_repeats_of_rows_that_were_loaded_before_it(spark, lake):
+    hits = [hit(1, "2023-03-01"), hit(2, "2023-03-01"), hit(3, "2023-03-02")]
+    lake.bronze(HITS).overwrite(frame(spark, CLICKSTREAM, hits[:1]))
+    lake.stage(HITS).append(frame(spark, CLICKSTREAM, hits))
+    ingest.clickstream_to_bronze(lake, arrivals(lake.stage(HITS))).catch_up()
+    assert_rows(lake.bronze(HITS).read().select("hitid_low"), [(1,), (2,), (3,)])
+
+
 def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake):
     def deliver(*rows):
         lake.stage(ORDERS).append(orders(spark, rows))
@@ -166,6 +200,9 @@ def test_the_silver_stream_reports_bad_timestamps_and_keeps_batch_writers_out(sp
     started = utc_today()
     live = ingest.transactions_to_silver(lake, arrivals(lake.stage(ORDERS)))
     assert live.catch_up().lastProgress.observedMetrics["timestamps"].unreadable_timestamps == 1
+    lake.stage(ORDERS).append(frame(spark, TRANSACTIONS, rows * 2))
+    live.catch_up()
+    assert_rows(ingest.timestamp_counts(lake).read(), [(0, 2, 1), (1, 4, 2)])
     assert str(started) <= live.table.read().first().last_modified <= str(utc_today())
     with pytest.raises(RuntimeError, match="written by a stream"):
         write_silver(lake, frame(spark, TRANSACTIONS, rows))

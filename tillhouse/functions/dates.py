@@ -39,9 +39,11 @@ class DateRange:
 
     def months(self) -> Column:
         """The array of first days of the months that the range touches."""
-        return F.sequence(
-            F.lit(self.first.replace(day=1)), F.lit(self.last), F.expr("INTERVAL 1 MONTH")
-        )
+        return F.lit(self.month_starts())
+
+    def month_starts(self) -> list[date]:
+        first, last = (12 * day.year + day.month - 1 for day in (self.first, self.last))
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
 
     def by_year(self) -> list[DateRange]:
         """The range cut at every new year."""
@@ -101,4 +103,7 @@ def parse_timestamp(text: Column | str) -> Column:
         .when(text.rlike(_DATE + r"\z"), "T00:00:00Z")
         .when(text.rlike(_MINUTES + r"\z"), ":00Z")
     )
-    return F.concat(text, missing_tail).try_cast("timestamp_ltz")
+    with_seconds = F.when(
+        text.rlike(_MINUTES + _ZONE + r"\z"), F.regexp_replace(text, _MINUTES, "$0:00")
+    )
+    return F.coalesce(F.concat(text, missing_tail), with_seconds).try_cast("timestamp_ltz")

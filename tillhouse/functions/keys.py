@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

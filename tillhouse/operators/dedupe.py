@@ -5,11 +5,13 @@ Everything here is an aggregate, so copies collapse in each task before the shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField
+
+from tillhouse.functions.keys import named
 
 
 def fingerprinted(rows: DataFrame, *columns: str) -> DataFrame:
@@ -18,13 +20,17 @@ def fingerprinted(rows: DataFrame, *columns: str) -> DataFrame:
     That tells repeats apart without carrying a hit's long addresses along. The chance that it
     confuses any two of a trillion rows is below 1e-14.
     """
-    others = [field for field in rows.schema if field.name not in columns]
-    flat = [F.col(field.name) for field in others if isinstance(field.dataType, AtomicType)]
-    # The hash skips nulls. Flat columns get a marker for them, and nested ones stay as they are.
-    nested = [field.name for field in others if not isinstance(field.dataType, AtomicType)]
+    return rows.select(*columns, *fingerprint([f for f in rows.schema if f.name not in columns]))
+
+
+def fingerprint(fields: Iterable[StructField]) -> list[Column]:
+    """Two 64-bit hashes of the flat columns, after the nested ones as they are."""
+    flat, nested = [], []
+    for field in fields:
+        (flat if isinstance(field.dataType, AtomicType) else nested).append(named(field.name))
+    # The hash skips nulls, so flat columns get a marker for them.
     parts = [*flat, *(column.isNull() for column in flat)]
-    halves = [F.xxhash64(F.lit(seed), *parts).alias(f"print{seed}") for seed in (1, 2)]
-    return rows.select(*columns, *nested, *halves)
+    return [*nested, *(F.xxhash64(F.lit(seed), *parts).alias(f"print{seed}") for seed in (1, 2))]
 
 
 def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
@@ -59,6 +65,12 @@ def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return compare_rows(rows, lookalikes).filter(~F.col("in_right")).select(*rows.columns)
 
 
+def surplus_rows(rows: DataFrame, stored: DataFrame, constants: Sequence[str] = ()) -> DataFrame:
+    """Each row as many times as ``stored`` lacks it, whatever they hold in ``constants``."""
+    surplus = rows.drop(*constants).exceptAll(stored.drop(*constants))
+    return surplus.withColumns({name: rows.agg(F.max(name)).scalar() for name in constants})
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
     """Each key's whole row that is last by ``order``."""
     rest = F.struct(*(name for name in rows.columns if name not in keys))

@@ -6,7 +6,7 @@ so the fact feeds are taken from it on, and each day taken replaces the stored o
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import on_days
-from tillhouse.operators.dedupe import distinct_rows
+from tillhouse.functions.keys import complete
+from tillhouse.operators.dedupe import distinct_rows, new_rows
 from tillhouse.operators.joins import without_keys
 from tillhouse.operators.unions import union_labelled
-from tillhouse.plans.checks import check_stage
+from tillhouse.plans.checks import check_stage, note_loaded_columns
 from tillhouse.plans.fetch import fetch_phase, since
 from tillhouse.plans.progress import Phase, Progress
 from tillhouse.quality.reconcile import judge_days
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import FEEDS, Lake, feed_named
+from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.table import BY_DAY, Table
 
 
@@ -44,31 +46,67 @@ def with_days_replaced(stored: DataFrame, taken: DataFrame) -> DataFrame:
     return without_keys(stored, taken, ["utc_date"]).unionByName(taken, allowMissingColumns=True)
 
 
-def promote(lake: Lake, table_name: str, watermark: date | None, fetch: str | None = None) -> None:
-    """Move a table's stage, or one fetch in it, into bronze. The stage is left as it is."""
-    taken = rows_to_take(table_name, lake.stage(table_name, fetch).read_checked(), watermark)
-    if key := feed_named(table_name).version_key:
-        lake.bronze(table_name).merge(taken, key)
+def promote(
+    lake: Lake,
+    table_name: str,
+    watermark: date | None,
+    fetch: str | None = None,
+    lookback_days: int = 0,
+) -> None:
+    """Move a table's stage, or one fetch in it, into bronze. The stage is left as it is.
+
+    Columns that aren't declared are dropped with a warning. A fact feed's ``lookback_days`` before
+    the watermark are complete, so they only take corrections and additions.
+    """
+    feed, stage, bronze = feed_named(table_name), lake.stage(table_name, fetch), lake.bronze(table_name)
+    staged = stage.read_checked(warn_of_others=True)
+    taken = rows_to_take(table_name, staged, watermark)
+    if feed.version_key:
+        merge_versions(bronze, taken, feed.version_key)
     else:
-        lake.bronze(table_name).replace_partitions(taken)
+        bronze.replace_partitions(taken)
+        if watermark and lookback_days:
+            days = [watermark - timedelta(days=back + 1) for back in range(lookback_days)]
+            _take_corrections(bronze, staged, feed.row_id, days)
+    note_loaded_columns(lake, table_name, stage)
+
+
+def merge_versions(table: Table, versions: DataFrame, key: Sequence[str]) -> None:
+    """Append the new versions, and rewrite only the partitions in which one was corrected."""
+    stored = table.read_for_merge(table.partitions_of(versions) if table.partitioning else None)
+    known = stored.select(*key, F.lit(True).alias("_corrects")).distinct()
+    with short_lived(table.spark) as keep:
+        changes = keep(new_rows(versions, stored).join(known, list(key), "left"))
+        if not (corrections := changes.filter("_corrects")).isEmpty():
+            table.merge(corrections, key)
+        if not (additions := changes.filter(F.isnull("_corrects"))).isEmpty():
+            table.append(additions)
+
+
+def _take_corrections(table: Table, staged: DataFrame, key: Sequence[str], days: list[date]) -> None:
+    """Replace the stored rows whose id was fetched again, and keep those that the fetch omits."""
+    offered, stored = staged.filter(on_days(days)), table.read_for_merge(days)
+    identified = offered.filter(complete(*key)).distinct()
+    without_id = new_rows(offered.filter(~complete(*key)), stored)
+    content = without_keys(stored, identified, key).union(identified).union(without_id)
+    table.rewrite(content, may_empty=set(map(str, days)).intersection(table.partitions()))
+
+
+def first_day_loaded(watermark: date | None, lookback_days: int) -> date | None:
+    """The earliest day of the fact feeds that a load can change."""
+    if lookback_days < 0:
+        raise ValueError("The lookback must not be negative")
+    return watermark and watermark - timedelta(days=lookback_days)
 
 
-def begin_load(lake: Lake, run_key: str, lookback_days: int = 0) -> tuple[Progress, date | None]:
+def begin_load(lake: Lake, run_key: str) -> tuple[Progress, date | None]:
     """Start or resume a load, and give its progress and watermark.
 
     The watermark is stored before any write. Otherwise a load that stopped after writing the
     transactions would find a later one on restart, and skip days of the other tables.
-    ``lookback_days`` sets it back, for a source that corrects days after it has delivered them.
     """
-    if lookback_days < 0:
-        raise ValueError("The lookback must not be negative")
-
-    def first_day_to_take() -> date | None:
-        stored_until = latest_day(lake.bronze("transaction_log"))
-        return stored_until and stored_until - timedelta(days=lookback_days)
-
     progress = Progress(lake, "load", run_key)
-    return progress, progress.watermark(first_day_to_take)
+    return progress, progress.watermark(lambda: latest_day(lake.bronze("transaction_log")))
 
 
 def bronze_phases(
@@ -77,6 +115,7 @@ def bronze_phases(
     watermark: date | None,
     fail_on: Collection[str] = (),
     sources: Mapping[str, DataFrame] | None = None,
+    lookback_days: int = 0,
 ) -> list[Phase]:
     """Fetch from any ``sources``, check the staged clickstream, and promote every staged table.
 
@@ -90,17 +129,18 @@ def bronze_phases(
         check["check_clickstream"] = partial(check_stage, lake, "clickstream", run_date, fail_on)
     for name in staged:
         phase = transactions if name == "transaction_log" else others
-        phase[f"bronze_{name}"] = partial(promote, lake, name, watermark)
+        phase[f"bronze_{name}"] = partial(promote, lake, name, watermark, None, lookback_days)
     opening = [check, transactions] if fail_on else [check | transactions]
-    return [fetch_phase(lake, sources, run_date, watermark), *opening, others]
+    first_day = first_day_loaded(watermark, lookback_days)
+    return [fetch_phase(lake, sources, run_date, first_day), *opening, others]
 
 
 def update_bronze(
     lake: Lake, run_date: date, fail_on: Collection[str] = (), lookback_days: int = 0
 ) -> date | None:
     """Promote the whole stage, resuming an unfinished load, and give the watermark used."""
-    progress, watermark = begin_load(lake, f"bronze {run_date}", lookback_days)
-    progress.run(bronze_phases(lake, run_date, watermark, fail_on))
+    progress, watermark = begin_load(lake, f"bronze {run_date}")
+    progress.run(bronze_phases(lake, run_date, watermark, fail_on, lookback_days=lookback_days))
     return watermark
 
 

@@ -8,9 +8,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.quality.drift import column_changes
-from tillhouse.quality.profile import Profile, profile_table
+from tillhouse.quality.drift import Columns, column_changes, columns_of
+from tillhouse.quality.profile import Profile, completed, profile_table
 from tillhouse.quality.reconcile import reconcile
 from tillhouse.quality.rules import rows_per_rule, split_by_rules
 from tillhouse.quality.verdicts import verdicts
@@ -31,20 +32,23 @@ def store_profile(lake: Lake, table_name: str, rows: DataFrame, run_date: date)
 
 
 def check_fetch(
-    lake: Lake, table_name: str, run_date: date, stored: Table, staged: Table, control_totals: Table
+    lake: Lake, table_name: str, run_date: date, known: Columns, staged: Table, control_totals: Table
 ) -> DataFrame:
-    """Check a fetch's columns, profile and control totals; store it all and give the verdicts."""
-    known, delivered = side_by_side(lake.spark, (stored.file_schema, staged.file_schema))
-    rows = staged.read()
-    absent = [name for name in staged.optional if delivered and name not in delivered.names]
-    profile = profile_table(table_name, rows.drop(*absent))
+    """Check a fetch's columns, profile and control totals; store it all and give the verdicts.
+
+    The fetch is read as it was delivered, so no change of its columns keeps it from a verdict.
+    """
+    shapes = staged.shapes()
+    rows = staged.read_as_delivered(shapes)
+    profile = profile_table(table_name, rows)
     reports = {
-        "columns": column_changes(lake.spark, known, delivered),
+        "columns": column_changes(lake.spark, known, columns_of(shapes)),
         "profile": profile.findings,
         **profile.listings,
     }
     if table_name == "clickstream":
-        reports["reconciliation"] = reconcile(rows, control_totals.read())
+        hits = completed(rows, staged.schema).withColumn("utc_date", F.try_to_date("utc_date"))
+        reports["reconciliation"] = reconcile(hits, control_totals.read())
     found = _store(lake, table_name, run_date, reports)
     results = verdicts(found["columns"], found["profile"], found.get("reconciliation"))
     return lake.store_findings("verdicts", table_name, run_date, results)
@@ -54,8 +58,9 @@ def check_stage(
     lake: Lake, table_name: str, run_date: date, fail_on: Collection[str] = ()
 ) -> DataFrame:
     """Check a staged table. Findings raise only for the checks named in ``fail_on``."""
-    tables = lake.bronze(table_name), lake.stage(table_name), lake.control_totals()
-    results = check_fetch(lake, table_name, run_date, *tables)
+    known = _columns_before(lake, table_name, run_date)
+    tables = lake.stage(table_name), lake.control_totals()
+    results = check_fetch(lake, table_name, run_date, known, *tables)
     if fail_on:
         passed = dict(results.select("check_name", "passed").collect())
         if unknown := set(fail_on) - set(passed):
@@ -65,6 +70,21 @@ def check_stage(
     return results
 
 
+def note_loaded_columns(lake: Lake, table_name: str, staged: Table) -> None:
+    """Record the columns of a fetch that was loaded, for later fetches to be compared with."""
+    if columns := columns_of(staged.shapes()):
+        lake.schema_note(f"{table_name}/loaded").write_json(columns)
+
+
+def _columns_before(lake: Lake, table_name: str, run_date: date) -> Columns:
+    """The columns of the last load before this run date's first check, or else those of bronze."""
+    pinned = lake.schema_note(f"{table_name}/before_{run_date}")
+    if not pinned.exists():
+        loaded = lake.schema_note(f"{table_name}/loaded").read_json()
+        pinned.write_json(loaded or columns_of(lake.bronze(table_name).shapes()))
+    return pinned.read_json()
+
+
 def quarantine_invalid(
     lake: Lake, table_name: str, rows: DataFrame, rules: Mapping[str, str], run_date: date
 ) -> DataFrame:

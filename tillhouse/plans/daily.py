@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DateRange, utc_today
-from tillhouse.plans.bronze import begin_load, bronze_phases
+from tillhouse.plans.bronze import begin_load, bronze_phases, first_day_loaded
 from tillhouse.plans.gold import publish_product_report, published_product_report
 from tillhouse.plans.progress import StepListener
 from tillhouse.plans.silver import refresh_silver
@@ -31,19 +31,19 @@ def run_daily(
     """Load what the stage holds and give the product's report; without a product, stop at silver.
 
     Tables with an entry in ``sources`` are first fetched into the stage. The fact feeds are taken
-    from ``lookback_days`` before the last stored day on. The findings of the clickstream checks
-    are stored, and block only if ``fail_on`` names them. After a stop, the same call resumes with
-    the steps that are unfinished.
+    from the last stored day on, with corrections of the ``lookback_days`` before it. The findings
+    of the clickstream checks are stored, and block only if ``fail_on`` names them. After a stop,
+    the same call resumes with the steps that are unfinished.
     """
     if product_name is not None:
         product_id_of(product_name)
     run_date = run_date or utc_today()
 
     run_key = f"daily {run_date} {product_name} {window}"
-    progress, watermark = begin_load(lake, run_key, lookback_days)
-    *phases, other_tables = bronze_phases(lake, run_date, watermark, fail_on, sources)
-    silver = partial(refresh_silver, lake, watermark, run_date)
-    phases.append({**other_tables, "silver_transactions": silver})
+    progress, watermark = begin_load(lake, run_key)
+    *phases, others = bronze_phases(lake, run_date, watermark, fail_on, sources, lookback_days)
+    silver = partial(refresh_silver, lake, first_day_loaded(watermark, lookback_days), run_date)
+    phases.append({**others, "silver_transactions": silver})
     if product_name is not None:
         phases.append({"gold_report": partial(publish_product_report, lake, product_name, window)})
     progress.run(phases, before_step)

@@ -2,57 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.dedupe import latest_per_key, winning_versions
+from tillhouse.operators.dedupe import compare_rows, latest_per_key, winning_versions
 from tillhouse.operators.joins import with_keys
 from tillhouse.operators.neighbours import validity_periods
+from tillhouse.plans.bronze import merge_versions
 from tillhouse.sales.catalogue import price_periods
 from tillhouse.sources import schemas
 from tillhouse.sources.lake import Lake, publish
+from tillhouse.sources.revised import RevisedTable
 from tillhouse.sources.scratch import materialize, short_lived
 from tillhouse.sources.table import Table, by_hash
 
 USER_ATTRIBUTES = ("email", "region", "tier", "account_status")
-
-_BY_USER = by_hash("user_id", 32)
+USER_BUCKETS = 32
 
 
 class DuplicateKeyError(RuntimeError):
     """A table that must have one row per key has several."""
 
 
-def current_users(lake: Lake) -> Table:
-    return lake.silver("current_users", schemas.USERS, partitioning=_BY_USER, sort_by=("user_id",))
+def current_users(lake: Lake, buckets: int | None = None) -> RevisedTable:
+    """``buckets`` is for a rebuild; otherwise the table keeps the number that it has."""
+    base = _by_user(lake.silver("current_users", schemas.USERS, sort_by=("user_id",)), buckets)
+    return RevisedTable(base, "user_id", "updated_at")
 
 
-def current_products(lake: Lake) -> Table:
-    return lake.silver("current_products", schemas.PRODUCTS)
+def user_history(lake: Lake, buckets: int | None = None) -> RevisedTable:
+    periods = user_periods(lake.bronze("users").read([])).schema
+    base = lake.silver("user_history", periods, sort_by=("user_id", "valid_from"))
+    return RevisedTable(_by_user(base, buckets), "user_id")
 
 
-def upsert(
-    table: Table,
-    versions: DataFrame,
-    key: str,
-    version: str,
-    keep: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
-    """Apply versions, in any order, to a table of one row per key, and give the changes.
-
-    An incoming version wins a tie and a stale one changes nothing, so applying it twice is safe.
-    """
-    stored = table.read_for_merge(table.partitions_of(versions) if table.partitioning else None)
-    changes = keep(winning_versions(stored, versions, key, version))
-    table.merge(changes, [key])
-    return changes
+def current_products(lake: Lake) -> Table:
+    return lake.silver("current_products", schemas.PRODUCTS)
 
 
-def rebuild_current_users(lake: Lake, versions: DataFrame) -> None:
-    current_users(lake).overwrite(latest_per_key(versions, ["user_id"], "updated_at"))
+def rebuild_current_users(lake: Lake, versions: DataFrame, buckets: int | None = None) -> None:
+    current_users(lake, buckets).overwrite(latest_per_key(versions, ["user_id"], "updated_at"))
 
 
 def rebuild_current_products(lake: Lake, versions: DataFrame) -> None:
@@ -60,9 +53,13 @@ def rebuild_current_products(lake: Lake, versions: DataFrame) -> None:
 
 
 def upsert_users(lake: Lake, versions: DataFrame) -> DataFrame:
-    """Update the current users and give them all, each with the ``outcome`` of this update."""
+    """Update the current users and give them all, each with the ``outcome`` of this update.
+
+    An incoming version wins a tie and a stale one changes nothing. Only changed users are written.
+    """
     table = current_users(lake)
-    changes = upsert(table, versions, "user_id", "updated_at")
+    changes = _changes(table.read_for_merge(), versions, "user_id", "updated_at")
+    table.revise(changes)
     return _with_outcome(table.read(), changes, "user_id", schemas.USERS.names).drop("before")
 
 
@@ -72,7 +69,8 @@ def upsert_products(lake: Lake, versions: DataFrame) -> DataFrame:
     A newer snapshot with the same price and category counts as unchanged.
     """
     table = current_products(lake)
-    changes = upsert(table, versions, "product_id", "utc_date")
+    changes = _changes(table.read_for_merge(), versions, "product_id", "utc_date")
+    table.merge(changes, ["product_id"])
     stored = table.read()
     require_unique(stored, "product_id")
     return _with_outcome(stored, changes, "product_id", ["price", "category"]).select(
@@ -80,6 +78,12 @@ def upsert_products(lake: Lake, versions: DataFrame) -> DataFrame:
     )
 
 
+def _changes(stored: DataFrame, versions: DataFrame, key: str, version: str) -> DataFrame:
+    # Narrowing the table to the offered keys first lets a small fetch be joined without a shuffle.
+    offered = versions.select(*stored.columns)
+    return materialize(winning_versions(with_keys(stored, offered, [key]), offered, key, version))
+
+
 def require_unique(rows: DataFrame, key: str) -> None:
     repeated = rows.groupBy(key).count().filter(F.col("count") > 1).first()
     if repeated:
@@ -114,27 +118,27 @@ def user_periods(versions: DataFrame) -> DataFrame:
     return validity_periods(versions, "user_id", "updated_at", USER_ATTRIBUTES, block=day)
 
 
-def rebuild_user_history(lake: Lake) -> DataFrame:
+def rebuild_user_history(lake: Lake, buckets: int | None = None) -> DataFrame:
     """Store the periods of all users in bronze, and read them back."""
-    periods = user_periods(lake.bronze("users").read())
-    return publish(_user_history(lake, periods), periods)
+    history = user_history(lake, buckets)
+    history.overwrite(user_periods(lake.bronze("users").read()))
+    return history.read()
 
 
 def merge_user_history(lake: Lake, versions: DataFrame) -> DataFrame:
-    """Add versions to bronze, redo the periods of just their users, and read the history back.
+    """Add versions to bronze, store the periods that they change, and read the history back.
 
     Periods are redone from all of a user's versions. A version that changed nothing leaves no
     trace in the periods, yet starts one as soon as a late version lands just before it.
     """
-    bronze = lake.bronze("users")
-    bronze.merge(versions.distinct(), schemas.USER_VERSION)
+    bronze, history, user = lake.bronze("users"), user_history(lake), ["user_id"]
+    merge_versions(bronze, versions.to(bronze.schema), schemas.USER_VERSION)
     with short_lived(lake.spark) as keep:
-        periods = keep(user_periods(with_keys(bronze.read(), versions, ["user_id"])))
-        history = _user_history(lake, periods)
-        history.merge(periods, ["user_id"])
+        periods = keep(user_periods(with_keys(bronze.read(), versions, user)))
+        both = compare_rows(periods, with_keys(history.read_for_merge(), periods, user))
+        history.revise(with_keys(periods, both.filter(F.col("in_left") != F.col("in_right")), user))
     return history.read()
 
 
-def _user_history(lake: Lake, periods: DataFrame) -> Table:
-    layout = {"partitioning": _BY_USER, "sort_by": ("user_id", "valid_from")}
-    return lake.silver("user_history", periods.schema, **layout)
+def _by_user(table: Table, buckets: int | None) -> Table:
+    return replace(table, partitioning=by_hash("user_id", buckets or table.buckets() or USER_BUCKETS))

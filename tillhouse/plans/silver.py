@@ -16,14 +16,18 @@ from tillhouse.operators.dedupe import compare_rows, new_rows
 from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.quality.drift import differing_days
 from tillhouse.session import side_by_side
+from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SILVER_TRANSACTIONS, TRANSACTIONS
 from tillhouse.sources.scratch import short_lived
+from tillhouse.sources.table import WriterConflictError
 
 log = logging.getLogger(__name__)
 
 Write = Callable[[Lake, DataFrame, date], None]
 
+SILVER_STREAM = "transactions_to_silver"
+
 _ORDER = ["order_id"]
 
 
@@ -81,6 +85,7 @@ def repair_silver(lake: Lake, run_date: date) -> DataFrame:
     Run it after old days were changed in bronze, as by a backfill. Bronze is taken as the truth,
     so it also undoes what was appended or merged straight from the stage.
     """
+    _refuse_if_streamed(lake)
     bronze, silver = lake.bronze("transaction_log"), lake.silver_transactions()
     wanted = to_silver(bronze.read_checked(), run_date)
     differences = differing_days(wanted.drop("last_modified"), silver.read_for_merge())
@@ -91,7 +96,18 @@ def repair_silver(lake: Lake, run_date: date) -> DataFrame:
     return differences
 
 
+def is_streamed(lake: Lake) -> bool:
+    """Whether a stream fills silver transactions."""
+    return Location(lake.spark, lake.stream_checkpoint(SILVER_STREAM)).exists()
+
+
+def _refuse_if_streamed(lake: Lake) -> None:
+    if is_streamed(lake):
+        raise WriterConflictError("Silver is written by a stream, so a load would double its rows")
+
+
 def _load(lake: Lake, transactions: DataFrame, run_date: date, *writes: Write) -> int:
+    _refuse_if_streamed(lake)
     transactions = transactions.select(*TRANSACTIONS.names)
     actions = (_report_timestamps, *writes)
     unreadable, *_ = side_by_side(

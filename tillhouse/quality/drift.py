@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedupe import compare_rows, distinct_rows, fingerprinted
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.schemas import STRING, schema
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shapes import Shape
+
+Columns = dict[str, tuple[str, bool]]
 
 _COLUMN_CHANGES = schema(column_name=STRING, status=STRING, old_type=STRING, new_type=STRING)
 
 
-def column_changes(spark: SparkSession, stored: StructType, staged: StructType) -> DataFrame:
-    """Every column of either side as added, removed, type_changed or unchanged."""
-    old, new = ({f.name: f.dataType.simpleString() for f in side} for side in (stored, staged))
+def columns_of(shapes: Sequence[Shape]) -> Columns:
+    """Each column of any file, with its type or types and whether every file has it."""
+    types = defaultdict(list)
+    for shape in shapes:
+        for field in shape.schema:
+            types[field.name].append(field.dataType.simpleString())
+    return {
+        name: (" | ".join(sorted(set(kinds))), len(kinds) == len(shapes))
+        for name, kinds in types.items()
+    }
+
+
+def column_changes(spark: SparkSession, stored: Columns, staged: Columns) -> DataFrame:
+    """Every column of either side as added, removed, type_changed or unchanged.
 
-    def status(name: str) -> str:
-        if name not in old:
-            return "added"
-        if name not in new:
-            return "removed"
-        return "unchanged" if old[name] == new[name] else "type_changed"
+    A column that all stored files have and only some staged ones counts as removed, and the
+    reverse as added.
+    """
+
+    def change(name: str) -> tuple:
+        (old_type, all_old), (new_type, all_new) = (
+            side.get(name, (None, False)) for side in (stored, staged)
+        )
+        was, now = (name in stored, all_old), (name in staged, all_new)
+        if was != now:
+            return name, "added" if now > was else "removed", old_type, new_type
+        return name, "unchanged" if old_type == new_type else "type_changed", old_type, new_type
 
-    changes = [(name, status(name), old.get(name), new.get(name)) for name in old | new]
-    return literal_rows(spark, changes, _COLUMN_CHANGES)
+    return literal_rows(spark, map(change, stored | staged), _COLUMN_CHANGES)
 
 
 def refetched_days(stored: DataFrame, staged: DataFrame) -> DataFrame:

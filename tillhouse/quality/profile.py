@@ -12,10 +12,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from tillhouse.functions.keys import named
 from tillhouse.functions.numbers import total
 from tillhouse.operators.dedupe import count_copies, fingerprinted
+from tillhouse.sources import schemas
 from tillhouse.sources.literals import literal_rows, literal_structs
 from tillhouse.sources.schemas import BIGINT, STRING, schema
 from tillhouse.sources.scratch import materialize
@@ -45,14 +47,15 @@ def profile_clickstream(hits: DataFrame) -> Profile:
     can't move a minimum or maximum, so the ranges come from the plain scan that counts the nulls.
     """
     ranges = {
-        (check, name): extreme(name)
+        (check, name): extreme(F.col(name).try_cast("long"))
         for check, extreme in (("min", F.min), ("max", F.max))
         for name in TIME_COLUMNS
     }
     types = [("type", name, kind, None) for name, kind in hits.dtypes]
-    copies = count_copies(fingerprinted(hits, *CATEGORY_COLUMNS))
+    whole = completed(hits, schemas.CLICKSTREAM)
+    copies = count_copies(fingerprinted(whole, *CATEGORY_COLUMNS))
     findings = _stacked(
-        _measure(hits, {("rows", None): F.count("*")} | _nulls(hits) | ranges),
+        _measure(whole, {("rows", None): F.count("*")} | _nulls(hits) | ranges),
         _measure(copies, _repeats()),
         _category_values(copies, CATEGORY_COLUMNS),
         literal_rows(hits.sparkSession, types, FINDINGS),
@@ -62,25 +65,26 @@ def profile_clickstream(hits: DataFrame) -> Profile:
 
 def profile_transactions(transactions: DataFrame) -> Profile:
     """Null and missing values; repeated order ids and negative amounts, both also listed."""
-    amount = "total_purchase_usd"
-    repeated_ids = materialize(_on_several_rows(transactions, "order_id"))
+    amount, whole = "total_purchase_usd", completed(transactions, schemas.TRANSACTIONS)
+    repeated_ids = materialize(_on_several_rows(whole, "order_id"))
     findings = _stacked(
-        _measure(transactions, _nulls(transactions) | _missing(transactions) | _negative(amount)),
+        _measure(whole, _nulls(transactions) | _missing(transactions) | _negative(amount)),
         _count_as(repeated_ids, "duplicate_keys", "order_id"),
     )
     listings = {
         "repeated_order_ids": repeated_ids,
-        "negative_amounts": transactions.filter(F.col(amount) < 0),
+        "negative_amounts": whole.filter(_is_negative(amount)),
     }
     return Profile(findings, transactions.distinct(), listings)
 
 
 def profile_users(users: DataFrame) -> Profile:
     """Missing values, repeats, accounts with several versions and emails shared by accounts."""
-    holders = users.filter(F.col("email").isNotNull()).select("email", "user_id").distinct()
+    whole = completed(users, schemas.USERS)
+    holders = whole.filter(F.col("email").isNotNull()).select("email", "user_id").distinct()
     findings = _stacked(
         _measure(users, _missing(users)),
-        _versions(users, "user_id"),
+        _versions(whole, "user_id"),
         _count_as(_on_several_rows(holders, "email"), "shared", "email"),
     )
     return Profile(findings, users.distinct())
@@ -88,9 +92,10 @@ def profile_users(users: DataFrame) -> Profile:
 
 def profile_products(products: DataFrame) -> Profile:
     """Missing values, repeats, products with several versions and negative prices."""
+    whole = completed(products, schemas.PRODUCTS)
     findings = _stacked(
-        _measure(products, _missing(products) | _negative("price")),
-        _versions(products, "product_id"),
+        _measure(whole, _missing(products) | _negative("price")),
+        _versions(whole, "product_id"),
     )
     return Profile(findings, products.distinct())
 
@@ -110,6 +115,12 @@ def profile_table(table_name: str, rows: DataFrame) -> Profile:
     return PROFILERS[table_name](rows)
 
 
+def completed(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The rows with nulls for the declared columns that they lack, so that every check can run."""
+    absent = [field for field in declared if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def _stacked(*findings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
@@ -126,22 +137,26 @@ def _measure(rows: DataFrame, measures: _Measures) -> DataFrame:
 
 
 def _nulls(rows: DataFrame) -> _Measures:
-    return {("nulls", name): F.count_if(F.isnull(name)) for name in rows.columns}
+    return {("nulls", name): F.count_if(F.isnull(named(name))) for name in rows.columns}
 
 
 def _missing(rows: DataFrame) -> _Measures:
     """Null or, in a floating-point column, NaN."""
     measures = {}
     for column in rows.schema:
-        missing = F.isnull(column.name)
+        missing = F.isnull(named(column.name))
         if isinstance(column.dataType, (DoubleType, FloatType)):
-            missing |= F.isnan(column.name)
+            missing |= F.isnan(named(column.name))
         measures["missing", column.name] = F.count_if(missing)
     return measures
 
 
+def _is_negative(name: str) -> Column:
+    return F.col(name).try_cast("double") < 0
+
+
 def _negative(name: str) -> _Measures:
-    return {("negative", name): F.count_if(F.col(name) < 0)}
+    return {("negative", name): F.count_if(_is_negative(name))}
 
 
 def _repeats(distinct: Column | int = 1) -> _Measures:
@@ -163,8 +178,9 @@ def _versions(rows: DataFrame, key: str) -> DataFrame:
 def _category_values(copies: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Counting through ``copies`` keeps that column, so Spark shares one shuffle with the repeats.
     holders = F.count_if(F.col("copies") > 0)
+    texts = [F.col(name).cast("string").alias(name) for name in columns]
     return (
-        copies.unpivot("copies", list(columns), "column_name", "text_value")
+        copies.unpivot("copies", texts, "column_name", "text_value")
         .groupBy("column_name", "text_value")
         .agg(holders.alias("amount"))
         .withColumn("check_name", F.lit("category"))

@@ -24,8 +24,8 @@ def _daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that the newest fetch of each feed adds, drops, retypes or keeps."""
     names = [name + side for name in FEEDS for side in ("", STAGED)]
-    found = side_by_side(spark, (extract_table(spark, folder, name).file_schema for name in names))
-    schema_of = dict(zip(names, found))
+    found = side_by_side(spark, (extract_table(spark, folder, name).shapes for name in names))
+    schema_of = dict(zip(names, map(drift.columns_of, found)))
     changes = {
         name: drift.column_changes(spark, schema_of[name], schema_of[name + STAGED])
         for name in FEEDS

@@ -29,9 +29,8 @@ def with_expected(counts: DataFrame, control_totals: DataFrame) -> DataFrame:
     return counts.join(control_totals, ["utc_date", "metric"], "left")
 
 
-def reconcile_ids(distinct_ids: DataFrame, control_totals: DataFrame) -> DataFrame:
-    """From distinct daily ``metric_ids`` to ``observed``, ``expected`` and their ``difference``."""
-    counts = distinct_ids.groupBy("utc_date", "metric").agg(F.count("id").alias("observed"))
+def with_difference(counts: DataFrame, control_totals: DataFrame) -> DataFrame:
+    """Add to the ``observed`` daily counts the ``expected`` ones and their ``difference``."""
     return with_expected(counts, control_totals).withColumn(
         "difference", F.col("expected") - F.col("observed")
     )
@@ -41,7 +40,9 @@ def reconcile(
     hits: DataFrame, control_totals: DataFrame, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """One row per day of the clickstream and metric, from one scan of the id columns."""
-    return reconcile_ids(metric_ids(hits, "utc_date", metrics=metrics).distinct(), control_totals)
+    ids = metric_ids(hits, "utc_date", metrics=metrics).distinct()
+    counts = ids.groupBy("utc_date", "metric").agg(F.count("id").alias("observed"))
+    return with_difference(counts, control_totals)
 
 
 def judge_days(hits: DataFrame, control_totals: DataFrame, allowed_shortfall: float) -> DataFrame:

@@ -9,7 +9,7 @@ gold    reports, models and the findings of the quality checks
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import month_start, utc_day
 from tillhouse.sources import schemas
 from tillhouse.sources.files import Location
+from tillhouse.sources.shapes import common_schema
 from tillhouse.sources.table import BY_DAY, Partitioning, Table
 
 LAYERS = ("stage", "bronze", "silver", "gold")
@@ -29,20 +30,23 @@ class Feed:
     """A table that the source delivers.
 
     A dimension feed has a ``version_key`` and is merged by it. A fact feed has none and is
-    replaced day by day.
+    replaced day by day; its ``row_id`` tells which stored rows a correction is meant for.
     """
 
     schema: StructType
     partitioning: Partitioning | None = None
     version_key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    row_id: tuple[str, ...] = ()
 
 
 _BY_VERSION_MONTH = Partitioning("updated_month", lambda: month_start(utc_day("updated_at")))
 
 FEEDS = {
-    "transaction_log": Feed(schemas.TRANSACTIONS, BY_DAY),
-    "clickstream": Feed(schemas.CLICKSTREAM, BY_DAY, optional=("referrer", "consent")),
+    "transaction_log": Feed(schemas.TRANSACTIONS, BY_DAY, row_id=("order_id",)),
+    "clickstream": Feed(
+        schemas.CLICKSTREAM, BY_DAY, optional=("referrer", "consent"), row_id=schemas.HIT
+    ),
     "users": Feed(schemas.USERS, _BY_VERSION_MONTH, schemas.USER_VERSION),
     "products": Feed(schemas.PRODUCTS, version_key=schemas.PRODUCT_VERSION),
 }
@@ -75,19 +79,39 @@ class Lake:
         """A lake whose layers are the four folders of one root."""
         return cls(spark, *(f"{root}/{layer}" for layer in LAYERS), file_format)
 
+    def feed(self, name: str) -> Feed:
+        """A feed with any further columns that were declared for this lake."""
+        feed = feed_named(name)
+        if not (declared := self.schema_note(f"{name}/declared").read_json()):
+            return feed
+        further = StructType.fromJson(declared)
+        optional = *feed.optional, *(set(further.names) - set(feed.schema.names))
+        return replace(feed, schema=common_schema([feed.schema, further]), optional=optional)
+
+    def declare_columns(self, name: str, columns: str) -> None:
+        """Have loads keep further columns, such as ``browser string``; old rows read them as null."""
+        schema = common_schema([self.feed(name).schema, StructType.fromDDL(columns)])
+        self.schema_note(f"{name}/declared").write_json(schema.jsonValue())
+
     def stage(self, name: str, fetch: str | None = None) -> Table:
         """A table's stage, or the folder of one fetch in it.
 
         It may be laid out in day partitions, or in any folders of files that have all columns.
         """
-        feed = feed_named(name)
+        feed = self.feed(name)
         return self._staged(f"{name}/{fetch}" if fetch else name, feed.schema, feed.optional)
 
+    def delivery(self, path: str) -> Table:
+        """A source's files, in day partitions or any other folders, of which only the day is known."""
+        by_day = Location(self.spark, path).holds(f"{BY_DAY.name}=*")
+        layout = {"partitioning": BY_DAY} if by_day else {"nested": True}
+        return self._table(path, schemas.schema(utc_date=schemas.DATE), read_only=True, **layout)
+
     def control_totals(self) -> Table:
         return self._staged(CONTROL_TOTALS, schemas.CONTROL_TOTALS)
 
     def bronze(self, name: str) -> Table:
-        feed = feed_named(name)
+        feed = self.feed(name)
         return self._table(
             f"{self.bronze_root}/{name}",
             feed.schema,
@@ -113,17 +137,27 @@ class Lake:
     def store_findings(
         self, report: str, table_name: str, run_date: date, findings: DataFrame
     ) -> DataFrame:
-        """Store one run's findings and read them back.
+        """Store one run's findings and read them back."""
+        return publish(self.findings_table(report, table_name, run_date, findings.schema), findings)
 
-        The folder ``quality/<report>`` reads as the history of all tables and runs.
-        """
-        name = f"quality/{report}/table_name={table_name}/run_date={run_date}"
-        return publish(self.gold(name, findings.schema), findings)
+    def findings_table(
+        self, report: str, table_name: str, run_date: date, schema: StructType
+    ) -> Table:
+        return self.gold(f"quality/{report}/table_name={table_name}/run_date={run_date}", schema)
+
+    def findings(self, report: str, schema: StructType) -> DataFrame:
+        """A report's findings for all tables and runs."""
+        runs = schemas.schema(table_name=schemas.STRING, run_date=schemas.DATE)
+        return self.gold(f"quality/{report}", StructType([*runs, *schema])).read()
 
     def progress_note(self, job: str) -> Location:
         """The file in which a resumable job notes how far it got."""
         return Location(self.spark, f"{self.bronze_root}/_progress/{job}.json")
 
+    def schema_note(self, name: str) -> Location:
+        """A file that records columns: those declared for a feed, or those that a load brought."""
+        return Location(self.spark, f"{self.bronze_root}/_schemas/{name}.json")
+
     def stream_checkpoint(self, job: str) -> str:
         """A stream's progress belongs with the tables that it writes, so it lies in the lake."""
         return f"{self.silver_root}/streams/{job}/checkpoint"
@@ -136,11 +170,8 @@ class Lake:
         return f"{self.gold_root}/models/{name}"
 
     def _staged(self, name: str, schema: StructType, optional: tuple[str, ...] = ()) -> Table:
-        path = self.delivered_at.get(name, f"{self.stage_root}/{name}")
-        by_day = Location(self.spark, path).holds(f"{BY_DAY.name}=*")
-        layout = {"partitioning": BY_DAY} if by_day else {"nested": True}
-        foreign = name in self.delivered_at
-        return self._table(path, schema, optional=optional, read_only=foreign, **layout)
+        files = self.delivery(self.delivered_at.get(name, f"{self.stage_root}/{name}"))
+        return replace(files, schema=schema, optional=optional, read_only=name in self.delivered_at)
 
     def _table(self, path: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, path, schema, file_format=self.file_format, **layout)

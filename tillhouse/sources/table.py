@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -13,12 +15,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.keys import named
+from tillhouse.operators.dedupe import surplus_rows
 from tillhouse.operators.joins import without_keys
 from tillhouse.session import sql_default
 from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.shapes import Shape, alike_files, common_schema
+
+log = logging.getLogger(__name__)
 
 _VISIBLE = "[!_.]*"
+_BUCKET = "bucket_of_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -28,7 +36,7 @@ class MissingColumnsError(ValueError):
 
 
 class WriterConflictError(RuntimeError):
-    """A table would be written both by batch jobs and by a stream's file sink."""
+    """A table would be written both by batch jobs and by a stream."""
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,12 @@ BY_DAY = Partitioning("utc_date")
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of folders, so that a change to a few keys rewrites only theirs."""
-    return Partitioning(f"bucket_of_{buckets}", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return Partitioning(f"{_BUCKET}{buckets}", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+
+def all_cores_writing(session: SparkSession) -> AbstractContextManager:
+    """A day with few rows still costs a file, so don't leave all small days to one task."""
+    return sql_default(session, _LEAST_TASK_SIZE, "1KB")
 
 
 @dataclass(frozen=True)
@@ -56,7 +69,8 @@ class Table:
 
     ``optional`` names the columns that files may lack, which then read as null. ``nested``
     reads files at any depth, as in a stage that gets one folder per fetch. Turn ``rebalance`` off
-    to write, without a shuffle, rows that come straight from a table with the same partitions.
+    to write, without a shuffle, rows that come straight from a table with the same partitions, or
+    give a function that deals the rows to the writing tasks.
     """
 
     spark: SparkSession
@@ -66,7 +80,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     nested: bool = False
-    rebalance: bool = True
+    rebalance: bool | Callable[[DataFrame], DataFrame] = True
     read_only: bool = False
     file_format: str = "parquet"
 
@@ -76,35 +90,61 @@ class Table:
     def is_stream_sink(self) -> bool:
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None, **options: str) -> DataFrame:
         """The declared columns of all rows, or of some partitions without listing the others."""
         paths = self._paths(partitions)
         if not paths:
             return literal_rows(self.spark, [], self.schema)
-        return self._load(self.spark.read.schema(self.schema), paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return self._load(reader, paths).select(*map(named, self.schema.names))
 
-    def file_schema(self) -> StructType:
-        """The columns that the files really have; of a partitioned table, its last partition's."""
-        paths = self._paths(self.partitions()[-1:] if self.partitioning else None)
-        if not paths:
-            return StructType()
-        stored = self._load(self.spark.read, paths)
-        is_derived = self.partitioning and self.partitioning.derive
-        return (stored.drop(self.partitioning.name) if is_derived else stored).schema
+    def shapes(self, partitions: Collection | None = None) -> list[Shape]:
+        """The columns that every single file really has, for all partitions or some."""
+        return self._shapes_of(self.read(partitions))
 
-    def read_checked(self, partitions: Collection | None = None) -> DataFrame:
-        """Like ``read``, for a job's input: a missing table or column is an error."""
+    def file_schema(self) -> StructType:
+        """Every column that any file has."""
+        return common_schema(shape.schema for shape in self.shapes())
+
+    def file_sizes(self, partitions: Collection | None = None) -> DataFrame:
+        """The partition and the ``length`` in bytes of every data file; none of them is opened."""
+        columns = StructType([self.schema[self.partitioning.name]]).add("length", "long")
+        if not (paths := self._paths(partitions)):
+            return literal_rows(self.spark, [], columns)
+        files = replace(self, file_format="binaryFile")._load(self.spark.read, paths)
+        return files.to(columns.toNullable())
+
+    def read_as_delivered(self, shapes: Sequence[Shape]) -> DataFrame:
+        """The files with all their columns, declared or not. Clashing types are read as text."""
+        if not shapes:
+            return self.read([])
+        common = common_schema((shape.schema for shape in shapes), or_text=True)
+
+        def typed(shape: Shape) -> DataFrame:
+            rows = self._load(self.spark.read.schema(shape.schema), shape.files)
+            names = shape.schema.names
+            return rows.select(*(named(name).cast(common[name].dataType) for name in names))
+
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(typed, shapes))
+
+    def read_checked(
+        self, partitions: Collection | None = None, warn_of_others: bool = False
+    ) -> DataFrame:
+        """Like ``read``, for a job's input: no table, or a file without a column, is an error."""
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
-        found = self.file_schema().names
-        missing = [name for name in self.schema.names if name not in (*found, *self.optional)]
-        if found and missing:
-            raise MissingColumnsError(f"{self.path} lacks the columns {', '.join(missing)}")
-        return self.read(partitions)
+        rows, declared = self.read(partitions), self.schema.names
+        for shape in self._shapes_of(rows):
+            found = shape.schema.names
+            if missing := [name for name in declared if name not in (*found, *self.optional)]:
+                raise MissingColumnsError(f"{shape.files[0]} lacks the columns {', '.join(missing)}")
+            if warn_of_others and (others := [name for name in found if name not in declared]):
+                log.warning("Dropping undeclared columns of %s: %s", self.path, ", ".join(others))
+        return rows
 
     def read_for_merge(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, after completing a merge that an earlier run left half published."""
-        self._publish_pending()
+        self.publish_pending()
         return self.read(partitions)
 
     def partitions(self) -> list[str]:
@@ -113,30 +153,53 @@ class Table:
         folders = Location(self.spark, self.path).names(f"{prefix}*")
         return [folder.removeprefix(prefix) for folder in folders]
 
+    def buckets(self) -> int | None:
+        """The number of hash buckets that the table was written with, if any."""
+        folders = Location(self.spark, self.path).names(f"{_BUCKET}*")
+        return int(folders[0].removeprefix(_BUCKET).partition("=")[0]) if folders else None
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong: one value per folder, however many rows."""
         values = rows.select(self.partitioning.value().cast("string")).distinct()
         return sorted(row[0] for row in values.collect())
 
-    def all_cores_writing(self, session: SparkSession) -> AbstractContextManager:
-        """A day with few rows still costs a file, so don't leave all small days to one task."""
-        return sql_default(session, _LEAST_TASK_SIZE, "1KB") if self.partitioning else nullcontext()
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self.publish_pending()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others' files untouched."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self.publish_pending()
+        self._put_in_place(rows)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **options: str) -> None:
         """Add files beside the stored ones."""
-        self._publish_pending()
+        self.publish_pending()
         # Under the default attempt id, the commit would also adopt the finished tasks that a
         # killed application left in the table's temporary folder, and so double their rows.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
-        self._write(rows, "append", **attempt)
+        self._write(rows, "append", **attempt, **options)
+
+    def append_once(self, rows: DataFrame, batch_id: int, ignoring: Sequence[str] = ()) -> None:
+        """Append a micro-batch, of which a replay adds only what the earlier tries did not.
+
+        The batch's files share a name. Their rows count as added even if they differ in the
+        columns of ``ignoring``, such as the time of the load.
+        """
+        note = Location(self.spark, f"{self.path}.merge/append.json")
+        last = note.read_json() or {}
+        if last.get("batch_id") != batch_id:
+            last = {"batch_id": batch_id, "name": f"part-{uuid4().hex}", "done": False}
+            note.write_json(last)
+        elif last["done"]:
+            return
+        else:
+            touched = self.partitions_of(rows) if self.partitioning else None
+            added = self.read(touched, pathGlobFilter=f"{last['name']}-*")
+            rows = surplus_rows(rows.select(*added.columns), added, ignoring)
+        self.append(rows, **{"mapreduce.output.basename": last["name"]})
+        note.write_json({**last, "done": True})
 
     def merge(
         self,
@@ -165,50 +228,80 @@ class Table:
             self.rewrite(content, may_empty, batch_id)
 
     def rewrite(
-        self, content: DataFrame, may_empty: Collection = (), batch_id: int | None = None
+        self,
+        content: DataFrame,
+        may_empty: Collection = (),
+        batch_id: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the table, or its partitions in ``content`` or ``may_empty``, by ``content``.
 
         ``content`` may be computed from the rows that it replaces. It is first written beside the
-        table and only then published, so a run that stops in between loses nothing: the next
-        one's ``read_for_merge`` publishes it again.
+        table, where ``verify`` may refuse it by raising, and only then published. So a run that
+        stops in between loses nothing: the next write or ``read_for_merge`` publishes it again.
         """
-        note = {"draft": uuid4().hex, "may_empty": list(map(str, may_empty)), "batch_id": batch_id}
-        draft = self._draft(note["draft"])
+        last_batch = self.publish_pending().get("batch_id")
+        content = self._as_stored(content)
+        # The note describes the draft in full, so that any job can publish all of its columns.
+        note = {
+            "draft": uuid4().hex,
+            "schema": content.schema.jsonValue(),
+            "folders": self.partitioning and self.partitioning.name,
+            "may_empty": list(map(str, may_empty)),
+            "batch_id": last_batch if batch_id is None else batch_id,
+        }
+        draft = replace(self._draft(note["draft"]), schema=content.schema)
         folder = OwnFolder(self.spark, draft.path)
         try:
-            draft.overwrite(content)
+            draft._write(content, "append")
+            if verify:
+                verify(draft.read())
         except Exception:
             folder.remove()
             raise
         self._merge_note().write_json({**note, "published": False})
-        self._publish_pending()
+        self.publish_pending()
         folder.remove()
 
+    def leftover_drafts(self) -> list[str]:
+        """The drafts of stopped runs. Once published, they may be deleted by hand."""
+        names = Location(self.spark, f"{self.path}.merge").names("[0-9a-f]" * 32)
+        return [self._draft(name).path for name in names]
+
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as a few large ones."""
         self.rewrite(self.read_for_merge())
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether the last merge was that of this micro-batch, which a replay must then skip."""
-        return self._publish_pending().get("batch_id") == batch_id
+        return self.publish_pending().get("batch_id") == batch_id
 
-    def _publish_pending(self) -> dict[str, Any]:
+    def publish_pending(self) -> dict[str, Any]:
+        """Complete a rewrite that an earlier run left half published, and give its note."""
         note = self._merge_note().read_json() or {"published": True}
         if note["published"]:
             return note
-        rows = self._draft(note["draft"]).read()
-        if self.partitioning:
-            self.replace_partitions(rows)
-        else:
-            self.overwrite(rows)
+        folders = note["folders"] and Partitioning(note["folders"])
+        table = replace(self, schema=StructType.fromJson(note["schema"]), partitioning=folders)
+        rows = table._draft(note["draft"]).read()
+        table._put_in_place(rows)
         if note["may_empty"]:
-            nothing = rows.drop(self.partitioning.name).limit(0)
-            for emptied in set(note["may_empty"]) - set(self.partitions_of(rows)):
-                nothing.write.save(self._folder(emptied), self.file_format, "overwrite")
+            nothing = rows.drop(folders.name).limit(0)
+            for emptied in set(note["may_empty"]) - set(table.partitions_of(rows)):
+                nothing.write.save(table._folder(emptied), self.file_format, "overwrite")
         self._merge_note().write_json({**note, "published": True})
         return note
 
+    def _put_in_place(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _shapes_of(self, rows: DataFrame) -> list[Shape]:
+        hidden = [self.partitioning.name] if self.partitioning and self.partitioning.derive else []
+        return [
+            Shape(self._load(self.spark.read, files[:1]).drop(*hidden).schema, files)
+            for files in alike_files(self.spark, rows.inputFiles(), self.file_format)
+        ]
+
     def _draft(self, name: str) -> Table:
         return replace(self, path=f"{self.path}.merge/{name}", partitioning=None, sort_by=())
 
@@ -236,16 +329,22 @@ class Table:
             raise PermissionError(f"{self.path} belongs to the source and is only read")
         if self.is_stream_sink():
             raise WriterConflictError(f"{self.path} is written by a stream, which hides other rows")
-        with self.all_cores_writing(rows.sparkSession):
+        with all_cores_writing(rows.sparkSession) if self.partitioning else nullcontext():
             self._writer(rows).save(self.path, self.file_format, mode, **options)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*map(named, self.schema.names)).to(self.schema.toNullable())
+        folders = self.partitioning
+        return rows.withColumn(folders.name, folders.value()) if folders else rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names).to(self.schema.toNullable())
+        rows = self._as_stored(rows)
         if not self.partitioning:
             return (rows.orderBy(*self.sort_by) if self.sort_by else rows).write
         name = self.partitioning.name
-        rows = rows.withColumn(name, self.partitioning.value())
-        if self.rebalance:
+        if callable(self.rebalance):
+            rows = self.rebalance(rows)
+        elif self.rebalance:
             # This gives a small partition one file and spreads an outsized one over tasks.
             rows = rows.hint("rebalance", name)
         return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)

@@ -1,6 +1,6 @@
 """Tables that are kept current while files arrive.
 
-No row is ever dropped as late, so no watermark could bound Spark's state store. What a stream
-has seen is therefore kept in a partitioned ledger table, and a micro-batch reads only the
-partitions that it touches. Every micro-batch can be replayed after a stop at any point.
+No row is ever dropped as late, so no watermark bounds what a stream must remember. That memory
+lies in Spark's RocksDB state store, on disk and by key, so a micro-batch costs what its own rows
+cost however long the history is. Every micro-batch can be replayed after a stop at any point.
 """

@@ -2,57 +2,89 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.plans.dimensions import current_users, upsert
-from tillhouse.plans.silver import to_silver, unreadable_timestamps
+from tillhouse.operators.dedupe import fingerprint, latest_per_key, new_rows
+from tillhouse.plans.dimensions import current_users
+from tillhouse.plans.silver import SILVER_STREAM, is_streamed, to_silver, unreadable_timestamps
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import short_lived
-from tillhouse.sources.table import WriterConflictError
-from tillhouse.streaming.live import LiveTable, maintained_by_batch, record_unseen
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.revised import RevisedTable
+from tillhouse.sources.schemas import BIGINT, schema
+from tillhouse.sources.table import Table, WriterConflictError
+from tillhouse.streaming.live import LiveTable, maintained_by_batch
+
+log = logging.getLogger(__name__)
+
+TIMESTAMP_COUNTS = schema(batch_id=BIGINT, source_rows=BIGINT, unreadable_timestamps=BIGINT)
 
 
 def clickstream_to_bronze(lake: Lake, hits: DataFrame) -> LiveTable:
     """Append hits to bronze, dropping an exact repeat however long after the first copy it comes.
 
-    A repeat has the same filing day as its first copy, so bronze is its own ledger.
+    The stream remembers a fingerprint of each row. It has none of what bronze held when it first
+    ran, so only hits filed under those days are compared with the stored rows.
     """
+    job = "clickstream_to_bronze"
     bronze = replace(lake.bronze("clickstream"), schema=hits.schema)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        record_unseen(bronze, batch)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        inherited = lake.progress_note(job)
+        if not inherited.exists():
+            inherited.write_json(bronze.partitions())
+        days = set(inherited.read_json())
+        if days := days and days.intersection(bronze.partitions_of(batch)):
+            batch = new_rows(batch, bronze.read_for_merge(days))
+        bronze.append_once(batch, batch_id)
 
-    return maintained_by_batch(lake, "clickstream_to_bronze", hits, bronze, apply)
+    unseen = hits.withColumn("_print", F.struct(*fingerprint(hits.schema))).dropDuplicates(["_print"])
+    return maintained_by_batch(lake, job, unseen.drop("_print"), bronze, apply)
 
 
 def transactions_to_silver(
     lake: Lake, transactions: DataFrame, run_date: date | None = None
 ) -> LiveTable:
-    """Append every transaction to silver exactly once, through Spark's own file sink.
+    """Append every transaction to silver exactly once, and count the unreadable timestamps.
 
-    ``last_modified`` is the day of each micro-batch unless a run date is given. Each batch's
-    progress reports its ``unreadable_timestamps``. The sink keeps its own list of the table's
-    files, so it needs an empty table and batch jobs can then only read it.
+    ``last_modified`` is the day of each micro-batch unless a run date is given. The stream takes
+    every file of its source, so it needs an empty table, which batch loads then leave alone.
     """
     silver = lake.silver_transactions()
-    if silver.exists() and not silver.is_stream_sink():
+    if silver.exists() and not is_streamed(lake):
         raise WriterConflictError(f"{silver.path} was written by batch jobs, so it isn't empty")
-    day = silver.partitioning.name
-    rows = to_silver(transactions.observe("timestamps", unreadable_timestamps()), run_date)
-    writer = rows.hint("rebalance", day).writeStream.format(silver.file_format).partitionBy(day)
-    checkpoint = lake.stream_checkpoint("transactions_to_silver")
-    return LiveTable(silver, writer.options(path=silver.path, checkpointLocation=checkpoint))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        silver.append_once(to_silver(batch, run_date), batch_id, ignoring=["last_modified"])
+        rows, unreadable = batch.agg(F.count("*"), unreadable_timestamps()).first()
+        counts = literal_rows(lake.spark, [(batch_id, rows, unreadable)], TIMESTAMP_COUNTS)
+        timestamp_counts(lake).append_once(counts, batch_id)
+        if unreadable:
+            log.warning("%d of %d timestamps in batch %d are unreadable", unreadable, rows, batch_id)
+
+    observed = transactions.observe("timestamps", unreadable_timestamps())
+    return maintained_by_batch(lake, SILVER_STREAM, observed, silver, apply)
 
 
-def users_to_current(lake: Lake, versions: DataFrame) -> LiveTable:
-    """Keep each user's latest version, in whatever order the versions arrive."""
-    table = current_users(lake)
+def timestamp_counts(lake: Lake) -> Table:
+    """One row for every micro-batch of ``transactions_to_silver``."""
+    return lake.gold("quality/stream_timestamps", TIMESTAMP_COUNTS)
+
+
+def users_to_current(
+    lake: Lake, versions: DataFrame, fold_after: int = RevisedTable.fold_after
+) -> LiveTable:
+    """Keep each user's latest version, in whatever order the versions arrive.
+
+    A batch only adds its own rows; the table lets the latest version win.
+    """
+    table = replace(current_users(lake), fold_after=fold_after)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with short_lived(lake.spark) as keep:
-            upsert(table, batch, "user_id", "updated_at", keep)
+        table.revise(latest_per_key(batch, ["user_id"], "updated_at"))
 
     return maintained_by_batch(lake, "users_to_current", versions, table, apply)

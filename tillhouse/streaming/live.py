@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.operators.dedupe import new_rows
+from tillhouse.session import sql_default
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Table
+from tillhouse.sources.revised import RevisedTable
+from tillhouse.sources.table import Table, all_cores_writing
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
@@ -35,7 +43,7 @@ def arrivals(inbox: Table, files_per_batch: int = 1000) -> DataFrame:
 class LiveTable:
     """A table and the stream that maintains it. Every way of running resumes where it left off."""
 
-    table: Table
+    table: Table | RevisedTable
     writer: DataStreamWriter
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
@@ -46,7 +54,7 @@ class LiveTable:
         """Process the files that have arrived, then stop."""
         query = self._started(self.writer.trigger(availableNow=True))
         query.awaitTermination()
-        return self._reported(query)
+        return query
 
     def run_one_batch(self) -> StreamingQuery:
         """Process the next micro-batch, if there is one, and stop while waiting for another."""
@@ -57,53 +65,49 @@ class LiveTable:
         finally:
             query.stop()
         query.awaitTermination()
-        return self._reported(query)
+        return query
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         # A stream keeps the settings that the session has when it starts.
-        with self.table.all_cores_writing(self.table.spark):
+        with ExitStack() as settings:
+            settings.enter_context(all_cores_writing(self.table.spark))
+            for key, value in _STATE_ON_DISK.items():
+                settings.enter_context(sql_default(self.table.spark, key, value))
             return writer.start()
 
-    def _reported(self, query: StreamingQuery) -> StreamingQuery:
-        for batch in query.recentProgress:
-            log.info("Batch %d written to %s", batch.batchId, self.table.path)
-            for defects in batch.observedMetrics.values():
-                if any(defects):
-                    log.warning("Batch %d had %s", batch.batchId, defects.asDict())
-        return query
-
 
 def maintained_by_batch(
     lake: Lake,
     job: str,
     stream: DataFrame,
-    table: Table,
+    table: Table | RevisedTable,
     apply: Callable[[DataFrame, int], None],
-    cache: bool = True,
 ) -> LiveTable:
-    """Call ``apply`` with each micro-batch. Turn ``cache`` off if it reads the batch only once."""
+    """Call ``apply`` with each micro-batch; of an aggregate, with the groups that it changed."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         try:
-            apply(batch.persist(), batch_id)
+            # The state moves on only if the batch is computed in full, even where it is skipped.
+            rows = batch.persist().count()
+            apply(batch, batch_id)
         finally:
             batch.unpersist()
+        log.info("Batch %d of %d rows applied to %s", batch_id, rows, table.path)
 
     writer = stream.writeStream.option("checkpointLocation", lake.stream_checkpoint(job))
-    return LiveTable(table, writer.foreachBatch(apply_cached if cache else apply))
+    return LiveTable(table, writer.outputMode("update").foreachBatch(apply_cached))
 
 
-def record_unseen(ledger: Table, rows: DataFrame) -> list[str]:
-    """Append the distinct rows that the ledger lacks, and give the partitions of all the rows.
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch_time``, which tells micro-batches apart and is the same in a replay."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
-    A replay finds its rows recorded and adds nothing, yet learns the same partitions.
-    """
-    touched = ledger.partitions_of(rows)
-    if touched:
-        ledger.append(new_rows(rows, ledger.read(touched)))
-    return touched
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first comes.
 
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Tag ledger rows, so that a replay can tell which of them were new in its batch."""
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    Unlike ``dropDuplicates``, an aggregate collapses the copies in each task before the shuffle.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = with_batch_time(stream).groupBy(*stream.columns).agg(is_new.alias("is_new"))
+    return seen.filter("is_new").drop("is_new")

@@ -8,25 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DateRange, on_days
-from tillhouse.functions.numbers import total
-from tillhouse.operators.joins import join_within_days, with_keys
+from tillhouse.functions.dates import DateRange, month_start, on_days
+from tillhouse.operators.joins import join_within_days
 from tillhouse.quality.audits import order_sightings
 from tillhouse.sales.report import PRODUCT_MONTH, REPORT_WINDOW, monthly_net_units
-from tillhouse.sales.units import customer_days
+from tillhouse.sales.units import is_purchase, is_return
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from tillhouse.sources.table import Partitioning
-from tillhouse.streaming.live import LiveTable, maintained_by_batch, with_batch_id
+from tillhouse.streaming.live import LiveTable, maintained_by_batch, with_batch_time
 
-CUSTOMER_DAYS = schema(
-    product_id=STRING,
-    email=STRING,
-    utc_date=DATE,
-    purchased_units=BIGINT,
-    returned_units=BIGINT,
-    batch_id=BIGINT,
-)
 NET_SALES = schema(
     product_id=STRING,
     transaction_year=INT,
@@ -37,52 +28,107 @@ NET_SALES = schema(
 CONFIRMATIONS = schema(order_id=STRING, confirmed_date=DATE, booked_date=DATE, booked=BOOLEAN)
 
 _CUSTOMER = ("email", "product_id")
+_DAY = ("utc_date", "is_return")
 _BY_WEEK = Partitioning("week_start", lambda: F.trunc("utc_date", "week"))
 
 
 def monthly_net_sales(
-    lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW, compact_every: int = 100
+    lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW
 ) -> LiveTable:
     """Every product's monthly net units, with old months revised by returns and late purchases.
 
-    The ledger has each customer's daily units. For the customers in a batch, the entries are
-    worked out without and with it, and the difference is added to gold. A month goes when its
-    number of ``entries`` falls to zero. The ledger's files are compacted after so many batches.
+    For the customers in a batch, the entries are worked out without and with it, and the
+    difference is added to gold. A month goes when its number of ``entries`` falls to zero.
     """
-    job = "monthly_net_sales"
-    ledger = lake.stream_ledger(job, CUSTOMER_DAYS)
+    job, figures = "monthly_net_sales", ("total_items_sold", "entries")
     table = lake.gold(job, NET_SALES)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(state: DataFrame, batch_id: int) -> None:
         if table.has_merged(batch_id):
             return
-        if batch_id and batch_id % compact_every == 0:
-            ledger.compact()
-        ledger.append(with_batch_id(customer_days(batch), batch_id))
-        table.rewrite(_revised_months(table.read(), ledger.read(), batch_id), batch_id=batch_id)
+        before, after = map(monthly_net_units, _before_and_after(state))
+        revised = (
+            table.read()
+            .unionByName(before.withColumns({name: -F.col(name) for name in figures}))
+            .unionByName(after)
+            .groupBy(*PRODUCT_MONTH)
+            .agg(*(F.sum(name).alias(name) for name in figures))
+        )
+        table.rewrite(revised.filter(F.col("entries") > 0), batch_id=batch_id)
 
-    orders = transactions.select("email", "transaction_type", "items", "utc_date")
-    return maintained_by_batch(lake, job, orders.filter(window.holds()), table, apply, cache=False)
+    return maintained_by_batch(lake, job, _customer_state(transactions, window), table, apply)
 
 
-def _revised_months(published: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The published months once the ledger's rows of one more batch are accounted for."""
-    figures, is_new = ("total_items_sold", "entries"), F.col("batch_id") == batch_id
-    # One shuffle by customer serves every step below. Only a replayed batch repeats a ledger row.
-    history = with_keys(ledger, ledger.filter(is_new), _CUSTOMER).repartition(*_CUSTOMER).distinct()
+def _customer_state(transactions: DataFrame, window: DateRange) -> DataFrame:
+    """What the report needs of each product and customer, in a size that the calendar bounds.
 
-    def months(counted: Column, sign: int) -> DataFrame:
-        days = history.groupBy(*_CUSTOMER, "utc_date").agg(
-            *(total(name, counted).alias(name) for name in ("purchased_units", "returned_units"))
+    That is the ``days`` of their purchases and returns, and the units bought in each of the
+    ``months``. The units of each day, in all and in one batch, tell what that batch has added.
+    """
+    units = (
+        transactions.filter(window.holds() & (is_purchase() | is_return()))
+        .withColumns({"is_return": is_return(), "month": month_start()})
+        .withColumn("product_id", F.explode("items"))
+        .filter(F.col("product_id").isNotNull())
+    )
+
+    def bought_in(month: date) -> Column:
+        bought = F.count_if(~F.col("is_return") & (F.col("month") == month))
+        return F.struct(F.lit(month).alias("month"), bought.alias("units"))
+
+    levels = [[*_CUSTOMER], [*_CUSTOMER, *_DAY], [*_CUSTOMER, *_DAY, "batch_time"]]
+    months = F.array(*map(bought_in, window.month_starts()))
+    return (
+        with_batch_time(units)
+        .groupingSets(levels, *levels[-1])
+        .agg(
+            F.count("*").alias("units"),
+            F.collect_set(F.struct(*_DAY)).alias("days"),
+            F.filter(months, lambda month: month["units"] > 0).alias("months"),
         )
-        return monthly_net_units(days).withColumns({name: F.col(name) * sign for name in figures})
+    )
+
+
+def _before_and_after(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that give the same entries as the changed customers' ``customer_days`` did and do."""
+    is_summary = F.col("utc_date").isNull()
+    taken_back = F.struct(month_start().alias("month"), (-F.col("added")).alias("units"))
+    customers = (
+        state.repartition(*_CUSTOMER)
+        .groupBy(*_CUSTOMER, *_DAY)
+        .agg(
+            F.min("units").alias("added"),
+            (F.min("units") == F.max("units")).alias("is_new"),
+            *(F.first(name).alias(name) for name in ("days", "months")),
+        )
+        .groupBy(*_CUSTOMER)
+        .agg(
+            *(F.max(F.when(is_summary, F.col(name))).alias(name) for name in ("days", "months")),
+            F.collect_list(F.when(~is_summary & F.col("is_new"), F.struct(*_DAY))).alias("new_days"),
+            F.collect_list(F.when(~F.col("is_return"), taken_back)).alias("taken_back"),
+        )
+    )
+    earlier = {"days": F.array_except("days", "new_days"), "months": F.concat("months", "taken_back")}
+    return _as_customer_days(customers.withColumns(earlier)), _as_customer_days(customers)
+
+
+def _as_customer_days(customers: DataFrame) -> DataFrame:
+    """Where returns are matched, only the days of purchases matter; else only their months."""
+
+    def counts(day: Column, purchased: Column, returned: Column) -> Column:
+        kinds = "struct<utc_date: date, purchased_units: long, returned_units: long>"
+        return F.struct(day, purchased, returned).cast(kinds)
 
+    days, matches = F.col("days"), F.col("matches")
+    marked = F.when(matches, days).otherwise(F.filter(days, lambda day: day["is_return"]))
+    marks = F.transform(marked, lambda d: counts(d["utc_date"], ~d["is_return"], d["is_return"]))
+    bought = F.transform("months", lambda month: counts(month["month"], month["units"], F.lit(0)))
+    has_returned = F.array_contains("days.is_return", True)
     return (
-        published.unionByName(months(~is_new, -1))
-        .unionByName(months(F.lit(True), 1))
-        .groupBy(*PRODUCT_MONTH)
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .filter(F.col("entries") > 0)
+        customers.withColumn("matches", F.col("email").isNotNull() & has_returned)
+        .select(*_CUSTOMER, F.inline(F.when(matches, marks).otherwise(F.concat(marks, bought))))
+        .groupBy(*_CUSTOMER, "utc_date")
+        .agg(*(F.sum(name).alias(name) for name in ("purchased_units", "returned_units")))
     )
 
 
@@ -102,7 +148,8 @@ def order_confirmations(
 
     def seen_on(days: set[date], booked: bool) -> DataFrame:
         weeks = {day - timedelta(days=day.weekday()) for day in days}
-        return ledger.read(weeks).filter(on_days(days) & (F.col("booked") == booked)).drop("booked")
+        seen = ledger.read(weeks).filter(on_days(days) & (F.col("booked") == booked))
+        return seen.drop("booked").distinct()
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # A sighting that is recorded twice, as by a replay, changes no match.

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, HOUR, floor_div
-from tillhouse.operators.dedupe import fingerprinted, new_rows
+from tillhouse.operators.dedupe import fingerprinted
 from tillhouse.operators.joins import with_keys
 from tillhouse.operators.sessions import number_sessions, session_slot
-from tillhouse.quality.reconcile import METRICS, metric_ids, reconcile_ids
+from tillhouse.quality.reconcile import METRICS, metric_ids, with_difference
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, STRING, VISITOR, schema
 from tillhouse.sources.scratch import short_lived
-from tillhouse.sources.table import BY_DAY, Partitioning
-from tillhouse.streaming.live import LiveTable, maintained_by_batch, record_unseen, with_batch_id
+from tillhouse.sources.table import Partitioning
+from tillhouse.streaming.live import LiveTable, first_sightings, maintained_by_batch
 from tillhouse.web.hits import TIME, is_confirmation, timed_hits
 from tillhouse.web.visits import SESSION_TIMEOUT
 
@@ -37,77 +39,72 @@ SESSIONS = schema(
 )
 
 
-def _by_epoch_day(seconds: str) -> Partitioning:
-    """A folder per day. Times from a broken clock share the folders at the calendar's two ends."""
-
-    def day() -> Column:
-        return F.least(F.greatest(floor_div(seconds, DAY), F.lit(0)), F.lit(_DAYS_UNTIL_2100))
-
-    return Partitioning("epoch_day", day)
+def _epoch_day(seconds: Column | str) -> Column:
+    """Times from a broken clock share the days at the calendar's two ends."""
+    return F.least(F.greatest(floor_div(seconds, DAY), F.lit(0)), F.lit(_DAYS_UNTIL_2100))
 
 
 def daily_reconciliation(lake: Lake, hits: DataFrame) -> LiveTable:
     """Each day's exact distinct hits and visitors against the lake's control totals."""
     job = "daily_reconciliation"
-    ids = metric_ids(hits, "utc_date")
-    ledger = lake.stream_ledger(job, ids.schema, partitioning=BY_DAY)
     table = lake.gold(job, RECONCILIATION)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        days = record_unseen(ledger, batch)
-        with short_lived(lake.spark) as keep:
-            recounted = keep(reconcile_ids(ledger.read(days), lake.control_totals().read()))
-            table.merge(recounted, ["utc_date"])
+    def apply(unseen: DataFrame, batch_id: int) -> None:
+        if not table.has_merged(batch_id):
+            keys = "utc_date", "metric"
+            counts = _added(table.read(), unseen, keys, {"observed": F.lit(True)})
+            table.rewrite(with_difference(counts, lake.control_totals().read()), batch_id=batch_id)
 
+    ids = first_sightings(metric_ids(hits, "utc_date"))
     return maintained_by_batch(lake, job, ids, table, apply)
 
 
 def hourly_page_traffic(lake: Lake, hits: DataFrame) -> LiveTable:
     """Exact distinct hits and visitors per page and hour; a late hit counts in its own hour."""
-    job = "hourly_page_traffic"
-    hourly = hits.withColumn(_HOUR, F.try_multiply(floor_div(TIME, HOUR), F.lit(HOUR)))
-    ids = metric_ids(hourly.filter(F.col(_HOUR).isNotNull()), _HOUR, "pagename")
-    layout = {"partitioning": _by_epoch_day(_HOUR), "sort_by": (_HOUR, "pagename")}
-    ledger = lake.stream_ledger(job, ids.schema, **layout)
-    table = lake.gold(job, PAGE_TRAFFIC, **layout)
-    counts = [
-        F.count(F.when(F.col("metric") == metric, F.col("id"))).alias(f"unique_{metric}")
-        for metric in METRICS
-    ]
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        days = record_unseen(ledger, batch)
-        table.replace_partitions(ledger.read(days).groupBy(_HOUR, "pagename").agg(*counts))
+    job, keys = "hourly_page_traffic", (_HOUR, "pagename")
+    by_day = Partitioning("epoch_day", lambda: _epoch_day(_HOUR))
+    table = lake.gold(job, PAGE_TRAFFIC, partitioning=by_day, sort_by=keys)
+    counted = {f"unique_{metric}": F.col("metric") == metric for metric in METRICS}
+
+    def apply(unseen: DataFrame, batch_id: int) -> None:
+        if not table.has_merged(batch_id):
+            stored = table.read(table.partitions_of(unseen))
+            table.rewrite(_added(stored, unseen, keys, counted), batch_id=batch_id)
 
+    hourly = hits.withColumn(_HOUR, F.try_multiply(floor_div(TIME, HOUR), F.lit(HOUR)))
+    ids = first_sightings(metric_ids(hourly.filter(F.col(_HOUR).isNotNull()), *keys))
     return maintained_by_batch(lake, job, ids, table, apply)
 
 
+def _added(
+    stored: DataFrame, unseen: DataFrame, keys: Sequence[str], counted: Mapping[str, Column]
+) -> DataFrame:
+    """The stored counts, each raised by the unseen whole ids that meet its condition."""
+    is_whole = F.col("id").isNotNull()
+    ones = ((is_whole & condition).cast("long") for condition in counted.values())
+    both = stored.select(*keys, *counted).union(unseen.select(*keys, *ones))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counted))
+
+
 def visitor_sessions(lake: Lake, hits: DataFrame, timeout: int = SESSION_TIMEOUT) -> LiveTable:
     """Every visitor's sessions, which late hits extend and join.
 
     Only a batch's unseen hits are merged with the stored sessions; old hits are never sorted
-    again. Sessions are stored by the day they end on, so those that ended before the batch's
-    earliest hit could reach them aren't read.
+    again. Sessions are stored by their first and last day, so a batch reads just those that come
+    within the timeout of one of its own days.
     """
     job = "visitor_sessions"
     marked = timed_hits(hits, VISITOR).withColumn(
         "purchased", F.coalesce(is_confirmation(), F.lit(False))
     )
-    prints = fingerprinted(marked, *VISITOR, TIME, "purchased")
-    ledger = lake.stream_ledger(
-        job, with_batch_id(prints, 0).schema, partitioning=_by_epoch_day(TIME)
-    )
-    table = lake.silver("sessions", SESSIONS, partitioning=_by_epoch_day(_END), sort_by=VISITOR)
+    prints = first_sightings(fingerprinted(marked, *VISITOR, TIME, "purchased"))
+    by_days = Partitioning("days", lambda: F.concat_ws("_to_", *map(_epoch_day, (_START, _END))))
+    table = lake.silver("sessions", SESSIONS, partitioning=by_days, sort_by=VISITOR)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = ledger.partitions_of(batch)
-        if table.has_merged(batch_id) or not days:
+    def apply(unseen: DataFrame, batch_id: int) -> None:
+        if table.has_merged(batch_id):
             return
-        ledger.append(with_batch_id(new_rows(batch, ledger.read(days).drop("batch_id")), batch_id))
-        unseen = ledger.read(days).filter(F.col("batch_id") == batch_id)
-
-        first_day = (min(map(int, days)) * DAY - timeout) // DAY
-        in_reach = table.read([day for day in table.partitions() if int(day) >= first_day])
+        in_reach = table.read(_folders_in_reach(table.partitions(), unseen, timeout))
         with short_lived(lake.spark) as keep:
             spans = keep(_spans_of_changed_sessions(in_reach, unseen, timeout))
             merged = spans.groupBy(*VISITOR, "session_number").agg(
@@ -121,6 +118,17 @@ def visitor_sessions(lake: Lake, hits: DataFrame, timeout: int = SESSION_TIMEOUT
     return maintained_by_batch(lake, job, prints, table, apply)
 
 
+def _folders_in_reach(folders: Sequence[str], hits: DataFrame, timeout: int) -> list[str]:
+    ends = (_epoch_day(F.coalesce(F.try_add(TIME, F.lit(by)), TIME)) for by in (-timeout, timeout))
+    reaches = hits.select(F.array(*ends)).distinct().collect()
+
+    def in_reach(folder: str) -> bool:
+        first, last = map(int, folder.split("_to_"))
+        return any(first <= latest and earliest <= last for ((earliest, latest),) in reaches)
+
+    return list(filter(in_reach, folders))
+
+
 def _spans_of_changed_sessions(stored: DataFrame, hits: DataFrame, timeout: int) -> DataFrame:
     """The new hits as spans and the stored sessions that they touch, numbered by merged session."""
     fresh = hits.groupBy(*VISITOR, session_slot(TIME, timeout)).agg(
