@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillhouse import commands
 from tillhouse.functions.dates import utc_today
 from tillhouse.plans.checks import QualityError
+from tillhouse.plans.compaction import TARGET_BYTES
 from tillhouse.plans.silver import MODES
 from tillhouse.registry import ready_made_queries
 from tillhouse.sales.report import REPORT_PRODUCT, REPORT_WINDOW
@@ -66,7 +67,7 @@ def _parser() -> ArgumentParser:
         metavar=("TABLE", "PATH"),
         help="first fetch this table into the stage",
     )
-    daily.add_argument("--lookback-days", type=int, default=0, help="stored days to load again")
+    daily.add_argument("--lookback-days", type=int, default=0, help="stored days to correct")
 
     checked = command("check", commands.check_table, *_DATED_JOB, _gated)
     checked.add_argument("table", choices=FEEDS)
@@ -80,18 +81,32 @@ def _parser() -> ArgumentParser:
     ranged.add_argument("--start", required=True, **_A_DAY)
     ranged.add_argument("--end", help="yesterday by default", **_A_DAY)
 
+    declared = command("declare", commands.declare_columns, _in_lake)
+    declared.add_argument("table", choices=FEEDS)
+    declared.add_argument("columns")
+    evolving = command("evolve", commands.load_evolving, _in_lake, _with_result)
+    evolving.add_argument("table", help="the name of the table in bronze")
+    evolving.add_argument("source", help="the delivered files")
+    evolving.add_argument("--number", type=int, required=True, help="of this load, from 1")
+    compacted = command("compact", commands.compact_table, _in_lake, _with_result)
+    compacted.add_argument("table", choices=["clickstream", "transaction_log"])
+    compacted.add_argument("--target-mib", type=int, default=TARGET_BYTES >> 20)
+    command("erase", commands.erase_accounts, *_DATED_JOB)
+
     split = command("quarantine", commands.quarantine_transactions, *_DATED_JOB)
     split.add_argument("--rules", type=Path, help="a JSON file of names and SQL conditions")
     typed = command("silver", commands.write_silver, _in_lake, _dated)
     typed.add_argument("--mode", default="overwrite", choices=MODES)
     command("repair", commands.repair_silver, *_DATED_JOB)
-    command("dimensions", commands.rebuild_dimensions, _in_lake)
+    rebuilt = command("dimensions", commands.rebuild_dimensions, _in_lake)
+    rebuilt.add_argument("--buckets", type=int, help="folders that the users are dealt to")
     command("traffic", commands.rebuild_traffic, _in_lake)
 
     reported = command("report", commands.report_product, *_REPORT, _for_product)
     reported.add_argument("--csv", action="store_true", help="also write it as one CSV file")
     command("report-all", commands.report_all_products, *_REPORT)
     command("restate", commands.restate_months, *_REPORT)
+    command("facts", commands.publish_facts, *_DATED_JOB)
 
     streamed = command("stream", commands.run_stream, _in_lake, _with_result)
     streamed.add_argument("name", choices=commands.STREAMS)

@@ -12,7 +12,10 @@ from tillhouse.functions.dates import DateRange
 from tillhouse.models import jobs
 from tillhouse.plans import bronze, checks, dimensions, gold, silver, traffic
 from tillhouse.plans.backfill import backfill
+from tillhouse.plans.compaction import compact_days
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.erasure import erase_closed_accounts
+from tillhouse.plans.evolution import EvolvingBronze
 from tillhouse.quality.rules import TRANSACTION_RULES
 from tillhouse.registry import ready_made_queries
 from tillhouse.session import build_session
@@ -90,6 +93,27 @@ def backfill_range(options: Namespace) -> DataFrame:
     return backfill(lake, options.table, source, options.start, options.end)
 
 
+def declare_columns(options: Namespace) -> None:
+    """Have a table's loads keep further columns, given like 'browser string, width int'."""
+    _lake(options).declare_columns(options.table, options.columns)
+
+
+def load_evolving(options: Namespace) -> DataFrame:
+    """Load a delivery with all its columns into a bronze table that grows with its source."""
+    lake = _lake(options)
+    return EvolvingBronze(lake, options.table).load(lake.delivery(options.source), options.number)
+
+
+def compact_table(options: Namespace) -> DataFrame:
+    """Merge the small files of a bronze fact table's days."""
+    return compact_days(_lake(options).bronze(options.table), options.target_mib << 20)
+
+
+def erase_accounts(options: Namespace) -> DataFrame:
+    """Erase the closed accounts and their emails from bronze and silver."""
+    return erase_closed_accounts(_lake(options), options.run_date)
+
+
 def quarantine_transactions(options: Namespace) -> DataFrame:
     """Split bronze transactions into valid rows and a quarantine."""
     rules = json.loads(options.rules.read_text()) if options.rules else TRANSACTION_RULES
@@ -112,9 +136,9 @@ def repair_silver(options: Namespace) -> DataFrame:
 def rebuild_dimensions(options: Namespace) -> None:
     """Rebuild the current users and products, and their histories, from bronze."""
     lake = _lake(options)
-    dimensions.rebuild_current_users(lake, _bronze(lake, "users"))
+    dimensions.rebuild_current_users(lake, _bronze(lake, "users"), options.buckets)
     dimensions.rebuild_current_products(lake, _bronze(lake, "products"))
-    dimensions.rebuild_user_history(lake)
+    dimensions.rebuild_user_history(lake, options.buckets)
     dimensions.rebuild_price_history(lake)
 
 
@@ -137,7 +161,7 @@ def report_product(options: Namespace) -> DataFrame:
 def report_all_products(options: Namespace) -> DataFrame:
     """Publish every product's month-over-month sales from silver."""
     lake = _lake(options)
-    tables = lake.silver_transactions().read_checked(), lake.bronze("products").read()
+    tables = lake.silver_transactions().read_checked(), _bronze(lake, "products")
     return gold.publish_all_products_report(lake, *tables, _window(options))
 
 
@@ -148,6 +172,13 @@ def restate_months(options: Namespace) -> DataFrame:
     return gold.restate_monthly_units(lake, transactions, _window(options))
 
 
+def publish_facts(options: Namespace) -> DataFrame:
+    """Publish the fact table of order lines from bronze."""
+    lake = _lake(options)
+    tables = (_bronze(lake, name) for name in (_ORDERS, "users", "products"))
+    return gold.publish_sales_facts(lake, *tables, options.run_date)
+
+
 def run_stream(options: Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in the stage."""
     lake = _lake(options)

@@ -1,25 +1,29 @@
-"""Publishing the sales reports."""
+"""Publishing the sales reports and the fact table."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DateRange
-from tillhouse.sales import report
+from tillhouse.functions.dates import DateRange, month_start
+from tillhouse.sales import facts, report
 from tillhouse.sales.report import MONTH, PRODUCT_MONTH, REPORT_WINDOW
 from tillhouse.sources.csv_file import read_csv_file, write_csv_file
 from tillhouse.sources.lake import Lake, publish
 from tillhouse.sources.schemas import SALES_REPORT
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, short_lived
 from tillhouse.sources.table import Partitioning, Table
 
+log = logging.getLogger(__name__)
+
 
 def publish_product_report(
     lake: Lake, product_name: str, window: DateRange = REPORT_WINDOW
 ) -> DataFrame:
     """Publish a product's report from silver transactions and bronze prices, and read it back."""
-    tables = lake.silver_transactions().read_checked(), lake.bronze("products").read()
+    tables = lake.silver_transactions().read_checked(), lake.bronze("products").read_checked()
     months = report.product_report(*tables, product_name, window)
     _product_report_table(lake, product_name).overwrite(months)
     return published_product_report(lake, product_name)
@@ -52,6 +56,22 @@ def export_product_report(lake: Lake, product_name: str, months: DataFrame) -> D
     return read_csv_file(lake.spark, path, months.schema)
 
 
+def publish_sales_facts(
+    lake: Lake, transactions: DataFrame, users: DataFrame, products: DataFrame, run_date: date
+) -> DataFrame:
+    """Publish the order lines, a folder for each month, and read them back.
+
+    The numbers of orders without a product, an account or a usable amount are stored as findings.
+    """
+    with short_lived(lake.spark) as keep:
+        orders = keep(facts.orders_with_accounts(transactions, users))
+        gaps = lake.store_findings("order_gaps", "sales_facts", run_date, facts.order_gaps(orders))
+        log.info("Sales facts: %s", gaps.first().asDict())
+        lines = facts.order_lines(orders, products)
+        by_month = Partitioning("month", month_start)
+        return publish(lake.gold("sales_facts", lines.schema, partitioning=by_month), lines)
+
+
 def publish_monthly_units(
     lake: Lake, transactions: DataFrame, window: DateRange = REPORT_WINDOW
 ) -> DataFrame:

@@ -7,18 +7,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedupe import count_copies, fingerprinted
 from tillhouse.operators.unions import union_labelled
 from tillhouse.plans import bronze, checks, dimensions, gold, traffic
 from tillhouse.plans.backfill import backfill
+from tillhouse.plans.compaction import compact_days
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.erasure import erase_closed_accounts
+from tillhouse.plans.evolution import EvolvingBronze
 from tillhouse.plans.fetch import fetch_phase
 from tillhouse.plans.silver import repair_silver, write_silver
+from tillhouse.quality.drift import columns_of
 from tillhouse.quality.rules import TRANSACTION_RULES
 from tillhouse.quality.volume import daily_row_counts
 from tillhouse.sales.report import REPORT_PRODUCT, product_report
@@ -42,6 +48,7 @@ log = logging.getLogger(__name__)
 _TRANSACTIONS = ("transaction_log", "transaction_log_stage")
 _CLICKSTREAM = ("clickstream", "clickstream_stage")
 _BACKFILL_RANGE = (date(2020, 3, 1), date(2023, 2, 28))
+_APPENDS = 3
 
 
 class RunStopped(RuntimeError):
@@ -112,6 +119,42 @@ def clickstream_gated_promotion(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.promote_complete_days(lake, RUN_DATE)
 
 
+def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Load two clickstream deliveries of different shapes whole, and count each day's columns."""
+    evolving = EvolvingBronze(scratch_lake(spark), "clickstream")
+    for number, name in enumerate(_CLICKSTREAM, start=1):
+        evolving.load(extract_table(spark, folder, name), number)
+    return evolving.coverage()
+
+
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a bronze clickstream that three appends filled, and count each day's files and rows."""
+    hits = read_extract(spark, folder, "clickstream")
+    table = replace(scratch_lake(spark).bronze("clickstream"), schema=hits.schema)
+    for part in range(_APPENDS):
+        table.append(hits.filter(F.pmod(F.xxhash64(*hits.columns), F.lit(_APPENDS)) == part))
+    files = compact_days(table)
+    rows = count_copies(fingerprinted(table.read(), "utc_date")).groupBy("utc_date")
+    counts = rows.agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return files.join(counts, "utc_date")
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the closed accounts from bronze and silver, and count each table's rows by email."""
+    lake = scratch_lake(spark, folder, "users", "transaction_log", "clickstream")
+    write_silver(lake, read_extract(spark, folder, "transaction_log"), "overwrite", RUN_DATE)
+    erase_closed_accounts(lake, RUN_DATE)
+    tables = {
+        "bronze_users": lake.bronze("users"),
+        "bronze_transactions": lake.bronze("transaction_log"),
+        "bronze_clickstream": lake.bronze("clickstream"),
+        "silver_transactions": lake.silver_transactions(),
+    }
+    emails = {name: table.read().select("email") for name, table in tables.items()}
+    by_email = union_labelled("table_name", emails).groupBy("table_name", "email")
+    return by_email.agg(F.count("*").alias("row_count"))
+
+
 def latest_transaction_date(spark: SparkSession, folder: str) -> DataFrame:
     """The last stored day of the transactions, from which the next load starts; null if none."""
     return read_extract(spark, folder, "transaction_log").agg(F.max("utc_date").alias("last_date"))
@@ -207,6 +250,12 @@ def mom_sales_report_all_products(spark: SparkSession, folder: str) -> DataFrame
     return gold.publish_all_products_report(scratch_lake(spark), *tables)
 
 
+def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The published order lines, with account, category, list price and share of the amount."""
+    tables = read_extracts(spark, folder, "transaction_log", "users", "products")
+    return gold.publish_sales_facts(scratch_lake(spark), *tables, RUN_DATE)
+
+
 def sales_report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """One product's report as it reads back from its CSV file."""
     tables = read_extracts(spark, folder, "transaction_log", "products")
@@ -225,8 +274,10 @@ def gold_report_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def clickstream_stage_qa(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per check on the staged clickstream."""
-    tables = (extract_table(spark, folder, name) for name in (*_CLICKSTREAM, "control_totals"))
-    return checks.check_fetch(scratch_lake(spark), "clickstream", RUN_DATE, *tables)
+    names = *_CLICKSTREAM, "control_totals"
+    stored, *tables = (extract_table(spark, folder, name) for name in names)
+    known = columns_of(stored.shapes())
+    return checks.check_fetch(scratch_lake(spark), "clickstream", RUN_DATE, known, *tables)
 
 
 def clickstream_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,6 +328,9 @@ def approx_visitor_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _watermark(spark: SparkSession, folder: str) -> date | None:
+    stored = extract_table(spark, folder, "transaction_log")
+    if stored.partitioning:
+        return bronze.latest_day(stored)
     return latest_transaction_date(spark, folder).first().last_date
 
 

@@ -1,5 +1,7 @@
 """What the batch jobs leave behind, stated plainly in DuckDB SQL over views of the extracts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tillhouse.quality.sql import (
     category_values,
     column_changes,
@@ -7,20 +9,26 @@ from tillhouse.quality.sql import (
     daily_reconciliation,
     union_all,
 )
-from tillhouse.sales.sql import latest_products, monthly_net_units, sales_reports, silver_form
+from tillhouse.sales.sql import (
+    USABLE_AMOUNT,
+    latest_products,
+    monthly_net_units,
+    sales_reports,
+    silver_form,
+)
 from tillhouse.web.sql import HITS, VISIT, VISITOR
 
 _WATERMARK = "(SELECT max(utc_date) FROM transaction_log)"
 _VERSION_KEYS = {"users": "user_id, updated_at", "products": "product_id, utc_date"}
 
 
-def _taken(table: str, first_day: str = _WATERMARK) -> str:
-    recent = "true" if table in _VERSION_KEYS else f"coalesce(utc_date >= {first_day}, true)"
+def _taken(table: str) -> str:
+    recent = "true" if table in _VERSION_KEYS else f"coalesce(utc_date >= {_WATERMARK}, true)"
     return f"(SELECT DISTINCT * FROM {table}_stage WHERE {recent})"
 
 
-def _loaded(table: str, first_day: str = _WATERMARK) -> str:
-    key, taken = _VERSION_KEYS.get(table, "utc_date"), _taken(table, first_day)
+def _loaded(table: str) -> str:
+    key, taken = _VERSION_KEYS.get(table, "utc_date"), _taken(table)
     return f"(SELECT * FROM {table} ANTI JOIN {taken} USING ({key}) UNION ALL BY NAME FROM {taken})"
 
 
@@ -59,7 +67,7 @@ def _fetched(table: str) -> str:
     first_day = f"(SELECT {two_days_back} FROM {table})" if table in _VERSION_KEYS else _WATERMARK
     return f"""
 SELECT '{table}' AS table_name, utc_date, count(*) AS row_count FROM {table}_stage
-WHERE coalesce(utc_date >= {first_day}, true) AND utc_date < '2023-04-16' GROUP BY utc_date
+WHERE coalesce(utc_date >= {_WATERMARK}, true) AND utc_date < '2023-04-16' GROUP BY utc_date
 """
 
 
@@ -143,7 +151,84 @@ INCREMENTAL_SLICE = f"FROM {_taken('transaction_log')}"
 
 TRANSACTIONS_INCREMENTAL_LOAD = f"FROM {_loaded('transaction_log')}"
 
-TRANSACTIONS_LOOKBACK_LOAD = f"FROM {_loaded('transaction_log', _WATERMARK + ' - 7')}"
+_IN_LOOKBACK = f"utc_date BETWEEN {_WATERMARK} - 7 AND {_WATERMARK} - 1"
+
+TRANSACTIONS_LOOKBACK_LOAD = f"""
+WITH offered AS (SELECT DISTINCT * FROM transaction_log_stage WHERE {_IN_LOOKBACK})
+FROM {_loaded("transaction_log")}
+WHERE NOT coalesce({_IN_LOOKBACK} AND order_id IN (SELECT order_id FROM offered), false)
+UNION ALL FROM offered WHERE order_id IS NOT NULL
+UNION ALL (FROM offered WHERE order_id IS NULL EXCEPT FROM transaction_log)
+"""
+
+BRONZE_SCHEMA_EVOLUTION = f"""
+WITH bronze AS (
+    FROM clickstream ANTI JOIN clickstream_stage USING (utc_date)
+    UNION ALL BY NAME FROM clickstream_stage
+),
+cells AS (
+    SELECT *, if(utc_date IN (SELECT utc_date FROM clickstream_stage), 2, 1) AS load_number
+    FROM (SELECT utc_date, COLUMNS(* EXCLUDE (utc_date))::VARCHAR FROM bronze)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (utc_date))))
+)
+SELECT utc_date, column_name,
+    if('bigint' IN (old_type, new_type), 'bigint', coalesce(new_type, old_type)) AS data_type,
+    load_number, if(load_number = 1, old_type, new_type) IS NOT NULL AS delivered,
+    count(*) AS row_count, count(cell) AS filled_rows, count(DISTINCT cell) AS distinct_values
+FROM cells JOIN ({column_changes("clickstream")}) USING (column_name) GROUP BY ALL
+"""
+
+_PLAIN_EMAIL = f"translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+CUSTOMER_ERASURE = f"""
+WITH accounts AS (
+    SELECT *, first_value(account_status) OVER (PARTITION BY user_id ORDER BY updated_at DESC)
+        IS NOT DISTINCT FROM 'closed' AS closed
+    FROM users
+),
+erased AS (
+    SELECT {_PLAIN_EMAIL} AS plain, 'erased-' || min(user_id) AS pseudonym
+    FROM accounts WHERE plain <> '' GROUP BY ALL HAVING bool_and(closed)
+),
+activity AS (
+    SELECT unnest(['bronze_transactions', 'silver_transactions']) AS table_name, email
+    FROM transaction_log
+    UNION ALL SELECT 'bronze_clickstream', email FROM clickstream
+)
+SELECT table_name, email, count(*) AS row_count FROM (
+    SELECT table_name, coalesce(pseudonym, email) AS email
+    FROM activity LEFT JOIN erased ON plain = {_PLAIN_EMAIL}
+    UNION ALL SELECT 'bronze_users', email FROM accounts WHERE NOT closed
+) GROUP BY ALL
+"""
+
+SALES_FACT_BUILD = f"""
+WITH orders AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS number, (
+        SELECT user_id FROM users u WHERE u.email = o.email AND u.updated_at::DATE <= o.utc_date
+        ORDER BY updated_at DESC, user_id DESC LIMIT 1
+    ) AS user_id
+    FROM (SELECT DISTINCT * FROM transaction_log WHERE transaction_type IN ('purchase', 'return')) o
+),
+lines AS (
+    SELECT number, order_id, transaction_type, utc_date, user_id, product_id,
+        {USABLE_AMOUNT} AS amount, count(*) AS units
+    FROM orders, unnest(items) AS item(product_id) WHERE product_id IS NOT NULL GROUP BY ALL
+),
+listings AS (
+    SELECT DISTINCT product_id, utc_date, category,
+        if(isfinite(price) AND price >= 0, price, NULL) AS list_price
+    FROM products
+),
+weighted AS (
+    SELECT *, units * if(min(coalesce(list_price, 0)) OVER (PARTITION BY number) > 0, list_price, 1)
+        AS weight
+    FROM lines ASOF LEFT JOIN listings USING (product_id, utc_date)
+)
+SELECT order_id, transaction_type, utc_date, user_id, product_id, category, units, list_price,
+    amount * weight / sum(weight) OVER (PARTITION BY number) AS amount_usd
+FROM weighted
+"""
 
 SILVER_TRANSACTIONS_BUILD = f"""
 SELECT *, '2023-04-16' AS last_modified FROM {silver_form("transaction_log")}
