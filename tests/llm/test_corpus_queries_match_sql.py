@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, final_plan
 from tillhouse.llm import queries, sql
+from tillhouse.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -18,3 +19,9 @@ def test_on_the_sample_corpus(spark, shop, name):
     result = getattr(queries, name)(spark, shop)
     assert assert_matches_sql(result, shop, getattr(sql, name.upper())) > 0
     assert not re.search("CartesianProduct|NestedLoopJoin", final_plan(result))
+
+
+def test_the_command_line_writes_a_result(spark, small_shop, tmp_path):
+    main(["page_url_verdicts", small_shop, str(tmp_path / "verdicts")])
+    written = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert assert_matches_sql(written, small_shop, sql.PAGE_URL_VERDICTS) > 0

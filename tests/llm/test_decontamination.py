@@ -36,7 +36,8 @@ def test_the_exact_check_finds_the_closest_passage():
         item, text = (random.choices(range(3), k=random.randint(4, size)) for size in (8, 14))
         found = list(occurrences(np.array(item), np.array(text), 2))
         assert min([3, *(edits for *_, edits in found)]) == min(3, least_edits(item, text))
-        assert all(least_edits(item, text[start:end], False) == edits for start, end, edits in found)
+        for start, end, edits in found:
+            assert least_edits(item, text[start:end], anywhere=False) == edits
 
 
 def test_the_embedding_turns_one_early_insertion_into_a_small_hamming_distance():
@@ -54,7 +55,8 @@ def test_copies_with_every_allowed_edit_are_recalled_and_no_others_reported(spar
         item = number % len(items)
         edits = matching.edits(len(items[item])) * (1 if number < 400 else 2)
         copy = edited(random, items[item], edits)
-        planted.append((item, prose(random, random.choice([0, 9])) + copy + prose(random, number % 3)))
+        before, after = prose(random, random.choice([0, 9])), prose(random, number % 3)
+        planted.append((item, before + copy + after))
     expected = {
         (number, item, edits)
         for number, (item, words) in enumerate(planted)

@@ -21,7 +21,8 @@ SYLLABLES = {"aa": "ta ko mi ra ne", "bb": "sch un ger ich ne", "cc": "ou lé ra
 
 def speech(language: str, words: int, seed: int = 0) -> str:
     random, syllables = Random(seed), SYLLABLES[language].split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,12 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import assert_rows
 from tillhouse.llm import near_duplicates
-from tillhouse.llm.near_duplicates import Forest, Search, drop_near_duplicates, near_duplicate_groups
+from tillhouse.llm.near_duplicates import (
+    Forest,
+    Search,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tillhouse.llm.shingles import Similarity
 
 
@@ -29,7 +34,7 @@ def all_pairs(texts: list[str | None], width: int) -> list[tuple]:
 
 
 def corpus() -> list[str | None]:
-    """A hot group with a blurred edge, a drifting chain, a shared passage, and pairs at the limit."""
+    """A hot group with a blurred edge, a drifting chain, a shared passage, pairs at the limit."""
     random = Random(4)
     hot, passage, chain = prose(random, 80), prose(random, 50), [prose(random, 80)]
     for _ in range(12):
@@ -65,6 +70,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_a_higher_recall_takes_more_trees_at_any_threshold():
     for threshold in (0.2, 0.8, 1.0):
-        assert 1 < Forest(threshold, Search(0.9)).trees < Forest(threshold, Search(0.999)).trees < 99
+        few, many = (Forest(threshold, Search(recall)).trees for recall in (0.9, 0.999))
+        assert 1 < few < many < 99
     with pytest.raises(ValueError):
         Similarity(threshold=0)

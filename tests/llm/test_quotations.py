@@ -21,7 +21,8 @@ def messages(spark, rows):
 
 
 def test_levels_are_counted_outside_code_and_attributions_are_dropped():
-    text = "Ann wrote:\n\n> Bo a écrit :\n> > deep\n >>> deeper\nAs she wrote:\n```\n>>> 1\n```\na > b"
+    quotes = "Ann wrote:\n\n> Bo a écrit :\n> > deep\n >>> deeper\n"
+    text = quotes + "As she wrote:\n```\n>>> 1\n```\na > b"
     assert [(level, line.strip()) for level, line in quote_levels(text)] == [
         (2, "deep"),
         (3, "deeper"),

@@ -50,13 +50,16 @@ def test_a_group_stays_whole_across_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows = spark.range(100, numPartitions=2).select(F.floor(F.sqrt("id")).alias("key"))
     sizes = map_groups(
-        rows, ["key"], lambda groups, keys: (keys.take(groups[:-1]), np.diff(groups)), "k long, n long"
+        rows, ["key"], lambda at, keys: (keys.take(at[:-1]), np.diff(at)), "key long, size long"
     )
     assert_rows(sizes, [(key, 2 * key + 1) for key in range(10)])
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
-    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a']))[1])"
+    script = (
+        "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a']))[1])"
+    )
     kernel = cloudpickle.dumps(Similarity().sets)
-    printed = subprocess.check_output([sys.executable, "-I", "-c", script], input=kernel, cwd=tmp_path)
+    isolated = [sys.executable, "-I", "-B", "-c", script]
+    printed = subprocess.check_output(isolated, input=kernel, cwd=tmp_path)
     assert printed.strip() == b"[0 1]"

@@ -102,7 +102,8 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     Rows that share an id, null included, share a verdict.
     """
     found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("least_edits")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min("edits").alias("least_edits"),
     )
     same = F.col("doc_id").eqNullSafe(F.col("leaking_id"))
     return (
@@ -190,7 +191,8 @@ class _Index:
             for start, end, edits in occurrences(wanted, region, allowed):
                 passage = words.data[words.starts[first + start] : words.ends[first + end - 1]]
                 place = first + start - words.offsets[doc]
-                leaks.append((doc_ids[doc].as_py(), self._ids[item], place, end - start, edits, passage))
+                ids = doc_ids[doc].as_py(), self._ids[item]
+                leaks.append((*ids, place, end - start, edits, passage))
         return tuple(zip(*leaks)) or ((),) * 6
 
     @staticmethod
@@ -214,7 +216,8 @@ class _Index:
         for tables in self._tables:
             size = tables.hasher.size
             needed = size - 1 - 2 * tables.edits
-            starts = np.flatnonzero(known[size - 1 :][: len(hashes)] - known[: len(hashes)] >= needed)
+            within = known[size - 1 :][: len(hashes)] - known[: len(hashes)]
+            starts = np.flatnonzero(within >= needed)
             text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
             ends = np.minimum(starts + size, text_ends)
             close = known[ends - 1] - known[starts] >= needed
@@ -240,5 +243,6 @@ class _Index:
 
         order = np.lexsort((start, item, doc))
         doc, item, first, last = doc[order], item[order], first[order], last[order]
-        for begin, end in pairwise(arrays.run_offsets(doc, item, np.cumsum(first > np.roll(last, 1)))):
+        gaps = np.cumsum(first > np.roll(last, 1))
+        for begin, end in pairwise(arrays.run_offsets(doc, item, gaps)):
             yield int(doc[begin]), int(item[begin]), int(first[begin]), int(last[end - 1])

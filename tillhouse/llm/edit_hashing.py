@@ -45,7 +45,7 @@ class EditHasher:
 
     @classmethod
     def calibrated(cls, size: int, edits: int, recall: float) -> EditHasher:
-        """Add walks until ``recall`` of some random windows meet their copy with ``edits`` edits."""
+        """Add walks until ``recall`` of some random windows meet a copy with ``edits`` edits."""
         words = _edited_pairs(size, edits)
         missed, walks = np.arange(_CALIBRATION_PAIRS), 0
         while len(missed) > (1 - recall) * _CALIBRATION_PAIRS:

@@ -18,6 +18,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def summed(integers: Column) -> Column:
+    return F.aggregate(integers, F.lit(0), lambda total, more: total + more)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -73,7 +73,8 @@ class Forest:
         """The nodes below, by tokens that each node selects for itself."""
         paths = F.array(*(F.xxhash64("node", F.lit(branch)) for branch in range(self.fanout)))
         places = [
-            F.pmod(F.hash("path", F.lit(turn)), F.lit(self.sketch_size)) for turn in range(self.step)
+            F.pmod(F.hash("path", F.lit(turn)), F.lit(self.sketch_size))
+            for turn in range(self.step)
         ]
         sketched = members.select("node", "doc_id", "group").join(sets, "doc_id")
         return self._descend(sketched.withColumn("path", F.explode(paths)), places, "group")
@@ -97,7 +98,7 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     forest = Forest(similarity.threshold, search)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def sketch(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         return doc_ids, *similarity.sketch(texts, forest.sketch_size)
@@ -138,7 +139,7 @@ def _links(
     search: Search,
     keep: Keep,
 ) -> DataFrame:
-    """Enough confirmed links between different sets to connect all that the trees bring together."""
+    """Enough confirmed links between different sets to connect all that meet in the trees."""
     roots = forest.roots(sets)
     nodes = roots.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
     members = keep(lookup(roots, nodes.filter(F.col("size") > 1), "node", "inner"))

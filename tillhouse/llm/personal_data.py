@@ -70,14 +70,18 @@ _LABELLED_SECRET = (
     rf"""(?<=[=:"'] {{0,3}})(?<={_SECRET_LABEL})(?:(?<=["'])|(?=\S{{0,255}}\d))"""
     r"""[\p{L}\p{N}][^\s"']{4,4094}[\p{L}\p{N}]"""
 )
-_FORMATS = "|".join([_LABELLED_SECRET, *(kind.pattern for kind in KINDS if kind.pattern)])
+_QUOTED_KEY = """(?<=["'])[0-9A-Fa-f]{32,128}(?=["'])"""
+_FORMATS = "|".join(
+    [_LABELLED_SECRET, _QUOTED_KEY, *(kind.pattern for kind in KINDS if kind.pattern)]
+)
 _FORMATTED = f"{_START}(?:{_FORMATS}){_END}"
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _GIVEN = f"(?:{'|'.join(_ALL_GIVEN_NAMES)})"
 _NAME = r"(?:O['’])?\p{Lu}\p{Ll}{1,40}(?:-?\p{Lu}\p{Ll}{1,40}){0,2}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?={_GIVEN} ))"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
+    rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?={_GIVEN} ))"
     rf"({_NAME}(?:(?: {_GIVEN})?(?: \p{{Lu}}\.)? {_NAME})?){_END}"
 )
 
@@ -104,7 +108,8 @@ def person_names(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """A pattern for every mention in one text, where each of its ``names`` counts alone too."""
-    with_names = F.concat(F.lit(f"{_START}(?:{_FORMATS}|"), F.array_join(names, "|"), F.lit(f"){_END}"))
+    opening, closing = F.lit(f"{_START}(?:{_FORMATS}|"), F.lit(f"){_END}")
+    with_names = F.concat(opening, F.array_join(names, "|"), closing)
     return F.when(F.size(names) > 0, with_names).otherwise(_FORMATTED)
 
 
@@ -124,6 +129,6 @@ def parts_of(mention: Column, kind: Column) -> Column:
     def parts(of: Kind) -> Column:
         pattern = rf"(?s)^({of.head}|)(.*?)({of.tail}|)\z"
         groups = enumerate(("head", "body", "tail"), start=1)
-        return F.struct(*(F.regexp_extract(mention, pattern, at).alias(name) for at, name in groups))
+        return F.struct(*(F.regexp_extract(mention, pattern, n).alias(name) for n, name in groups))
 
     return F.coalesce(*(F.when(kind == known.name, parts(known)) for known in KINDS))

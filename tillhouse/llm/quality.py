@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import let
+from tillhouse.llm.expressions import let, summed
 from tillhouse.llm.words import WORD
 
 REPEAT_WINDOW = 8
@@ -115,7 +115,9 @@ def _repeated_words(words: Column) -> Column:
         return F.concat_ws(" ", *(words[start + place] for place in range(REPEAT_WINDOW)))
 
     def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+        numbered = F.transform(
+            windows, lambda text, at: F.struct(text.alias("text"), at.alias("at"))
+        )
         count = let(let(F.sort_array(numbered), _starts_of_repeats), _words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count)
 
@@ -135,4 +137,4 @@ def _words_covered(starts: Column) -> Column:
     def newly_covered(start: Column, rank: Column) -> Column:
         return F.least(start - F.get(starts, rank - 1), F.lit(REPEAT_WINDOW))
 
-    return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda all_, more: all_ + more)
+    return summed(F.transform(starts, newly_covered))

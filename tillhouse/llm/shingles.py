@@ -18,7 +18,7 @@ _MATRIX_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or more.
+    """Texts are linked if the Jaccard similarity of their shingles is at least ``threshold``.
 
     A shingle is ``shingle_words`` consecutive words, with A to Z in lower case, held as a 64-bit
     hash. A shorter text is one shingle, and a text without words has none.
@@ -45,7 +45,7 @@ class Similarity:
         return shingles[distinct], np.searchsorted(distinct, offsets)
 
     def sketch(self, texts: pa.Array, size: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """Each text's number of shingles, a 128-bit digest of its set, and ``size`` minwise tokens."""
+        """Each text's number of shingles, a 128-bit digest of them, and ``size`` minwise tokens."""
         shingles, offsets = self.sets(texts)
         digests = arrays.sums(np.stack([shingles, arrays.mix(shingles)]), offsets)
 

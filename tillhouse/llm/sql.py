@@ -58,7 +58,8 @@ WITH rules(verdict, host, path) AS (VALUES
     ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
 addresses AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER}, {_LOWER}) AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER}, {_LOWER})
+               AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
 SELECT page_id, a.host, a.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
@@ -77,7 +78,7 @@ shingles AS (
               [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS shingle
           FROM split)),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 links AS (
     SELECT one, other
     FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
@@ -104,7 +105,8 @@ removed AS (
     FROM (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)),
          unnest(range(place, place + 50)) AS span(covered))
 SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id
 """

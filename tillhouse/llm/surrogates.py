@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import personal_data
-from tillhouse.llm.expressions import let
+from tillhouse.llm.expressions import let, summed
 from tillhouse.llm.personal_data import GENDERED_ENDING, GIVEN_NAME, GIVEN_NAMES, SECRET, SURNAME
 from tillhouse.sources.scratch import Keep, materialize, short_lived
 
@@ -93,12 +93,13 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
 def _mentions(found: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all("row.text", personal_data.mention_pattern(F.col("names")), 0)
+    plain = F.regexp_replace(F.lower("body"), r"[^\pL\pN]", "")
     return (
         found.select("number", F.posexplode(matches).alias("place", "mention"))
         .withColumn("kind", personal_data.kind_of(F.col("mention")))
         .withColumn("parts", personal_data.parts_of(F.col("mention"), F.col("kind")))
         .select("number", "place", "kind", "parts.*")
-        .withColumn("value", _unless_address(F.regexp_replace(F.lower("body"), r"[^\pL\pN]", ""), "body"))
+        .withColumn("value", _unless_address(plain, "body"))
     )
 
 
@@ -109,7 +110,8 @@ def _surrogates(entities: DataFrame, secret: str, keep: Keep) -> DataFrame:
     given out, and of several entities with the same proposal only the least succeeds.
     """
     is_given = F.col("kind") == GIVEN_NAME
-    rounds = [entities.filter(is_given).withColumn("surrogate", _given_names(secret)[F.col("value")])]
+    other_name = _given_names(secret)[F.col("value")]
+    rounds = [entities.filter(is_given).withColumn("surrogate", other_name)]
     waiting = entities.filter(~is_given)
     taken = waiting.select("kind", F.col("value").alias("surrogate"))
     left = waiting.count()
@@ -165,7 +167,8 @@ def _proposal(extra: int) -> Column:
         if extra:
             return draw(place, F.lit(256 * extra)).cast("string")
         bounds, digits = F.lit([1, 10, 100, 256]), F.length(old)
-        return (bounds[digits - 1] + draw(place, bounds[digits] - bounds[digits - 1])).cast("string")
+        least = bounds[digits - 1]
+        return (least + draw(place, bounds[digits] - least)).cast("string")
 
     # A value without letters or digits still needs some class to grow by.
     padded = F.rpad(value, F.length(value) + extra, F.concat(value, F.lit("x")))
@@ -185,7 +188,7 @@ def _with_check_digit(drawn: Column) -> Column:
         return F.when(product > 9, product - 9).otherwise(product)
 
     digits = F.concat(F.left("value", F.lit(1)), F.substr(drawn, F.lit(3)))
-    total = F.aggregate(F.transform(_characters(F.reverse(digits)), weighted), F.lit(0), lambda a, b: a + b)
+    total = summed(F.transform(_characters(F.reverse(digits)), weighted))
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -200,7 +203,8 @@ def _in_format(surrogate: Column, body: Column) -> Column:
 
     def write(so_far: Column, old: Column) -> Column:
         written, rest = so_far["written"], so_far["rest"]
-        over = state(F.concat(written, cased(F.left(rest, F.lit(1)), old)), F.substr(rest, F.lit(2)))
+        new = cased(F.left(rest, F.lit(1)), old)
+        over = state(F.concat(written, new), F.substr(rest, F.lit(2)))
         return F.when(old.rlike(r"[\pL\pN]"), over).otherwise(state(F.concat(written, old), rest))
 
     def finish(so_far: Column) -> Column:

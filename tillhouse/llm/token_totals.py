@@ -105,7 +105,7 @@ class TokenTotals:
         commits = self._commits()
         if after is None and not commits:
             return literal_rows(self.spark, [], TOTALS)
-        return self._version(commits[next(reversed(commits)) if after is None else after])
+        return self._version(commits[next(reversed(commits)) if after is None else str(after)])
 
     def rolled_up(self, *by: str) -> DataFrame:
         """The latest totals by tokenizer, and by source or language if named."""
