@@ -7,16 +7,19 @@ costs more than part of one stage. All but the last stage return the columns tha
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated, find_leaks
 from tillhouse.llm.language import fit_language_model, keep_known_languages
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import pack_documents, training_sequences
 from tillhouse.llm.surrogates import replace_personal_data, session_secret
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.tokens import vocabulary_path
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize, short_lived
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences as Parquet")
+    options = parser.parse_args()
+    training_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
