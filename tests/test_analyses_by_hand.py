@@ -40,7 +40,12 @@ def test_a_cohort_shows_its_silent_months_too(run):
     january, march = day("2023-01-01"), day("2023-03-01")
     assert_rows(
         run("customer_cohort_retention", transaction_log=orders),
-        [(january, 0, 2, 2, 1.0), (january, 1, 2, 0, 0.0), (january, 2, 2, 1, 0.5), (march, 0, 1, 1, 1.0)],
+        [
+            (january, 0, 2, 2, 1.0),
+            (january, 1, 2, 0, 0.0),
+            (january, 2, 2, 1, 0.5),
+            (march, 0, 1, 1, 1.0),
+        ],
     )
 
 
@@ -100,7 +105,8 @@ def test_a_campaign_earns_orders_for_exactly_a_week(run):
 
     hits = [at(0, campaign="mail"), at(100, campaign="search")]
     hits += [at(604_900 + n, event_name="purchase", order_id=f"W{n}") for n in (0, 1)]
-    found = run("campaign_last_touch_sales", clickstream=hits, transaction_log=[order("W0", "2023-01-01")])
+    orders = [order("W0", "2023-01-01")]
+    found = run("campaign_last_touch_sales", clickstream=hits, transaction_log=orders)
     assert_rows(found, [("search", 1, 1, 10.0), (None, 1, 0, 0.0)])
 
 
@@ -153,7 +159,13 @@ def test_each_sales_entry_leads_to_its_orders(run):
     found = run("customer_sales_entries", transaction_log=orders)
     assert_rows(
         found.select("order_id", F.day("transaction_date"), "item_count"),
-        [("kept1", 1, 2), ("kept2", 1, 1), ("matched", 2, 0), ("unmatched1", 4, -1), ("unmatched2", 4, 0)],
+        [
+            ("kept1", 1, 2),
+            ("kept2", 1, 1),
+            ("matched", 2, 0),
+            ("unmatched1", 4, -1),
+            ("unmatched2", 4, 0),
+        ],
     )
 
 

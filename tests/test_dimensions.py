@@ -54,7 +54,8 @@ def test_changing_some_users_rewrites_no_stored_file_until_the_table_is_compacte
     dimensions.merge_user_history(lake, moved)
     assert data_files(lake.silver_root) == files
 
-    for table, north in ((dimensions.current_users(lake), 1850), (dimensions.user_history(lake), 2000)):
+    current, history = dimensions.current_users(lake), dimensions.user_history(lake)
+    for table, north in ((current, 1850), (history, 2000)):
         table.compact()
         assert_rows(table.base.read().groupBy("region").count(), [("North", north), ("South", 150)])
     assert len(data_files(lake.silver_root)) == 6

@@ -55,7 +55,8 @@ def test_a_fetch_with_added_dropped_and_retyped_columns_gets_six_right_verdicts(
             "serial": F.monotonically_increasing_id(),
         }
     )
-    deliver(lake.stage("clickstream").path, hits(spark, 1, 1).drop("campaign"), changed.drop("campaign"))
+    files = (rows.drop("campaign") for rows in (hits(spark, 1, 1), changed))
+    deliver(lake.stage("clickstream").path, *files)
 
     # Each row has 11 declared nulls and no width. Two lack the serial, and two the dropped id half.
     assert_rows(
@@ -69,7 +70,8 @@ def test_a_fetch_with_added_dropped_and_retyped_columns_gets_six_right_verdicts(
             ("unchecked_days", 1),
         ],
     )
-    columns = spark.read.parquet(f"{lake.gold_root}/quality/columns").filter("status <> 'unchanged'")
+    columns = spark.read.parquet(f"{lake.gold_root}/quality/columns")
+    columns = columns.filter("status <> 'unchanged'")
     assert dict(columns.select("column_name", "status").collect()) == {
         **dict.fromkeys(["campaign", "os", "visid_low"], "removed"),
         **dict.fromkeys(["screen.width", "serial"], "added"),
@@ -129,15 +131,17 @@ def test_an_evolving_table_keeps_every_column_and_refuses_a_lossy_load(spark, la
     evolving = EvolvingBronze(lake, "readings")
 
     def delivery(name, *files):
-        deliver(tmp_path / name, *(frame(spark, f"utc_date date, {ddl}", rows) for ddl, rows in files))
+        tables = (frame(spark, f"utc_date date, {columns}", rows) for columns, rows in files)
+        deliver(tmp_path / name, *tables)
         return lake.delivery(str(tmp_path / name))
 
     old = [(first, 1, "a"), (first, 1, "a"), (second, 2, "b")]
     evolving.load(delivery("1", ("n int, old string", old)), 1)
-    wider = delivery("2", ("n long", [(second, 2**40)]), ("n int, `x.y` double", [(second, 3, 0.5)]))
-    changes = [("utc_date", "unchanged"), ("n", "type_changed"), ("old", "removed"), ("x.y", "added")]
+    new = ("n long", [(second, 2**40)]), ("n int, `x.y` double", [(second, 3, 0.5)])
+    wider = delivery("2", *new)
+    changes = {"utc_date": "unchanged", "n": "type_changed", "old": "removed", "x.y": "added"}
     for _ in range(2):
-        assert_rows(evolving.load(wider, 2).select("column_name", "status"), changes)
+        assert_rows(evolving.load(wider, 2).select("column_name", "status"), changes.items())
 
     files = data_files(lake.bronze_root)
     with pytest.raises(LossyTypeError, match="Column n"):

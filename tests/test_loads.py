@@ -107,7 +107,7 @@ def test_a_run_fetches_the_finished_days_from_the_lookback_on(spark, tiny_lake):
 def test_a_lookback_takes_corrections_and_keeps_the_orders_that_the_fetch_omits(spark, lake):
     unnamed = order(None, "2023-03-13")
     stored = [order("omitted", "2023-03-13"), order("moved", "2023-03-12"), unnamed]
-    fetched = [order(name, "2023-03-13", total_purchase_usd=7.0) for name in ("moved", "late", None)]
+    fetched = [order(n, "2023-03-13", total_purchase_usd=7.0) for n in ("moved", "late", None)]
     table = lake.bronze("transaction_log")
     table.overwrite(frame(spark, table.schema, [*stored, order("last", "2023-03-14")]))
     lake.stage("transaction_log").overwrite(frame(spark, table.schema, [*fetched * 2, unnamed]))

@@ -148,7 +148,9 @@ def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     assert_rows(live.table.read(), [(1, 1, 86_000, 89_600, 3, False)])
 
 
-@pytest.mark.parametrize("name", ["bronze", "net_sales", "reconciliation", "page_traffic", "sessions"])
+@pytest.mark.parametrize(
+    "name", ["bronze", "net_sales", "reconciliation", "page_traffic", "sessions"]
+)
 def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, lake, monkeypatch, name):
     job, (feed,), _ = STREAMS[name]
     stage, read, rows_read = lake.stage(feed), Table.read, []

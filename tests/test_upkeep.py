@@ -1,4 +1,4 @@
-"""Erasure and compaction: what they rewrite, what they leave, and reruns. The emails are made up."""
+"""Erasure and compaction: what they rewrite and leave, also on a rerun. The emails are made up."""
 
 from __future__ import annotations
 
@@ -71,7 +71,8 @@ def test_a_stopped_erasure_is_finished_by_a_rerun_and_leaves_no_trace(spark, lak
 
     files = data_files(root)
     assert len(untouched) == 2 and untouched <= files
-    assert not any("gone@" in str(pq.ParquetFile(root / f).read().to_pylist()).lower() for f in files)
+    for name in files:
+        assert "gone@" not in str(pq.ParquetFile(root / name).read().to_pylist()).lower()
     emails = zip(["erased-1", "erased-1", None, "shared@mail.example"])
     assert_rows(lake.silver_transactions().read().select("email"), emails)
     assert spark.read.parquet(lake.bronze("clickstream").path).first().undeclared == 7
@@ -109,7 +110,7 @@ def test_compaction_meets_its_target_through_a_stop_and_then_rests(scattered, mo
 
 def test_a_faulty_copy_replaces_nothing(scattered, monkeypatch):
     files, write = data_files(scattered.path), Table._write
-    monkeypatch.setattr(Table, "_write", lambda table, rows, mode: write(table, rows.dropna(), mode))
+    monkeypatch.setattr(Table, "_write", lambda table, rows, how: write(table, rows.dropna(), how))
     with pytest.raises(compaction.CompactionError):
         compaction.compact_days(scattered)
     assert data_files(scattered.path) == files and not scattered.leftover_drafts()

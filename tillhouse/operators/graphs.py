@@ -162,7 +162,8 @@ def _extrapolated(before: DataFrame, after: DataFrame) -> DataFrame:
     """
 
     def moving(value: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.isnotnull("state"), value)).over(Window.partitionBy("origin")))
+        summed = F.sum(F.when(F.isnotnull("state"), value))
+        return F.zeroifnull(summed.over(Window.partitionBy("origin")))
 
     old, new, leap = F.col("old"), F.col("mass"), F.col("leap")
     stretch = F.try_divide(moving(old * (old - new)), moving((old - new) ** 2))

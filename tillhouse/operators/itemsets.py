@@ -47,7 +47,8 @@ def _without_rare_items(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     items = F.sort_array(F.collect_set("item"))
     copies = F.call_function("div", F.sum("baskets"), F.size(items))
     return (
-        baskets.select(F.array(*prints).alias("basket"), "baskets", F.explode("items").alias("item"))
+        baskets.withColumn("basket", F.array(*prints))
+        .select("basket", "baskets", F.explode("items").alias("item"))
         .join(frequent.select(F.col("items")[0].alias("item")), "item", "left_semi")
         .groupBy("basket")
         .agg(items.alias("items"), copies.alias("baskets"))

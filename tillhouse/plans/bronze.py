@@ -58,7 +58,8 @@ def promote(
     Columns that aren't declared are dropped with a warning. A fact feed's ``lookback_days`` before
     the watermark are complete, so they only take corrections and additions.
     """
-    feed, stage, bronze = feed_named(table_name), lake.stage(table_name, fetch), lake.bronze(table_name)
+    feed, bronze = feed_named(table_name), lake.bronze(table_name)
+    stage = lake.stage(table_name, fetch)
     staged = stage.read_checked(warn_of_others=True)
     taken = rows_to_take(table_name, staged, watermark)
     if feed.version_key:
@@ -83,7 +84,9 @@ def merge_versions(table: Table, versions: DataFrame, key: Sequence[str]) -> Non
             table.append(additions)
 
 
-def _take_corrections(table: Table, staged: DataFrame, key: Sequence[str], days: list[date]) -> None:
+def _take_corrections(
+    table: Table, staged: DataFrame, key: Sequence[str], days: Sequence[date]
+) -> None:
     """Replace the stored rows whose id was fetched again, and keep those that the fetch omits."""
     offered, stored = staged.filter(on_days(days)), table.read_for_merge(days)
     identified = offered.filter(complete(*key)).distinct()

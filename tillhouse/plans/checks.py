@@ -32,7 +32,12 @@ def store_profile(lake: Lake, table_name: str, rows: DataFrame, run_date: date)
 
 
 def check_fetch(
-    lake: Lake, table_name: str, run_date: date, known: Columns, staged: Table, control_totals: Table
+    lake: Lake,
+    table_name: str,
+    run_date: date,
+    known: Columns,
+    staged: Table,
+    control_totals: Table,
 ) -> DataFrame:
     """Check a fetch's columns, profile and control totals; store it all and give the verdicts.
 

@@ -61,7 +61,9 @@ def compact_days(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
 
 def _files_by_day(table: Table, days: Collection[date] | None = None) -> dict[date, Row]:
     sizes = table.file_sizes(days).groupBy("utc_date").agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("length").alias("largest")
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("length").alias("largest"),
     )
     return {row.utc_date: row for row in sizes.collect()}
 
@@ -84,4 +86,5 @@ def _one_task_per_file(files: Mapping[date, int], rows: DataFrame) -> DataFrame:
     tasks = F.expr(f"map({', '.join(entries)})[utc_date]")
     # Dealing by position rather than by content also spreads a large group of copies.
     task = tasks[0] + F.pmod(F.hash(F.monotonically_increasing_id()), tasks[1])
-    return rows.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task")
+    dealt = rows.withColumn("_task", task).repartitionById(sum(files.values()), "_task")
+    return dealt.drop("_task")

@@ -141,4 +141,5 @@ def merge_user_history(lake: Lake, versions: DataFrame) -> DataFrame:
 
 
 def _by_user(table: Table, buckets: int | None) -> Table:
-    return replace(table, partitioning=by_hash("user_id", buckets or table.buckets() or USER_BUCKETS))
+    buckets = buckets or table.buckets() or USER_BUCKETS
+    return replace(table, partitioning=by_hash("user_id", buckets))

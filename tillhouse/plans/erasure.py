@@ -100,29 +100,26 @@ def _erase(
     if not deletes and "email" not in table.schema.names:
         return
 
-    join = _joiner(closed, "user_id") if deletes else _joiner(emails, "email")
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        if deletes:
+            return rows.join(closed, "user_id", how)
+        return rows.join(emails, plain_email(rows["email"]) == emails["plain"], how)
+
     partition = table.partitioning.value().cast("string") if table.partitioning else F.lit("")
-    affected = dict(join(table.read(), "left_semi").groupBy(partition).count().collect())
+    affected = dict(joined(table.read(), "left_semi").groupBy(partition).count().collect())
     if affected or not lake.findings_table("erasure", name, run_date, _COUNTS).exists():
         rows = sum(affected.values())
         counts = literal_rows(lake.spark, [(0, rows) if deletes else (rows, 0)], _COUNTS)
         lake.store_findings("erasure", name, run_date, counts)
 
     if affected:
-        stored = table.read(affected if table.partitioning else None)
+        folders = affected if table.partitioning else None
+        stored = table.read(folders)
         if deletes:
-            table.rewrite(join(stored, "left_anti"), affected if table.partitioning else ())
+            table.rewrite(joined(stored, "left_anti"), may_empty=folders or ())
         else:
             email = F.coalesce(emails["pseudonym"], stored["email"])
             row = F.struct(stored["*"]).withField("email", email)
-            table.rewrite(join(stored, "left").select(row.alias("row")).select("row.*"))
+            table.rewrite(joined(stored, "left").select(row.alias("row")).select("row.*"))
     for draft in table.leftover_drafts():
         log.warning("A stopped run left %s, which may hold erased emails; delete it", draft)
-
-
-def _joiner(erased: DataFrame, by: str) -> Callable[[DataFrame, str], DataFrame]:
-    def join(rows: DataFrame, how: str) -> DataFrame:
-        key = plain_email(rows[by]) if by == "email" else rows[by]
-        return rows.join(erased, key == erased[0], how)
-
-    return join

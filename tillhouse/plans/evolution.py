@@ -57,7 +57,7 @@ class EvolvingBronze:
 
         rows = delivery.read_as_delivered(shapes) if shapes else table.read([])
         days = {*table.partitions_of(rows), *(day for load in tried for day in load["days"])}
-        entry = {"schema": delivered.jsonValue(), "columns": columns_of(shapes), "days": sorted(days)}
+        entry = dict(schema=delivered.jsonValue(), columns=columns_of(shapes), days=sorted(days))
         # The schema widens first, so that no reader meets a file that is wider than the table.
         self._log().write_json([*earlier, entry])
         table.replace_partitions(rows.to(table.schema))

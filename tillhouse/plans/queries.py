@@ -128,7 +128,7 @@ def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact a bronze clickstream that three appends filled, and count each day's files and rows."""
+    """Compact a bronze clickstream that three appends filled; count each day's files and rows."""
     hits = read_extract(spark, folder, "clickstream")
     table = replace(scratch_lake(spark).bronze("clickstream"), schema=hits.schema)
     for part in range(_APPENDS):

@@ -57,8 +57,8 @@ def revenue_bridge(transactions: DataFrame, products: DataFrame) -> DataFrame:
     old_usd, new_usd = F.col("old_usd"), F.col("new_usd")
     is_new, is_lost = F.col("old_units") == 0, F.col("new_units") == 0
     # A product that had no price in the old month is valued at its new one.
-    known_price = F.coalesce(F.try_divide(old_usd, "old_priced"), F.try_divide(new_usd, "new_priced"))
-    old_price = F.when(~is_new & ~is_lost, known_price)
+    mean_prices = F.try_divide(old_usd, "old_priced"), F.try_divide(new_usd, "new_priced")
+    old_price = F.when(~is_new & ~is_lost, F.coalesce(*mean_prices))
     more_units = F.col("new_units") - F.col("old_units")
     more_priced = F.col("new_priced") - F.col("old_priced")
     return (

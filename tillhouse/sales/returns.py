@@ -140,7 +140,7 @@ def entries_by_order(orders: DataFrame) -> DataFrame:
 
     kept = F.least("kept_units", "purchased_units")
     carries = F.coalesce(return_order == F.col("carrier"), F.lit(False)).cast("long")
-    matched, unmatched = (carries * F.col(name) for name in ("matched_returns", "unmatched_returns"))
+    matched, unmatched = carries * F.col("matched_returns"), carries * F.col("unmatched_returns")
     return (
         lookup(orders, entries, F.struct(*day) == F.col("day"), "inner")
         .filter(_returned() | (kept > 0))

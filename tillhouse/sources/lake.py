@@ -89,7 +89,7 @@ class Lake:
         return replace(feed, schema=common_schema([feed.schema, further]), optional=optional)
 
     def declare_columns(self, name: str, columns: str) -> None:
-        """Have loads keep further columns, such as ``browser string``; old rows read them as null."""
+        """Have loads keep further columns, such as ``browser string``; old rows have nulls."""
         schema = common_schema([self.feed(name).schema, StructType.fromDDL(columns)])
         self.schema_note(f"{name}/declared").write_json(schema.jsonValue())
 
@@ -102,7 +102,7 @@ class Lake:
         return self._staged(f"{name}/{fetch}" if fetch else name, feed.schema, feed.optional)
 
     def delivery(self, path: str) -> Table:
-        """A source's files, in day partitions or any other folders, of which only the day is known."""
+        """A source's files, in day partitions or other folders, with only the day declared."""
         by_day = Location(self.spark, path).holds(f"{BY_DAY.name}=*")
         layout = {"partitioning": BY_DAY} if by_day else {"nested": True}
         return self._table(path, schemas.schema(utc_date=schemas.DATE), read_only=True, **layout)

@@ -137,7 +137,7 @@ class Table:
         for shape in self._shapes_of(rows):
             found = shape.schema.names
             if missing := [name for name in declared if name not in (*found, *self.optional)]:
-                raise MissingColumnsError(f"{shape.files[0]} lacks the columns {', '.join(missing)}")
+                raise MissingColumnsError(f"{shape.files[0]} lacks {', '.join(missing)}")
             if warn_of_others and (others := [name for name in found if name not in declared]):
                 log.warning("Dropping undeclared columns of %s: %s", self.path, ", ".join(others))
         return rows

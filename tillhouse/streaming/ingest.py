@@ -42,7 +42,8 @@ def clickstream_to_bronze(lake: Lake, hits: DataFrame) -> LiveTable:
             batch = new_rows(batch, bronze.read_for_merge(days))
         bronze.append_once(batch, batch_id)
 
-    unseen = hits.withColumn("_print", F.struct(*fingerprint(hits.schema))).dropDuplicates(["_print"])
+    marked = hits.withColumn("_print", F.struct(*fingerprint(hits.schema)))
+    unseen = marked.dropDuplicates(["_print"])
     return maintained_by_batch(lake, job, unseen.drop("_print"), bronze, apply)
 
 
@@ -64,7 +65,7 @@ def transactions_to_silver(
         counts = literal_rows(lake.spark, [(batch_id, rows, unreadable)], TIMESTAMP_COUNTS)
         timestamp_counts(lake).append_once(counts, batch_id)
         if unreadable:
-            log.warning("%d of %d timestamps in batch %d are unreadable", unreadable, rows, batch_id)
+            log.warning("Batch %d: %d of %d timestamps are unreadable", batch_id, unreadable, rows)
 
     observed = transactions.observe("timestamps", unreadable_timestamps())
     return maintained_by_batch(lake, SILVER_STREAM, observed, silver, apply)

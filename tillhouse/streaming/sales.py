@@ -92,6 +92,7 @@ def _customer_state(transactions: DataFrame, window: DateRange) -> DataFrame:
 def _before_and_after(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows that give the same entries as the changed customers' ``customer_days`` did and do."""
     is_summary = F.col("utc_date").isNull()
+    new_day = F.when(~is_summary & F.col("is_new"), F.struct(*_DAY))
     taken_back = F.struct(month_start().alias("month"), (-F.col("added")).alias("units"))
     customers = (
         state.repartition(*_CUSTOMER)
@@ -104,11 +105,11 @@ def _before_and_after(state: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*_CUSTOMER)
         .agg(
             *(F.max(F.when(is_summary, F.col(name))).alias(name) for name in ("days", "months")),
-            F.collect_list(F.when(~is_summary & F.col("is_new"), F.struct(*_DAY))).alias("new_days"),
+            F.collect_list(new_day).alias("new_days"),
             F.collect_list(F.when(~F.col("is_return"), taken_back)).alias("taken_back"),
         )
     )
-    earlier = {"days": F.array_except("days", "new_days"), "months": F.concat("months", "taken_back")}
+    earlier = dict(days=F.array_except("days", "new_days"), months=F.concat("months", "taken_back"))
     return _as_customer_days(customers.withColumns(earlier)), _as_customer_days(customers)
 
 
