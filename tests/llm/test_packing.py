@@ -59,7 +59,7 @@ def test_the_tree_finds_the_room_that_a_linear_search_does(capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts_also_when_it_forgets(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 10_000)
     random, encoder = Random(1), Encoder(vocabulary_path(name))
     parts = [*"aAΣİé\u0301'.,7😀中\0\x1c\x85\u00a0  \t\n\v\f\r", "'s", "'ll", "<|endoftext|>", "word"]
     for _ in range(30):

@@ -23,6 +23,7 @@ from tillhouse.llm.arrays import offsets_of, run_offsets
 
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _VARIABLE_WIDTH = pa.string(), pa.large_string(), pa.binary(), pa.large_binary()
 
@@ -30,6 +31,14 @@ Kernel = Callable[..., Sequence]
 Batches = Iterable[pa.RecordBatch]
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` on batches of a few megabytes."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_slices(
     rows: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -39,7 +48,7 @@ def map_slices(
     def run(batches: Batches) -> Batches:
         return (_typed(kernel(*part.columns), fields) for part in slices(batches, slice_bytes))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def per_row(
@@ -53,6 +62,7 @@ def per_row(
         results = [_typed(kernel(*part.columns), fields).to_struct_array() for part in parts]
         return pa.concat_arrays(results)
 
+    _prefer_small_batches(SparkSession.active())
     # Spark would otherwise run the kernel again for each filter on its result.
     return F.arrow_udf(run, schema).asNondeterministic()(*columns)
 
@@ -82,7 +92,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
         for part in whole_groups(batches):
             yield _typed(kernel(groups(part), *part.columns), fields)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -109,6 +119,15 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch, so Spark's 64 MB of text cost it hundreds.
+
+    The setting is read when a job runs, and therefore stays, unless the session has its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, as_lists, from_binary, offsets_of, ranges, sums
-from tillhouse.llm.batches import SLICE_BYTES, Batches, broadcast, per_row, slices
+from tillhouse.llm.batches import SLICE_BYTES, Batches, broadcast, map_batches, per_row, slices
 from tillhouse.llm.words import Words
 
 UNDETERMINED = "und"
@@ -64,10 +64,9 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = 20_000) ->
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     size_of = F.create_map(*(F.lit(cell) for row in sizes for cell in row)).cast("map<string, long>")
     drawn = F.pmod(F.xxhash64("doc_id"), size_of[F.col("lang")]) < documents_per_language
+    sample = labelled.filter(drawn).select("lang", F.make_valid_utf8("text").alias("text"))
     totals = (
-        labelled.filter(drawn)
-        .select("lang", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_count_ngrams, "lang string, bucket long, count double")
+        map_batches(sample, _count_ngrams, "lang string, bucket long, count double")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()

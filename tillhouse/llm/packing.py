@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import as_binary, offsets_of, owners, ranges
-from tillhouse.llm.batches import Batches, broadcast, map_slices
+from tillhouse.llm.batches import Batches, broadcast, map_batches, map_slices
 from tillhouse.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, Encoder
 
 CAPACITY = 2048
@@ -131,11 +131,9 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
     dealt = pieces.drop("sequence_id", "offset").withColumn(
         "sequence_id", F.shiftleft(shard, _SEQUENCE_BITS)
     )
-    return (
-        dealt.repartition("sequence_id")
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, StructType(list(dealt.schema)).add("offset", "long"))
-    )
+    order = "sequence_id", F.desc("length"), "doc_id", "piece"
+    longest_first = dealt.repartition("sequence_id").sortWithinPartitions(*order)
+    return map_batches(longest_first, place, StructType(list(dealt.schema)).add("offset", "long"))
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:

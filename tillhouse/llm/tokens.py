@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from hashlib import sha256
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import from_binary
@@ -19,9 +20,10 @@ from tillhouse.llm.words import Words
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = "<u4"
 # The more text is encoded at once, the smaller the share of its words that are looked up.
-ENCODED_AT_ONCE = 4 << 20
+ENCODED_AT_ONCE = 2 << 20
 
-_REMEMBERED_WORDS = 1_000_000
+_MEMORY_BYTES = 80 << 20
+_TEXTS_PER_CALL = 256
 _SPACING_PROBE = " One  two's\tthree, 45\n\nsix.\r\n\v\f(seven) "
 
 
@@ -43,18 +45,19 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_bytes()
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory()
         self.version = f"{Path(path).stem}-{sha256(self._definition).hexdigest()[:8]}"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets. A null text has no ids."""
         if not self._drops_whitespace:
-            encoded = self._encode_each(texts.fill_null("").to_pylist())
-            return from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
+            return from_binary(self._encode_each(texts.fill_null("")), np.uint32)
+        if self._memory.nbytes > _MEMORY_BYTES:
+            self._memory = _WordMemory()
         words = Words(texts)
         distinct, places = words.distinct()
-        encoded = self._encode_words(distinct.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = from_binary(pa.array(encoded, pa.large_binary()).take(places), np.uint32)
+        encoded = self._memory.ids_of(distinct, self._encode_each)
+        ids, word_offsets = from_binary(encoded.take(places), np.uint32)
         return ids, word_offsets[words.offsets]
 
     @cached_property
@@ -68,19 +71,64 @@ class Encoder:
 
     @cached_property
     def _drops_whitespace(self) -> bool:
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        probes = pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *words = self._encode_each(probes).to_pylist()
         return whole == b"".join(words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
-            encoded[place] = self._remembered[words[place]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        strings, encoded = texts.to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(strings), _TEXTS_PER_CALL):
+            some = strings[first : first + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array(encoded, pa.large_binary())
+
+
+class _WordMemory:
+    """Words and their ids in flat arrays, found by sorted hashes and then compared in full."""
+
+    def __init__(self) -> None:
+        # A search past the last hash ends at entry 0, the empty word, which equals no other.
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._entries))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        hashes = Words(words).hashes()
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[new] = len(self._entries) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], entries[new])
+        self._words.extend(words.take(new))
+        self._ids.extend(encode(words.take(new)))
+        return self._ids.take(entries[np.argsort(order)])
+
+
+class _GrowingColumn:
+    """Binary values, starting with an empty one, to which more are added without a copy."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = from_binary(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)
+        values = pa.Array.from_buffers(pa.large_binary(), len(self._offsets) - 1, buffers)
+        return values.take(entries)
