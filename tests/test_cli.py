@@ -60,6 +60,17 @@ def test_a_fetch_changes_what_is_repaired_restated_and_queried(run, tiny_lake, t
     assert "|product0|2023-03-01|3|1.0|" in run("model", root, "forecast", "--cutoff", "2023-03-01")
 
 
+def test_a_lake_is_extended_and_kept_in_order(run, tiny_lake, tiny_extracts):
+    root = Path(tiny_lake.bronze_root).parent
+    run("declare", root, "clickstream", "browser string")
+    assert "browser" in tiny_lake.bronze("clickstream").read().columns
+    source = f"{tiny_extracts}/products.parquet"
+    assert "|price|added|NULL|double|" in run("evolve", root, "prices", source, "--number", 1)
+    assert "|2023-03-14|1|1|" in run("compact", root, "clickstream")
+    assert "|bronze_users|2023-03-17|0|0|" in run("erase", root, "--run-date", "2023-03-17")
+    assert "|W2|purchase|2023-03-14|NULL|product0|NULL|1|10.0|10.0|" in run("facts", root)
+
+
 def test_the_quarantine_takes_its_rules_from_a_file(run, tiny_lake, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text('{"in_march": "month(utc_date) = 3"}')

@@ -59,8 +59,7 @@ def promote(
     the watermark are complete, so they only take corrections and additions.
     """
     feed, bronze = feed_named(table_name), lake.bronze(table_name)
-    stage = lake.stage(table_name, fetch)
-    staged = stage.read_checked(warn_of_others=True)
+    staged, shapes = lake.stage(table_name, fetch).read_with_shapes()
     taken = rows_to_take(table_name, staged, watermark)
     if feed.version_key:
         merge_versions(bronze, taken, feed.version_key)
@@ -69,7 +68,7 @@ def promote(
         if watermark and lookback_days:
             days = [watermark - timedelta(days=back + 1) for back in range(lookback_days)]
             _take_corrections(bronze, staged, feed.row_id, days)
-    note_loaded_columns(lake, table_name, stage)
+    note_loaded_columns(lake, table_name, shapes)
 
 
 def merge_versions(table: Table, versions: DataFrame, key: Sequence[str]) -> None:

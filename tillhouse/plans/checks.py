@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -17,8 +18,11 @@ from tillhouse.quality.rules import rows_per_rule, split_by_rules
 from tillhouse.quality.verdicts import verdicts
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake, publish
+from tillhouse.sources.shapes import Shape
 from tillhouse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class QualityError(RuntimeError):
     """A check that was chosen to block the load has findings."""
@@ -75,9 +79,12 @@ def check_stage(
     return results
 
 
-def note_loaded_columns(lake: Lake, table_name: str, staged: Table) -> None:
-    """Record the columns of a fetch that was loaded, for later fetches to be compared with."""
-    if columns := columns_of(staged.shapes()):
+def note_loaded_columns(lake: Lake, table_name: str, shapes: Sequence[Shape]) -> None:
+    """Record a loaded fetch's columns for the next check, and warn of those that were dropped."""
+    columns, declared = columns_of(shapes), lake.feed(table_name).schema.names
+    if dropped := [name for name in columns if name not in declared]:
+        log.warning("Undeclared columns of %s were dropped: %s", table_name, ", ".join(dropped))
+    if columns:
         lake.schema_note(f"{table_name}/loaded").write_json(columns)
 
 

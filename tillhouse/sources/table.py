@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -23,8 +22,6 @@ from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.shapes import Shape, alike_files, common_schema
 
-log = logging.getLogger(__name__)
-
 _VISIBLE = "[!_.]*"
 _BUCKET = "bucket_of_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -127,20 +124,20 @@ class Table:
 
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(typed, shapes))
 
-    def read_checked(
-        self, partitions: Collection | None = None, warn_of_others: bool = False
-    ) -> DataFrame:
+    def read_checked(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, for a job's input: no table, or a file without a column, is an error."""
+        return self.read_with_shapes(partitions)[0]
+
+    def read_with_shapes(self, partitions: Collection | None = None) -> tuple[DataFrame, list]:
+        """``read_checked``, and the ``shapes`` that it has checked."""
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
-        rows, declared = self.read(partitions), self.schema.names
-        for shape in self._shapes_of(rows):
-            found = shape.schema.names
-            if missing := [name for name in declared if name not in (*found, *self.optional)]:
-                raise MissingColumnsError(f"{shape.files[0]} lacks {', '.join(missing)}")
-            if warn_of_others and (others := [name for name in found if name not in declared]):
-                log.warning("Dropping undeclared columns of %s: %s", self.path, ", ".join(others))
-        return rows
+        rows = self.read(partitions)
+        shapes = self._shapes_of(rows)
+        for shape in shapes:
+            if missing := set(self.schema.names) - {*shape.schema.names, *self.optional}:
+                raise MissingColumnsError(f"{shape.files[0]} lacks {', '.join(sorted(missing))}")
+        return rows, shapes
 
     def read_for_merge(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, after completing a merge that an earlier run left half published."""
