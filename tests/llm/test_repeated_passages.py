@@ -51,10 +51,11 @@ def test_removal_equals_a_dictionary_of_all_windows(spark, k, vocabulary):
 
 
 def test_a_path_is_one_span_until_it_branches_and_the_rest_keeps_its_spacing(spark):
-    docs = documents(spark, [(1, "a b c d e f g"), (2, " x\n\na b c d e f g\ty\n"), (3, "e f g")])
+    texts = "a b c d e f g", " x\n\nb c d e f g\ty\n", "e f g", "a b c"
+    docs = documents(spark, enumerate(texts))
     spans = repeated_spans(docs, 3).drop("text_hash")
-    assert_rows(spans, [(2, 1, 6, 1), (2, 5, 3, 1), (3, 0, 3, 1)])
-    cut = remove_repeated_passages(docs, 3).filter("doc_id > 1")
+    assert_rows(spans, [(1, 1, 5, 0), (1, 4, 3, 0), (2, 0, 3, 0), (3, 0, 3, 0)])
+    cut = remove_repeated_passages(docs, 3).filter("doc_id IN (1, 2)")
     assert_rows(cut.select("text", "removed.start"), [(" x\n\ny\n", [1]), ("", [0])])
 
 

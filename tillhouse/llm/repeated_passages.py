@@ -6,7 +6,8 @@ nonbranching path between two junctions, a *unitig*, is therefore walked whole o
 one decision on it holds for all of its edges.
 
 1. Minimizers find the *regions* that another document may share. Equal edges have equal
-   minimizers, so no repeat is lost, and most text never enters the graph.
+   minimizers, so no repeat is lost, and most text never enters the graph. Copies of a region are
+   walked once.
 2. An aggregate over the regions' node visits finds the junctions.
 3. Joining the junctions back cuts each walk into unitigs.
 4. The words at each unitig's source coordinates are read again. Only where their SHA-256 digest
@@ -17,6 +18,7 @@ Hot passages are reduced within each task before a shuffle, and Spark can split
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 from hashlib import sha256
 
@@ -37,7 +39,8 @@ PASSAGE_WORDS = 50
 # The hash of the text tells apart rows that share an id.
 _ROW = ["doc_id", "text_hash"]
 _DIGEST_BYTES = 16
-_REMOVAL = "text string, n_words long, n_removed long, removed array<struct<start: int, length: int>>"
+_SPAN = "doc_id long, text_hash long, start int, length int, digest binary"
+_REMOVAL = "text string, n_words long, n_removed long, removed array<struct<start int, length int>>"
 
 
 def remove_repeated_passages(docs: DataFrame, k: int = PASSAGE_WORDS) -> DataFrame:
@@ -51,11 +54,8 @@ def remove_repeated_passages(docs: DataFrame, k: int = PASSAGE_WORDS) -> DataFra
     that share an id; each such row is cut on its own. A row with a null id is neither cut nor a
     source. An empty table stays empty.
     """
-    spans = materialize(
-        repeated_spans(docs, k)
-        .groupBy(*_ROW)
-        .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    )
+    with short_lived(docs.sparkSession) as keep:
+        spans = materialize(_spans_by(_repeats(docs, k, keep), *_ROW))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     cut = rows.join(spans, _ROW, "left").select(
         "row", per_row(_remove, _REMOVAL, "row.text", "spans").alias("cut")
@@ -69,37 +69,36 @@ def remove_repeated_passages(docs: DataFrame, k: int = PASSAGE_WORDS) -> DataFra
 def repeated_spans(docs: DataFrame, k: int = PASSAGE_WORDS) -> DataFrame:
     """The verified unitigs that a document shares with an earlier one.
 
-    Gives ``(doc_id, text_hash, start, length, source_id)``, in words, where ``source_id`` is the
-    least document with the passage. Neighbouring spans overlap by ``k - 1`` words.
+    Gives ``(doc_id, text_hash, start, length, source_id)``, in words, where ``source_id`` is an
+    earlier document with the passage. Neighbouring spans overlap by ``k - 1`` words.
     """
-    if k < 2:
-        raise ValueError("A passage must have at least two words")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with short_lived(docs.sparkSession) as keep:
-        unitigs = materialize(_unitigs(keep(_shared_regions(texts, k, keep)), k, keep))
-    sources = unitigs.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
-    repeats = lookup(unitigs, sources, "digest", "inner")
-    return repeats.filter(F.col("source_id") < F.col("doc_id")).drop("digest")
+        return materialize(_repeats(docs, k, keep))
 
 
-def _varying(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The keys that occur with more than one value."""
-    varies = F.min(value) < F.max(value)
-    return rows.groupBy(key).agg(varies.alias("varies")).filter("varies").select(key)
+def _repeats(docs: DataFrame, k: int, keep: Keep) -> DataFrame:
+    if k < 2:
+        raise ValueError("A passage must have at least two words")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
+    regions = _shared_regions(texts, k, keep)
+    walks = regions.filter(F.col("source_id") == F.col("doc_id"))
+    unitigs = _with_source(keep(_unitigs(walks, k, keep)))
+    span = *_ROW, "start", "length", "source_id"
+    return unitigs.select(*span).union(regions.select(*span)).filter("source_id < doc_id")
 
 
 def _shared_regions(texts: DataFrame, k: int, keep: Keep) -> DataFrame:
-    schema = "doc_id long, minimizer long, start int, length int"
-    runs = keep(map_slices(texts, partial(_minimizer_runs, k), schema))
-    spans = (
-        lookup(runs, _varying(runs, "minimizer", "doc_id"), "minimizer", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    )
-    marked = texts.join(spans, "doc_id").select("doc_id", F.xxhash64("text"), "text", "spans")
-    schema = "doc_id long, text_hash long, start int, words string"
-    regions = map_slices(marked.toDF(*_ROW, "text", "spans"), partial(_cut_regions, k), schema)
-    return regions.withColumn("region", F.monotonically_increasing_id())
+    with short_lived(texts.sparkSession) as briefly:
+        schema = "doc_id long, minimizer long, start int, length int"
+        runs = briefly(map_slices(texts, partial(_minimizer_runs, k), schema))
+        shared = lookup(runs, _varying(runs, "minimizer", "doc_id"), "minimizer", "left_semi")
+        spans = keep(_spans_by(shared, "doc_id"))
+    with short_lived(texts.sparkSession) as briefly:
+        marked = texts.join(spans, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+        regions = briefly(map_slices(marked, partial(_cut_regions, k), f"{_SPAN}, words string"))
+        words = F.when(F.col("source_id") == F.col("doc_id"), F.col("words"))
+        numbered = {"words": words, "region": F.monotonically_increasing_id()}
+        return keep(_with_source(regions).withColumns(numbered))
 
 
 def _unitigs(regions: DataFrame, k: int, keep: Keep) -> DataFrame:
@@ -112,8 +111,22 @@ def _unitigs(regions: DataFrame, k: int, keep: Keep) -> DataFrame:
         .agg(F.collect_list("step").alias("cuts"))
     )
     walks = regions.join(cuts, "region", "left").select(*_ROW, "start", "words", "cuts")
-    schema = "doc_id long, text_hash long, start int, length int, digest binary"
-    return map_slices(walks, partial(_compact, k), schema)
+    return map_slices(walks, partial(_compact, k), _SPAN)
+
+
+def _varying(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The keys that occur with more than one value."""
+    varies = F.min(value) < F.max(value)
+    return rows.groupBy(key).agg(varies.alias("varies")).filter("varies").select(key)
+
+
+def _with_source(spans: DataFrame) -> DataFrame:
+    sources = spans.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
+    return lookup(spans, sources, "digest", "inner")
+
+
+def _spans_by(spans: DataFrame, *keys: str) -> DataFrame:
+    return spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
 
 def _minimizer_runs(k: int, doc_ids: pa.Array, texts: pa.Array) -> tuple:
@@ -130,14 +143,19 @@ def _minimizer_runs(k: int, doc_ids: pa.Array, texts: pa.Array) -> tuple:
 
 
 def _cut_regions(
-    k: int, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array, spans: pa.Array
+    k: int, doc_ids: pa.Array, texts: pa.Array, spans: pa.Array, text_hashes: pa.Array
 ) -> tuple:
     words = Words(texts)
     doc, first, last = _merged(words, spans, least_words=k)
-    bounds = zip(words.starts[first].tolist(), words.ends[last - 1].tolist())
-    regions = [b" ".join(words.data[start:end].split()) for start, end in bounds]
-    regions = pa.array(regions, pa.large_binary()).view(pa.large_string())
-    return doc_ids.take(doc), text_hashes.take(doc), first - words.offsets[doc], regions
+    regions = [b" ".join(passage.split()) for passage in words.passages(first, last)]
+    return (
+        doc_ids.take(doc),
+        text_hashes.take(doc),
+        first - words.offsets[doc],
+        last - first,
+        _digests(regions),
+        pa.array(regions, pa.large_binary()).view(pa.large_string()),
+    )
 
 
 def _node_visits(k: int, regions: pa.Array, texts: pa.Array) -> tuple:
@@ -170,12 +188,15 @@ def _compact(
     walk = np.searchsorted(words.offsets, nodes, "right") - 1
     paths = np.flatnonzero((walk[1:] == walk[:-1]) & (nodes[1:] > nodes[:-1]))
     walk, first, last = walk[paths], nodes[paths], nodes[paths + 1] + k - 1
-    bounds = zip(words.starts[first].tolist(), words.ends[last - 1].tolist())
-    digests = [sha256(words.data[start:end]).digest()[:_DIGEST_BYTES] for start, end in bounds]
+    digests = _digests(words.passages(first, last))
     start = starts.to_numpy()[walk] + first - words.offsets[walk]
     return doc_ids.take(walk), text_hashes.take(walk), start, last - first, digests
 
 
+def _digests(passages: Iterable[bytes]) -> list[bytes]:
+    return [sha256(passage).digest()[:_DIGEST_BYTES] for passage in passages]
+
+
 def _remove(texts: pa.Array, spans: pa.Array) -> tuple:
     """Drop the spans' words, each with the white space that follows it."""
     words = Words(texts)
@@ -189,17 +210,18 @@ def _remove(texts: pa.Array, spans: pa.Array) -> tuple:
     by_doc = np.searchsorted(doc, np.arange(len(texts) + 1))
     left = arrays.offsets_of(text_ends - words.text_starts[:-1] - arrays.sums(sizes, by_doc))
     data = np.frombuffer(words.data, np.uint8, len(kept))[kept]
-    removed = pa.StructArray.from_arrays([first - words.offsets[doc], last - first], ["start", "length"])
+    starts, lengths = first - words.offsets[doc], last - first
+    removed = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
     return (
         arrays.as_binary(data, left).view(pa.large_string()),
         words.counts,
-        arrays.sums(last - first, by_doc),
+        arrays.sums(lengths, by_doc),
         arrays.as_lists(removed, by_doc),
     )
 
 
 def _merged(words: Words, spans: pa.Array, least_words: int = 1) -> tuple[np.ndarray, ...]:
-    """The union of each text's spans, as the text and the numbers of its first and past-last word."""
+    """The union of each text's spans: the text, the first word and the word after the last."""
     doc = pc.list_parent_indices(spans).to_numpy()
     starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
     first = words.offsets[doc] + starts

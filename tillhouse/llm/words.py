@@ -6,6 +6,8 @@ carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,6 +53,11 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), counts
 
+    def passages(self, first: np.ndarray, last: np.ndarray) -> Iterator[bytes]:
+        """The text from each ``first`` word up to, but not including, the ``last``."""
+        bounds = zip(self.starts[first].tolist(), self.ends[last - 1].tolist())
+        return (self.data[start:end] for start, end in bounds)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         lengths = self.ends - self.starts
