@@ -8,8 +8,10 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.support import frame
+from tillhouse.llm.tokens import DEFAULT_VOCABULARY, vocabulary_path
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "é\u00a0ü\u2003ß \x1c 😀", "y" * 70_000]
 
@@ -24,6 +26,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_ids(texts: list, name: str = DEFAULT_VOCABULARY) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(vocabulary_path(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def prose(random: Random, length: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{random.randrange(vocabulary)}" for _ in range(length)]
 

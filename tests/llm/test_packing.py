@@ -12,20 +12,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose
 from tests.support import assert_rows
 from tillhouse.llm import packing, tokens
 from tillhouse.llm.queries import packed_pieces
 from tillhouse.llm.tokens import Encoder, vocabulary_path
 
 
-def plain_ids(texts: list, name: str = tokens.DEFAULT_VOCABULARY) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
 def plain_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     pieces = []
     for (doc_id, _), ids in zip(rows, plain_ids([text for _, text in rows])):

@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS
-from tests.llm.test_packing import plain_ids
+from tests.llm.support import ODD_TEXTS, plain_ids
 from tests.support import assert_rows, data_files, frame
 from tillhouse.llm.queries import corpus_token_totals
 from tillhouse.llm.token_totals import TokenTotals, count_tokens, deleted, inserted, revised

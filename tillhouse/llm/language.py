@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class LanguageModel:
         by_letter = sum(self.log_chances.take(buckets, axis=1) for buckets in ngrams)
         # The n-grams of a letter overlap, so they count as one observation.
         logs = sums(by_letter, offsets) / len(ngrams)
-        return np.exp(np.maximum(logs - logs.max(axis=0), float(np.log(_LEAST_ODDS)))), np.diff(offsets)
+        return np.exp(np.maximum(logs - logs.max(axis=0), log(_LEAST_ODDS))), np.diff(offsets)
 
 
 def fit_language_model(docs: DataFrame, documents_per_language: int = 20_000) -> LanguageModel:
@@ -62,7 +63,7 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = 20_000) ->
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    size_of = F.create_map(*(F.lit(cell) for row in sizes for cell in row)).cast("map<string, long>")
+    size_of = F.create_map(*(F.lit(cell) for row in sizes for cell in row)).cast("map<string,long>")
     drawn = F.pmod(F.xxhash64("doc_id"), size_of[F.col("lang")]) < documents_per_language
     sample = labelled.filter(drawn).select("lang", F.make_valid_utf8("text").alias("text"))
     totals = (
@@ -236,5 +237,6 @@ def _listed(shares: np.ndarray, names: pa.Array) -> pa.Array:
     language, doc = np.nonzero(shares)
     order = np.lexsort((-shares[language, doc], doc))
     language, doc = language[order], doc[order]
-    parts = pa.StructArray.from_arrays([names.take(language), shares[language, doc]], ["lang", "share"])
+    columns = names.take(language), shares[language, doc]
+    parts = pa.StructArray.from_arrays(columns, ["lang", "share"])
     return as_lists(parts, offsets_of(np.count_nonzero(shares, axis=0)))
