@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import floor_div, month_start, months_apart
+from tillhouse.functions.dates import floor_div, months_apart
 from tillhouse.functions.numbers import total
 from tillhouse.sales.units import monthly_purchases
 from tillhouse.sources.scratch import materialize

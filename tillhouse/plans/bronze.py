@@ -72,14 +72,20 @@ def promote(
 
 
 def merge_versions(table: Table, versions: DataFrame, key: Sequence[str]) -> None:
-    """Append the new versions, and rewrite only the partitions in which one was corrected."""
+    """Put distinct versions in place of all stored rows with their keys.
+
+    New ones are appended, so a partition is rewritten only for a corrected or repeated version.
+    """
     stored = table.read_for_merge(table.partitions_of(versions) if table.partitioning else None)
-    known = stored.select(*key, F.lit(True).alias("_corrects")).distinct()
+    row = F.struct(*stored.columns)
+    known = with_keys(stored, versions, key).groupBy(*key)
+    known = known.agg(F.count("*").alias("_copies"), F.first(row).alias("_stored"))
+    in_place = F.col("_copies").eqNullSafe(1) & F.col("_stored").eqNullSafe(row)
     with short_lived(table.spark) as keep:
-        changes = keep(new_rows(versions, stored).join(known, list(key), "left"))
-        if not (corrections := changes.filter("_corrects")).isEmpty():
-            table.merge(corrections, key)
-        if not (additions := changes.filter(F.isnull("_corrects"))).isEmpty():
+        changes = keep(versions.join(known, list(key), "left").filter(~in_place))
+        if not (replacements := changes.filter(F.isnotnull("_copies"))).isEmpty():
+            table.merge(replacements, key)
+        if not (additions := changes.filter(F.isnull("_copies"))).isEmpty():
             table.append(additions)
 
 

@@ -132,7 +132,7 @@ def merge_user_history(lake: Lake, versions: DataFrame) -> DataFrame:
     trace in the periods, yet starts one as soon as a late version lands just before it.
     """
     bronze, history, user = lake.bronze("users"), user_history(lake), ["user_id"]
-    merge_versions(bronze, versions.to(bronze.schema), schemas.USER_VERSION)
+    merge_versions(bronze, versions.to(bronze.schema).distinct(), schemas.USER_VERSION)
     with short_lived(lake.spark) as keep:
         periods = keep(user_periods(with_keys(bronze.read(), versions, user)))
         both = compare_rows(periods, with_keys(history.read_for_merge(), periods, user))

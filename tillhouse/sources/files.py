@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -30,10 +30,8 @@ class Location:
         entries = self._matches(pattern)
         if len(entries) == 0:
             return []
-        # Joining the paths in the JVM takes one call instead of two for each of them.
-        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
-        listing = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
+        paths = _texts(self._spark, self._hadoop("fs.FileUtil").stat2Paths(entries))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def read_json(self) -> Any:
         """The content of a small JSON file, or None if there is no such file."""
@@ -93,3 +91,14 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, but quick for any number of files."""
+    return _texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, java_array: Any) -> list[str]:
+    # Joining the elements in the JVM takes one call instead of two for each of them.
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -7,9 +7,10 @@ from its true size.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def new_folder(spark: SparkSession) -> OwnFolder:
@@ -56,6 +56,11 @@ def short_lived(spark: SparkSession) -> Iterator[Keep]:
         folder.remove()
 
 
+@cache
+def _local_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+
+
 def _create(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/tillhouse-{uuid4().hex}")
 

@@ -18,7 +18,7 @@ from tillhouse.functions.keys import named
 from tillhouse.operators.dedupe import surplus_rows
 from tillhouse.operators.joins import without_keys
 from tillhouse.session import sql_default
-from tillhouse.sources.files import Location, OwnFolder
+from tillhouse.sources.files import Location, OwnFolder, input_files
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.shapes import Shape, alike_files, common_schema
 
@@ -296,7 +296,7 @@ class Table:
         hidden = [self.partitioning.name] if self.partitioning and self.partitioning.derive else []
         return [
             Shape(self._load(self.spark.read, files[:1]).drop(*hidden).schema, files)
-            for files in alike_files(self.spark, rows.inputFiles(), self.file_format)
+            for files in alike_files(self.spark, input_files(rows), self.file_format)
         ]
 
     def _draft(self, name: str) -> Table:

@@ -1,6 +1,7 @@
 """Tables that are kept current while files arrive.
 
 No row is ever dropped as late, so no watermark bounds what a stream must remember. That memory
-lies in Spark's RocksDB state store, on disk and by key, so a micro-batch costs what its own rows
-cost however long the history is. Every micro-batch can be replayed after a stop at any point.
+lies in Spark's RocksDB state store, on disk and by key, so a micro-batch looks up only its own
+rows. Sessions and order confirmations also redo the stored days that it touches. Every micro-batch
+can be replayed after a stop at any point.
 """
