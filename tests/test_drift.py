@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, data_files, day, frame, tuples
 from tests.tiny_shop import FETCH_DAY, hit, order
+from tillhouse.cli import main
 from tillhouse.plans.bronze import promote
 from tillhouse.plans.checks import check_stage
 from tillhouse.plans.daily import run_daily
@@ -32,12 +34,15 @@ def deliver(path, *files):
 
 
 @pytest.mark.parametrize("lacking", [0, 1, 2])
-def test_a_column_missing_from_any_one_file_fails_the_job(spark, lake, lacking):
+def test_a_column_missing_from_any_one_file_fails_the_job(spark, lake, lacking, capsys):
     rows = frame(spark, TRANSACTIONS, [order("W1", "2023-03-14")])
     files = (rows.drop("email") if number == lacking else rows for number in range(3))
     deliver(lake.stage("transaction_log").path, *files)
     with pytest.raises(MissingColumnsError, match="email"):
         promote(lake, "transaction_log", None)
+    source = "--source", "transaction_log", lake.stage("transaction_log").path
+    assert main(["daily", f"{lake.gold_root}/other_lake", *source]) == 1
+    assert "lacks email" in capsys.readouterr().err
 
 
 def test_files_out_of_pyarrows_reach_are_each_looked_at(spark):
@@ -81,12 +86,12 @@ def test_a_fetch_with_added_dropped_and_retyped_columns_gets_six_right_verdicts(
 
 def test_a_rerun_keeps_its_findings_and_an_unchanged_feed_passes_the_next_day(spark, tiny_lake):
     def findings():
-        reports = ("columns", "verdicts", "profile", "reconciliation")
-        return [tuples(spark.read.parquet(f"{tiny_lake.gold_root}/quality/{r}")) for r in reports]
+        reports = Path(tiny_lake.gold_root, "quality").iterdir()
+        return {report.name: tuples(spark.read.parquet(str(report))) for report in reports}
 
     run_daily(tiny_lake, None, FETCH_DAY)
     first = findings()
-    assert ("schema", 3, False, "clickstream", FETCH_DAY) in first[1]
+    assert ("schema", 3, False, "clickstream", FETCH_DAY) in first["verdicts"]
     run_daily(tiny_lake, None, FETCH_DAY)
     assert findings() == first
     check_stage(tiny_lake, "clickstream", FETCH_DAY + timedelta(days=1), fail_on=["schema"])
@@ -117,6 +122,7 @@ def test_a_report_without_a_products_table_fails(spark, lake):
         ("int", "bigint", "bigint"),
         ("array<double>", "array<float>", "array<double>"),
         ("struct<a:int>", "struct<b:date>", "struct<a:int,b:date>"),
+        ("void", "date", "date"),
         ("bigint", "double", "string"),
         ("boolean", "int", "string"),
     ],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -66,7 +67,7 @@ def daily_run(options: Namespace) -> DataFrame | None:
         options.run_date,
         _window(options),
         options.fail_on,
-        sources={name: lake.spark.read.load(path, options.format) for name, path in options.source},
+        sources={name: _source(lake, name, path) for name, path in options.source},
         lookback_days=options.lookback_days,
     )
 
@@ -89,7 +90,7 @@ def gate_clickstream(options: Namespace) -> DataFrame:
 def backfill_range(options: Namespace) -> DataFrame:
     """Load a date range of a table into bronze, year by year."""
     lake = _lake(options)
-    source = lake.spark.read.load(options.source, options.format)
+    source = _source(lake, options.table, options.source)
     return backfill(lake, options.table, source, options.start, options.end)
 
 
@@ -219,5 +220,12 @@ def _bronze(lake: Lake, name: str) -> DataFrame:
     return lake.bronze(name).read_checked()
 
 
+def _source(lake: Lake, name: str, path: str) -> DataFrame:
+    """A feed's files with all their columns, once each file is known to have the required ones."""
+    feed = lake.feed(name)
+    files = replace(lake.delivery(path), schema=feed.schema, optional=feed.optional)
+    return files.read_as_delivered(files.read_with_shapes()[1])
+
+
 def _window(options: Namespace) -> DateRange:
     return DateRange(options.first_day, options.last_day)

@@ -18,7 +18,8 @@ from tillhouse.quality.drift import differing_days
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import SILVER_TRANSACTIONS, TRANSACTIONS
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.schemas import BIGINT, DATE, SILVER_TRANSACTIONS, TRANSACTIONS, schema
 from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.table import WriterConflictError
 
@@ -29,6 +30,7 @@ Write = Callable[[Lake, DataFrame, date], None]
 SILVER_STREAM = "transactions_to_silver"
 
 _ORDER = ["order_id"]
+_TIMESTAMP_COUNTS = schema(utc_date=DATE, source_rows=BIGINT, unreadable_timestamps=BIGINT)
 
 
 def to_silver(transactions: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -162,9 +164,13 @@ def _set_aside_without_order_id(lake: Lake, transactions: DataFrame, _run_date:
 
 
 def _report_timestamps(lake: Lake, transactions: DataFrame, run_date: date) -> int:
-    counts = transactions.agg(F.count("*").alias("source_rows"), unreadable_timestamps())
-    stored = lake.store_findings("timestamps", "transaction_log", run_date, counts)
-    rows, unreadable = stored.first()
+    """The counts are stored by day, so a rerun that loads fewer days leaves the others' counts."""
+    days = transactions.groupBy("utc_date").agg(F.count("*"), unreadable_timestamps()).collect()
+    table = lake.findings_table("timestamps", "transaction_log", run_date, _TIMESTAMP_COUNTS)
+    earlier = table.read().collect() if table.exists() else []
+    by_day = {counts.utc_date: counts for counts in (*earlier, *days)}
+    table.overwrite(literal_rows(lake.spark, by_day.values(), _TIMESTAMP_COUNTS))
+    rows, unreadable = (sum(counts[place] for counts in days) for place in (1, 2))
     if unreadable:
         log.warning("%d of %d transactions have an unreadable timestamp", unreadable, rows)
     return unreadable

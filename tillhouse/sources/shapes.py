@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, NullType, StructField, StructType
 
 from tillhouse.sources.schemas import STRING
 
@@ -93,6 +93,8 @@ def _wider(one: DataType, other: DataType) -> DataType:
     if one == other:
         return one
     match one, other:
+        case (NullType(), known) | (known, NullType()):
+            return known
         case ArrayType(), ArrayType():
             return ArrayType(_wider(one.elementType, other.elementType))
         case StructType(), StructType():

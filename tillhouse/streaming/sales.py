@@ -68,6 +68,8 @@ def _customer_state(transactions: DataFrame, window: DateRange) -> DataFrame:
     units = (
         transactions.filter(window.holds() & (is_purchase() | is_return()))
         .withColumns({"is_return": is_return(), "month": month_start()})
+        # The state is out of an erasure's reach, so it holds no readable email.
+        .withColumn("email", F.unhex(F.sha2("email", 256)))
         .withColumn("product_id", F.explode("items"))
         .filter(F.col("product_id").isNotNull())
     )
