@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import SLICE_BYTES, broadcast, map_slices
 from tillhouse.llm.edit_hashing import EditHasher, occurrences
+from tillhouse.llm.tables import without_documents
 from tillhouse.llm.words import Words
 from tillhouse.sources.scratch import materialize
 
@@ -120,7 +121,7 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, unchanged, of the documents without leaks; rows that share an id go together."""
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return without_documents(docs, leaks)
 
 
 def _normalised(texts: pa.Array) -> Words:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_groups, map_slices
 from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.tables import without_documents
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Keep, materialize, short_lived
@@ -127,8 +128,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), search: Search = Search()
 ) -> DataFrame:
     """The rows, unchanged, of the documents that ``near_duplicate_groups`` keeps."""
-    dropped = near_duplicate_groups(docs, similarity, search).filter(~F.col("kept"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    groups = near_duplicate_groups(docs, similarity, search)
+    return without_documents(docs, groups.filter(~F.col("kept")))
 
 
 def _links(

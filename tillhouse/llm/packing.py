@@ -132,7 +132,9 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
         "sequence_id", F.shiftleft(shard, _SEQUENCE_BITS)
     )
     order = "sequence_id", F.desc("length"), "doc_id", "piece"
-    longest_first = dealt.repartition("sequence_id").sortWithinPartitions(*order)
+    # Shards go to the tasks in turn, where hashing would give some task several.
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    longest_first = dealt.repartitionById(tasks, shard.cast("int")).sortWithinPartitions(*order)
     return map_batches(longest_first, place, StructType(list(dealt.schema)).add("offset", "long"))
 
 

@@ -1,9 +1,11 @@
-"""The tables of a corpus folder."""
+"""Reading the tables of a corpus folder, and dropping documents from one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.scratch import materialize
+
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "benchmark": ("item_id", "text"),
@@ -15,3 +17,13 @@ COLUMNS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<name>.parquet``, a file or a folder: a missing column fails, extra ones are dropped."""
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*COLUMNS[name])
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``dropped``. Null equals null.
+
+    The ids are stored on their own first. Spark then knows their true size, and shuffles the texts
+    only if they are too many to broadcast.
+    """
+    ids = materialize(dropped.select("doc_id").distinct())
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
