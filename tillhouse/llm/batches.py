@@ -67,11 +67,14 @@ def per_row(
     return F.arrow_udf(run, schema).asNondeterministic()(*columns)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, number: Column | None = None
+) -> DataFrame:
     """Like ``map_slices``, for slices of whole groups, each of which must be of bounded size.
 
     The kernel's first argument is the offsets of the groups in the slice. Many small groups thus
-    share one call, where ``applyInArrow`` would make one for each. Keys must not be null.
+    share one call, where ``applyInArrow`` would make one for each. Keys must not be null. Groups
+    are dealt to the tasks in turn by their ``number``, by default a hash of the keys.
     """
     fields = _arrow_schema(schema)
 
@@ -92,7 +95,14 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
         for part in whole_groups(batches):
             yield _typed(kernel(groups(part), *part.columns), fields)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+    dealt = rows.repartition(*keys) if number is None else dealt_in_turn(rows, number)
+    return map_batches(dealt.sortWithinPartitions(*keys), run, schema)
+
+
+def dealt_in_turn(rows: DataFrame, number: Column) -> DataFrame:
+    """Send consecutive numbers to different tasks, where hashing would give some task several."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
 
 def slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.llm.batches import map_groups, map_slices
 from tillhouse.llm.shingles import Similarity
 from tillhouse.llm.tables import without_documents
@@ -29,7 +30,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Keep, materialize, short_lived
 
 # A tile holds two blocks. A document weighs its shingles, plus a fixed sum for its row of pairs.
-_BLOCK_WEIGHT = 300_000
+_BLOCK_WEIGHT = 150_000
 _DOCUMENT_WEIGHT = 1_000
 # A step selects as many tokens as leave a pair at the threshold together with about this chance.
 _STEP_CHANCE = 0.4
@@ -83,7 +84,8 @@ class Forest:
     @staticmethod
     def _descend(paths: DataFrame, places: list[Column], *carried: str) -> DataFrame:
         node = F.xxhash64("path", *(F.col("tokens")[place] for place in places))
-        return paths.select(node.alias("node"), "doc_id", "n_shingles", *carried)
+        weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
+        return paths.select(node.alias("node"), "doc_id", weight.alias("weight"), *carried)
 
 
 def near_duplicate_groups(
@@ -112,7 +114,7 @@ def near_duplicate_groups(
             linkable.groupBy("digest", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id"))
         )
         copies = linkable.join(sets.select("digest", F.col("doc_id").alias("root")), "digest")
-        links = _links(sets, texts, forest, similarity, search, keep)
+        links = keep(_links(sets, texts, forest, similarity, search, keep))
         components = connected_components(links.union(copies.select("doc_id", "root")))
         return materialize(
             sketches.join(components.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -142,91 +144,125 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed links between different sets to connect all that meet in the trees."""
     roots = forest.roots(sets)
-    nodes = roots.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
-    members = keep(lookup(roots, nodes.filter(F.col("size") > 1), "node", "inner"))
+    members = keep(lookup(roots, _sizes(roots, "node").filter("size > 1"), "node", "inner"))
     texts = keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     compare = partial(_compare, texts=texts, similarity=similarity)
 
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    small = members.filter(F.col("size") <= search.leaf_size)
-    leaves = small.select("anchor", "doc_id", "n_shingles", (~is_anchor).alias("open"))
+    is_anchor, whole, single = F.col("doc_id") == F.col("anchor"), F.col("total"), F.lit(1)
+    leaves = _seats(members.filter(F.col("size") <= search.leaf_size), ~is_anchor, whole, single)
     crowded = members.filter(F.col("size") > search.leaf_size)
     if crowded.isEmpty():
         return compare(leaves)
 
-    known = connected_components(compare(crowded.withColumn("open", is_anchor)))
+    known = connected_components(compare(_seats(crowded, is_anchor, single, whole)))
     grouped = crowded.join(known.toDF("doc_id", "root"), "doc_id", "left").select(
-        "node", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("group")
+        "node", "doc_id", "weight", F.coalesce("root", "doc_id").alias("group")
     )
     deeper = _leaves_below(grouped, sets, forest, search, keep)
     return known.union(compare(reduce(DataFrame.union, deeper, leaves)))
 
 
+def _sizes(members: DataFrame, *by: str) -> DataFrame:
+    return members.groupBy(*by).agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("anchor"), F.sum("weight").alias("total")
+    )
+
+
 def _leaves_below(
     members: DataFrame, sets: DataFrame, forest: Forest, search: Search, keep: Keep
 ) -> Iterator[DataFrame]:
-    """Branch the members of crowded nodes level by level, and give each level's leaves.
+    """Branch the members of crowded nodes level by level, and give the seats in the leaves.
 
     A node's anchor is the least document of its largest group, and the documents outside that
     group are open. A node without open documents has nothing left to tell.
     """
     for level in range(search.depth + 1):
         members = keep(members)
-        largest = F.min(F.struct(-F.col("size"), "anchor", "group"))
         nodes = keep(
-            members.groupBy("node", "group")
-            .agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
+            _sizes(members, "node", "group")
             .groupBy("node")
-            .agg(largest.alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
-            .filter(F.col("outside") > 0)
+            .agg(
+                F.min(F.struct(-F.col("size"), "anchor", "group", "total")).alias("largest"),
+                (F.sum("size") - F.max("size")).alias("outside"),
+                F.sum("total").alias("total"),
+            )
+            .filter("outside > 0")
+            .withColumn("anchor", F.col("largest.anchor"))
         )
         is_leaf = (F.col("outside") <= search.leaf_size) | F.lit(level == search.depth)
-        yield members.join(nodes.filter(is_leaf), "node").select(
-            "largest.anchor", "doc_id", "n_shingles", F.col("group") != F.col("largest.group")
-        )
+        is_open, inside = F.col("group") != F.col("largest.group"), F.col("largest.total")
+        leaves = members.join(nodes.filter(is_leaf), "node")
+        yield _seats(leaves, is_open, F.col("total") - inside, inside)
         if nodes.filter(~is_leaf).isEmpty():
             return
         members = forest.children(members.join(nodes.filter(~is_leaf), "node"), sets)
 
 
-def _compare(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each ``open`` document of the leaves with all others that have its ``anchor``.
+def _seats(members: DataFrame, is_open: Column, *weights: Column) -> DataFrame:
+    """Each member's place in a node whose open documents are to be compared with all others."""
+    seat = _seat(F.col("node"), is_open, *weights)
+    return members.select("anchor", "doc_id", "weight", seat.alias("seat"))
+
+
+def _seat(node: Column, is_open: Column, open_weight: Column, other_weight: Column) -> Column:
+    """A document's ``block`` in a node, and with how many blocks it shares ``tiles``.
 
-    Leaves of different trees mostly hold the same documents. Merged by anchor, they send a text
-    once rather than once for each tree. Open documents fill the first blocks and the others the
-    rest, sharing one block, so that a small leaf is a single tile.
+    Open documents fill the first blocks and meet all. The others meet only those, and start in the
+    last of them, so that a small node is a single tile.
     """
-    is_open = F.col("open")
+    opens, others = (F.ceil(weight / _BLOCK_WEIGHT) for weight in (open_weight, other_weight))
+    spread = F.xxhash64("doc_id")
+    block = F.when(is_open, F.pmod(spread, opens)).otherwise(opens - 1 + F.pmod(spread, others))
+    tiles = F.when(is_open, opens - 1 + others).otherwise(opens)
+    fields = {"node": node, "open": is_open, "block": block, "tiles": tiles, "opens": opens}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
 
-    def blocks(counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, F.col("weight"))) / _BLOCK_WEIGHT)
+def _merged(seats: DataFrame) -> DataFrame:
+    """Each document's ``seats``, after merging an anchor's nodes wherever that sends fewer texts.
 
-    members = leaves.groupBy("anchor", "doc_id").agg(
-        F.min("open").alias("open"), (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    The nodes of a group of near copies hold much the same documents in every tree, so merged they
+    send a text once instead of once per tree. Nodes that overlap little are cheaper apart.
+    """
+    is_open = F.col("open")
+    members = seats.groupBy("anchor", "doc_id").agg(
+        F.min("seat.open").alias("open"),
+        F.max("weight").alias("weight"),
+        F.sum("seat.tiles").alias("tiles"),
+        F.collect_set("seat").alias("seats"),
     )
-    sizes = members.groupBy("anchor").agg(
-        blocks(is_open).alias("open_blocks"), blocks(~is_open).alias("other_blocks")
+    weights = {"open_weight": total("weight", is_open), "other_weight": total("weight", ~is_open)}
+    opens, others = (F.ceil(weight / _BLOCK_WEIGHT) for weight in weights.values())
+    merged_tiles = F.count("*") * opens + F.count_if(is_open) * (others - 1)
+    anchors = members.groupBy("anchor").agg(
+        (merged_tiles <= F.sum("tiles")).alias("pays"),
+        *(weight.alias(name) for name, weight in weights.items()),
     )
-    last_open, spread = F.col("open_blocks") - 1, F.xxhash64("doc_id")
-    block = F.when(is_open, F.pmod(spread, "open_blocks")).otherwise(
-        last_open + F.pmod(spread, "other_blocks")
+    one_seat = F.array(_seat(F.col("anchor"), is_open, *map(F.col, weights)))
+    return lookup(members, anchors.filter("open_weight > 0"), "anchor", "inner").select(
+        "doc_id", F.when(F.col("pays"), one_seat).otherwise(F.col("seats")).alias("seats")
     )
-    last_partner = last_open + F.when(is_open, F.col("other_blocks") - 1).otherwise(0)
+
+
+def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each text to its tiles, in which the open ones of the left block are the probes."""
+    left, right = F.least("block", "partner"), F.greatest("block", "partner")
     tiles = (
-        lookup(members, sizes, "anchor", "inner")
+        _merged(seats)
         .join(texts, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .select("doc_id", "text", F.inline("seats"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
             "doc_id",
-            (is_open & (block <= F.col("partner"))).alias("probe"),
+            (F.col("open") & (F.col("block") <= F.col("partner"))).alias("probe"),
             "text",
-            "anchor",
-            F.least(block, "partner").alias("left"),
-            F.greatest(block, "partner").alias("right"),
+            "node",
+            (right * F.col("opens") + left).alias("tile"),
         )
     )
 
     def confirm(groups: np.ndarray, ids: pa.Array, probes: pa.Array, texts: pa.Array, *_) -> tuple:
         return similarity.spanning_links(groups, np.asarray(ids), np.asarray(probes), texts)
 
-    return map_groups(tiles, ["anchor", "left", "right"], confirm, "node long, root long")
+    number = F.hash("node") + F.col("tile")
+    return map_groups(tiles, ["node", "tile"], confirm, "node long, root long", number)
