@@ -24,6 +24,8 @@ SECRET_SETTING = "spark.tillhouse.surrogates.secret"
 
 _ENTITY = ["kind", "value"]
 _ATTEMPTS_IN_FORMAT = 6
+# Octets exceed 255 only after so many more, which takes a corpus with most of all addresses in it.
+_ATTEMPTS_AMONG_ADDRESSES = 32
 # A character is replaced by one from the pool of the first class that it is in.
 _POOLS = (
     (r"\p{N}", "0123456789"),
@@ -33,7 +35,15 @@ _POOLS = (
     ("[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
     (r"\p{IsArabic}", "بتجحدرزسعفقكلمنه"),
+    (r"\p{IsArmenian}", "աբգդեզթիլկհմնոպստր"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवसह"),
+    (r"\p{IsGeorgian}", "აბგდევზთიკლმნოპრს"),
     (r"\p{IsHan}", "山川田中木林本水天文明安平高大小"),
+    (r"\p{IsHangul}", "가나다라마바사아자하민서지현우영"),
+    (r"\p{IsHebrew}", "אבגדהוזחטילמנסרשת"),
+    (r"\p{IsHiragana}", "あいうかきこさしたなのはまみやり"),
+    (r"\p{IsKatakana}", "アイウカキコサシタナノハマミヤリ"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปมยรลวส"),
     (".", "bcdfghjklmnprstvwz"),
 )
 
@@ -51,7 +61,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Surrogates follow from ``secret``. A given name becomes another of the same gender and script.
     Other values keep their length, script, case, punctuation and telling parts, such as a country
-    code or a surname's gendered ending; addresses stay valid and cards get a Luhn check digit.
+    code or a surname's gendered ending. Addresses and IBANs stay valid, and cards get a Luhn check
+    digit.
 
     Different entities never share a surrogate, and but for given names none gets a value that the
     corpus really holds. Where a format has no free value left, the surrogate grows longer.
@@ -165,7 +176,7 @@ def _proposal(extra: int) -> Column:
 
     def octet(old: Column, place: Column) -> Column:
         if extra:
-            return draw(place, F.lit(256 * extra)).cast("string")
+            return draw(place, F.lit(256 << extra // _ATTEMPTS_AMONG_ADDRESSES)).cast("string")
         bounds, digits = F.lit([1, 10, 100, 256]), F.length(old)
         least = bounds[digits - 1]
         return (least + draw(place, bounds[digits] - least)).cast("string")
@@ -176,6 +187,7 @@ def _proposal(extra: int) -> Column:
     return (
         F.when(kind == "ipv4", F.array_join(F.transform(F.split(value, r"\."), octet), "."))
         .when(kind == "card", let(drawn, _with_check_digit))
+        .when(kind == "iban", let(drawn, _with_account_check))
         .otherwise(drawn)
     )
 
@@ -192,6 +204,23 @@ def _with_check_digit(drawn: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_account_check(drawn: Column) -> Column:
+    """An account whose two check digits leave the same remainder by 97 as those of ``value``.
+
+    The country adds the same to both remainders, so it need not be known.
+    """
+
+    def extended(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    old, new = (F.substr(account, F.lit(3)) for account in (F.col("value"), drawn))
+    before, after = (F.aggregate(_characters(part), F.lit(0), extended) for part in (old, new))
+    # The country and the check digits are the last six places of the number that is divided.
+    check = F.left("value", F.lit(2)).cast("int") + (before - after) * 10**6
+    return F.format_string("%02d%s", F.pmod(check - 2, F.lit(97)) + 2, new)
+
+
 def _in_format(surrogate: Column, body: Column) -> Column:
     """Write the surrogate's characters over the letters and digits of ``body``, in their case."""
 
