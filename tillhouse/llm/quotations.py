@@ -34,6 +34,7 @@ _LEAST_SENTENCE = 16
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb\b.{0,80}|a écrit|escribió) ?:\s*$")
 _SENTENCE = re.compile(r"[^.!?。 ][^.!?。]*")
+_CHATML_MARKER = r"<\|(im_start|im_end)\|>"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -65,11 +66,15 @@ def conversations(linked: DataFrame, part_messages: int = 256) -> DataFrame:
 
     A thread of over ``part_messages`` goes on in further rows, numbered by ``part``. ``reply_to``
     is the turn that the row's first message answers. A message without a place is a row of its
-    own, repeated messages count once, and a null role or text is written as empty.
+    own, repeated messages count once, and a null role or text is written as empty. A ChatML marker
+    within a message is spaced out, as in ``<| im_end |>``, so that no message can forge a turn.
     """
 
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(F.coalesce(value, F.lit("")), _CHATML_MARKER, "<| $1 |>")
+
     def chatml(message: Column) -> Column:
-        role, text = (F.coalesce(message[name], F.lit("")) for name in ("role", "text"))
+        role, text = plain(message["role"]), plain(message["text"])
         return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
     message = F.struct("position", "turn", "role", "text", "reply_to", "by_quote")
