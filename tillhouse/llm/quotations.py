@@ -4,7 +4,8 @@ Quoted lines start with one ``>`` for each level. Their normalised passages are
 to the messages that first said them, which shows what each message replies to. The reply trees are
 then cut into threads, in which every message answers the one before it.
 
-No step gathers a whole conversation, so one may be of any size.
+The input is read and parsed once, and quoted text is never shuffled. No step gathers a whole
+conversation, so one may be of any size.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.functions.dates import floor_div
-from tillhouse.llm.batches import map_groups, map_slices, per_row
+from tillhouse.llm.batches import map_groups, per_row
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.neighbours import with_next
 from tillhouse.sources.scratch import Keep, materialize, short_lived
 
 _TURN = ["conv_id", "turn"]
+_PARSED = "text string, passages array<struct<level: int, passage: long, length: int>>"
 _TURNS_PER_BLOCK = 1024
 # A shorter sentence, such as "Thanks.", doesn't tell where a quote is from.
 _LEAST_SENTENCE = 16
@@ -51,14 +53,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     dropped, and an empty table stays empty.
     """
     messages = messages.select(
-        *(F.col(key).cast("long") for key in _TURN), "role", F.make_valid_utf8("text").alias("text")
-    ).withColumn("print", F.xxhash64("role", "text"))
-    in_order = messages.dropna(subset=_TURN)
+        *(F.col(key).cast("long") for key in _TURN),
+        "role",
+        F.xxhash64("role", "text").alias("print"),
+        per_row(_parse, _PARSED, F.make_valid_utf8("text")).alias("parsed"),
+    )
     with short_lived(messages.sparkSession) as keep:
-        replies = keep(_replies(in_order, _quoted_turns(in_order, keep)))
-        places = materialize(replies.join(_threads(replies, keep), _TURN))
-    unquoted = messages.withColumn("text", per_row(_own_texts, "text string", "text")["text"])
-    return unquoted.join(places, [*_TURN, "print"], "left").drop("print")
+        parsed = keep(messages.select(*_TURN, "role", "print", "parsed.*"))
+        in_order = parsed.dropna(subset=_TURN)
+        replies = keep(_replies(in_order, _quoted_turns(in_order)))
+        places = keep(replies.join(_threads(replies, keep), _TURN))
+        return materialize(parsed.join(places, [*_TURN, "print"], "left").drop("print", "passages"))
 
 
 def conversations(linked: DataFrame, part_messages: int = 256) -> DataFrame:
@@ -119,40 +124,32 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def _own_texts(texts: pa.Array) -> tuple:
-    def own(text: str) -> str:
-        lines = quote_levels(text)
-        kept = [line for level, line in lines if not level]
-        return text if len(kept) == len(lines) else "\n".join(kept).strip()
-
-    return ([text and own(text) for text in texts.to_pylist()],)
+def _parse(texts: pa.Array) -> tuple:
+    """Each text without its quotes, and the hashed passages of all its levels."""
+    own_texts, passages = [], []
+    for text in texts.to_pylist():
+        lines = quote_levels(text or "")
+        own = [line for level, line in lines if not level]
+        own_texts.append(text if len(own) == len(lines) else "\n".join(own).strip())
+        passages.append(list(_hashed_passages(lines)))
+    return own_texts, passages
 
 
-def _passages(text: str) -> Iterator[tuple[int, str]]:
+def _hashed_passages(levelled: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
     """Lines, which survive trimming of a quote, and sentences, which survive its rewrapping."""
-    for level, run in groupby(quote_levels(text), key=lambda line: line[0]):
+    for level, run in groupby(levelled, key=lambda line: line[0]):
         folded = (unicodedata.normalize("NFKC", line).casefold() for _, line in run)
         lines = [" ".join(line.split()) for line in folded]
         sentences = _SENTENCE.findall(" ".join(line or "." for line in lines))
         passages = {line.rstrip(".!?。") for line in lines}
         passages.update(sentence for sentence in sentences if len(sentence) >= _LEAST_SENTENCE)
-        yield from ((level, passage) for passage in passages if passage)
-
-
-def _hashed_passages(conv_ids: pa.Array, turns: pa.Array, texts: pa.Array) -> tuple:
-    found = [
-        (row, level, xxh3_64_intdigest(passage.encode()) >> 1, len(passage))
-        for row, text in enumerate(texts.to_pylist())
-        for level, passage in _passages(text or "")
-    ]
-    rows, *columns = np.array(found, np.int64).reshape(-1, 4).T
-    return conv_ids.take(rows), turns.take(rows), *columns
+        for passage in passages - {""}:
+            yield level, xxh3_64_intdigest(passage.encode()) >> 1, len(passage)
 
 
-def _quoted_turns(messages: DataFrame, keep: Keep) -> DataFrame:
+def _quoted_turns(parsed: DataFrame) -> DataFrame:
     """A passage is credited to the first turn that says it, so each quote meets a single row."""
-    schema = "conv_id long, turn long, level int, passage long, length int"
-    passages = keep(map_slices(messages.select(*_TURN, "text"), _hashed_passages, schema))
+    passages = parsed.select(*_TURN, F.inline("passages"))
     originals = (
         passages.filter(F.col("level") == 0)
         .groupBy("conv_id", "passage")
