@@ -81,6 +81,20 @@ def test_a_stopped_erasure_is_finished_by_a_rerun_and_leaves_no_trace(spark, lak
     assert data_files(root) == files
 
 
+def test_erasure_keeps_hits_that_name_their_account(spark, lake):
+    closed = user(1, "2023-01-01", None) | {"email": "a@mail.example", "account_status": "closed"}
+    hits = frame(spark, CLICKSTREAM, [hit(n, "2023-03-01", email=closed["email"]) for n in (1, 2)])
+    signed_in = F.when(F.col("hitid_low") == 1, 1).cast("long")
+    lake.bronze("users").overwrite(frame(spark, USERS, [closed]))
+    lake.declare_columns("clickstream", "user_id bigint")
+    lake.bronze("clickstream").overwrite(hits.withColumn("user_id", signed_in))
+
+    erase_closed_accounts(lake, FETCH_DAY)
+    stored = lake.bronze("clickstream").read().select("user_id", "email")
+    assert_rows(stored, [(1, "erased-1"), (None, "erased-1")])
+    assert lake.bronze("users").read().isEmpty()
+
+
 @pytest.fixture
 def scattered(spark, tmp_path) -> Table:
     """One day in 40 small files, a third of its rows copies, and one day in a single file."""

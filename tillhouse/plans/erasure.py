@@ -1,8 +1,9 @@
 """Erasing closed accounts from every bronze and silver table, while their activity stays countable.
 
 Tables are found by listing the two layers, and are rewritten with all the columns that their files
-have. One with a ``user_id`` loses the closed accounts' rows. In any other with an ``email``, each
-erased email becomes a pseudonym.
+have. A table of accounts, which has a ``user_id`` and an ``account_status``, loses the closed
+accounts' rows. In any other with an ``email``, each erased email becomes a pseudonym. Orders and
+hits are never deleted, whichever columns of their account they carry.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.schemas import BIGINT, schema
+from tillhouse.sources.schemas import BIGINT, HIT, schema
 from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.table import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
 _USERS = "bronze_users"
+_ACCOUNT = {"user_id", "account_status"}
+_ACTIVITY = {"order_id", *HIT}
 _COUNTS = schema(changed_rows=BIGINT, deleted_rows=BIGINT)
 
 
@@ -96,8 +99,9 @@ def _erase(
 ) -> None:
     table.publish_pending()
     table = replace(table, schema=table.file_schema())
-    deletes = "user_id" in table.schema.names
-    if not deletes and "email" not in table.schema.names:
+    columns = set(table.schema.names)
+    deletes = _ACCOUNT <= columns and not _ACTIVITY & columns
+    if not deletes and "email" not in columns:
         return
 
     def joined(rows: DataFrame, how: str) -> DataFrame:
