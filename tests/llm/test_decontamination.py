@@ -9,7 +9,13 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_rows, duck, frame, tuples
-from tillhouse.llm.decontamination import Matching, contamination, drop_contaminated, find_leaks
+from tillhouse.llm.decontamination import (
+    ITEMS_AND_EXCERPTS,
+    Matching,
+    contamination,
+    drop_contaminated,
+    find_leaks,
+)
 from tillhouse.llm.edit_hashing import EditHasher, occurrences
 from tillhouse.llm.queries import benchmark_contamination
 
@@ -69,6 +75,34 @@ def test_copies_with_every_allowed_edit_are_recalled_and_no_others_reported(spar
     assert found <= expected and len(found) >= matching.recall * len(expected)
 
 
+def test_a_long_quote_from_anywhere_in_an_item_leaks_it_and_a_short_one_does_not(spark):
+    random = Random(4)
+    item = prose(random, 120)
+    quotes = [item[start : start + size] for size in (31, 17) for start in range(90)]
+    texts = [prose(random, 12) + words + prose(random, 12) for words in (*quotes, item)]
+    docs = documents(spark, [*enumerate(map(" ".join, texts)), *((-1, odd) for odd in ODD_TEXTS)])
+    items = benchmark(spark, [(6, QUESTION), (7, " ".join(item)), (8, None)])
+
+    leaks = find_leaks(docs, items, ITEMS_AND_EXCERPTS).select("doc_id", "item_id", "whole")
+    assert_rows(leaks.distinct(), [*((number, 7, False) for number in range(90)), (180, 7, True)])
+    assert_rows(find_leaks(docs, items).select("doc_id", "whole"), [(180, True)])
+
+
+def test_edited_excerpts_are_recalled_and_each_is_confirmed(spark):
+    random, matching = Random(5), ITEMS_AND_EXCERPTS
+    item = prose(random, 90)
+    texts = [edited(random, item[number % 55 :][:35], 3 + number % 6) for number in range(300)]
+    runs = [item[start : start + 21] for start in (0, 11, 22, 33, 44, 55, 66, 69)]
+    expected = {n for n, text in enumerate(texts) if any(least_edits(r, text) <= 3 for r in runs)}
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]), matching)
+    found = {leak.doc_id for leak in leaks.collect()}
+    assert found <= expected < set(range(300)) and len(found) >= matching.recall * len(expected)
+    with pytest.raises(ValueError):
+        Matching(excerpt_words=2)
+
+
 def test_odd_rows_get_defined_verdicts(spark):
     shouted = f"Intro!! “{QUESTION.upper().replace(' ', '—')}”!!"
     buried = " ".join([*prose(Random(3), 60_000), QUESTION])

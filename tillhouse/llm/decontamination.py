@@ -36,7 +36,9 @@ _LONGEST_PART = 80
 _EMBEDDED_AT_ONCE = 1 << 20
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _UNSPACED_LETTER_OR_MARK = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\pL\pN\pM]"
-_LEAKS = "doc_id long, item_id long, start int, length int, edits int, passage string"
+_LEAKS = (
+    "doc_id long, item_id long, start int, length int, edits int, passage string, whole boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -47,19 +49,36 @@ class Matching:
     words makes them equal. Case and punctuation don't count, and in scripts without spaces each
     letter is a word. Items under ``min_words`` are everyday phrases and leak nothing. Unedited
     copies are always found, and those with all allowed edits with chance ``recall``.
+
+    With ``excerpt_words``, a longer item is also cut into runs of so many words that overlap by
+    half, and each is sought like an item. Any quote of 1.5 times that length holds one of them.
     """
 
     edit_rate: float = 0.15
     min_words: int = 5
     recall: float = 0.99
+    excerpt_words: int | None = None
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("Needs an edit rate of 0 to 0.3, a recall in (0, 1) and some words")
+        if self.excerpt_words is not None and self.excerpt_words < self.min_words:
+            raise ValueError("An excerpt needs as many words as an item")
 
     def edits(self, words: int) -> int:
         return int(self.edit_rate * words + 1e-9)
 
+    def sought(self, words: int) -> list[tuple[int, int]]:
+        """The runs to look for in an item of so many words, as start and length, the whole first."""
+        runs, size = [(0, words)] if words >= self.min_words else [], self.excerpt_words
+        if size and size < words:
+            runs += [(start, size) for start in _covering(words, size, ceil(size / 2))]
+        return runs
+
+
+# Catches a question without its answers too, or any 31 words in a row from a reading passage.
+ITEMS_AND_EXCERPTS = Matching(excerpt_words=21)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -69,7 +88,8 @@ def find_leaks(
 ) -> DataFrame:
     """Each passage of ``(doc_id, text)`` that leaks one of ``(item_id, text)``.
 
-    Gives ``(doc_id, item_id, start, length, edits, passage)``, in normalised words. The benchmark
+    Gives ``(doc_id, item_id, start, length, edits, passage, whole)``, in normalised words. Excerpts
+    are not ``whole``, and are listed only for a text that lacks the whole item. The benchmark
     is dealt into blocks of about ``block_bytes`` of text, which bounds what is collected and
     broadcast; each block's index is some 30 times that size, and takes one scan of the corpus.
 
@@ -129,15 +149,20 @@ def _normalised(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(folded, _UNSPACED_LETTER_OR_MARK, r" \1 "), _SEPARATORS)
 
 
+def _covering(length: int, size: int, stride: int) -> list[int]:
+    """The starts of runs of ``size`` that cover ``length`` words; the last ends where they do."""
+    return [*range(0, length - size, stride), length - size]
+
+
 def _keys(
     hasher: EditHasher, words: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows' keys, each with the start of its window, in portions of bounded size."""
+    """The windows' keys, each with the number of its window, in portions of bounded size."""
     portion = _EMBEDDED_AT_ONCE // hasher.coins.size + 1
     for first in range(0, len(starts), portion):
-        some = slice(first, first + portion)
+        some = np.arange(first, min(first + portion, len(starts)))
         keys = hasher.keys(words, starts[some], ends[some])
-        yield keys.ravel(), np.tile(starts[some], len(keys))
+        yield keys.ravel(), np.tile(some, len(keys))
 
 
 class _Screen:
@@ -153,17 +178,21 @@ class _Screen:
 
 
 class _Tables(NamedTuple):
-    """The sorted ``keys`` of all item windows of one size, and the word at which each starts."""
+    """The sorted ``keys`` of all indexed windows of one size, and the window that has each."""
 
     hasher: EditHasher
     edits: int
     keys: np.ndarray
     screen: _Screen
-    starts: np.ndarray
+    windows: np.ndarray
 
 
 class _Index:
-    """One block of the benchmark, ready to be searched."""
+    """One block of the benchmark, ready to be searched.
+
+    A *target* is an item or an excerpt, as its item, first word and length. A *window* is a part of
+    a target that is hashed, as that target and its first word.
+    """
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         words = _normalised(items["text"].combine_chunks())
@@ -171,43 +200,59 @@ class _Index:
         self._words, self._offsets = words.hashes(), words.offsets
         self._pairs = _Screen(self._word_pairs(self._words))
 
-        starts, edits = defaultdict(list), defaultdict(int)
-        for first, length in zip(words.offsets.tolist(), words.counts.tolist()):
-            if length >= matching.min_words:
-                part = length // ceil(length / _LONGEST_PART)
-                size = max(size for size in _WINDOW_SIZES if size <= part)
-                starts[size] += [*range(first, first + length - size, size), first + length - size]
-                # Some window of the item has no more than its share of the edits.
-                edits[size] = max(edits[size], matching.edits(length) // (length // size))
-        self._tables = [self._hashed(size, edits[size], np.array(starts[size])) for size in starts]
+        targets = [
+            (item, first + start, length)
+            for item, (first, last) in enumerate(pairwise(words.offsets.tolist()))
+            for start, length in matching.sought(last - first)
+        ]
+        windows, sizes, edits = [], [], defaultdict(int)
+        for target, (_, first, length) in enumerate(targets):
+            part = length // ceil(length / _LONGEST_PART)
+            size = max(size for size in _WINDOW_SIZES if size <= part)
+            starts = _covering(length, size, size)
+            windows += [(target, first + start) for start in starts]
+            sizes += [size] * len(starts)
+            # Some window of the target has no more than its share of the edits.
+            edits[size] = max(edits[size], matching.edits(length) // (length // size))
+        self._targets, self._windows = np.array(targets), np.array(windows)
+        self._tables = [
+            self._hashed(size, edits[size], np.flatnonzero(np.equal(sizes, size))) for size in edits
+        ]
 
     def search(self, doc_ids: pa.Array, texts: pa.Array) -> tuple:
         words = _normalised(texts)
-        hashes, leaks = words.hashes(), []
-        for doc, item, first, last in self._regions(words, hashes):
-            wanted, region = self._words[slice(*self._offsets[item : item + 2])], hashes[first:last]
-            allowed = self._matching.edits(len(wanted))
+        hashes, leaks, held_whole = words.hashes(), [], set()
+        for doc, target, first, last in self._regions(words, hashes):
+            item, begin, length = self._targets[target].tolist()
+            whole = length == int(self._offsets[item + 1] - self._offsets[item])
+            if not whole and (doc, item) in held_whole:
+                continue
+            wanted, region = self._words[begin : begin + length], hashes[first:last]
+            allowed = self._matching.edits(length)
             if len(set(wanted.tolist()) - set(region.tolist())) > allowed:
                 continue
             for start, end, edits in occurrences(wanted, region, allowed):
                 passage = words.data[words.starts[first + start] : words.ends[first + end - 1]]
                 place = first + start - words.offsets[doc]
                 ids = doc_ids[doc].as_py(), self._ids[item]
-                leaks.append((*ids, place, end - start, edits, passage))
-        return tuple(zip(*leaks)) or ((),) * 6
+                leaks.append((*ids, place, end - start, edits, passage, whole))
+                if whole:
+                    held_whole.add((doc, item))
+        return tuple(zip(*leaks)) or ((),) * 7
 
     @staticmethod
     def _word_pairs(hashes: np.ndarray) -> np.ndarray:
         return hashes[:-1] * arrays.GOLDEN + hashes[1:]
 
-    def _hashed(self, size: int, edits: int, starts: np.ndarray) -> _Tables:
+    def _hashed(self, size: int, edits: int, windows: np.ndarray) -> _Tables:
         hasher = EditHasher.calibrated(size, edits, self._matching.recall)
-        keys, starts = map(np.concatenate, zip(*_keys(hasher, self._words, starts, starts + size)))
-        order = np.argsort(keys)
-        return _Tables(hasher, edits, keys[order], _Screen(keys), starts[order].astype(np.int32))
+        starts = self._windows[windows, 1]
+        keys, owners = map(np.concatenate, zip(*_keys(hasher, self._words, starts, starts + size)))
+        order, windows = np.argsort(keys), windows.astype(np.int32)
+        return _Tables(hasher, edits, keys[order], _Screen(keys), windows[owners[order]])
 
     def _collisions(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """Pairs of a document's window and an item's that share a key, as their first words.
+        """Pairs that share a key: where a document's window starts, and an indexed window.
 
         An edit spoils at most two pairs of neighbouring words. A window with too few pairs that
         occur anywhere in the benchmark is so close to no item, and need not be embedded.
@@ -222,28 +267,29 @@ class _Index:
             text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
             ends = np.minimum(starts + size, text_ends)
             close = known[ends - 1] - known[starts] >= needed
-            for keys, windows in _keys(tables.hasher, hashes, starts[close], ends[close]):
+            starts, ends = starts[close], ends[close]
+            for keys, owners in _keys(tables.hasher, hashes, starts, ends):
                 likely = tables.screen.may_hold(keys)
                 first = np.searchsorted(tables.keys, keys[likely])
                 matches = np.searchsorted(tables.keys, keys[likely], "right") - first
-                partners = tables.starts[arrays.ranges(first, matches)]
-                pairs = np.repeat(windows[likely], matches) * len(self._words) + partners
-                yield np.divmod(np.unique(pairs), len(self._words))
+                partners = tables.windows[arrays.ranges(first, matches)]
+                pairs = np.repeat(starts[owners[likely]], matches) * len(self._windows) + partners
+                yield np.divmod(np.unique(pairs), len(self._windows))
 
     def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The stretches around collisions, merged for each item: ``(doc, item, first, last)``."""
+        """The merged stretches around collisions, in order: ``(doc, target, first, last)``."""
         if not (collisions := list(self._collisions(words, hashes))):
             return
-        window, partner = np.concatenate(collisions, axis=1)
-        doc = np.searchsorted(words.offsets, window, "right") - 1
-        item = np.searchsorted(self._offsets, partner, "right") - 1
-        length = self._offsets[item + 1] - self._offsets[item]
-        start = window - (partner - self._offsets[item])
+        place, partner = np.concatenate(collisions, axis=1)
+        doc = np.searchsorted(words.offsets, place, "right") - 1
+        target, partner_begin = self._windows[partner].T
+        _, begin, length = self._targets[target].T
+        start = place - (partner_begin - begin)
         first = np.maximum(start - length // 2, words.offsets[doc])
         last = np.minimum(start + length + length // 2, words.offsets[doc + 1])
 
-        order = np.lexsort((start, item, doc))
-        doc, item, first, last = doc[order], item[order], first[order], last[order]
+        order = np.lexsort((start, target, doc))
+        doc, target, first, last = doc[order], target[order], first[order], last[order]
         gaps = np.cumsum(first > np.roll(last, 1))
-        for begin, end in pairwise(arrays.run_offsets(doc, item, gaps)):
-            yield int(doc[begin]), int(item[begin]), int(first[begin]), int(last[end - 1])
+        for head, end in pairwise(arrays.run_offsets(doc, target, gaps)):
+            yield int(doc[head]), int(target[head]), int(first[head]), int(last[end - 1])

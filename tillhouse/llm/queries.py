@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import near_duplicates, packing, urls
-from tillhouse.llm.decontamination import contamination, find_leaks
+from tillhouse.llm.decontamination import ITEMS_AND_EXCERPTS, contamination, find_leaks
 from tillhouse.llm.language import fit_language_model, identify_languages
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.quotations import conversations, link_replies
@@ -70,9 +70,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, verbatim or lightly edited, and which."""
-    docs = read_table(spark, folder, "documents")
-    return contamination(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+    """Whether each document holds benchmark items or excerpts, even lightly edited, and which."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return contamination(docs, find_leaks(docs, benchmark, ITEMS_AND_EXCERPTS))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
