@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decontamination import drop_contaminated, find_leaks
+from tillhouse.llm.decontamination import ITEMS_AND_EXCERPTS, drop_contaminated, find_leaks
 from tillhouse.llm.language import fit_language_model, keep_known_languages
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import pack_documents, training_sequences
@@ -34,8 +34,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold an item of the folder's benchmark, or an excerpt of one."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, find_leaks(docs, benchmark, ITEMS_AND_EXCERPTS))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tillhouse.llm.tables import without_documents
 from tillhouse.llm.words import Words
 from tillhouse.sources.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # An item takes the largest window that it fills; one of over 80 words is covered by several.
 _WINDOW_SIZES = 1, 2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 21, 26, 32, 40, 50, 64
@@ -69,7 +69,7 @@ class Matching:
         return int(self.edit_rate * words + 1e-9)
 
     def sought(self, words: int) -> list[tuple[int, int]]:
-        """The runs to look for in an item of so many words, as start and length, the whole first."""
+        """The start and length of each run to seek in an item of so many words, the whole first."""
         runs, size = [(0, words)] if words >= self.min_words else [], self.excerpt_words
         if size and size < words:
             runs += [(start, size) for start in _covering(words, size, ceil(size / 2))]
@@ -91,7 +91,7 @@ def find_leaks(
     Gives ``(doc_id, item_id, start, length, edits, passage, whole)``, in normalised words. Excerpts
     are not ``whole``, and are listed only for a text that lacks the whole item. The benchmark
     is dealt into blocks of about ``block_bytes`` of text, which bounds what is collected and
-    broadcast; each block's index is some 30 times that size, and takes one scan of the corpus.
+    broadcast; each block's index is 40 to 70 times that size, and takes one scan of the corpus.
 
     Null and empty texts match nothing. A null id is passed on like any other. Repeated items count
     once, items with equal texts are all reported, and every document row is searched. Other columns
