@@ -27,7 +27,8 @@ TITLES = "Mr Mrs Ms Mx Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Se
 # Endings by which a surname conveys gender.
 GENDERED_ENDING = "(?iu:[oe]va?|sk[aiy]|[ое]ва?|ина?|ск(?:ий|ая)|ο[ςυ]|ης)"
 
-_TOKEN_PREFIX = "(?:AKIA|gh[pousr]_|sk-|sk_live_|xox[abp]-)"
+# How the access tokens of well-known services begin.
+_TOKEN_PREFIX = "(?:AIza|AKIA|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-)"
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|[_-]key|apikey)["']? {0,3}[=:] {0,3}["']?"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
@@ -50,8 +51,13 @@ KINDS = (
     ),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind("ipv6", f"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}"),
+    Kind("mac_address", r"(?<![:-])\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})"),
     Kind("card", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
-    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", head="[A-Z]{2}"),
+    Kind(
+        "iban",
+        r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?(?![A-Z]{4})[A-Z\d]{4}){0,4}(?: ?\d{1,3})?",
+        head="[A-Z]{2}",
+    ),
     Kind("social_security", r"\d{3}-\d\d-\d{4}"),
     Kind(
         "phone",
@@ -59,7 +65,11 @@ KINDS = (
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
         head=r"\+1|\+\d{2,3}(?=\D)|\+\d\d?",
     ),
-    Kind(SECRET, rf"{_TOKEN_PREFIX}[\w-]{{16,255}}", head=_TOKEN_PREFIX),
+    Kind(
+        SECRET,
+        rf"{_TOKEN_PREFIX}[\w-]{{16,255}}|eyJ[\w-]{{8,1024}}+(?:\.[\w-]{{8,8192}}+){{2}}",
+        head=f"{_TOKEN_PREFIX}|eyJ",
+    ),
     Kind(GIVEN_NAME, None),
     Kind(SURNAME, None, tail=f"(?<=..){GENDERED_ENDING}"),
 )
@@ -71,9 +81,15 @@ _LABELLED_SECRET = (
     r"""[\p{L}\p{N}][^\s"']{4,4094}[\p{L}\p{N}]"""
 )
 _QUOTED_KEY = """(?<=["'])[0-9A-Fa-f]{32,128}(?=["'])"""
-_FORMATS = "|".join(
-    [_LABELLED_SECRET, _QUOTED_KEY, *(kind.pattern for kind in KINDS if kind.pattern)]
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[\p{L}\p{N}][^\s/@]{0,255}+(?=@)"
+_BEARER_TOKEN = r"(?<=Bearer )(?=\S{0,255}\d)\p{Alnum}[\w.~+/-]{14,16382}\p{Alnum}"
+# The lines of a key in a JSON string are parted by an escaped line break.
+_PRIVATE_KEY = (
+    r"(?<=PRIVATE KEY-----)(?=(?:\s|\\n){1,32}[\p{Alnum}+/]{32})"
+    r"[\p{Alnum}+/=\s\\]{32,16384}+(?=-----END)"
 )
+_BY_CONTEXT = _LABELLED_SECRET, _QUOTED_KEY, _URL_PASSWORD, _BEARER_TOKEN, _PRIVATE_KEY
+_FORMATS = "|".join([*_BY_CONTEXT, *(kind.pattern for kind in KINDS if kind.pattern)])
 _FORMATTED = f"{_START}(?:{_FORMATS}){_END}"
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
@@ -91,7 +107,9 @@ def has_mentions(text: Column) -> Column:
 
     Each full search is spared where a far cheaper test shows that it can't match.
     """
-    may_be_formatted = text.rlike(r"[\d@=:_-]") | text.contains("AKIA")
+    may_be_formatted = text.rlike(r"[\d@=:_-]")
+    for opening in "AIza", "AKIA", "eyJ":
+        may_be_formatted |= text.contains(opening)
     formatted = may_be_formatted & text.rlike(_FORMATTED)
     return F.coalesce(formatted | text.rlike(_PERSON), F.lit(False))
 

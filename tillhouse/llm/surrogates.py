@@ -26,6 +26,9 @@ _ENTITY = ["kind", "value"]
 _ATTEMPTS_IN_FORMAT = 6
 # Octets exceed 255 only after so many more, which takes a corpus with most of all addresses in it.
 _ATTEMPTS_AMONG_ADDRESSES = 32
+# A backslash and an "n" count as one mark of punctuation, so that JSON stays valid.
+_ESCAPED_BREAK = r"\\[nN]"
+_HEX_KINDS = "ipv6", "mac_address", SECRET
 # A character is replaced by one from the pool of the first class that it is in.
 _POOLS = (
     (r"\p{N}", "0123456789"),
@@ -104,7 +107,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
 def _mentions(found: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all("row.text", personal_data.mention_pattern(F.col("names")), 0)
-    plain = F.regexp_replace(F.lower("body"), r"[^\pL\pN]", "")
+    plain = F.regexp_replace(F.lower("body"), rf"{_ESCAPED_BREAK}|[^\pL\pN]", "")
     return (
         found.select("number", F.posexplode(matches).alias("place", "mention"))
         .withColumn("kind", personal_data.kind_of(F.col("mention")))
@@ -169,7 +172,7 @@ def _proposal(extra: int) -> Column:
         return F.pmod(F.xxhash64("seed", place), choices)
 
     def character(old: Column, place: Column) -> Column:
-        hex_letter = kind.isin("ipv6", SECRET) & old.rlike("[a-f]") & value.rlike("^[0-9a-f]+$")
+        hex_letter = kind.isin(*_HEX_KINDS) & old.rlike("[a-f]") & value.rlike("^[0-9a-f]+$")
         pools = (F.when(old.rlike(members), pool) for members, pool in _POOLS)
         pool = F.coalesce(F.when(hex_letter, "abcdef"), *pools)
         return let(pool, lambda pool: F.substr(pool, draw(place, F.length(pool)) + 1, F.lit(1)))
@@ -234,7 +237,7 @@ def _in_format(surrogate: Column, body: Column) -> Column:
         written, rest = so_far["written"], so_far["rest"]
         new = cased(F.left(rest, F.lit(1)), old)
         over = state(F.concat(written, new), F.substr(rest, F.lit(2)))
-        return F.when(old.rlike(r"[\pL\pN]"), over).otherwise(state(F.concat(written, old), rest))
+        return F.when(old.rlike(r"^[\pL\pN]"), over).otherwise(state(F.concat(written, old), rest))
 
     def finish(so_far: Column) -> Column:
         return F.concat(so_far["written"], cased(so_far["rest"], body))
@@ -249,4 +252,4 @@ def _unless_address(usual: Column, name: str) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.regexp_extract_all(text, F.lit(f"(?s){_ESCAPED_BREAK}|."), 0)
