@@ -30,6 +30,34 @@ def test_levels_are_counted_outside_code_and_attributions_are_dropped():
     ]
 
 
+def test_a_wrapped_attribution_goes_whole_and_a_dated_sentence_stays():
+    wrapped = "On 3 May 2021 at 10:00, Ann <\nann@mail.example> wrote:\n>Hi"
+    assert quote_levels(f"Yes.\n{wrapped}") == [(0, "Yes."), (1, "Hi")]
+    sentence = "On 3 May 2021 it rained."
+    assert quote_levels(f"{sentence}\nAnn wrote:\n>Hi") == [(0, sentence), (1, "Hi")]
+
+
+def test_messages_appended_without_marks_are_quotes_too(spark):
+    def below(own: str, earlier: str) -> str:
+        return f"{own}\n\n-----Original Message-----\nFrom: Ann\nSubject: Plans\n\n{earlier}"
+
+    question, other = "Shall we meet on Monday?", "The hall is closed."
+    answer = below("Monday suits me.", question)
+    texts = question, other, answer, below("To: be decided.", answer)
+    texts += (indent(below("Unheard of.", other), "> ", bool) + "\nA pity.",)
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    assert_rows(
+        link_replies(messages(spark, rows)).select("text", "reply_to", "by_quote"),
+        [
+            (question, None, False),
+            (other, 0, False),
+            ("Monday suits me.", 0, True),
+            ("To: be decided.", 2, True),
+            ("A pity.", 1, True),
+        ],
+    )
+
+
 def test_random_reply_trees_come_back_from_rewrapped_nested_quotes(spark, monkeypatch):
     monkeypatch.setattr(quotations, "_TURNS_PER_BLOCK", 32)
     random, rows, expected = Random(5), [], []

@@ -35,6 +35,18 @@ _LEAST_SENTENCE = 16
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb\b.{0,80}|a écrit|escribió) ?:\s*$")
+# The first half of an attribution that was wrapped: a date with a year, and no sentence end.
+_DATED = re.compile(r"\s*(?:On|Am|Le|El) .{0,40}\b\d{4}\b.{0,120}[^.!?\s]\s*$")
+# What mail programs put above an earlier message that they append without quote marks.
+_APPENDED = re.compile(
+    r"\s*-{2,} ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original)"
+    r" ?-{2,}\s*$",
+    re.IGNORECASE,
+)
+_HEADER = re.compile(
+    r"\s*(?:From|Sent|Date|To|Cc|Subject|Von|Gesendet|An|Betreff|De|Envoyé|À|Objet"
+    r"|Enviado el|Para|Asunto) ?:"
+)
 _SENTENCE = re.compile(r"[^.!?。 ][^.!?。]*")
 _CHATML_MARKER = r"<\|(im_start|im_end)\|>"
 
@@ -108,22 +120,46 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line with its quote level and without its marks.
 
     In fenced code, ``>`` is no mark. A line such as "Ann wrote:" that leads into a deeper level is
-    left out.
+    left out, also where it was wrapped. All that follows a line such as "--- Original Message ---"
+    lies one level deeper, and that line and the mail headers below it are left out.
     """
-    lines, fenced, last_filled = [], False, None
-    for line in text.split("\n"):
-        marks = "" if fenced else _QUOTE_MARKS.match(line)[0]
-        level, content = marks.count(">"), line[len(marks) :]
-        fenced ^= not level and content.lstrip().startswith("```")
+    lines, last_filled = [], None
+    for level, content in _levelled(text):
         if content.strip():
             if last_filled is not None and lines[last_filled][0] < level:
-                if _ATTRIBUTION.search(lines[last_filled][1]):
-                    del lines[last_filled:]
+                del lines[_attribution_start(lines, last_filled) :]
             last_filled = len(lines)
         lines.append((level, content))
     return lines
 
 
+def _levelled(text: str) -> Iterator[tuple[int, str]]:
+    """An appended message lasts as long as the quote marks that its opening line has."""
+    fenced, in_headers, appended = False, False, []
+    for line in text.split("\n"):
+        marks = "" if fenced else _QUOTE_MARKS.match(line)[0]
+        level, content = marks.count(">"), line[len(marks) :]
+        fenced ^= not level and content.lstrip().startswith("```")
+        while appended and appended[-1] > level:
+            appended.pop()
+            in_headers = False
+        if not fenced and _APPENDED.match(content):
+            appended.append(level)
+            in_headers = True
+        elif not (in_headers := in_headers and _HEADER.match(content)):
+            yield level + len(appended), content
+
+
+def _attribution_start(lines: list[tuple[int, str]], last: int) -> int:
+    """Where the attribution that ends on line ``last`` begins; past all lines if there is none."""
+    level, content = lines[last]
+    if not _ATTRIBUTION.search(content):
+        return len(lines)
+    above_level, above = lines[last - 1]
+    wrapped = last and above_level == level and _DATED.match(above) and not _DATED.match(content)
+    return last - 1 if wrapped else last
+
+
 def _parse(texts: pa.Array) -> tuple:
     """Each text without its quotes, and the hashed passages of all its levels."""
     own_texts, passages = [], []
