@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +69,29 @@ def test_a_batch_counts_once_through_a_stop_and_replays(spark, totals, monkeypat
     assert_rows(totals.read(), [("web", "en", "v1", 1, 5, 20)])
 
 
+def test_a_day_may_name_a_batch_and_null_counts_add_nothing(spark, totals):
+    rows = [("web", "en", "v1", None, 20, 1), ("books", "en", "v1", 5, 20, None)]
+    batch, day = frame(spark, f"{COUNTS}, sign int", rows), date(2024, 5, 1)
+    assert totals.commit(day, batch) and not totals.commit("2024-05-01", batch)
+    assert_rows(totals.read(after=day), [("web", "en", "v1", 1, 0, 20)])
+
+
+def test_a_batch_that_another_writer_overtook_is_refused(spark, totals, monkeypatch):
+    batch = inserted(frame(spark, COUNTS, [("web", "en", "v1", 5, 20)]))
+
+    def overtaken(self):
+        monkeypatch.undo()
+        stale = self.read()
+        self.commit("quick", batch)
+        return stale
+
+    monkeypatch.setattr(TokenTotals, "read", overtaken)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        totals.commit("slow", batch)
+    assert totals.commit("slow", batch)
+    assert_rows(totals.read(), [("web", "en", "v1", 2, 10, 40)])
+
+
 def test_the_sample_corpus_is_counted_as_the_tokenizer_would(spark, small_shop):
     columns = ["doc_id", "text", "source", "lang"]
     table = pq.read_table(f"{small_shop}/documents.parquet", columns=columns)

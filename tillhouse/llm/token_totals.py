@@ -76,11 +76,14 @@ class TokenTotals:
     spark: SparkSession
     path: str
 
-    def commit(self, batch_id: str, changes: DataFrame) -> bool:
+    def commit(self, batch_id: object, changes: DataFrame) -> bool:
         """Apply a batch of changes unless its id was committed before; tells whether it did.
 
         A null source or language is a group of its own, and a group that is emptied disappears. An
         empty batch changes nothing. One that takes back more than a group holds is refused whole.
+        Ids compare as text, so a date or a micro-batch number will do. A null count is 0, and a row
+        with a null sign changes nothing. If another writer commits while the batch is being summed,
+        the batch is refused and may be given again.
         """
         commits = self._commits()
         if str(batch_id) in commits:
@@ -97,10 +100,13 @@ class TokenTotals:
         if group := self._version(version).filter(overdrawn).first():
             folder.remove()
             raise ValueError(f"Batch {batch_id} takes back counts that were never added: {group}")
-        self._log().write_json({**commits, batch_id: version})
+        if self._commits() != commits:
+            folder.remove()
+            raise RuntimeError(f"Another writer committed to {self.path} before batch {batch_id}")
+        self._log().write_json({**commits, str(batch_id): version})
         return True
 
-    def read(self, after: str | None = None) -> DataFrame:
+    def read(self, after: object = None) -> DataFrame:
         """The latest totals, or those right ``after`` a batch; no rows before the first commit."""
         commits = self._commits()
         if after is None and not commits:
