@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from tillhouse.llm import near_duplicates
 from tillhouse.llm.near_duplicates import (
     Forest,
@@ -17,6 +18,8 @@ from tillhouse.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.templates import comparison_groups
+from tillhouse.sources.scratch import materialize
 
 
 def all_pairs(texts: list[str | None], width: int) -> list[tuple]:
@@ -56,6 +59,36 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, search):
     assert_rows(near_duplicate_groups(docs, Similarity(width), search), all_pairs(corpus(), width))
 
 
+def test_pages_of_one_template_keep_every_link(spark, monkeypatch):
+    random = Random(6)
+    template = prose(random, 204)
+    pages = [template + prose(random, random.randint(22, 60)) for _ in range(120)]
+    pages += [edited(random, page, 2) for page in pages[:20]]
+    texts = [*map(" ".join, pages), *ODD_TEXTS]
+    counting = Mock(wraps=comparison_groups)
+    monkeypatch.setattr(near_duplicates, "comparison_groups", counting)
+
+    search = Search(leaf_size=2, depth=2)
+    found = near_duplicate_groups(documents(spark, enumerate(texts), "group"), search=search)
+    assert_rows(found, all_pairs(texts, 5))
+    counting.assert_called_once()
+
+
+def test_counting_rules_out_only_what_cannot_reach_the_threshold(spark):
+    def page(doc_id: int, group: int, own_words: int) -> tuple:
+        words = [*(f"t{n}" for n in range(40)), *(f"own{group}.{n}" for n in range(own_words))]
+        return doc_id, group, " ".join(words)
+
+    # With 40 shared words, two pages link if they have at most 10 others between them.
+    tight, loose = [page(1, 1, 5), page(2, 2, 5)], [page(3, 3, 6), page(4, 4, 10)]
+    mixed = [page(6, 6, 0), page(7, 6, 9), page(8, 8, 9), page(8, 8, 1)]
+    rows = [*tight, *loose, page(5, 5, 11), *mixed, (9, 9, None)]
+    docs = frame(spark, "doc_id long, group long, text string", rows)
+    found = comparison_groups(docs, Similarity(1), materialize)
+    assert_rows(found, [(1, 1), (2, 2), (3, 3), (4, 3), (6, 6), (7, 6), (8, 8)])
+    assert comparison_groups(docs.limit(0), Similarity(1), materialize).isEmpty()
+
+
 def test_null_ids_stay_and_rows_with_one_id_are_one_document(spark):
     rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "c"), (3, "a b"), (3, "c")]
     docs = documents(spark, rows, "kept", "component_id")

@@ -6,12 +6,12 @@ by their values. Small nodes are compared exhaustively, and crowded ones branch
 
 Hot groups cost work in proportion to their size. Equal sets enter the trees once. The members of
 a crowded root are first compared with one pivot, and documents that this connects are never
-compared with each other. All comparisons are cut into tiles of bounded size.
+compared with each other. Nor are texts that provably share no more than a template. All
+comparisons are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, log
@@ -25,6 +25,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.llm.batches import map_groups, map_slices
 from tillhouse.llm.shingles import Similarity
 from tillhouse.llm.tables import without_documents
+from tillhouse.llm.templates import comparison_groups
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Keep, materialize, short_lived
@@ -34,6 +35,8 @@ _BLOCK_WEIGHT = 150_000
 _DOCUMENT_WEIGHT = 1_000
 # A step selects as many tokens as leave a pair at the threshold together with about this chance.
 _STEP_CHANCE = 0.4
+# Unlike texts have parted by this level, so a node that is still crowded holds a template.
+_TEMPLATE_LEVEL = 1
 
 
 @dataclass(frozen=True)
@@ -155,11 +158,26 @@ def _links(
         return compare(leaves)
 
     known = connected_components(compare(_seats(crowded, is_anchor, single, whole)))
-    grouped = crowded.join(known.toDF("doc_id", "root"), "doc_id", "left").select(
-        "node", "doc_id", "weight", F.coalesce("root", "doc_id").alias("group")
-    )
-    deeper = _leaves_below(grouped, sets, forest, search, keep)
-    return known.union(compare(reduce(DataFrame.union, deeper, leaves)))
+    members, waiting = _grouped(crowded.select("node", "doc_id", "weight"), known), [leaves]
+    for level in range(search.depth + 1):
+        leaves, crowded = _split(keep(members), search, level, keep)
+        waiting.append(leaves)
+        if crowded is None:
+            break
+        if level == _TEMPLATE_LEVEL:
+            known = connected_components(known.union(compare(reduce(DataFrame.union, waiting))))
+            groups = _grouped(crowded.select("doc_id").distinct(), known)
+            groups = comparison_groups(texts.join(keep(groups), "doc_id"), similarity, keep)
+            crowded, waiting = crowded.drop("group").join(groups, "doc_id"), []
+        members = forest.children(crowded, sets)
+    return known.union(compare(reduce(DataFrame.union, waiting)))
+
+
+def _grouped(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each document's connected ``group``, named by its least id."""
+    group = F.coalesce("root", "doc_id")
+    rooted = members.join(components.toDF("doc_id", "root"), "doc_id", "left")
+    return rooted.withColumn("group", group).drop("root")
 
 
 def _sizes(members: DataFrame, *by: str) -> DataFrame:
@@ -168,34 +186,30 @@ def _sizes(members: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _leaves_below(
-    members: DataFrame, sets: DataFrame, forest: Forest, search: Search, keep: Keep
-) -> Iterator[DataFrame]:
-    """Branch the members of crowded nodes level by level, and give the seats in the leaves.
+def _split(
+    members: DataFrame, search: Search, level: int, keep: Keep
+) -> tuple[DataFrame, DataFrame | None]:
+    """The seats in one level's leaves, and the members of its crowded nodes if there are any.
 
     A node's anchor is the least document of its largest group, and the documents outside that
     group are open. A node without open documents has nothing left to tell.
     """
-    for level in range(search.depth + 1):
-        members = keep(members)
-        nodes = keep(
-            _sizes(members, "node", "group")
-            .groupBy("node")
-            .agg(
-                F.min(F.struct(-F.col("size"), "anchor", "group", "total")).alias("largest"),
-                (F.sum("size") - F.max("size")).alias("outside"),
-                F.sum("total").alias("total"),
-            )
-            .filter("outside > 0")
-            .withColumn("anchor", F.col("largest.anchor"))
+    nodes = keep(
+        _sizes(members, "node", "group")
+        .groupBy("node")
+        .agg(
+            F.min(F.struct(-F.col("size"), "anchor", "group", "total")).alias("largest"),
+            (F.sum("size") - F.max("size")).alias("outside"),
+            F.sum("total").alias("total"),
         )
-        is_leaf = (F.col("outside") <= search.leaf_size) | F.lit(level == search.depth)
-        is_open, inside = F.col("group") != F.col("largest.group"), F.col("largest.total")
-        leaves = members.join(nodes.filter(is_leaf), "node")
-        yield _seats(leaves, is_open, F.col("total") - inside, inside)
-        if nodes.filter(~is_leaf).isEmpty():
-            return
-        members = forest.children(members.join(nodes.filter(~is_leaf), "node"), sets)
+        .filter("outside > 0")
+        .withColumn("anchor", F.col("largest.anchor"))
+    )
+    is_leaf = (F.col("outside") <= search.leaf_size) | F.lit(level == search.depth)
+    is_open, inside = F.col("group") != F.col("largest.group"), F.col("largest.total")
+    leaves, crowded = nodes.filter(is_leaf), nodes.filter(~is_leaf)
+    seats = _seats(members.join(leaves, "node"), is_open, F.col("total") - inside, inside)
+    return seats, None if crowded.isEmpty() else members.join(crowded.select("node"), "node")
 
 
 def _seats(members: DataFrame, is_open: Column, *weights: Column) -> DataFrame:

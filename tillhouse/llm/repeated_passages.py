@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import map_slices, per_row
+from tillhouse.llm.tables import varying_keys
 from tillhouse.llm.words import Words
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Keep, materialize, short_lived
@@ -91,7 +92,7 @@ def _shared_regions(texts: DataFrame, k: int, keep: Keep) -> DataFrame:
     with short_lived(texts.sparkSession) as briefly:
         schema = "doc_id long, minimizer long, start int, length int"
         runs = briefly(map_slices(texts, partial(_minimizer_runs, k), schema))
-        shared = lookup(runs, _varying(runs, "minimizer", "doc_id"), "minimizer", "left_semi")
+        shared = lookup(runs, varying_keys(runs, "minimizer", "doc_id"), "minimizer", "left_semi")
         spans = keep(_spans_by(shared, "doc_id"))
     with short_lived(texts.sparkSession) as briefly:
         marked = texts.join(spans, "doc_id").withColumn("text_hash", F.xxhash64("text"))
@@ -104,7 +105,7 @@ def _shared_regions(texts: DataFrame, k: int, keep: Keep) -> DataFrame:
 def _unitigs(regions: DataFrame, k: int, keep: Keep) -> DataFrame:
     schema = "region long, step int, node long, edges long"
     visits = map_slices(regions.select("region", "words"), partial(_node_visits, k), schema)
-    junctions = keep(_varying(visits, "node", "edges"))
+    junctions = keep(varying_keys(visits, "node", "edges"))
     cuts = (
         visits.join(junctions, "node", "left_semi")
         .groupBy("region")
@@ -114,12 +115,6 @@ def _unitigs(regions: DataFrame, k: int, keep: Keep) -> DataFrame:
     return map_slices(walks, partial(_compact, k), _SPAN)
 
 
-def _varying(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The keys that occur with more than one value."""
-    varies = F.min(value) < F.max(value)
-    return rows.groupBy(key).agg(varies.alias("varies")).filter("varies").select(key)
-
-
 def _with_source(spans: DataFrame) -> DataFrame:
     sources = spans.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
     return lookup(spans, sources, "digest", "inner")

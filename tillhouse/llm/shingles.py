@@ -31,6 +31,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, for comparing without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of all texts end to end, and each text's offsets."""
         words = Words(pc.ascii_lower(texts))
@@ -73,7 +78,7 @@ class Similarity:
         """
         shingles, offsets = self.sets(texts)
         ids, numbers = np.unique(doc_ids, return_inverse=True)
-        least, of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        least, of = self.ratio
         links = []
         for first, last in pairwise(groups):
             sizes, probes = np.diff(offsets[first : last + 1]), np.flatnonzero(is_probe[first:last])

@@ -1,8 +1,9 @@
-"""Reading the tables of a corpus folder, and dropping documents from one."""
+"""Reading the tables of a corpus folder, and steps on tables that several operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
@@ -19,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*COLUMNS[name])
 
 
+def varying_keys(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The keys that occur with more than one value."""
+    varies = F.min(value) < F.max(value)
+    return rows.groupBy(key).agg(varies.alias("varies")).filter("varies").select(key)
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``dropped``. Null equals null.
 
