@@ -88,6 +88,16 @@ def test_a_long_quote_from_anywhere_in_an_item_leaks_it_and_a_short_one_does_not
     assert_rows(find_leaks(docs, items).select("doc_id", "whole"), [(180, True)])
 
 
+def test_an_excerpt_that_many_items_share_is_reported_once(spark):
+    random = Random(6)
+    prompt = prose(random, 21)
+    items = [(number, " ".join(prompt + prose(random, 30))) for number in range(300, 0, -1)]
+    docs = documents(spark, [(1, " ".join(prompt)), (2, items[0][1])])
+    leaks = find_leaks(docs, benchmark(spark, items), ITEMS_AND_EXCERPTS)
+    expected = [(1, 1, False), (2, 1, False), (2, 300, True)]
+    assert_rows(leaks.select("doc_id", "item_id", "whole"), expected)
+
+
 def test_edited_excerpts_are_recalled_and_each_is_confirmed(spark):
     random, matching = Random(5), ITEMS_AND_EXCERPTS
     item = prose(random, 90)

@@ -36,6 +36,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
         5: " ".join(edited(random, original, 2)),
         6: f"{' '.join(prose(random, 50))} {ITEM}",
         7: f"{' '.join(prose(random, 50))} Elizabeth Oxbury, jo@mail.example",
+        8: " ".join([*ITEM.split()[:22], *prose(random, 50)]),
         None: " ".join(prose(random, 20_000)),
     }
     rows = [(n, text, "ww" if n == 1 else None, None, None) for n, text in texts.items()]
@@ -51,7 +52,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
         dropped.append(left - set(found))
         left = set(found)
 
-    assert dropped == [{2, 3, 4}, {5}, {6}, set()]
+    assert dropped == [{2, 3, 4}, {5}, {6, 8}, set()]
     assert tuple(found[1]) == (*rows[0], *["mine"] * len(clashing))
     assert "Oxbury" not in found[7].text and "jo@mail" not in found[7].text
     assert found[7].n_chars == len(found[7].text)

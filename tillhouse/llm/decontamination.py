@@ -89,9 +89,11 @@ def find_leaks(
     """Each passage of ``(doc_id, text)`` that leaks one of ``(item_id, text)``.
 
     Gives ``(doc_id, item_id, start, length, edits, passage, whole)``, in normalised words. Excerpts
-    are not ``whole``, and are listed only for a text that lacks the whole item. The benchmark
-    is dealt into blocks of about ``block_bytes`` of text, which bounds what is collected and
-    broadcast; each block's index is 40 to 70 times that size, and takes one scan of the corpus.
+    are not ``whole``, and are listed only for a text that lacks the whole item.
+
+    The benchmark is dealt into blocks of about ``block_bytes`` of text, which bounds what is
+    collected and broadcast. Each block's index is 40 to 70 times that size, and takes one scan of
+    the corpus. An excerpt that several items of a block share is credited to the least id.
 
     Null and empty texts match nothing. A null id is passed on like any other. Repeated items count
     once, items with equal texts are all reported, and every document row is searched. Other columns
@@ -195,17 +197,13 @@ class _Index:
     """
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = _normalised(items["text"].combine_chunks())
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._words, self._offsets = words.hashes(), words.offsets
         self._pairs = _Screen(self._word_pairs(self._words))
 
-        targets = [
-            (item, first + start, length)
-            for item, (first, last) in enumerate(pairwise(words.offsets.tolist()))
-            for start, length in matching.sought(last - first)
-        ]
-        windows, sizes, edits = [], [], defaultdict(int)
+        targets, windows, sizes, edits = list(self._sought()), [], [], defaultdict(int)
         for target, (_, first, length) in enumerate(targets):
             part = length // ceil(length / _LONGEST_PART)
             size = max(size for size in _WINDOW_SIZES if size <= part)
@@ -244,6 +242,18 @@ class _Index:
     def _word_pairs(hashes: np.ndarray) -> np.ndarray:
         return hashes[:-1] * arrays.GOLDEN + hashes[1:]
 
+    def _sought(self) -> Iterator[tuple[int, int, int]]:
+        """Every item, and each excerpt once, so that a prompt shared by all items costs little."""
+        excerpts = set()
+        for item, (first, last) in enumerate(pairwise(self._offsets.tolist())):
+            for start, length in self._matching.sought(last - first):
+                if length < last - first:
+                    excerpt = self._words[first + start :][:length].tobytes()
+                    if excerpt in excerpts:
+                        continue
+                    excerpts.add(excerpt)
+                yield item, first + start, length
+
     def _hashed(self, size: int, edits: int, windows: np.ndarray) -> _Tables:
         hasher = EditHasher.calibrated(size, edits, self._matching.recall)
         starts = self._windows[windows, 1]
