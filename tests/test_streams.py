@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -15,6 +16,7 @@ from tests.support import assert_matches_sql, assert_rows, data_files, frame, or
 from tests.tiny_shop import hit, order
 from tillhouse.functions.dates import utc_today
 from tillhouse.plans.silver import write_silver
+from tillhouse.sales.report import REPORT_WINDOW, net_units_in_window
 from tillhouse.sources.extracts import EXTRACT_SCHEMAS, RUN_DATE, import_extracts
 from tillhouse.sources.schemas import CLICKSTREAM, TRANSACTIONS
 from tillhouse.sources.table import Table
@@ -63,6 +65,12 @@ def stop_once_after_each_table(monkeypatch) -> set[str]:
     return stopped_at
 
 
+def state_writes(query) -> int:
+    """How many times a stream's run has written a row of its state."""
+    batches = query.recentProgress
+    return sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_and_stops_after_every_write_change_nothing(
     spark, lake, awkward_shop, tmp_path, monkeypatch, name
@@ -196,6 +204,23 @@ def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake)
     assert_rows(deliver(("a", "return", ["product0"], "2022-05-01")), [(2021, 0)])
 
 
+def test_a_customer_of_every_day_is_one_row_of_state_and_is_counted_exactly(spark, lake):
+    stage, length = lake.stage(ORDERS), (REPORT_WINDOW.last - REPORT_WINDOW.first).days + 1
+    days = [str(REPORT_WINDOW.first + timedelta(days=number)) for number in range(length)]
+
+    for kind, filed in (("purchase", days[40:]), ("return", days), ("purchase", days)):
+        rows = [
+            (email, kind, ["product0"] * (1 + number % 3), day)
+            for number, day in enumerate(filed)
+            for email in ("a", None)
+        ]
+        stage.append(orders(spark, [*rows, ("b", "purchase", ["product0"], days[0])]))
+        live = sales.monthly_net_sales(lake, arrivals(stage))
+        assert state_writes(live.catch_up()) == 3
+        expected = net_units_in_window(stage.read(), REPORT_WINDOW).collect()
+        assert_rows(live.table.read().drop("entries"), expected)
+
+
 def test_the_silver_stream_reports_bad_timestamps_and_keeps_batch_writers_out(spark, lake):
     rows = [order("W1", "2023-03-01", transaction_timestamp="n/a"), order("W2", "2023-03-01")]
     lake.stage(ORDERS).append(frame(spark, TRANSACTIONS, rows))

@@ -23,8 +23,10 @@ PRODUCT_MONTH = ("product_id", *MONTH)
 def monthly_net_units(days: DataFrame) -> DataFrame:
     """From ``customer_days`` to ``total_items_sold`` and the number of ``entries`` behind it.
 
-    A month whose entries cancel out shows 0; a month without entries has no row.
+    Each kept unit is an entry, and so are a customer's returns of one day. A month whose entries
+    cancel out shows 0; a month without entries has no row.
     """
+    entries = F.col("kept_units") + F.col("matched_returns") + F.col("unmatched_returns")
     return (
         sales_entries(days)
         .groupBy(
@@ -32,7 +34,7 @@ def monthly_net_units(days: DataFrame) -> DataFrame:
             F.year("transaction_date").alias("transaction_year"),
             F.month("transaction_date").alias("transaction_month"),
         )
-        .agg(F.sum("item_count").alias("total_items_sold"), F.count("*").alias("entries"))
+        .agg(F.sum("item_count").alias("total_items_sold"), F.sum(entries).alias("entries"))
     )
 
 

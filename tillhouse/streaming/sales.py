@@ -15,8 +15,9 @@ from tillhouse.sales.report import PRODUCT_MONTH, REPORT_WINDOW, monthly_net_uni
 from tillhouse.sales.units import is_purchase, is_return
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
+from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.table import Partitioning
-from tillhouse.streaming.live import LiveTable, maintained_by_batch, with_batch_time
+from tillhouse.streaming.live import LiveTable, maintained_by_batch
 
 NET_SALES = schema(
     product_id=STRING,
@@ -28,7 +29,7 @@ NET_SALES = schema(
 CONFIRMATIONS = schema(order_id=STRING, confirmed_date=DATE, booked_date=DATE, booked=BOOLEAN)
 
 _CUSTOMER = ("email", "product_id")
-_DAY = ("utc_date", "is_return")
+_KINDS = {"purchased_units": False, "returned_units": True}
 _BY_WEEK = Partitioning("week_start", lambda: F.trunc("utc_date", "week"))
 
 
@@ -43,96 +44,98 @@ def monthly_net_sales(
     job, figures = "monthly_net_sales", ("total_items_sold", "entries")
     table = lake.gold(job, NET_SALES)
 
-    def apply(state: DataFrame, batch_id: int) -> None:
+    def apply(changes: DataFrame, batch_id: int) -> None:
         if table.has_merged(batch_id):
             return
-        before, after = map(monthly_net_units, _before_and_after(state))
-        revised = (
-            table.read()
-            .unionByName(before.withColumns({name: -F.col(name) for name in figures}))
-            .unionByName(after)
-            .groupBy(*PRODUCT_MONTH)
-            .agg(*(F.sum(name).alias(name) for name in figures))
-        )
-        table.rewrite(revised.filter(F.col("entries") > 0), batch_id=batch_id)
-
-    return maintained_by_batch(lake, job, _customer_state(transactions, window), table, apply)
-
+        with short_lived(lake.spark) as keep:
+            before, after = map(monthly_net_units, _before_and_after(keep(_changed_days(changes))))
+            revised = (
+                table.read()
+                .unionByName(before.withColumns({name: -F.col(name) for name in figures}))
+                .unionByName(after)
+                .groupBy(*PRODUCT_MONTH)
+                .agg(*(F.sum(name).alias(name) for name in figures))
+            )
+            table.rewrite(revised.filter(F.col("entries") > 0), batch_id=batch_id)
+
+    units = _units(transactions, window)
+    changes = units.withColumn("added", F.lit(1)).unionByName(
+        _totals_of_returners(units, window), allowMissingColumns=True
+    )
+    return maintained_by_batch(lake, job, changes, table, apply)
 
-def _customer_state(transactions: DataFrame, window: DateRange) -> DataFrame:
-    """What the report needs of each product and customer, in a size that the calendar bounds.
 
-    That is the ``days`` of their purchases and returns, and the units bought in each of the
-    ``months``. The units of each day, in all and in one batch, tell what that batch has added.
-    """
-    units = (
+def _units(transactions: DataFrame, window: DateRange) -> DataFrame:
+    """One row for each unit that was bought or returned in the window."""
+    return (
         transactions.filter(window.holds() & (is_purchase() | is_return()))
-        .withColumns({"is_return": is_return(), "month": month_start()})
         # The state is out of an erasure's reach, so it holds no readable email.
         .withColumn("email", F.unhex(F.sha2("email", 256)))
         .withColumn("product_id", F.explode("items"))
         .filter(F.col("product_id").isNotNull())
+        .select(*_CUSTOMER, "utc_date", is_return().alias("is_return"))
     )
 
-    def bought_in(month: date) -> Column:
-        bought = F.count_if(~F.col("is_return") & (F.col("month") == month))
-        return F.struct(F.lit(month).alias("month"), bought.alias("units"))
 
-    levels = [[*_CUSTOMER], [*_CUSTOMER, *_DAY], [*_CUSTOMER, *_DAY, "batch_time"]]
-    months = F.array(*map(bought_in, window.month_starts()))
+def _totals_of_returners(units: DataFrame, window: DateRange) -> DataFrame:
+    """The ``total`` units so far on every day of a batch's customers who returned the product.
+
+    The state is one row per product and customer, with a counter for each day of their purchases
+    and of their returns, so the calendar bounds its size.
+    """
+    counter = 2 * F.unix_date("utc_date") + F.col("is_return").cast("int")
+    # With room for every counter that the window allows, this aggregate drops none and is exact.
+    room = F.lit(2 * ((window.last - window.first).days + 1))
+    counters = F.call_function("approx_top_k", counter, room, room)
     return (
-        with_batch_time(units)
-        .groupingSets(levels, *levels[-1])
-        .agg(
-            F.count("*").alias("units"),
-            F.collect_set(F.struct(*_DAY)).alias("days"),
-            F.filter(months, lambda month: month["units"] > 0).alias("months"),
+        units.groupBy(*_CUSTOMER)
+        .agg(counters.alias("counters"))
+        .filter(F.exists("counters.item", lambda item: item % 2 != 0))
+        .select(*_CUSTOMER, F.inline("counters"))
+        .select(
+            *_CUSTOMER,
+            F.date_from_unix_date(F.shiftright("item", 1)).alias("utc_date"),
+            (F.col("item") % 2 != 0).alias("is_return"),
+            F.col("count").alias("total"),
         )
     )
 
 
-def _before_and_after(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that give the same entries as the changed customers' ``customer_days`` did and do."""
-    is_summary = F.col("utc_date").isNull()
-    new_day = F.when(~is_summary & F.col("is_new"), F.struct(*_DAY))
-    taken_back = F.struct(month_start().alias("month"), (-F.col("added")).alias("units"))
-    customers = (
-        state.repartition(*_CUSTOMER)
-        .groupBy(*_CUSTOMER, *_DAY)
-        .agg(
-            F.min("units").alias("added"),
-            (F.min("units") == F.max("units")).alias("is_new"),
-            *(F.first(name).alias(name) for name in ("days", "months")),
-        )
-        .groupBy(*_CUSTOMER)
-        .agg(
-            *(F.max(F.when(is_summary, F.col(name))).alias(name) for name in ("days", "months")),
-            F.collect_list(new_day).alias("new_days"),
-            F.collect_list(F.when(~F.col("is_return"), taken_back)).alias("taken_back"),
+def _changed_days(changes: DataFrame) -> DataFrame:
+    """The customers' days that a batch can affect, with their units ``before`` and ``after`` it.
+
+    Without a return, earlier purchases stand whatever is added, so they are left out. It doesn't
+    matter who made the new ones or on which day, so they are pooled by month, without an email.
+    """
+    total, added = F.sum("total"), F.count("added")
+    after = F.coalesce(total, added)
+    days = changes.groupBy(*_CUSTOMER, "utc_date", "is_return").agg(
+        total.isNotNull().alias("has_returned"),
+        (after - added).alias("before"),
+        after.alias("after"),
+    )
+    has_returned = F.col("has_returned")
+    return days.groupBy(
+        F.when(has_returned, F.col("email")).alias("email"),
+        "product_id",
+        F.when(has_returned, F.col("utc_date")).otherwise(month_start()).alias("utc_date"),
+    ).agg(
+        *(
+            F.sum(F.when(F.col("is_return") == returned, F.col(moment))).alias(f"{kind}_{moment}")
+            for kind, returned in _KINDS.items()
+            for moment in ("before", "after")
         )
     )
-    earlier = dict(days=F.array_except("days", "new_days"), months=F.concat("months", "taken_back"))
-    return _as_customer_days(customers.withColumns(earlier)), _as_customer_days(customers)
 
 
-def _as_customer_days(customers: DataFrame) -> DataFrame:
-    """Where returns are matched, only the days of purchases matter; else only their months."""
+def _before_and_after(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changed days as ``customer_days``, without the batch and with it."""
 
-    def counts(day: Column, purchased: Column, returned: Column) -> Column:
-        kinds = "struct<utc_date: date, purchased_units: long, returned_units: long>"
-        return F.struct(day, purchased, returned).cast(kinds)
+    def at(moment: str) -> DataFrame:
+        units = (F.coalesce(f"{kind}_{moment}", F.lit(0)).alias(kind) for kind in _KINDS)
+        return days.select(*_CUSTOMER, "utc_date", *units).filter(F.greatest(*_KINDS) > 0)
 
-    days, matches = F.col("days"), F.col("matches")
-    marked = F.when(matches, days).otherwise(F.filter(days, lambda day: day["is_return"]))
-    marks = F.transform(marked, lambda d: counts(d["utc_date"], ~d["is_return"], d["is_return"]))
-    bought = F.transform("months", lambda month: counts(month["month"], month["units"], F.lit(0)))
-    has_returned = F.array_contains("days.is_return", True)
-    return (
-        customers.withColumn("matches", F.col("email").isNotNull() & has_returned)
-        .select(*_CUSTOMER, F.inline(F.when(matches, marks).otherwise(F.concat(marks, bought))))
-        .groupBy(*_CUSTOMER, "utc_date")
-        .agg(*(F.sum(name).alias(name) for name in ("purchased_units", "returned_units")))
-    )
+    return at("before"), at("after")
 
 
 def order_confirmations(
