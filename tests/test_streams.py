@@ -156,6 +156,18 @@ def test_a_late_hit_joins_two_sessions_across_midnight(spark, lake):
     assert_rows(live.table.read(), [(1, 1, 86_000, 89_600, 3, False)])
 
 
+def test_each_hit_goes_through_the_state_of_the_sessions_once(spark, lake):
+    stage = lake.stage(HITS)
+    for times in ((1_000, 1_010, 9_000), (20, 1_020, 20_000)):
+        hits = [hit(time, "1970-01-01", hit_time_gmt=time) for time in times]
+        stage.append(frame(spark, CLICKSTREAM, hits))
+        live = traffic.visitor_sessions(lake, arrivals(stage))
+        assert state_writes(live.catch_up()) == len(times)
+
+    sessions = live.table.read().select("start_time_gmt", "end_time_gmt", "hits")
+    assert_rows(sessions, [(20, 1_020, 4), (9_000, 9_000, 1), (20_000, 20_000, 1)])
+
+
 @pytest.mark.parametrize(
     "name", ["bronze", "net_sales", "reconciliation", "page_traffic", "sessions"]
 )

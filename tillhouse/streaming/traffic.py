@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, HOUR, floor_div
@@ -104,23 +104,32 @@ def visitor_sessions(lake: Lake, hits: DataFrame, timeout: int = SESSION_TIMEOUT
     def apply(unseen: DataFrame, batch_id: int) -> None:
         if table.has_merged(batch_id):
             return
-        in_reach = table.read(_folders_in_reach(table.partitions(), unseen, timeout))
         with short_lived(lake.spark) as keep:
-            spans = keep(_spans_of_changed_sessions(in_reach, unseen, timeout))
-            merged = spans.groupBy(*VISITOR, "session_number").agg(
-                F.min(_START).alias(_START),
-                F.max(_END).alias(_END),
-                F.sum("hits").alias("hits"),
-                F.some("purchased").alias("purchased"),
-            )
-            table.merge(merged, [*VISITOR, _START], spans.filter("is_stored"), batch_id)
+            # A plan that names the batch twice misses its cache, and goes through the state again.
+            fresh = keep(_spans_of_hits(unseen, timeout))
+            in_reach = table.read(_folders_in_reach(table.partitions(), fresh, timeout))
+            merged = keep(_changed_sessions(in_reach, fresh, timeout))
+            retired = merged.select(*VISITOR, F.inline("replaces"))
+            table.merge(merged.drop("replaces"), [*VISITOR, _START], retired, batch_id)
 
     return maintained_by_batch(lake, job, prints, table, apply)
 
 
-def _folders_in_reach(folders: Sequence[str], hits: DataFrame, timeout: int) -> list[str]:
-    ends = (_epoch_day(F.coalesce(F.try_add(TIME, F.lit(by)), TIME)) for by in (-timeout, timeout))
-    reaches = hits.select(F.array(*ends)).distinct().collect()
+def _spans_of_hits(hits: DataFrame, timeout: int) -> DataFrame:
+    """One row for each visitor's hits in a slot, which all belong to one session."""
+    spans = hits.groupBy(*VISITOR, session_slot(TIME, timeout)).agg(
+        F.min(TIME).alias(_START),
+        F.max(TIME).alias(_END),
+        F.count("*").alias("hits"),
+        F.some("purchased").alias("purchased"),
+    )
+    return spans.drop("slot")
+
+
+def _folders_in_reach(folders: Sequence[str], spans: DataFrame, timeout: int) -> list[str]:
+    shifts = (_START, -timeout), (_END, timeout)
+    ends = (_epoch_day(F.coalesce(F.try_add(end, F.lit(by)), end)) for end, by in shifts)
+    reaches = spans.select(F.array(*ends)).distinct().collect()
 
     def in_reach(folder: str) -> bool:
         first, last = map(int, folder.split("_to_"))
@@ -129,16 +138,21 @@ def _folders_in_reach(folders: Sequence[str], hits: DataFrame, timeout: int) ->
     return list(filter(in_reach, folders))
 
 
-def _spans_of_changed_sessions(stored: DataFrame, hits: DataFrame, timeout: int) -> DataFrame:
-    """The new hits as spans and the stored sessions that they touch, numbered by merged session."""
-    fresh = hits.groupBy(*VISITOR, session_slot(TIME, timeout)).agg(
-        F.min(TIME).alias(_START),
-        F.max(TIME).alias(_END),
-        F.count("*").alias("hits"),
-        F.some("purchased").alias("purchased"),
-        F.lit(False).alias("is_stored"),
+def _changed_sessions(stored: DataFrame, fresh: DataFrame, timeout: int) -> DataFrame:
+    """The sessions that hold a fresh span, each with the stored ones that it ``replaces``."""
+    spans = with_keys(stored, fresh, VISITOR).withColumn("is_stored", F.lit(True))
+    spans = spans.unionByName(fresh.withColumn("is_stored", F.lit(False)))
+    return (
+        number_sessions(spans, VISITOR, _START, _END, timeout)
+        .groupBy(*VISITOR, "session_number")
+        .agg(
+            F.min(_START).alias(_START),
+            F.max(_END).alias(_END),
+            F.sum("hits").alias("hits"),
+            F.some("purchased").alias("purchased"),
+            F.collect_list(F.when(F.col("is_stored"), F.struct(_START, _END))).alias("replaces"),
+            F.every("is_stored").alias("untouched"),
+        )
+        .filter(~F.col("untouched"))
+        .drop("session_number", "untouched")
     )
-    spans = with_keys(stored, hits, VISITOR).withColumn("is_stored", F.lit(True))
-    spans = number_sessions(spans.unionByName(fresh.drop("slot")), VISITOR, _START, _END, timeout)
-    untouched = F.min("is_stored").over(Window.partitionBy(*VISITOR, "session_number"))
-    return spans.withColumn("untouched", untouched).filter(~F.col("untouched")).drop("untouched")
