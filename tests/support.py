@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -80,6 +81,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """For each stage that an action runs, the rows that it reads from files or a cache."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = store.stageList([], False, False, no_quantiles, []).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    action()
+    new = takewhile(lambda stage: stage.stageId() > last, stages())
+    return [stage.inputRecords() for stage in new if stage.numCompleteTasks()]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, day, duck, frame, tuples
+from tests.support import assert_rows, data_files, day, duck, frame, rows_read_by_stage, tuples
 from tests.tiny_shop import FETCH_DAY, hit, order, user
 from tillhouse.plans import compaction, dimensions
 from tillhouse.plans.erasure import erase_closed_accounts
@@ -122,6 +122,27 @@ def test_compaction_meets_its_target_through_a_stop_and_then_rests(scattered, mo
     assert data_files(scattered.path) == after
 
 
+def test_compaction_reads_the_stored_rows_and_their_copy_twice_each(spark, scattered):
+    rows = scattered.read([FETCH_DAY]).count()
+    read = rows_read_by_stage(spark, lambda: compaction.compact_days(scattered))
+    assert sum(read) // rows == 4
+
+
+@pytest.mark.parametrize("values", [[], [None, None, 1]])
+def test_compaction_merges_a_day_of_empty_files_and_keeps_null_rows(spark, tmp_path, values):
+    stored, empty_day = [(value, FETCH_DAY) for value in values], day("2023-01-01")
+    rows = frame(spark, "value bigint, utc_date date", stored)
+    table = Table(spark, str(tmp_path / "values"), rows.schema, BY_DAY)
+    for _ in range(3):
+        table.append(rows)
+        rows.select("value").limit(0).write.parquet(f"{table.path}/utc_date={empty_day}", "append")
+
+    days = [empty_day, FETCH_DAY] if values else [empty_day]
+    assert_rows(compaction.compact_days(table), [(each, 3, 1) for each in days])
+    assert_rows(table.read(), stored * 3)
+    assert len(data_files(table.path)) == len(days) and not table.leftover_drafts()
+
+
 def test_a_faulty_copy_replaces_nothing(scattered, monkeypatch):
     files, write = data_files(scattered.path), Table._write
     monkeypatch.setattr(Table, "_write", lambda table, rows, how: write(table, rows.dropna(), how))

@@ -43,6 +43,7 @@ def compact_days(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
         table.publish_pending()
         now = _files_by_day(table)
         before = now | before
+    unchanged = set()
     for _ in range(_MOST_PASSES):
         wanted = {}
         for day, stored in now.items():
@@ -53,8 +54,12 @@ def compact_days(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
                 wanted[day] = files
         if not wanted:
             break
-        _rewrite(table, wanted)
-        now = now | _files_by_day(table, wanted)
+        # Only a day without rows keeps its files through a rewrite. Leaving such rare days to the
+        # next pass spares all others a further scan of their copy.
+        _rewrite(table, wanted, may_empty=unchanged.intersection(wanted))
+        merged = _files_by_day(table, wanted)
+        unchanged = {day for day in merged if merged[day] == now[day]}
+        now = now | merged
     counts = ((day, before[day].files, now[day].files) for day in before)
     return literal_rows(table.spark, counts, _FILE_COUNTS)
 
@@ -68,7 +73,7 @@ def _files_by_day(table: Table, days: Collection[date] | None = None) -> dict[da
     return {row.utc_date: row for row in sizes.collect()}
 
 
-def _rewrite(table: Table, files: Mapping[date, int]) -> None:
+def _rewrite(table: Table, files: Mapping[date, int], may_empty: Collection[date]) -> None:
     columns = common_schema(shape.schema for shape in table.shapes(files))
     table = replace(table, schema=columns, rebalance=partial(_one_task_per_file, files))
     stored = table.read(files)
@@ -77,7 +82,7 @@ def _rewrite(table: Table, files: Mapping[date, int]) -> None:
         if differing := differing_days(stored, copy).first():
             raise CompactionError(f"The copy of {table.path} differs on {differing.utc_date}")
 
-    table.rewrite(stored, may_empty=files, verify=verify)
+    table.rewrite(stored, may_empty=may_empty, verify=verify)
 
 
 def _one_task_per_file(files: Mapping[date, int], rows: DataFrame) -> DataFrame:
