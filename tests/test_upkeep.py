@@ -95,6 +95,62 @@ def test_erasure_keeps_hits_that_name_their_account(spark, lake):
     assert lake.bronze("users").read().isEmpty()
 
 
+def version(user_id, updated, email, status) -> dict:
+    return user(user_id, updated, None) | {"email": email, "account_status": status}
+
+
+def test_erasure_searches_all_tables_at_once_and_reads_each_copy_once(spark, lake):
+    accounts = [
+        version(n, "2023-01-01", f"{n}@mail.example", "active" if n else "closed")
+        for n in range(10)
+    ]
+    orders = [order(f"W{n}", "2023-03-01", email=f"{n}@mail.example") for n in range(100)]
+    lake.bronze("users").overwrite(frame(spark, USERS, accounts))
+    lake.bronze("transaction_log").overwrite(frame(spark, TRANSACTIONS, orders))
+    write_silver(lake, frame(spark, TRANSACTIONS, orders))
+
+    read = rows_read_by_stage(spark, lambda: erase_closed_accounts(lake, FETCH_DAY))
+    assert read.count(len(accounts) - 1) == 1
+    assert read.count(len(accounts) + 2 * len(orders)) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+def test_erasure_with_nulls_repeats_and_an_emptied_month(spark, lake, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    accounts = [
+        *[version(1, "2023-01-01", "a@mail.example", "active")] * 2,
+        version(1, "2023-02-01", " ", "closed"),
+        version(2, "2023-02-01", None, "closed"),
+        version(3, "2023-02-01", "b@mail.example", "closed") | {"user_id": None},
+        version(4, "2023-03-01", None, None),
+    ]
+    kept = [None, "", " ", "b@mail.example"]
+    orders = [order("W1", "2023-03-01", email=email) for email in [*kept, *["A@mail.example"] * 2]]
+    users, unpartitioned = lake.bronze("users"), lake.silver("leavers", USERS)
+    users.overwrite(frame(spark, USERS, accounts))
+    unpartitioned.overwrite(frame(spark, USERS, accounts[:1]))
+    lake.bronze("transaction_log").overwrite(frame(spark, TRANSACTIONS, orders))
+    lake.silver("no_orders", TRANSACTIONS).overwrite(frame(spark, TRANSACTIONS, []))
+
+    assert_rows(
+        erase_closed_accounts(lake, FETCH_DAY).drop("run_date"),
+        [
+            ("bronze_users", 0, 4),
+            ("bronze_transaction_log", 2, 0),
+            ("silver_leavers", 0, 1),
+            ("silver_no_orders", 0, 0),
+        ],
+    )
+    assert_rows(users.read().select("user_id"), [(None,), (4,)])
+    assert unpartitioned.read().isEmpty()
+    emails = lake.bronze("transaction_log").read().select("email")
+    assert_rows(emails, zip([*kept, "erased-1", "erased-1"]))
+
+
+def test_an_empty_lake_has_nothing_to_erase(lake):
+    assert erase_closed_accounts(lake, FETCH_DAY).isEmpty()
+
+
 @pytest.fixture
 def scattered(spark, tmp_path) -> Table:
     """One day in 40 small files, a third of its rows copies, and one day in a single file."""

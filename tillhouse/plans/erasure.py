@@ -9,16 +9,17 @@ hits are never deleted, whichever columns of their account they carry.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.unions import union_labelled
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake
@@ -42,14 +43,18 @@ def erase_closed_accounts(lake: Lake, run_date: date) -> DataFrame:
     they say what to erase: after a stop the same call does the rest, and then it changes nothing.
     """
     users = lake.bronze("users").read_for_merge()
-    tables = dict(_stored_tables(lake))
+    tables = _personal_tables(lake)
     with short_lived(lake.spark) as keep:
         closed = keep(closed_accounts(users))
-        erase = partial(_erase, lake, run_date, closed, keep(pseudonyms(users, closed)))
-        others = (partial(erase, name, table) for name, table in tables.items() if name != _USERS)
-        side_by_side(lake.spark, others)
+        emails = keep(pseudonyms(users, closed))
+        affected = _affected_partitions(tables, closed, emails)
+
+        def erase(name: str) -> None:
+            _erase(lake, run_date, closed, emails, name, tables[name], affected[name])
+
+        side_by_side(lake.spark, (partial(erase, name) for name in tables if name != _USERS))
         if _USERS in tables:
-            erase(_USERS, tables[_USERS])
+            erase(_USERS)
     return lake.findings("erasure", _COUNTS).filter(F.col("run_date") == run_date)
 
 
@@ -94,36 +99,87 @@ def _stored_tables(lake: Lake) -> Iterator[tuple[str, Table]]:
             yield f"{layer}_{name}", replace(silver, path=path, schema=schema(), **layout)
 
 
-def _erase(
-    lake: Lake, run_date: date, closed: DataFrame, emails: DataFrame, name: str, table: Table
-) -> None:
-    table.publish_pending()
-    table = replace(table, schema=table.file_schema())
+def _personal_tables(lake: Lake) -> dict[str, Table]:
+    """The tables of accounts and those with an email, with all the columns of their files."""
+
+    def as_stored(name: str, table: Table) -> tuple[str, Table]:
+        table.publish_pending()
+        return name, replace(table, schema=table.file_schema())
+
+    found = side_by_side(lake.spark, (partial(as_stored, *each) for each in _stored_tables(lake)))
+    return {
+        name: table
+        for name, table in found
+        if _holds_accounts(table) or "email" in table.schema.names
+    }
+
+
+def _holds_accounts(table: Table) -> bool:
     columns = set(table.schema.names)
-    deletes = _ACCOUNT <= columns and not _ACTIVITY & columns
-    if not deletes and "email" not in columns:
-        return
+    return _ACCOUNT <= columns and not _ACTIVITY & columns
 
-    def joined(rows: DataFrame, how: str) -> DataFrame:
-        if deletes:
-            return rows.join(closed, "user_id", how)
-        return rows.join(emails, plain_email(rows["email"]) == emails["plain"], how)
 
-    partition = table.partitioning.value().cast("string") if table.partitioning else F.lit("")
-    affected = dict(joined(table.read(), "left_semi").groupBy(partition).count().collect())
+def _join_emails(rows: DataFrame, emails: DataFrame, how: str) -> DataFrame:
+    return rows.join(emails, plain_email(rows["email"]) == emails["plain"], how)
+
+
+def _affected_partitions(
+    tables: Mapping[str, Table], closed: DataFrame, emails: DataFrame
+) -> dict[str, list[Row]]:
+    """For each table, every ``partition`` with ``rows`` to erase, and whether it is ``emptied``.
+
+    One query searches all tables, so that they share a single read of the accounts and emails.
+    """
+
+    def marked(table: Table) -> DataFrame:
+        partition = table.partitioning.value() if table.partitioning else F.lit("")
+        if _holds_accounts(table):
+            rows = table.read().select(partition.alias("partition"), "user_id")
+            rows = rows.join(closed.withColumn("closed", F.lit(True)), "user_id", "left")
+            erased = deleted = F.isnotnull("closed")
+        else:
+            rows = table.read().select(partition.alias("partition"), "email")
+            rows = _join_emails(rows, emails, "left_semi")
+            erased, deleted = F.lit(True), F.lit(False)
+        return rows.select(
+            F.col("partition").cast("string"), erased.alias("erased"), deleted.alias("deleted")
+        )
+
+    affected = {name: [] for name in tables}
+    if tables:
+        rows = union_labelled("table", {name: marked(table) for name, table in tables.items()})
+        counts = rows.groupBy("table", "partition").agg(
+            F.count_if("erased").alias("rows"), F.every("deleted").alias("emptied")
+        )
+        for found in counts.filter(F.col("rows") > 0).collect():
+            affected[found.table].append(found)
+    return affected
+
+
+def _erase(
+    lake: Lake,
+    run_date: date,
+    closed: DataFrame,
+    emails: DataFrame,
+    name: str,
+    table: Table,
+    affected: Sequence[Row],
+) -> None:
+    deletes = _holds_accounts(table)
     if affected or not lake.findings_table("erasure", name, run_date, _COUNTS).exists():
-        rows = sum(affected.values())
+        rows = sum(found.rows for found in affected)
         counts = literal_rows(lake.spark, [(0, rows) if deletes else (rows, 0)], _COUNTS)
         lake.store_findings("erasure", name, run_date, counts)
 
     if affected:
-        folders = affected if table.partitioning else None
+        folders = [found.partition for found in affected] if table.partitioning else None
         stored = table.read(folders)
         if deletes:
-            table.rewrite(joined(stored, "left_anti"), may_empty=folders or ())
+            emptied = [found.partition for found in affected if found.emptied] if folders else ()
+            table.rewrite(stored.join(closed, "user_id", "left_anti"), may_empty=emptied)
         else:
             email = F.coalesce(emails["pseudonym"], stored["email"])
-            row = F.struct(stored["*"]).withField("email", email)
-            table.rewrite(joined(stored, "left").select(row.alias("row")).select("row.*"))
+            row = F.struct(stored["*"]).withField("email", email).alias("row")
+            table.rewrite(_join_emails(stored, emails, "left").select(row).select("row.*"))
     for draft in table.leftover_drafts():
         log.warning("A stopped run left %s, which may hold erased emails; delete it", draft)
