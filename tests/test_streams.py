@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, orders
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    orders,
+    rows_read_by_stage,
+    tuples,
+)
 from tests.tiny_shop import hit, order
 from tillhouse.functions.dates import utc_today
 from tillhouse.plans.silver import write_silver
@@ -204,6 +212,38 @@ def test_the_bronze_stream_drops_repeats_of_rows_that_were_loaded_before_it(spar
     assert_rows(lake.bronze(HITS).read().select("hitid_low"), [(1,), (2,), (3,)])
 
 
+def test_the_bronze_stream_reads_a_new_batch_once(spark, lake):
+    hits = [hit(number, "2023-03-01") for number in (1, 1, 2)]
+    lake.stage(HITS).append(frame(spark, CLICKSTREAM, hits))
+    live = ingest.clickstream_to_bronze(lake, arrivals(lake.stage(HITS)))
+    assert sorted(rows_read_by_stage(spark, live.catch_up)) == [0, len(hits)]
+    assert_rows(live.table.read().select("hitid_low"), [(1,), (2,)])
+
+
+def test_the_bronze_stream_remembers_odd_rows_through_replayed_and_empty_batches(
+    spark, lake, monkeypatch
+):
+    stage, append_once = lake.stage(HITS), Table.append_once
+    hits = [hit(1, "2023-03-01", email=email) for email in (None, "", " ")]
+    hits.append({"utc_date": hits[0]["utc_date"]})
+    late = hit(2, "2020-01-01")
+
+    def deliver(rows):
+        stage.append(frame(spark, CLICKSTREAM, rows))
+        ingest.clickstream_to_bronze(lake, arrivals(stage)).catch_up()
+
+    def append_then_stop(*arguments):
+        append_once(*arguments)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "append_once", append_then_stop)
+        deliver(hits * 2)
+    for rows in (hits, [*hits, late], [late]):
+        deliver(rows)
+    assert_rows(lake.bronze(HITS).read(), tuples(frame(spark, CLICKSTREAM, [*hits, late])))
+
+
 def test_a_month_vanishes_when_a_return_withdraws_its_last_purchase(spark, lake):
     def deliver(*rows):
         lake.stage(ORDERS).append(orders(spark, rows))

Write each new batch in one pass in stream_clickstream_to_bronze

Symptom: Every micro-batch was cached, counted and read again although it is only written once.
Evidence: Three batches took six cache scans, three extra exchanges and six extra stages.
Fix: Write a new batch straight from the de-duplication; cache it only on a replay or if bronze held days before the stream began.
Effect: at 1 GB of input CPU 3513 -> 3479 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.84 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6596 -> 6287 s, shuffle 14.80 -> 14.80 GB, spill 0.00 -> 0.00 GB, read 23.25 -> 11.15 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 3570 -> 3550 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -184,7 +184,7 @@ class Table:
         The batch's files share a name. Their rows count as added even if they differ in the
         columns of ``ignoring``, such as the time of the load.
         """
-        note = Location(self.spark, f"{self.path}.merge/append.json")
+        note = self._append_note()
         last = note.read_json() or {}
         if last.get("batch_id") != batch_id:
             last = {"batch_id": batch_id, "name": f"part-{uuid4().hex}", "done": False}
@@ -198,6 +198,10 @@ class Table:
         self.append(rows, **{"mapreduce.output.basename": last["name"]})
         note.write_json({**last, "done": True})
 
+    def has_tried_append(self, batch_id: int) -> bool:
+        """Whether ``append_once`` has begun or finished this micro-batch before."""
+        return (self._append_note().read_json() or {}).get("batch_id") == batch_id
+
     def merge(
         self,
         rows: DataFrame,
@@ -302,6 +306,9 @@ class Table:
     def _draft(self, name: str) -> Table:
         return replace(self, path=f"{self.path}.merge/{name}", partitioning=None, sort_by=())
 
+    def _append_note(self) -> Location:
+        return Location(self.spark, f"{self.path}.merge/append.json")
+
     def _merge_note(self) -> Location:
         return Location(self.spark, f"{self.path}.merge/note.json")
 

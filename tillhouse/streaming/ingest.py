@@ -33,18 +33,25 @@ def clickstream_to_bronze(lake: Lake, hits: DataFrame) -> LiveTable:
     job = "clickstream_to_bronze"
     bronze = replace(lake.bronze("clickstream"), schema=hits.schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def inherited_days() -> set[str]:
         inherited = lake.progress_note(job)
         if not inherited.exists():
             inherited.write_json(bronze.partitions())
-        days = set(inherited.read_json())
+        return set(inherited.read_json())
+
+    def reads_once(batch_id: int) -> bool:
+        """A comparison with stored rows reads a batch several times, and a replay may skip it."""
+        return not inherited_days() and not bronze.has_tried_append(batch_id)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = inherited_days()
         if days := days and days.intersection(bronze.partitions_of(batch)):
             batch = new_rows(batch, bronze.read_for_merge(days))
         bronze.append_once(batch, batch_id)
 
     marked = hits.withColumn("_print", F.struct(*fingerprint(hits.schema)))
     unseen = marked.dropDuplicates(["_print"])
-    return maintained_by_batch(lake, job, unseen.drop("_print"), bronze, apply)
+    return maintained_by_batch(lake, job, unseen.drop("_print"), bronze, apply, reads_once)
 
 
 def transactions_to_silver(

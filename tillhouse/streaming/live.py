@@ -88,8 +88,13 @@ def maintained_by_batch(
     stream: DataFrame,
     table: Table | RevisedTable,
     apply: Callable[[DataFrame, int], None],
+    reads_once: Callable[[int], bool] | None = None,
 ) -> LiveTable:
-    """Call ``apply`` with each micro-batch; of an aggregate, with the groups that it changed."""
+    """Call ``apply`` with each micro-batch; of an aggregate, with the groups that it changed.
+
+    The batch is cached first, unless ``reads_once`` says of its id that ``apply`` will read all of
+    its rows exactly once.
+    """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -100,8 +105,15 @@ def maintained_by_batch(
             batch.unpersist()
         log.info("Batch %d of %d rows applied to %s", batch_id, rows, table.path)
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if reads_once and reads_once(batch_id):
+            apply(batch, batch_id)
+            log.info("Batch %d applied to %s", batch_id, table.path)
+        else:
+            apply_cached(batch, batch_id)
+
     writer = stream.writeStream.option("checkpointLocation", lake.stream_checkpoint(job))
-    return LiveTable(table, writer.outputMode("update").foreachBatch(apply_cached))
+    return LiveTable(table, writer.outputMode("update").foreachBatch(apply_batch))
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
